@@ -19,10 +19,6 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Tiny files are mostly overhead, so a month can shrink enough to deserve fewer files still.
 _MAX_PASSES = 3
 
-_LISTING = """
-    path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, year INT, month INT
-"""
-
 Month = tuple[int, int]
 
 
@@ -50,19 +46,15 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
         rewritten.replace_partitions(table.read(wanted), f"compaction-{uuid4().hex}")
 
 
-def month_files(table: Table) -> DataFrame:
-    """The number of `files` and `bytes` in each month, from the listing alone."""
-    listing = table.spark.read.format("binaryFile").schema(_LISTING).load(table.path)
-    return listing.groupBy(*BY_MONTH).agg(
-        F.count("*").alias("files"), F.sum("length").alias("bytes")
-    )
-
-
 def _months_to_rewrite(table: Table, target_bytes: int) -> dict[Month, int]:
-    """The right number of files for each month that is far from it."""
+    """The right number of files for each month that is far from it, from the listing alone."""
+    listing = table.spark.read.format("binaryFile").load(table.path)
+    if listing.isEmpty():
+        return {}
+    months = listing.groupBy(*BY_MONTH).agg(F.count("*"), F.sum("length"))
     wanted = {}
-    for year, month, files, size in month_files(table).collect():
-        right = max(1, math.ceil(size / target_bytes))
+    for year, month, files, size in months.collect():
+        right = math.ceil(size / target_bytes)
         if not right / 2 < files < right * 2:
             wanted[year, month] = right
     return wanted

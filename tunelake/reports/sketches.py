@@ -97,19 +97,22 @@ def heavy_songs(events: DataFrame, share: float = 0.005, slack: float = 0.001) -
     """
     # A summary of n items overestimates by at most 3.5 / n of the total.
     tracked = math.ceil(4 / slack)
-    song = F.to_json(F.struct("artist", "song"))
-    summary = F.call_function("approx_top_k_accumulate", song, F.lit(tracked))
+    summary = F.call_function("approx_top_k_accumulate", F.col("song"), F.lit(tracked))
     merged = F.call_function("approx_top_k_combine", F.col("summary"), F.lit(tracked))
-    candidates = F.lit(math.ceil(1 / (share - slack)))
+    most = F.lit(math.ceil(1 / (share - slack)))
     return (
         having(plays(events), "artist", "song")
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("group")
-        .agg(summary.alias("summary"), play_count())
-        .agg(merged.alias("summary"), F.sum("plays").alias("total"))
         .select(
-            "total", F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), candidates))
+            "page",
+            (F.spark_partition_id() % _MERGE_GROUPS).alias("group"),
+            F.to_json(F.struct("artist", "song")).alias("song"),
         )
+        .groupBy("page", "group")
+        .agg(summary.alias("summary"), play_count())
+        # The page is the same throughout. Grouping by it avoids merging no summaries, which fails.
+        .groupBy("page")
+        .agg(merged.alias("summary"), F.sum("plays").alias("total"))
+        .select("total", F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), most)))
         .where(F.col("count") / F.col("total") >= share)
         .select(F.json_tuple("item", "artist", "song").alias("artist", "song"), "count")
         .withColumnRenamed("count", "plays")

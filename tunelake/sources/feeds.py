@@ -54,12 +54,18 @@ def read_log(
     return typed_records(read_lines(spark, root, pattern, options), LOG_EVENT, options.strict)
 
 
-def read_inferred(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+def read_inferred(
+    spark: SparkSession, root: str, pattern: str, options: ReadOptions = DEFAULT_READ
+) -> DataFrame:
     """The records of any JSON feed, with the fields and types that Spark finds in all its files.
 
     This costs an extra pass and the types follow the data, so it is meant for exploring.
     """
-    return spark.read.option("mode", "DROPMALFORMED").json(join_path(root, pattern))
+    glob = _located(spark, root, pattern, options)
+    if glob is None:
+        return no_rows(spark, record())
+    mode = "FAILFAST" if options.strict else "DROPMALFORMED"
+    return spark.read.json(glob, mode=mode, recursiveFileLookup=options.recursive)
 
 
 def read_lines(
@@ -70,12 +76,9 @@ def read_lines(
     A pattern selects the files that it matches and those directly inside the folders that it
     matches. If it ends in a slash, it matches folders only.
     """
-    files = Files(spark, root)
-    glob = join_path(files.qualified(root), pattern)
-    if not files.matches_any(glob):
-        if options.allow_empty:
-            return no_rows(spark, record(file=TEXT, split=LONG, line=TEXT))
-        raise FileNotFoundError(f"Nothing matches {glob}")
+    glob = _located(spark, root, pattern, options)
+    if glob is None:
+        return no_rows(spark, record(file=TEXT, split=LONG, line=TEXT))
 
     pattern_depth = sum(1 for segment in glob.split("/") if segment)
     below = F.regexp_count("_metadata.file_path", F.lit("[^/]+")) - pattern_depth
@@ -91,3 +94,14 @@ def read_lines(
             F.col("value").alias("line"),
         )
     )
+
+
+def _located(spark: SparkSession, root: str, pattern: str, options: ReadOptions) -> str | None:
+    """The pattern as an absolute glob, or None if it matches nothing and that is allowed."""
+    files = Files(spark, root)
+    glob = join_path(files.qualified(root), pattern)
+    if files.matches_any(glob):
+        return glob
+    if options.allow_empty:
+        return None
+    raise FileNotFoundError(f"Nothing matches {glob}")

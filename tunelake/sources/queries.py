@@ -28,4 +28,4 @@ def scan_log_json(
 def scan_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog records with whatever fields and types their files turn out to have."""
     root = restored_root(song_lines(spark, data_dir))
-    return feeds.read_inferred(spark, root, feeds.CATALOG_PATTERN)
+    return feeds.read_inferred(spark, root, feeds.CATALOG_PATTERN, ARCHIVE_READ)
