@@ -7,7 +7,7 @@ from tests.builders import at, catalog_of, log_of, play, song
 from tests.comparison import bag
 from tunelake import schemas
 from tunelake.sources.extracts import log_events, song_records
-from tunelake.star import dimensions, facts, history, matching, plays, queries
+from tunelake.star import dimensions, facts, history, matching, plays, queries, sessions
 from tunelake.star.tables import derived_star
 
 
@@ -154,3 +154,11 @@ def test_level_history_links_runs_across_hours(spark):
         ("1", 2, "paid", times["11:20"], times["15:00"]),
         ("1", 3, "free", times["15:00"], None),
     ]
+
+
+@pytest.mark.parametrize("limit", [0, 20])
+def test_long_sessions_are_ordered_like_short_ones(spark, monkeypatch, messy_dir, limit):
+    events = log_events(spark, messy_dir)
+    expected = bag(sessions.with_next_play(events, "artist", "song"))
+    monkeypatch.setattr(sessions, "LONG_SESSION_PLAYS", limit)
+    assert bag(sessions.with_next_play(events, "artist", "song")) == expected

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.sources.scratch import checkpointed
+from tunelake.sources.scratch import checkpointed, spooled
 
 
 def lookup_join(
@@ -39,3 +39,16 @@ def with_share(rows: DataFrame, keys: Sequence[str], amount: str, name: str) ->
     totals = rows.groupBy(*keys).agg(F.sum(amount).alias("_total"))
     shared = lookup_join(rows, totals, keys).withColumn(name, F.col(amount) / F.col("_total"))
     return shared.drop("_total")
+
+
+def split_large_groups(
+    rows: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most `limit` rows, and those of the others if there are any.
+
+    This costs a count of the key columns alone and lets ordinary groups take a cheaper plan.
+    """
+    large = spooled(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
+    if large.isEmpty():
+        return rows, None
+    return lookup_join(rows, large, keys, "left_anti"), lookup_join(rows, large, keys, "left_semi")

@@ -7,7 +7,7 @@ from tunelake.operators.joins import lookup_join
 from tunelake.operators.sizing import shuffle_width
 from tunelake.sources.scratch import cached, checkpointed
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 5
 
 
 def pagerank(

@@ -6,7 +6,6 @@ the tables that the first one finished.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -111,19 +110,13 @@ def month_sizes(lake: Lake) -> DataFrame:
 
 
 def _store_parsed_catalog(lake: Lake, catalog: DataFrame, run_id: str | None = None) -> None:
-    with _parsed_once(catalog.drop("num_songs")) as records:
+    """Parse the feed once and up front, so that an unreadable one leaves the tables alone."""
+    with cached(catalog.drop("num_songs")) as records:
         store_catalog(lake, records, run_id)
 
 
 def _store_parsed_log(lake: Lake, events: DataFrame, run_id: str | None = None) -> None:
+    """Parse the feed once and up front, keeping only what the three tables need."""
     needed = dict.fromkeys(["page", *dimensions.USER_FIELDS, *facts.PLAY_FIELDS])
-    with _parsed_once(plays(events).select(*needed)) as parsed_plays:
+    with cached(plays(events).select(*needed)) as parsed_plays:
         store_log(lake, parsed_plays, run_id)
-
-
-@contextmanager
-def _parsed_once(records: DataFrame) -> Iterator[DataFrame]:
-    """Parse a feed into the cache up front, so that an unreadable one leaves the tables alone."""
-    with cached(records):
-        records.count()
-        yield records

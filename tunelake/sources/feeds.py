@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.schemas import CATALOG_RECORD, LOG_EVENT, LONG, TEXT, record
@@ -80,11 +80,10 @@ def read_lines(
     if glob is None:
         return no_rows(spark, record(file=TEXT, split=LONG, line=TEXT))
 
-    pattern_depth = sum(1 for segment in glob.split("/") if segment)
-    below = F.regexp_count("_metadata.file_path", F.lit("[^/]+")) - pattern_depth
-    selected = below >= (1 if pattern.endswith("/") else 0)
+    depth = glob.count("/")
+    selected = _deeper_than(depth if pattern.endswith("/") else depth - 1)
     if not options.recursive:
-        selected &= below <= 1
+        selected &= ~_deeper_than(depth + 1)
     return (
         spark.read.text(glob, lineSep="\n", recursiveFileLookup=True)
         .where(selected)
@@ -96,10 +95,16 @@ def read_lines(
     )
 
 
+def _deeper_than(slashes: int) -> Column:
+    """Holds for files whose URI has more slashes, not counting those of an empty authority."""
+    uri = F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/"))
+    return F.substring_index(uri, "/", slashes + 1) != uri
+
+
 def _located(spark: SparkSession, root: str, pattern: str, options: ReadOptions) -> str | None:
     """The pattern as an absolute glob, or None if it matches nothing and that is allowed."""
     files = Files(spark, root)
-    glob = join_path(files.qualified(root), pattern)
+    glob = files.qualified(join_path(root, pattern))
     if files.matches_any(glob):
         return glob
     if options.allow_empty:

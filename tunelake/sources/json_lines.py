@@ -15,7 +15,7 @@ _STANDARD_JSON = {
 
 def has_content(line: Column) -> Column:
     """Holds for lines with anything but white space."""
-    return line.rlike(r"(?U)\S")
+    return line.startswith("{") | line.rlike(r"(?U)\S")
 
 
 def parse_lines(lines: DataFrame, schema: DataType) -> DataFrame:

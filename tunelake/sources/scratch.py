@@ -54,9 +54,10 @@ def spooled(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several writes share them. Lost blocks are recomputed."""
+    """Compute rows now and keep them on the executors for a while. Lost blocks are recomputed."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

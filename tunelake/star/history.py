@@ -35,12 +35,14 @@ def level_history(events: DataFrame) -> DataFrame:
 
 def _runs_within_hours(events: DataFrame) -> DataFrame:
     """The first play of every user and hour, and each later one that changes the level."""
-    in_hour = Window.partitionBy(*_USER_HOUR).orderBy("ts")
+    in_hour = Window.partitionBy(*_USER_HOUR).orderBy("ts", F.desc("level"))
     return (
         having(listener_plays(events), "level")
-        .groupBy(F.col("userId").alias("user_id"), "ts")
-        .agg(F.max("level").alias("level"))
+        .select(F.col("userId").alias("user_id"), "ts", "level")
+        .distinct()
         .withColumn("hour", period_number("ts", HOUR_MS))
+        .withColumn("outranked", F.lag("ts").over(in_hour).eqNullSafe(F.col("ts")))
+        .where(~F.col("outranked"))
         .withColumn("unchanged", F.lag("level").over(in_hour).eqNullSafe(F.col("level")))
         .where(~F.col("unchanged"))
         .select(

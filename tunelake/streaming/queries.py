@@ -1,6 +1,7 @@
 """The streaming jobs, replayed from a folder of feed extracts into the shared scratch folder.
 
-Each job gets two deliveries and is stopped and resumed between them. Its stored table is returned.
+Each job gets two deliveries of the fields that it reads, and is stopped and resumed between them.
+Its stored table is returned.
 """
 
 from functools import partial
@@ -18,11 +19,11 @@ from tunelake.sources.extracts import (
 )
 from tunelake.sources.lake import SONGS_BY_YEAR
 from tunelake.sources.scratch import scratch_path
+from tunelake.streaming import star
 from tunelake.streaming.hourly import HourlyPlays
 from tunelake.streaming.ingest import LogIngest, daily_page_views
 from tunelake.streaming.replay import replay, two_deliveries
 from tunelake.streaming.spells import ListeningSpells
-from tunelake.streaming.star import TwoFeedMatch, start_songplays, start_users_and_time
 from tunelake.streaming.trending import TrendingSongs
 
 
@@ -37,22 +38,25 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, built by streaming the log into a lake that holds the catalog."""
     lake = scratch_lake(spark, SONGS_BY_YEAR)
     store_catalog(lake, song_records(spark, data_dir))
-    replay(partial(start_songplays, lake), two_deliveries(log_events(spark, data_dir)))
+    events = log_events(spark, data_dir).select(*star.FACT_FIELDS)
+    replay(partial(star.start_songplays, lake), two_deliveries(events))
     return lake.songplays.read()
 
 
 def stream_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension, built along with the time dimension from both log deliveries."""
     lake = scratch_lake(spark)
-    replay(partial(start_users_and_time, lake), _log_deliveries(spark, data_dir))
+    deliveries = [log.select(*star.DIMENSION_FIELDS) for log in _log_deliveries(spark, data_dir)]
+    replay(partial(star.start_users_and_time, lake), deliveries)
     return lake.users.read()
 
 
 def stream_two_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays matched to catalog records, the later of which arrive after half of the plays."""
-    job = TwoFeedMatch(spark, scratch_path(spark, "two-feeds"))
+    job = star.TwoFeedMatch(spark, scratch_path(spark, "two-feeds"))
     catalog = [song_records(spark, data_dir), song_updates(spark, data_dir)]
-    replay(job.start, two_deliveries(log_events(spark, data_dir)), catalog)
+    events = log_events(spark, data_dir).select(*star.FACT_FIELDS)
+    replay(job.start, two_deliveries(events), catalog)
     return job.matches.read()
 
 
@@ -66,14 +70,15 @@ def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's listening spells."""
     job = ListeningSpells(spark, scratch_path(spark, "spells"))
-    replay(job.start, two_deliveries(log_events(spark, data_dir)))
+    replay(job.start, two_deliveries(log_events(spark, data_dir).select("page", "ts", "userId")))
     return job.spells()
 
 
 def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten of every 24-hour window."""
     job = TrendingSongs(spark, scratch_path(spark, "trending"))
-    replay(job.start, two_deliveries(log_events(spark, data_dir)))
+    events = log_events(spark, data_dir).select("page", "ts", "artist", "song")
+    replay(job.start, two_deliveries(events))
     return job.charts()
 
 

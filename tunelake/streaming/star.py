@@ -18,6 +18,10 @@ from tunelake.star.matching import RECORDING, by_recording
 from tunelake.star.plays import having, plays, timed_plays
 from tunelake.streaming.batches import AVAILABLE_NOW, Trigger, start_batches
 
+# The log fields that the jobs read.
+FACT_FIELDS = ["page", *PLAY_FIELDS]
+DIMENSION_FIELDS = ["page", "ts", *USER_FIELDS]
+
 SEEN_PLAY = StructType([LOG_EVENT[name] for name in PLAY_FIELDS])
 SEEN_RECORD = record(song=TEXT, artist=TEXT, length=DOUBLE, song_id=TEXT, artist_id=TEXT)
 MATCH = StructType([*record(start_time=TIMESTAMP), *SONGPLAYS[3:]])
@@ -27,15 +31,16 @@ def start_songplays(
     lake: Lake, events: DataFrame, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append the fact rows of arriving events, matched against the songs and artists of the time."""
-    stream = timed_plays(events).select("page", *PLAY_FIELDS)
-    return start_batches(stream, partial(incremental.add_songplays, lake), checkpoint, trigger)
+    stream = timed_plays(events).select(*FACT_FIELDS)
+    add_rows = partial(incremental.add_songplays, lake)
+    return start_batches(stream, add_rows, checkpoint, trigger, reread=False)
 
 
 def start_users_and_time(
     lake: Lake, events: DataFrame, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append the user and time rows of arriving events that the lake doesn't have yet."""
-    stream = plays(events).select("page", "ts", *USER_FIELDS)
+    stream = plays(events).select(*DIMENSION_FIELDS)
     add_new_rows = partial(incremental.add_new_users_and_times, lake)
     return start_batches(stream, add_new_rows, checkpoint, trigger)
 
