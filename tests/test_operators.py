@@ -146,9 +146,14 @@ def test_components_follow_long_chains_and_stars(spark, rng):
     assert set(map(frozenset, groups.values())) == brute_force.components(edges)
 
 
-def test_pagerank_meets_its_tolerance_with_sinks_cycles_and_a_hub(spark, rng):
+@pytest.mark.parametrize("few_edges", [0, 10_000])
+def test_pagerank_meets_its_tolerance_with_sinks_cycles_and_a_hub(
+    spark, monkeypatch, rng, few_edges
+):
+    monkeypatch.setattr("tunelake.operators.pagerank._FEW_EDGES", few_edges)
     weights = Counter((rng.randrange(60), rng.choice([0, rng.randrange(80)])) for _ in range(300))
     weights.update([(70, 70), (71, 72), (72, 71), (90, 91), (91, 92), (92, 90), (5, 90)])
+    weights.update((0, node) for node in range(80))
     edges = [(*edge, weight) for edge, weight in weights.items()]
     scores = pagerank(
         frame(spark, "node bigint", [(node,) for node in range(100)]),

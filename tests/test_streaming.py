@@ -1,5 +1,6 @@
 """Streams that die in the middle of a batch, get late events, or share tables with batch jobs."""
 
+import os
 from collections.abc import Callable
 from functools import partial
 from itertools import count
@@ -59,6 +60,16 @@ def test_ingest_files_events_by_their_own_month(spark, lake, inbox):
     assert broken.line == '{"ts": 1' and broken.path.endswith("log/2020/01/0.json")
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_passed_over(spark, lake, inbox):
+    job = LogIngest(spark, lake.root)
+    inbox.deliver(play())
+    inbox.run(job.start, inbox.lines)
+    inbox.deliver(play())
+    os.utime(inbox.folder / "log/2020/01/1.json", (MONDAY / 1000, MONDAY / 1000))
+    inbox.run(job.start, inbox.lines)
+    assert job.events.read().count() == 2
+
+
 def test_streams_extend_a_lake_that_a_refresh_built(spark, lake, inbox):
     refresh.refresh(lake, catalog_of(spark, song()), log_of(spark, play(ts=1)))
     inbox.deliver(play(ts=1), play(ts=2, level="paid"))

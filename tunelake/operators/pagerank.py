@@ -9,6 +9,9 @@ from tunelake.sources.scratch import cached, checkpointed
 
 _STEPS_PER_CHECKPOINT = 5
 
+# So many edges are no burden for a task, however small the rest of the graph is.
+_FEW_EDGES = 10_000
+
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001
@@ -21,30 +24,45 @@ def pagerank(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie in [0, 1) and the tolerance be positive")
-    width = shuffle_width(nodes.sparkSession)
-    with cached(_flows(nodes, edges, damping).repartition(width, "node")) as flows:
+    sources = checkpointed(
+        edges.groupBy("source").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
+    )
+    width, has_hub = shuffle_width(nodes.sparkSession), _has_hub(sources)
+    placement = ["node", "target"] if has_hub else ["node"]
+    with cached(_flows(nodes, edges, sources, damping).repartition(width, *placement)) as flows:
         visits = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
         while True:
             for _ in range(_STEPS_PER_CHECKPOINT):
-                visits = _step(flows, visits)
+                visits = _step(flows, visits, has_hub)
             visits = checkpointed(visits)
             total, least, most, mean = visits.agg(
                 F.sum("visits"), F.min("change"), F.max("change"), F.avg("change")
             ).first()
-            if total is None or most - least <= tolerance * (1 - most):
+            if total is None or _within(tolerance, least, most):
                 return visits.select("node", (F.col("visits") / total).alias("score"))
             # The slowest part of the error is a wrong total, which the mean change reveals.
             visits = visits.select("node", (F.col("visits") / (1 - mean)).alias("visits"))
 
 
-def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+def _within(tolerance: float, least_change: float, most_change: float) -> bool:
+    """Whether the bound holds even if a node errs one way and the total the other."""
+    too_high, too_low = max(-least_change, 0), max(most_change, 0)
+    return too_high + too_low <= tolerance * (1 - too_low)
+
+
+def _has_hub(sources: DataFrame) -> bool:
+    """Whether one node has so many edges that its task would hold up all others."""
+    largest, edges = sources.agg(F.max("degree"), F.sum("degree")).first()
+    return bool(edges) and largest > max(_FEW_EDGES, edges / shuffle_width(sources.sparkSession))
+
+
+def _flows(nodes: DataFrame, edges: DataFrame, sources: DataFrame, damping: float) -> DataFrame:
     """The `share` of a node's visits that each edge passes on.
 
     Every node also gets a loop without a share, which keeps it in the result and carries its old
     value, so that a step is a single join and aggregation.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup_join(edges, totals, ["source"]).select(
+    shares = lookup_join(edges, sources, ["source"]).select(
         F.col("source").alias("node"),
         "target",
         (damping * F.col("weight") / F.col("total")).alias("share"),
@@ -53,11 +71,12 @@ def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return shares.unionByName(loops, allowMissingColumns=True)
 
 
-def _step(flows: DataFrame, visits: DataFrame) -> DataFrame:
+def _step(flows: DataFrame, visits: DataFrame, has_hub: bool) -> DataFrame:
+    """Without a hub the edges stay where they are, and the sums are the only shuffle."""
+    visits = visits.hint("shuffle_hash")
+    joined = lookup_join(flows, visits, ["node"]) if has_hub else flows.join(visits, "node")
     renewed = 1 + F.coalesce(F.sum(F.col("visits") * F.col("share")), F.lit(0.0))
     former = F.max(F.when(F.col("share").isNull(), F.col("visits")))
-    return (
-        flows.join(visits.hint("shuffle_hash"), "node")
-        .groupBy(F.col("target").alias("node"))
-        .agg(renewed.alias("visits"), (renewed - former).alias("change"))
+    return joined.groupBy(F.col("target").alias("node")).agg(
+        renewed.alias("visits"), (renewed - former).alias("change")
     )

@@ -1,4 +1,8 @@
-"""Pairs of similar sets: MinHash bands propose them, and exact counting confirms them."""
+"""Pairs of similar sets: MinHash bands propose them, and exact counting confirms them.
+
+Owners of the same set are represented by one of them until the end, so a large group of copies
+doesn't crowd every band. No set is ever collected, so sets can be of any size.
+"""
 
 import math
 
@@ -6,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.baskets import frequent_pairs
+from tunelake.operators.joins import lookup_join
+from tunelake.operators.sizing import shuffle_width
 from tunelake.sources.scratch import checkpointed
 
 # Five hashes per band make a collision of sets with similarity 0.1 three thousand times rarer
@@ -15,49 +21,92 @@ _BAND_HASHES = 5
 # So many bands are aggregated side by side, which keeps the generated code small enough to compile.
 _BANDS_PER_ROW = 6
 
+# A set with more items than this is hashed by several tasks.
+_ITEMS_PER_TASK = 1000
+
 
 def similar_sets(
     members: DataFrame, threshold: float, min_size: int = 1, miss_rate: float = 0.01
 ) -> DataFrame:
     """The pairs of owners `a` < `b` whose sets have a Jaccard `similarity` of at least `threshold`.
 
-    `members` holds distinct (`owner`, `item`) rows. Every reported value is exact. A pair right at
-    the threshold is missed with probability `miss_rate`, and a closer one far less often. Sets are
-    never collected, so they can be of any size.
+    `members` holds distinct (`owner`, `item`) rows. `shared` and `similarity` are exact. A pair at
+    the threshold is missed with probability `miss_rate`, and a closer one far less often.
     """
+    if not 0 < threshold <= 1 or not 0 < miss_rate < 1:
+        raise ValueError("The threshold must lie in (0, 1] and the miss rate in (0, 1)")
     members = checkpointed(members)
-    sizes = F.col("a.size"), F.col("b.size")
-    candidates = (
-        frequent_pairs(checkpointed(_buckets(members, threshold, min_size, miss_rate)), 1)
-        .where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
-        .select(F.col("a.owner").alias("a"), F.col("b.owner").alias("b"), sum(sizes).alias("total"))
-    )
+    owners = checkpointed(_owners(members, min_size))
+    distinct_sets = owners.where(F.col("owner") == F.col("set")).drop("set")
+    members = lookup_join(members, distinct_sets, ["owner"])
+
+    candidates = frequent_pairs(checkpointed(_buckets(members, threshold, miss_rate)), 1)
     return (
-        candidates.join(members.withColumnRenamed("owner", "a"), "a")
-        .join(members.withColumnRenamed("owner", "b"), ["b", "item"], "left_semi")
-        .groupBy("a", "b", "total")
-        .agg(F.count("*").alias("shared"))
-        .withColumn("similarity", F.col("shared") / (F.col("total") - F.col("shared")))
-        .where(F.col("similarity") >= threshold)
-        .drop("total")
+        _confirmed(candidates, members, threshold)
+        .join(owners.select("set", "owner").toDF("a", "one"), "a")
+        .join(owners.select("set", "owner").toDF("b", "other"), "b")
+        .select(F.least("one", "other"), F.greatest("one", "other"), "shared", "similarity")
+        .union(_owners_of_equal_sets(owners))
+        .toDF("a", "b", "shared", "similarity")
     )
 
 
-def _buckets(members: DataFrame, threshold: float, min_size: int, miss_rate: float) -> DataFrame:
+def _owners(members: DataFrame, min_size: int) -> DataFrame:
+    """Each owner with the `size` of its `set`, which is named after its smallest owner.
+
+    Sets are recognised by a 128-bit hash that doesn't depend on the order of their items.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low")]
+    hashed = (
+        members.groupBy("owner")
+        .agg(F.count("*").alias("size"), *halves)
+        .where(F.col("size") >= min_size)
+    )
+    content = ["size", "high", "low"]
+    names = hashed.groupBy(*content).agg(F.min("owner").alias("set"))
+    return lookup_join(hashed, names, content).select("owner", "size", "set")
+
+
+def _buckets(members: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
     """One `basket` per band of each signature, with the owner and its size as the `item`."""
     band_misses = 1 - threshold**_BAND_HASHES
     bands = math.log(miss_rate, band_misses) if band_misses > 0 else 1
+    seeds = list(range(math.ceil(bands / _BANDS_PER_ROW)))
     signatures = [
         F.xxhash64(
             *[F.min(F.xxhash64("token", F.lit(first + offset))) for offset in range(_BAND_HASHES)]
         )
         for first in range(0, _BANDS_PER_ROW * _BAND_HASHES, _BAND_HASHES)
     ]
+    # With its items side by side, a set sends one partial signature instead of one per task.
+    part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _ITEMS_PER_TASK))
     return (
-        members.withColumn("seed", F.explode(F.lit(list(range(math.ceil(bands / _BANDS_PER_ROW))))))
+        members.repartition(shuffle_width(members.sparkSession), "owner", part)
+        .withColumn("seed", F.explode(F.lit(seeds)))
         .withColumn("token", F.xxhash64("seed", "item"))
-        .groupBy("owner", "seed")
-        .agg(F.count("*").alias("size"), F.array(*signatures).alias("bands"))
-        .where(F.col("size") >= min_size)
+        .groupBy("owner", "size", "seed")
+        .agg(F.array(*signatures).alias("bands"))
         .select(F.explode("bands").alias("basket"), F.struct("owner", "size").alias("item"))
     )
+
+
+def _confirmed(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Count the items that each candidate pair shares, unless its sizes already rule it out."""
+    sizes = F.col("a.size"), F.col("b.size")
+    items = members.select("owner", "item")
+    return (
+        candidates.where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
+        .select(F.col("a.owner").alias("a"), F.col("b.owner").alias("b"), sum(sizes).alias("total"))
+        .join(items.toDF("a", "item"), "a")
+        .join(items.toDF("b", "item"), ["b", "item"], "left_semi")
+        .groupBy("a", "b", "total")
+        .agg(F.count("*").alias("shared"))
+        .withColumn("similarity", F.col("shared") / (F.col("total") - F.col("shared")))
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def _owners_of_equal_sets(owners: DataFrame) -> DataFrame:
+    """Any two owners of one set belong to the result."""
+    contents = owners.select(F.col("set").alias("basket"), F.struct("owner", "size").alias("item"))
+    return frequent_pairs(contents, 1).select("a.owner", "b.owner", "a.size", F.lit(1.0))

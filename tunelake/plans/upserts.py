@@ -42,6 +42,8 @@ def current_users_table(spark: SparkSession, path: str) -> Table:
 
 def upsert_users(current_users: Table, events: DataFrame, delivery_id: str) -> None:
     """Merge the events' users in. The newest play wins, in whatever order deliveries arrive."""
+    if current_users.has_applied(delivery_id):
+        return
     delivered = (
         having(timed_plays(events), "userId")
         .select(*dimensions.USER_FIELDS, F.col("ts").alias("last_ts"))

@@ -37,19 +37,25 @@ def weekly_chart(events: DataFrame, catalog: DataFrame, places: int = 40) -> Dat
 
 
 def _with_previous_rank(chart: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Rank a charted song by counting the songs level with or ahead of it, not by sorting them."""
-    before = weekly.select(
-        F.date_add("week_start", 7).alias("week_start"),
-        "song_id",
-        F.struct(-F.col("plays"), "song_id").alias("standing"),
+    """Rank a charted song in the week before by counting, so that no week is ever sorted.
+
+    A histogram of play counts tells how many songs had more. Only its ties are compared by id.
+    """
+    before = weekly.select(F.date_add("week_start", 7).alias("week_start"), "song_id", "plays")
+    tier = ["week_start", "plays"]
+    from_the_top = Window.partitionBy("week_start").orderBy(F.desc("plays"))
+    histogram = (
+        before.groupBy(*tier)
+        .count()
+        .select(*tier, (F.sum("count").over(from_the_top) - F.col("count")).alias("ahead"))
     )
-    rivals = before.select(F.col("week_start").alias("rival_week"), F.col("standing").alias("rival"))
-    not_behind = (F.col("week_start") == F.col("rival_week")) & (F.col("rival") <= F.col("standing"))
     previous = (
         before.join(chart, ["week_start", "song_id"], "left_semi")
-        .join(rivals, not_behind)
+        .join(histogram, tier)
+        .join(before.withColumnRenamed("song_id", "tied_id"), tier)
+        .where(F.col("tied_id") <= F.col("song_id"))
         .groupBy("week_start", "song_id")
-        .agg(F.count("*").cast("int").alias("previous_rank"))
+        .agg((F.max("ahead") + F.count("*")).cast("int").alias("previous_rank"))
     )
     joined = chart.join(previous, ["week_start", "song_id"], "left")
     return joined.select(*chart.columns, "previous_rank")

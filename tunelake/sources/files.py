@@ -73,3 +73,7 @@ class StagingFolder(Files):
 
     def discard(self) -> None:
         self._system.delete(self._path(self.path), True)
+
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._path(self.path))

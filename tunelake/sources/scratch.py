@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.sources.files import join_path
+from tunelake.sources.files import StagingFolder, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -47,7 +47,9 @@ def spooled(rows: DataFrame) -> DataFrame:
     read only the columns they need, and Spark knows their true size when it plans a join.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "spool")
+    folder = StagingFolder(spark, shared_folder(spark), "spool")
+    folder.discard_at_exit()
+    path = join_path(folder.path, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -6,7 +6,7 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tunelake.sources.scratch import cached
 
@@ -19,12 +19,15 @@ AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 BATCH_BYTES = 64 * 1024**3
 
 
+def arriving_files(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of new files. Unlike Spark's default, it also takes those dated over a week back."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 def arriving_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of each `line` of the files that appear at any depth, with its file's `path`."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
-    )
+    lines = arriving_files(spark, batch_bytes).text(folder, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
 
 
 def start_batches(

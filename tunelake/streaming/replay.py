@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.sources.files import join_path
 from tunelake.sources.scratch import scratch_path
-from tunelake.streaming.batches import BATCH_BYTES
+from tunelake.streaming.batches import arriving_files
 
 
 def replay(start: Callable[..., StreamingQuery], *feeds: Sequence[DataFrame]) -> None:
@@ -23,8 +23,7 @@ def replay(start: Callable[..., StreamingQuery], *feeds: Sequence[DataFrame]) ->
         for number, rows in enumerate(deliveries):
             inbox = join_path(folder, f"feed-{number}")
             rows.write.mode("append").parquet(inbox)
-            reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", BATCH_BYTES)
-            streams.append(reader.parquet(inbox))
+            streams.append(arriving_files(spark).schema(rows.schema).parquet(inbox))
         start(*streams, join_path(folder, "checkpoint")).awaitTermination()
 
 
