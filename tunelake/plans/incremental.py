@@ -4,8 +4,11 @@ Each delivery has an id. Applying it again finishes whatever an interrupted atte
 otherwise changes nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from tunelake.concurrency import run_together
 from tunelake.functions.clock import year_month
 from tunelake.operators.joins import unseen
 from tunelake.sources.lake import Lake
@@ -20,16 +23,19 @@ def add_log_delivery(lake: Lake, events: DataFrame, delivery_id: str) -> None:
 
     The earlier log isn't read. An event that it already held counts twice, as in a refresh.
     """
-    if not lake.songplays.has_applied(delivery_id):
-        add_new_users_and_times(lake, events, delivery_id)
-        add_songplays(lake, events, delivery_id)
+    steps = {add_new_users: lake.users, add_new_times: lake.time, add_songplays: lake.songplays}
+    left = [step for step, table in steps.items() if not table.has_applied(delivery_id)]
+    run_together(lake.spark, *[partial(step, lake, events, delivery_id) for step in left])
 
 
-def add_new_users_and_times(lake: Lake, events: DataFrame, delivery_id: str) -> None:
-    """Append the user and time rows that aren't stored yet, looking only at the events' months."""
+def add_new_users(lake: Lake, events: DataFrame, delivery_id: str) -> None:
+    """Append the user rows that aren't stored yet."""
     users = dimensions.users(events)
     lake.users.append(unseen(users, lake.users.read_for_update(), users.columns), delivery_id)
 
+
+def add_new_times(lake: Lake, events: DataFrame, delivery_id: str) -> None:
+    """Append the time rows that aren't stored yet, looking only at the events' months."""
     instants = timed_plays(events).select("ts", *year_month("ts"))
     stored = lake.time.read_for_update(lake.time.partitions_of(instants))
     lake.time.append(dimensions.time_of(unseen(instants, stored, ["ts"])), delivery_id)
@@ -62,5 +68,8 @@ def add_catalog_delivery(
         gained = spooled(match_dimensions(unmatched, *grown))
         lake.songplays.append(facts.fact_rows(plays.join(gained, RECORDING)), delivery_id)
 
-    lake.songs.append(new_songs, delivery_id)
-    lake.artists.append(new_artists, delivery_id)
+    run_together(
+        lake.spark,
+        partial(lake.songs.append, new_songs, delivery_id),
+        partial(lake.artists.append, new_artists, delivery_id),
+    )

@@ -63,9 +63,8 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     events = extracts.all_log_events(spark, data_dir)
 
     refresh.store_catalog(lake, catalog, run_id)
-    for finished in refresh.store_log_stepwise(lake, events, run_id):
-        if finished is lake.users:
-            break
+    write_users, *_never_reached = refresh.log_writes(lake, events, run_id)
+    write_users()
 
     refresh.refresh(lake, catalog, events, run_id)
     return refresh.table_sizes(lake).select("table_name", "row_count")

@@ -5,12 +5,13 @@ it again. If it was given a `run_id`, which names one fixed input, the second at
 the tables that the first one finished.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.concurrency import run_together
 from tunelake.sources import feeds
 from tunelake.sources.feeds import CATALOG_PATTERN, DEFAULT_READ, LOG_PATTERN, ReadOptions
 from tunelake.sources.lake import Lake
@@ -60,25 +61,26 @@ def refresh(lake: Lake, catalog: DataFrame, events: DataFrame, run_id: str | Non
 
 def store_catalog(lake: Lake, catalog: DataFrame, run_id: str | None = None) -> None:
     """Replace the songs and artists tables from typed catalog records."""
-    lake.songs.overwrite(dimensions.songs(catalog), run_id)
-    lake.artists.overwrite(dimensions.artists(catalog), run_id)
+    run_together(
+        lake.spark,
+        partial(lake.songs.overwrite, dimensions.songs(catalog), run_id),
+        partial(lake.artists.overwrite, dimensions.artists(catalog), run_id),
+    )
 
 
 def store_log(lake: Lake, events: DataFrame, run_id: str | None = None) -> None:
     """Replace users, time and songplays from typed events and the stored songs and artists."""
-    for _ in store_log_stepwise(lake, events, run_id):
-        pass
-
-
-def store_log_stepwise(lake: Lake, events: DataFrame, run_id: str | None = None) -> Iterator[Table]:
-    """Do the work of `store_log` one table at a time, yielding each as it is finished."""
-    songs, artists = lake.songs.read(), lake.artists.read()
-    lake.users.overwrite(dimensions.users(events), run_id)
-    yield lake.users
-    lake.time.overwrite(dimensions.time(events), run_id)
-    yield lake.time
-    lake.songplays.overwrite(facts.songplays(events, songs, artists), run_id)
-    yield lake.songplays
+    run_together(lake.spark, *log_writes(lake, events, run_id))
+
+
+def log_writes(lake: Lake, events: DataFrame, run_id: str | None) -> list[Callable[[], None]]:
+    """The independent steps of `store_log`: the writes of users, time and songplays."""
+    songplays = facts.songplays(events, lake.songs.read(), lake.artists.read())
+    return [
+        partial(lake.users.overwrite, dimensions.users(events), run_id),
+        partial(lake.time.overwrite, dimensions.time(events), run_id),
+        partial(lake.songplays.overwrite, songplays, run_id),
+    ]
 
 
 def is_complete(lake: Lake, run_id: str) -> bool:

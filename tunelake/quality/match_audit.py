@@ -10,10 +10,13 @@ from tunelake.functions.clock import year_month
 from tunelake.functions.events import listener_count, play_count
 from tunelake.functions.text import is_filled
 from tunelake.operators.joins import lookup_join
+from tunelake.operators.sizing import shuffle_width
 from tunelake.sources.scratch import checkpointed
 from tunelake.star.matching import RECORDING, under_log_names
 from tunelake.star.plays import having, plays, timed_plays
 
+_LOOKUP_KEY = ["title", "artist_name", "duration"]
+
 
 def match_outcomes(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each month's plays by `outcome`: matched, or the first step at which matching fails."""
@@ -62,41 +65,56 @@ def _mark_known(rows: DataFrame, catalog: DataFrame, keys: list[str], flag: str)
 
 def fanout(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """The recordings that turn one play into several fact rows, and the `surplus_rows` caused."""
-    key = ["title", "artist_name", "duration"]
-    played = timed_plays(events).groupBy(*RECORDING).agg(play_count()).toDF(*key, "plays")
+    played = timed_plays(events).groupBy(*RECORDING).agg(play_count()).toDF(*_LOOKUP_KEY, "plays")
     return (
-        _possibly_repeated_entries(songs, artists)
-        .groupBy(*key)
-        .agg(
-            F.sum(F.col("song_rows") * F.col("artist_rows")).alias("lookup_rows"),
-            F.count_distinct("song_id").alias("song_ids"),
-        )
-        .where(F.col("lookup_rows") > 1)
-        .join(played, key, "left")
+        _repeated_lookup_keys(songs, artists)
+        .join(played, _LOOKUP_KEY, "left")
         .fillna({"plays": 0})
         .withColumn("surplus_rows", F.col("plays") * (F.col("lookup_rows") - 1))
     )
 
 
-def _possibly_repeated_entries(songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """The song lookup with its copies counted rather than listed.
+def _repeated_lookup_keys(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """The keys with several `lookup_rows`, and their `song_ids`, without building the lookup.
 
-    A song row with a title and duration of its own, under a name that its artist has once, yields
-    exactly one lookup row. Those combinations are the bulk for a prolific artist and never formed.
+    Nearly every title and duration belongs to one artist. Its count under a name is then a plain
+    product, and it is combined only with the names for which that product exceeds 1.
     """
     track = ["title", "duration"]
-    entries = checkpointed(
+    entries = (
         having(songs, *track)
         .where(is_filled("artist_id"))
         .groupBy("artist_id", "song_id", *track)
         .agg(F.count("*").alias("song_rows"))
     )
-    tracks = entries.groupBy(*track).agg((F.sum("song_rows") > 1).alias("shared"))
+    tracks = checkpointed(
+        entries.groupBy(*track).agg(
+            F.sum("song_rows").alias("song_rows"),
+            F.count("*").alias("song_ids"),
+            F.min("artist_id").alias("artist_id"),
+            (F.min("artist_id") != F.max("artist_id")).alias("contested"),
+        )
+    )
     names = (
         having(artists, "artist_name")
         .groupBy("artist_id", "artist_name")
         .agg(F.count("*").alias("artist_rows"))
     )
-    applies_to = F.when(F.col("artist_rows") > 1, F.lit([True, False])).otherwise(F.lit([True]))
-    names = names.withColumn("shared", F.explode(applies_to))
-    return lookup_join(entries, tracks, track).join(names, ["artist_id", "shared"])
+    lookup_rows = F.col("song_rows") * F.col("artist_rows")
+
+    multiplies = F.when(F.col("artist_rows") > 1, F.lit([True, False])).otherwise(F.lit([True]))
+    of_one_artist = (
+        tracks.where(~F.col("contested"))
+        .repartition(shuffle_width(songs.sparkSession), *track)
+        .withColumn("repeated", F.col("song_rows") > 1)
+        .join(names.withColumn("repeated", F.explode(multiplies)), ["artist_id", "repeated"])
+        .select(*_LOOKUP_KEY, lookup_rows.alias("lookup_rows"), "song_ids")
+    )
+    of_several_artists = (
+        entries.join(tracks.where("contested"), track, "left_semi")
+        .join(names, "artist_id")
+        .groupBy(*_LOOKUP_KEY)
+        .agg(F.sum(lookup_rows).alias("lookup_rows"), F.count_distinct("song_id").alias("song_ids"))
+        .where(F.col("lookup_rows") > 1)
+    )
+    return of_one_artist.unionByName(of_several_artists)

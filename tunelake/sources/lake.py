@@ -31,7 +31,7 @@ class Lake:
 
     @property
     def tables(self) -> tuple[Table, ...]:
-        """The tables in the order in which a refresh writes them."""
+        """The four dimensions, then the fact."""
         return self.songs, self.artists, self.users, self.time, self.songplays
 
     def _table(self, name: str, *definition) -> Table:

@@ -8,14 +8,14 @@ from being applied again. A table has one writer at a time.
 
 import re
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tunelake.concurrency import run_together
 from tunelake.sources.files import Files, StagingFolder, join_path
 from tunelake.sources.layout import few_large_folders, partition_folder
 
@@ -23,7 +23,6 @@ _APPLIED = "_applied"
 _PENDING = "_pending"
 _APPEND = "_append"
 _REPLACE = "_replace"
-_CONCURRENT_WRITES = 8
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -153,8 +152,7 @@ class Table:
         def write(values: Sequence) -> None:
             nothing.write.mode("overwrite").parquet(self._folder(values))
 
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            list(pool.map(write, partitions.toLocalIterator()))
+        run_together(self.spark, *[partial(write, row) for row in partitions.toLocalIterator()])
 
     def _scan(self, partitions: Iterable[Sequence] | None, **options: str) -> DataFrame:
         folders = [self.path]

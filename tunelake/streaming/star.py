@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tunelake.concurrency import run_together
 from tunelake.plans import incremental
 from tunelake.schemas import DOUBLE, LOG_EVENT, SONGPLAYS, TEXT, TIMESTAMP, record
 from tunelake.sources.files import join_path
@@ -40,9 +41,15 @@ def start_users_and_time(
     lake: Lake, events: DataFrame, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append the user and time rows of arriving events that the lake doesn't have yet."""
-    stream = plays(events).select(*DIMENSION_FIELDS)
-    add_new_rows = partial(incremental.add_new_users_and_times, lake)
-    return start_batches(stream, add_new_rows, checkpoint, trigger)
+
+    def add_new_rows(batch: DataFrame, batch_id: str) -> None:
+        run_together(
+            lake.spark,
+            partial(incremental.add_new_users, lake, batch, batch_id),
+            partial(incremental.add_new_times, lake, batch, batch_id),
+        )
+
+    return start_batches(plays(events).select(*DIMENSION_FIELDS), add_new_rows, checkpoint, trigger)
 
 
 class TwoFeedMatch:
@@ -76,5 +83,8 @@ class TwoFeedMatch:
         if not new_records.isEmpty():
             matched = matched.unionByName(self._plays.read_for_update().join(new_records, RECORDING))
         self.matches.append(direct_rows(matched), batch_id)
-        self._plays.append(new_plays, batch_id)
-        self._records.append(new_records, batch_id)
+        run_together(
+            batch.sparkSession,
+            partial(self._plays.append, new_plays, batch_id),
+            partial(self._records.append, new_records, batch_id),
+        )
