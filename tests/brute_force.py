@@ -12,7 +12,8 @@ def edit_distance(one: str, other: str) -> int:
     for position, letter in enumerate(one, 1):
         above, row = row, [position]
         for index, other_letter in enumerate(other):
-            row.append(min(above[index] + (letter != other_letter), above[index + 1] + 1, row[-1] + 1))
+            replaced = above[index] + (letter != other_letter)
+            row.append(min(replaced, above[index + 1] + 1, row[-1] + 1))
     return row[-1]
 
 

@@ -103,7 +103,7 @@ def write_messy_extracts(folder: Path, seed: int) -> None:
     events = mess.with_copies([mess.event(records + updates) for _ in range(900)])
     late = [mess.event(records + updates) for _ in range(80)] + events[:20]
     song_paths = ["A/A/A/a", "A/A/B/b", "A/B/A/c", "A/A/stray", "A/A/A/old/d"]
-    log_paths = ["2020/01/a", "2020/01/b", "2020/02/c", "2020/stray", "2020/01/retry/d"]
+    log_paths = ["2020/01/2020-01-07", "2020/02/2020-02-30", "2020/stray", "2020/03/x/2020-03-09-a"]
     song_lines = mess.lines(
         records,
         [f"song-data/{path}.json" for path in song_paths],

@@ -95,9 +95,9 @@ def test_rankings_are_cut_before_their_shuffle(spark, small_dir):
 
 
 def test_a_large_catalog_costs_one_shuffle_of_the_plays_and_a_hit_is_split(spark, skewed_plays):
-    catalog = spark.range(1000).selectExpr("string(id) AS artist_id")
-    songs = catalog.selectExpr("*", "artist_id song_id", "artist_id title", "double(title) duration")
-    artists = catalog.selectExpr("*", "artist_id AS artist_name")
+    ids = spark.range(1000).selectExpr("string(id) AS artist_id")
+    songs = ids.selectExpr("*", "artist_id song_id", "artist_id title", "double(title) duration")
+    artists = ids.selectExpr("*", "artist_id AS artist_name")
     plan = executed_plan(matching.match_dimensions(skewed_plays, songs, artists))
     assert "skew=true" in plan and plan.count("AQEShuffleRead coalesced and skewed") == 1
 

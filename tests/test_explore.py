@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from tests.builders import catalog_of, frame, log_of, play, song
 from tests.comparison import bag, connect
 from tunelake.explore import preview, profile, queries, views
@@ -24,6 +26,13 @@ def test_schema_is_described_in_column_order(spark):
     assert bag(described) == {("b", "double", 1): 1, ("a", "string", 2): 1}
 
 
+def test_discovered_schema_agrees_with_the_one_that_spark_infers(spark, medium_dir):
+    discovered = queries.infer_feed_schemas(spark, medium_dir).where("feed = 'log'").drop("feed")
+    outer_type = F.substring_index("data_type", "<", 1)
+    inferred = queries.describe_schema(spark, medium_dir).withColumn("data_type", outer_type)
+    assert bag(inferred) == bag(discovered)
+
+
 def test_types_follow_from_how_all_values_are_written(spark):
     lines = [
         '{"whole": 1, "huge": 123456789012345678901234, "point": 2.0, "power": 1e3, "none": null}',

@@ -111,7 +111,7 @@ def test_archive_numbers_the_lines_of_a_file_that_many_tasks_read(spark, setting
 
 
 def test_restored_lines_lie_in_their_folders(spark, tmp_path):
-    lines = [("a/b c/1.json", 1, "x"), ("a/b c/2.json", 1, ""), ("a=%/3.json", 1, "y"), ("4", 1, "z")]
+    lines = [("a/b c/1", 1, "x"), ("a/b c/2", 1, ""), ("a=%/3", 1, "y"), ("4", 1, "z")]
     restore_files(frame(spark, LINES, lines), str(tmp_path))
     found = {
         (str(path.parent.relative_to(tmp_path)), line)

@@ -57,10 +57,12 @@ def test_recommendations_are_the_best_of_all_unplayed_songs(spark, request, fold
     )
     for user, played in grouped(history).items():
         taste = Counter(artist[song_id] for other, song_id in history if other == user)
+        liking = {
+            name: (taste[name] + 20 * audience / listeners.total()) / (taste.total() + 20)
+            for name, audience in artist_listeners.items()
+        }
         scores = {
-            song_id: (taste[artist[song_id]] / artist_listeners[artist[song_id]] + 20 / listeners.total())
-            * count
-            / (taste.total() + 20)
+            song_id: liking[artist[song_id]] * count / artist_listeners[artist[song_id]]
             for song_id, count in listeners.items()
             if song_id not in played
         }
@@ -148,9 +150,9 @@ def test_embeddings_predict_new_neighbours_in_later_sessions(spark, medium_dir):
         WHERE song_id <> following GROUP BY 1, 2 HAVING min(ts) >= {CUTOFF_MS} ORDER BY 1, 2
     """)
     pairs = [pair for pair in first_met_later.fetchall() if set(pair) <= vectors.keys()]
-    strangers = random.Random(1).sample([second for _, second in pairs], len(pairs))
-    real = [vectors[first] @ vectors[second] for first, second in pairs]
-    mixed = [vectors[pair[0]] @ vectors[other] for pair, other in zip(pairs, strangers, strict=True)]
+    firsts, seconds = ([vectors[song_id] for song_id in side] for side in zip(*pairs, strict=True))
+    real = map(np.dot, firsts, seconds)
+    mixed = map(np.dot, firsts, random.Random(1).sample(seconds, len(seconds)))
     assert pairs_won(real, mixed) > 0.65
 
 

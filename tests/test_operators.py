@@ -40,8 +40,8 @@ def keyed(spark, sequences: dict):
 
 
 def test_following_value_crosses_buckets(spark, sequences):
-    bucket = F.floor(F.col("value") / 20)
-    rows = with_following(keyed(spark, sequences), ["key"], bucket, ["value"], F.col("value"), "next")
+    bucket, value = F.floor(F.col("value") / 20), F.col("value")
+    rows = with_following(keyed(spark, sequences), ["key"], bucket, ["value"], value, "next")
     assert bag(rows) == {
         (key, value, following): 1
         for key, values in sequences.items()
@@ -104,7 +104,9 @@ def test_edit_distance_join_finds_every_close_pair(spark, rng, max_distance):
 def test_frequent_sets_are_exact_with_wide_baskets(spark, rng, min_support, tile):
     widths = [24, 24, 15, 9, 6, *rng.choices(range(1, 6), k=120)]
     contents = [
-        (basket, item) for basket, width in enumerate(widths) for item in rng.sample(range(24), width)
+        (basket, item)
+        for basket, width in enumerate(widths)
+        for item in rng.sample(range(24), width)
     ]
     rows = frame(spark, "basket int, item int", contents)
     found = baskets.frequent_pairs_and_triples(rows, min_support, tile)
@@ -146,11 +148,11 @@ def test_components_follow_long_chains_and_stars(spark, rng):
     assert set(map(frozenset, groups.values())) == brute_force.components(edges)
 
 
-@pytest.mark.parametrize("few_edges", [0, 10_000])
+@pytest.mark.parametrize("hub_share", [0, 1])
 def test_pagerank_meets_its_tolerance_with_sinks_cycles_and_a_hub(
-    spark, monkeypatch, rng, few_edges
+    spark, monkeypatch, rng, hub_share
 ):
-    monkeypatch.setattr("tunelake.operators.pagerank._FEW_EDGES", few_edges)
+    monkeypatch.setattr("tunelake.operators.pagerank._HUB_TASK_SHARE", hub_share)
     weights = Counter((rng.randrange(60), rng.choice([0, rng.randrange(80)])) for _ in range(300))
     weights.update([(70, 70), (71, 72), (72, 71), (90, 91), (91, 92), (92, 90), (5, 90)])
     weights.update((0, node) for node in range(80))

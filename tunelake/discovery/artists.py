@@ -15,7 +15,7 @@ from tunelake.star.sessions import SESSION, session_plays
 def related_artists(
     events: DataFrame, catalog: DataFrame, places: int = 10, min_sessions: int = 2
 ) -> DataFrame:
-    """Each artist's closest partners. `similarity` is the sessions with both over those with any."""
+    """Each artist's closest partners, by the Jaccard `similarity` of their sessions."""
     return _closest(_session_artists(events, catalog), places, min_sessions)
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tunelake.explore import preview, profile, views
 from tunelake.functions.events import is_play
 from tunelake.schemas import LOG_EVENT
+from tunelake.sources.archive import ARCHIVE_READ, restored_root
 from tunelake.sources.extracts import log_events, log_lines, song_lines, song_records
+from tunelake.sources.feeds import LOG_PATTERN, read_inferred
 from tunelake.sources.scratch import scratch_path
 from tunelake.sources.table import Table
 from tunelake.star.tables import derived_star
@@ -25,6 +27,12 @@ def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_feed(profile.discovered_fields, *lines)
 
 
+def describe_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that Spark's own inference gives the log's files."""
+    root = restored_root(log_lines(spark, data_dir))
+    return preview.describe_schema(read_inferred(spark, root, LOG_PATTERN, ARCHIVE_READ))
+
+
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of every column of both feeds."""
     records = song_records(spark, data_dir), log_events(spark, data_dir)

@@ -27,5 +27,6 @@ def learned_probability(
         array_to_vector(F.array(*values)).alias("features"), outcome.cast("double").alias("label")
     )
     model = LogisticRegression(regParam=_REGULARISATION, maxIter=50, tol=1e-5).fit(training)
-    terms = [float(weight) * value for weight, value in zip(model.coefficients, values, strict=True)]
+    weights = model.coefficients.toArray().tolist()
+    terms = [weight * value for weight, value in zip(weights, values, strict=True)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -50,6 +50,7 @@ def skip_scores(events: DataFrame, cutoff_ms: int) -> DataFrame:
 
 def _skip_log_odds(tally: Column, overall_rate: float) -> Column:
     own_play, own_skip = F.col("known"), F.col("known") & F.col("skipped")
-    judged = F.coalesce(tally["judged"], F.lit(0)) - own_play.cast("int") + _PRIOR_PLAYS
-    skips = F.coalesce(tally["skips"], F.lit(0)) - own_skip.cast("int") + _PRIOR_PLAYS * overall_rate
-    return F.log(skips / (judged - skips))
+    judged = F.coalesce(tally["judged"], F.lit(0)) - own_play.cast("int")
+    skips = F.coalesce(tally["skips"], F.lit(0)) - own_skip.cast("int")
+    rate = (skips + _PRIOR_PLAYS * overall_rate) / (judged + _PRIOR_PLAYS)
+    return F.log(rate / (1 - rate))

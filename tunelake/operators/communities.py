@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.joins import lookup_join
-from tunelake.sources.scratch import checkpointed
+from tunelake.sources.scratch import checkpointed, spooled
 
 
 def communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.01) -> DataFrame:
@@ -15,17 +15,17 @@ def communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.01) -
     pass, which keeps neighbours from swapping for ever. The search ends when no more than the
     fraction `settled` of the nodes wants to move. Whole-number weights make the result repeatable.
     """
-    ties = checkpointed(
-        edges.select("a", "b", "weight")
-        .union(edges.select("b", "a", "weight"))
-        .toDF("node", "neighbour", "weight")
-    )
-    members = checkpointed(
-        ties.groupBy("node").agg(F.sum("weight").alias("degree"), F.col("node").alias("community"))
-    )
-    nodes, total = members.agg(F.count("*"), F.sum("degree")).first()
+    edges = checkpointed(edges.select("a", "b", "weight"))
+    ties = edges.union(edges.select("b", "a", "weight")).toDF("node", "neighbour", "weight")
+    degrees = checkpointed(ties.groupBy("node").agg(F.sum("weight").alias("degree")))
+    nodes, total = degrees.agg(F.count("*"), F.sum("degree")).first()
+    # A weightless tie to itself makes staying one of every node's options.
+    loops = degrees.select("node", "node", F.lit(0))
+    ties = spooled(ties.union(loops).join(degrees, "node"))
+
+    members = degrees.withColumn("community", F.col("node"))
     for seed in range(max_passes):
-        choices = checkpointed(_best_communities(ties, members, total))
+        choices = spooled(_best_communities(ties, members, total))
         may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(3)) > 0
         community = F.when(may_move, F.col("best")).otherwise(F.col("community"))
         members = choices.select("node", "degree", community.alias("community"))
@@ -35,19 +35,23 @@ def communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.01) -
 
 
 def _best_communities(ties: DataFrame, members: DataFrame, total: float) -> DataFrame:
-    """Add to each member the `best` community among those of its neighbours."""
-    volumes = members.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
+    """Each member with the `best` community among its own and those of its neighbours."""
+    labels = members.withColumnsRenamed({"node": "neighbour", "community": "option"})
+    volumes = labels.groupBy("option").agg(F.sum("degree").alias("volume"))
+    is_loop = F.col("node") == F.col("neighbour")
     options = (
-        ties.join(members.select("node", "community").toDF("neighbour", "option"), "neighbour")
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
+        ties.join(labels.drop("degree"), "neighbour")
+        .groupBy("node", "degree", "option")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(is_loop).alias("stays"))
     )
-    stays = F.col("option") == F.col("community")
+    stays = F.col("stays")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / total)
     return (
         lookup_join(options, volumes, ["option"])
-        .join(members, "node")
-        .groupBy("node", "degree", "community")
-        .agg(F.max(F.struct(gain, stays, "option"))["option"].alias("best"))
+        .groupBy("node", "degree")
+        .agg(
+            F.max(F.when(stays, F.col("option"))).alias("community"),
+            F.max(F.struct(gain, stays, "option"))["option"].alias("best"),
+        )
     )

@@ -19,8 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = checkpointed(_simplified(edges))
     for seed in count():
-        merges.append(checkpointed(_merge_targets(edges, seed)))
-        edges = checkpointed(_simplified(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
+        targets = checkpointed(_merge_targets(edges, seed))
+        merges.append(targets)
+        edges = checkpointed(_simplified(_relabel(_relabel(edges, "a", targets), "b", targets)))
         if edges.isEmpty():
             break
 

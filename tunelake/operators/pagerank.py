@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.joins import lookup_join
-from tunelake.operators.sizing import shuffle_width
+from tunelake.operators.sizing import width_for
 from tunelake.sources.scratch import cached, checkpointed
 
 _STEPS_PER_CHECKPOINT = 5
 
-# So many edges are no burden for a task, however small the rest of the graph is.
-_FEW_EDGES = 10_000
+# A node is a hub if its edges alone would make up this much of a task's. They are then spread out.
+_HUB_TASK_SHARE = 1.0
 
 
 def pagerank(
@@ -27,7 +27,9 @@ def pagerank(
     sources = checkpointed(
         edges.groupBy("source").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
     )
-    width, has_hub = shuffle_width(nodes.sparkSession), _has_hub(sources)
+    largest, edge_count = sources.agg(F.max("degree"), F.sum("degree")).fillna(0).first()
+    width = width_for(nodes.sparkSession, edge_count + nodes.count())
+    has_hub = largest > _HUB_TASK_SHARE * edge_count / width
     placement = ["node", "target"] if has_hub else ["node"]
     with cached(_flows(nodes, edges, sources, damping).repartition(width, *placement)) as flows:
         visits = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
@@ -50,12 +52,6 @@ def _within(tolerance: float, least_change: float, most_change: float) -> bool:
     return too_high + too_low <= tolerance * (1 - too_low)
 
 
-def _has_hub(sources: DataFrame) -> bool:
-    """Whether one node has so many edges that its task would hold up all others."""
-    largest, edges = sources.agg(F.max("degree"), F.sum("degree")).first()
-    return bool(edges) and largest > max(_FEW_EDGES, edges / shuffle_width(sources.sparkSession))
-
-
 def _flows(nodes: DataFrame, edges: DataFrame, sources: DataFrame, damping: float) -> DataFrame:
     """The `share` of a node's visits that each edge passes on.
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MIN_ROWS_PER_TASK = 30_000
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The configured number of shuffle partitions.
@@ -12,6 +14,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def width_for(spark: SparkSession, rows: int) -> int:
+    """The shuffle width for a loop over so many rows. Every step pays for every idle task."""
+    return max(1, min(shuffle_width(spark), rows // _MIN_ROWS_PER_TASK))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

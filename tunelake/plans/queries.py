@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tunelake.plans import incremental, refresh, upserts
 from tunelake.sources import extracts
-from tunelake.sources.archive import restored_root
+from tunelake.sources.archive import ARCHIVE_READ, restored_root
 from tunelake.sources.lake import SONGS_BY_ARTIST, SONGS_BY_YEAR, Lake
-from tunelake.sources.queries import ARCHIVE_READ
 from tunelake.sources.scratch import scratch_path
+from tunelake.star import dimensions
 from tunelake.star import queries as star
 
 
@@ -126,6 +126,14 @@ def roundtrip_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored time dimension after the late log's has replaced it, earlier months included."""
+    table = scratch_lake(spark).time
+    for log in (extracts.log_events, extracts.late_log_events):
+        table.overwrite(dimensions.time(log(spark, data_dir)))
+    return table.read()
+
+
 def _restored_feeds(spark: SparkSession, data_dir: str) -> str:
     lines = extracts.song_lines(spark, data_dir).unionByName(extracts.log_lines(spark, data_dir))
     return restored_root(lines)

@@ -16,7 +16,6 @@ from tunelake.sources import feeds
 from tunelake.sources.feeds import CATALOG_PATTERN, DEFAULT_READ, LOG_PATTERN, ReadOptions
 from tunelake.sources.lake import Lake
 from tunelake.sources.scratch import cached
-from tunelake.sources.table import Table
 from tunelake.star import dimensions, facts
 from tunelake.star.plays import plays
 

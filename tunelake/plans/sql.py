@@ -38,6 +38,8 @@ SONGPLAYS_FROM_JSON = f"{FROM_JSON} {SONGPLAYS}"
 
 TABLE_SIZES_FROM_JSON = f"{FROM_JSON} {TABLE_SIZES}"
 
+TIME_OF_LATE_LOG = f"WITH log_events AS (SELECT * FROM late_log_events) {TIME}"
+
 MONTH_SIZES_OF_LATE_LOG = f"""
 WITH log_events AS (SELECT * FROM late_log_events)
 SELECT 'time_table' AS table_name, year, month, count(*) AS row_count FROM ({TIME}) GROUP BY 2, 3

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.operators.copies import count_copies
-from tunelake.quality import identity, integrity, match_audit, near_matches, quarantine
+from tunelake.quality import freshness, identity, integrity, match_audit, near_matches, quarantine
 from tunelake.sources import extracts
 from tunelake.sources.extracts import log_events, song_records
 from tunelake.sources.scratch import scratch_path
-from tunelake.star.queries import artists_table, songs_table, users_table
+from tunelake.star.queries import artists_table, songplays_table, songs_table, users_table
 from tunelake.star.tables import derived_star
 
 
@@ -24,6 +24,19 @@ def drop_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_copies(extracts.all_log_events(spark, data_dir))
 
 
+def log_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days the events of each day took to arrive."""
+    return freshness.arrival_delays(extracts.log_lines(spark, data_dir))
+
+
+def songplays_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the late log and the catalog's corrections change in each month of the fact."""
+    updates = extracts.song_updates(spark, data_dir)
+    unchanged = song_records(spark, data_dir).join(updates, "song_id", "left_anti")
+    current = derived_star(unchanged.unionByName(updates), extracts.all_log_events(spark, data_dir))
+    return freshness.fact_drift(songplays_table(spark, data_dir), current.songplays)
+
+
 def star_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each star table that have no counterpart in a linked one."""
     star = derived_star(song_records(spark, data_dir), log_events(spark, data_dir))

@@ -16,6 +16,7 @@ from tunelake.star.sql import (
     TIME,
     TIMED_PLAYS,
     USERS,
+    UTC,
     YEAR_MONTH,
 )
 
@@ -74,6 +75,34 @@ WHERE reason IS NOT NULL
 
 EVENT_COPIES = f"SELECT *, count(*) AS copies FROM ({ALL_LOG_EVENTS}) GROUP BY ALL"
 
+ARRIVAL_DELAYS = f"""
+WITH objects AS MATERIALIZED (SELECT * FROM log_lines WHERE {IS_OBJECT}),
+timed AS (
+    SELECT try_cast(parse_filename(path)[:10] AS DATE) AS arrival, (line ->> '$.ts')::BIGINT AS ts
+    FROM objects WHERE json_type(line, '$.ts') IN {NUMBER_KINDS[schemas.LONG]})
+SELECT *, sum(events) OVER (PARTITION BY day ORDER BY days_late)
+              / sum(events) OVER (PARTITION BY day) AS arrived
+FROM (SELECT {UTC}::DATE AS day, (arrival - {UTC}::DATE)::INT AS days_late, count(*) AS events
+      FROM timed WHERE arrival IS NOT NULL GROUP BY 1, 2)
+"""
+
+FACT_DRIFT = f"""
+WITH stored AS ({SONGPLAYS}),
+expected AS (
+    WITH log_events AS ({ALL_LOG_EVENTS}), song_records AS (
+        SELECT * FROM main.song_records ANTI JOIN song_updates USING (song_id)
+        UNION ALL SELECT * FROM song_updates)
+    {SONGPLAYS})
+SELECT year, month, count(*) FILTER (kind = 'stored') AS stored,
+       count(*) FILTER (kind = 'expected') AS expected,
+       count(*) FILTER (kind = 'missing') AS missing, count(*) FILTER (kind = 'surplus') AS surplus
+FROM (SELECT *, 'stored' AS kind FROM stored
+      UNION ALL SELECT *, 'expected' FROM expected
+      UNION ALL SELECT *, 'missing' FROM (FROM expected EXCEPT ALL FROM stored)
+      UNION ALL SELECT *, 'surplus' FROM (FROM stored EXCEPT ALL FROM expected))
+GROUP BY year, month
+"""
+
 BROKEN_LINKS = f"""
 WITH songs AS ({SONGS}), artists AS ({ARTISTS}), users AS ({USERS}), "time" AS ({TIME}),
      fact AS ({SONGPLAYS})

@@ -91,9 +91,8 @@ def artist_statements(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def plays_by_decade(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each tier's matched plays by the decade of the first release, which is null if unknown."""
     first_year = F.min(F.when(F.col("year") > 0, F.col("year")))
-    decades = (
-        by_recording(catalog).groupBy(*RECORDING).agg((first_year - first_year % 10).alias("decade"))
-    )
+    decade = (first_year - first_year % 10).alias("decade")
+    decades = by_recording(catalog).groupBy(*RECORDING).agg(decade)
     return (
         plays(events)
         .groupBy("level", *RECORDING)

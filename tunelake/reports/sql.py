@@ -19,7 +19,8 @@ WITH weekly AS (
     SELECT {WEEK} AS week_start, song_id, count(*) AS plays, {LISTENERS} AS listeners
     FROM ({TIMED_PLAYS}) p JOIN ({SONG_IDS}) c ON {SAME_RECORDING} GROUP BY 1, 2),
 ranked AS (
-    SELECT *, (row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, song_id))::INT AS rank
+    SELECT *,
+           (row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, song_id))::INT AS rank
     FROM weekly)
 SELECT this.week_start, this.rank, this.song_id, this.plays, this.listeners,
        earlier.rank AS previous_rank

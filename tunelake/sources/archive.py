@@ -11,6 +11,9 @@ from tunelake.sources.files import Files, StagingFolder, join_path
 from tunelake.sources.layout import many_small_folders
 from tunelake.sources.scratch import scratch_path
 
+# For reading restored files: an archive may hold none at all for a pattern.
+ARCHIVE_READ = ReadOptions(allow_empty=True)
+
 
 def archive_files(
     spark: SparkSession, root: str, pattern: str, options: ReadOptions = DEFAULT_READ

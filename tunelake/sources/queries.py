@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.sources import feeds
-from tunelake.sources.archive import restored_root
+from tunelake.sources.archive import ARCHIVE_READ, restored_root
 from tunelake.sources.extracts import log_lines, song_lines
 
-# An archive may hold no file at all for a pattern.
-ARCHIVE_READ = feeds.ReadOptions(allow_empty=True)
-
 
 def scan_catalog_json(
     spark: SparkSession, data_dir: str, pattern: str = feeds.CATALOG_SAMPLE_PATTERN

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.clock import year_month
 from tunelake.functions.digest import row_digest
 from tunelake.operators.copies import number_copies
+from tunelake.sources.scratch import spooled
 from tunelake.star.matching import RECORDING, by_recording, match_dimensions
 from tunelake.star.plays import plays, timed_plays
 
@@ -26,6 +27,21 @@ def fact_rows(matched_plays: DataFrame) -> DataFrame:
     return matched_plays.select("ts", *year_month("ts"), *_play_details())
 
 
+def songplays_once(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """The fact without fan-out, for counting: one row per matched play, with its smallest ids.
+
+    The choice is made once per recording, so the surplus rows never come into being.
+    """
+    played = timed_plays(events).select(*PLAY_FIELDS)
+    names = artists.select("artist_id", "artist_name").distinct()
+    choices = (
+        match_dimensions(played.select(*RECORDING).distinct(), songs.distinct(), names)
+        .groupBy(*RECORDING)
+        .agg(F.min(F.struct("song_id", "artist_id")).alias("ids"))
+    )
+    return fact_rows(played.join(spooled(choices.select(*RECORDING, "ids.*")), RECORDING))
+
+
 def direct_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per play and matching catalog record, whatever ids or time they lack."""
     return direct_rows(plays(events).join(by_recording(catalog), RECORDING))

@@ -72,6 +72,12 @@ def songplays_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.songplays(log_events(spark, data_dir), songs, artists)
 
 
+def songplays_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table with exactly one row per matched play."""
+    songs, artists = songs_table(spark, data_dir), artists_table(spark, data_dir)
+    return facts.songplays_once(log_events(spark, data_dir), songs, artists)
+
+
 def songplays_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays matched straight to catalog records."""
     return facts.direct_songplays(log_events(spark, data_dir), song_records(spark, data_dir))

@@ -94,6 +94,13 @@ SELECT ts, {YEAR_MONTH}, {PLAY_DETAILS}
 FROM ({TIMED_PLAYS}) p JOIN ({ARTIST_SONGS}) c ON {SAME_RECORDING}
 """
 
+SONGPLAYS_ONCE = f"""
+SELECT ts, {YEAR_MONTH}, {PLAY_DETAILS}
+FROM (SELECT *, row_number() OVER () AS play FROM ({TIMED_PLAYS})) p
+JOIN ({ARTIST_SONGS}) c ON {SAME_RECORDING}
+QUALIFY row_number() OVER (PARTITION BY play ORDER BY song_id, artist_id) = 1
+"""
+
 TIME_DOCUMENTED = f"""
 SELECT * EXCLUDE (day_of_week), day_of_week AS weekday
 FROM ({TIME}) WHERE ts IN (SELECT ts FROM ({SONGPLAYS}))

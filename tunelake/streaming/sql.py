@@ -1,4 +1,4 @@
-"""The streams' final results stated as batch queries in DuckDB SQL. The tests compare both forms."""
+"""The streams' final results as batch queries in DuckDB SQL. The tests compare both forms."""
 
 from tunelake.sources.sql import LOG_FILES_AT_ANY_DEPTH
 from tunelake.star.sql import (

@@ -1,4 +1,4 @@
-"""Keep the star tables current from streams. They stay the same tables that the batch jobs write."""
+"""Keep the star tables current from streams. They are the tables that the batch jobs write."""
 
 from functools import partial
 
@@ -31,7 +31,7 @@ MATCH = StructType([*record(start_time=TIMESTAMP), *SONGPLAYS[3:]])
 def start_songplays(
     lake: Lake, events: DataFrame, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Append the fact rows of arriving events, matched against the songs and artists of the time."""
+    """Append the fact rows of arriving events, matched against the current songs and artists."""
     stream = timed_plays(events).select(*FACT_FIELDS)
     add_rows = partial(incremental.add_songplays, lake)
     return start_batches(stream, add_rows, checkpoint, trigger, reread=False)
@@ -79,9 +79,11 @@ class TwoFeedMatch:
         """The matches are stored first, while the other two tables still lack this batch."""
         new_plays = batch.where("is_play").select(*SEEN_PLAY.names)
         new_records = batch.where("NOT is_play").select(*SEEN_RECORD.names)
-        matched = new_plays.join(self._records.read_for_update().unionByName(new_records), RECORDING)
+        all_records = self._records.read_for_update().unionByName(new_records)
+        matched = new_plays.join(all_records, RECORDING)
         if not new_records.isEmpty():
-            matched = matched.unionByName(self._plays.read_for_update().join(new_records, RECORDING))
+            earlier_plays = self._plays.read_for_update()
+            matched = matched.unionByName(earlier_plays.join(new_records, RECORDING))
         self.matches.append(direct_rows(matched), batch_id)
         run_together(
             batch.sparkSession,
