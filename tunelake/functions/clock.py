@@ -1,7 +1,8 @@
 """UTC calendar values of an epoch-millisecond column.
 
 Everything is derived from day numbers or zone-less timestamps, so neither the session's time zone
-nor daylight saving can move a value.
+nor daylight saving can move a value. A number that no calendar can hold, such as a time sent in
+nanoseconds, has null for its day and time instead of failing the job.
 """
 
 from pyspark.sql import Column
@@ -11,12 +12,26 @@ SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+WEEK_MS = 7 * DAY_MS
+
+# About 285,000 years, a little less than a timestamp can be away from 1970.
+_CALENDAR_REACH_MS = 9 * 10**15
 
 
 def _column(ts: Column | str) -> Column:
     return F.col(ts) if isinstance(ts, str) else ts
 
 
+def is_known_time(ts: Column | str) -> Column:
+    """Holds for times that are neither null nor beyond the calendar."""
+    return _column(ts).between(-_CALENDAR_REACH_MS, _CALENDAR_REACH_MS)
+
+
+def instant(ts: Column | str) -> Column:
+    """The time as a timestamp, milliseconds kept."""
+    return F.when(is_known_time(ts), F.timestamp_millis(ts))
+
+
 def period_number(ts: Column | str, period_ms: int) -> Column:
     """The number of whole periods since the epoch; negative before it."""
     return F.floor(_column(ts) / period_ms)
@@ -29,7 +44,7 @@ def epoch_seconds(ts: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """The day of the instant."""
-    return F.date_from_unix_date(period_number(ts, DAY_MS).cast("int"))
+    return F.when(is_known_time(ts), F.date_from_unix_date(period_number(ts, DAY_MS).cast("int")))
 
 
 def utc_hour(ts: Column | str) -> Column:
@@ -40,7 +55,8 @@ def utc_hour(ts: Column | str) -> Column:
 def utc_text(ts: Column | str) -> Column:
     """The instant as `yyyy-MM-dd HH:mm:ss`, with its milliseconds cut off."""
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", period_number(ts, SECOND_MS), epoch).cast("string")
+    zoneless = F.timestamp_add("SECOND", period_number(ts, SECOND_MS), epoch)
+    return F.when(is_known_time(ts), zoneless.cast("string"))
 
 
 def week_start(ts: Column | str) -> Column:

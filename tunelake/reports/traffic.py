@@ -1,16 +1,9 @@
 """When people listen, for capacity planning."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import (
-    DAY_MS,
-    HOUR_MS,
-    SECOND_MS,
-    period_number,
-    utc_date,
-    utc_hour,
-)
+from tunelake.functions.clock import DAY_MS, HOUR_MS, SECOND_MS, period_number, utc_date, utc_hour
 from tunelake.functions.events import play_count
 from tunelake.star.plays import having, timed_plays
 
@@ -40,32 +33,29 @@ def daily_peaks(events: DataFrame) -> DataFrame:
     through the final running total, which adds the plays carried over from earlier hours.
     """
     carried = F.sum("net").over(Window.orderBy("hour")) - F.col("net")
-    day = utc_date("first_ts")
     days = (
         _hourly_sweeps(events)
         .withColumn("carried", carried)
-        .groupBy(period_number("first_ts", DAY_MS).alias("day_number"))
+        .groupBy((period_number("ts", DAY_MS) * DAY_MS).alias("midnight"))
         .agg(
             F.sum("starts").alias("starts"),
             F.min("first_ts").alias("first_ts"),
             F.min_by("carried", "hour").alias("overnight"),
-            F.max(F.struct((F.col("carried") + F.col("rise")).alias("peak"), "earliness")).alias(
-                "best"
-            ),
+            *_first_highest(F.col("carried") + F.col("rise"), "peak"),
         )
         .where(F.col("starts") > 0)
     )
-    midnight = F.col("day_number") * DAY_MS
-    at_midnight = (F.col("first_ts") > midnight) & (F.col("overnight") >= F.col("best.peak"))
+    midnight, overnight, peak = F.col("midnight"), F.col("overnight"), F.col("peak")
+    peaks_at_midnight = (F.col("first_ts") > midnight) & (overnight >= peak)
     return days.select(
-        day.alias("day"),
-        F.when(at_midnight, F.col("overnight")).otherwise(F.col("best.peak")).alias("peak"),
-        F.when(at_midnight, midnight).otherwise(-F.col("best.earliness")).alias("peak_ts"),
+        utc_date(midnight).alias("day"),
+        F.when(peaks_at_midnight, overnight).otherwise(peak).alias("peak"),
+        F.when(peaks_at_midnight, midnight).otherwise(F.col("ts")).alias("peak_ts"),
     )
 
 
 def _hourly_sweeps(events: DataFrame) -> DataFrame:
-    """Per hour: the `net` change in running plays, and the greatest `rise` with its negated time.
+    """Per hour: the `net` change in running plays, and its greatest `rise` along the way.
 
     A play lasts its length in whole seconds. One too long for the clock never ends.
     """
@@ -86,7 +76,12 @@ def _hourly_sweeps(events: DataFrame) -> DataFrame:
             F.sum("change").alias("net"),
             F.sum("starts").alias("starts"),
             F.min("ts").alias("first_ts"),
-            F.max(F.struct("rise", (-F.col("ts")).alias("earliness"))).alias("highest"),
+            *_first_highest(F.col("rise"), "rise"),
         )
-        .select("hour", "net", "starts", "first_ts", "highest.*")
     )
+
+
+def _first_highest(level: Column, name: str) -> list[Column]:
+    """The aggregates for the greatest level and the first `ts` that has it."""
+    first_ts = F.min(F.struct(-level, "ts"))["ts"]
+    return [F.max(level).alias(name), first_ts.alias("ts")]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelake import schemas
 from tunelake.functions.clock import calendar_units, utc_text
-from tunelake.star.plays import having, plays
+from tunelake.star.plays import having, plays, timed_plays
 
 # The log fields that describe a user, with their names in the user dimension.
 USER_FIELDS = {
@@ -48,12 +48,12 @@ def users(events: DataFrame) -> DataFrame:
 
 def time(events: DataFrame) -> DataFrame:
     """Every millisecond in which a song was played, matched to the catalog or not."""
-    return time_of(plays(events))
+    return time_of(timed_plays(events))
 
 
 def time_of(rows: DataFrame) -> DataFrame:
     """The time dimension for the `ts` of any table. `start_time` has whole seconds and repeats."""
-    instants = having(rows, "ts").select("ts").distinct()
+    instants = rows.select("ts").distinct()
     return instants.select("ts", utc_text("ts").alias("start_time"), *calendar_units("ts"))
 
 

@@ -6,7 +6,7 @@ Unmatched plays are absent. A play with several matches has several rows, even i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import year_month
+from tunelake.functions.clock import instant, year_month
 from tunelake.functions.digest import row_digest
 from tunelake.operators.copies import number_copies
 from tunelake.sources.scratch import spooled
@@ -49,7 +49,7 @@ def direct_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def direct_rows(matched_plays: DataFrame) -> DataFrame:
     """Plays that carry their catalog ids, with a timestamp in place of `ts`, year and month."""
-    return matched_plays.select(F.timestamp_millis("ts").alias("start_time"), *_play_details())
+    return matched_plays.select(instant("ts").alias("start_time"), *_play_details())
 
 
 def with_songplay_id(fact: DataFrame) -> DataFrame:

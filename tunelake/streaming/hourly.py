@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.clock import HOUR_MS, period_number, week_start, year_month
+from tunelake.functions.clock import HOUR_MS, WEEK_MS, period_number, year_month
 from tunelake.functions.digest import row_digest
 from tunelake.operators.joins import unseen
-from tunelake.schemas import DATE, DOUBLE, INT, LOG_EVENT, LONG, TEXT, TIMESTAMP, record
+from tunelake.schemas import DOUBLE, INT, LOG_EVENT, LONG, TEXT, TIMESTAMP, record
 from tunelake.sources.files import join_path
 from tunelake.sources.table import Table
 from tunelake.star.plays import timed_plays
 from tunelake.streaming.batches import AVAILABLE_NOW, Trigger, start_batches
 
-COUNTED_PLAY = record(digest=TEXT, hour_start=TIMESTAMP, level=TEXT, seconds=DOUBLE, week=DATE)
+COUNTED_PLAY = record(digest=TEXT, hour_start=TIMESTAMP, level=TEXT, seconds=DOUBLE, week=LONG)
 HOURLY_TOTAL = record(hour_start=TIMESTAMP, level=TEXT, plays=LONG, seconds=DOUBLE, year=INT)
 
 
@@ -37,7 +37,7 @@ class HourlyPlays:
             F.timestamp_millis(period_number("ts", HOUR_MS) * HOUR_MS).alias("hour_start"),
             "level",
             F.coalesce("length", F.lit(0.0)).alias("seconds"),
-            week_start("ts").alias("week"),
+            period_number("ts", WEEK_MS).alias("week"),
         )
         return start_batches(stream, self._apply, checkpoint, trigger)
 

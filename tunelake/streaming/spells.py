@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.clock import MINUTE_MS, period_number, week_start
+from tunelake.functions.clock import MINUTE_MS, WEEK_MS, period_number
 from tunelake.functions.events import play_count
-from tunelake.schemas import DATE, LONG, TEXT, record
+from tunelake.schemas import LONG, TEXT, record
 from tunelake.sources.files import join_path
 from tunelake.sources.table import Table
 from tunelake.star.plays import listener_plays
 from tunelake.streaming.batches import AVAILABLE_NOW, Trigger, start_batches
 
-SPELL = record(user_id=TEXT, start_ts=LONG, end_ts=LONG, plays=LONG, end_week=DATE)
+SPELL = record(user_id=TEXT, start_ts=LONG, end_ts=LONG, plays=LONG, end_week=LONG)
 
 
 class ListeningSpells:
@@ -35,12 +35,12 @@ class ListeningSpells:
 
     def _apply(self, batch: DataFrame, batch_id: str) -> None:
         """Rewrite the weeks from the batch's earliest play on; older spells cannot change."""
-        earliest = F.lit(batch.agg(F.min("ts")).first()[0]).cast("long")
-        reachable = self._spells.read_for_update().where(
-            F.col("end_week") >= week_start(earliest - self._idle_ms)
-        )
+        stored, earliest = self._spells.read_for_update(), batch.agg(F.min("ts")).first()[0]
+        if earliest is None:
+            return
+        reachable = stored.where(F.col("end_week") >= (earliest - self._idle_ms) // WEEK_MS)
         spells = self._merged(reachable.drop("end_week").unionByName(self._pieces(batch)))
-        filed = spells.withColumn("end_week", week_start("end_ts"))
+        filed = spells.withColumn("end_week", period_number("end_ts", WEEK_MS))
         self._spells.replace_partitions(filed, batch_id, vacated=reachable)
 
     def _pieces(self, plays: DataFrame) -> DataFrame:

@@ -4,21 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.clock import HOUR_MS, period_number, year_month
+from tunelake.functions.clock import HOUR_MS, WEEK_MS, period_number
 from tunelake.functions.events import play_count
 from tunelake.operators.ordering import top_ranked
-from tunelake.schemas import INT, LONG, TEXT, TIMESTAMP, record
+from tunelake.schemas import INT, LONG, TEXT, record
 from tunelake.sources.files import join_path
-from tunelake.sources.lake import BY_MONTH
 from tunelake.sources.table import Table
 from tunelake.star.plays import having, timed_plays
 from tunelake.streaming.batches import AVAILABLE_NOW, Trigger, start_batches
 
 SLOT_MS = 6 * HOUR_MS
 SLOTS_PER_WINDOW = 4
+SLOTS_PER_WEEK = WEEK_MS // SLOT_MS
 
-SLOT_PLAYS = record(slot=LONG, artist=TEXT, song=TEXT, plays=LONG, year=INT, month=INT)
-CHART = record(window_start=TIMESTAMP, rank=INT, artist=TEXT, song=TEXT, plays=LONG, year=INT)
+# Slots and weeks are numbered from the epoch, and a window bears the number of its first slot.
+SLOT_PLAYS = record(slot=LONG, artist=TEXT, song=TEXT, plays=LONG, week=LONG)
+CHART = record(window=LONG, rank=INT, artist=TEXT, song=TEXT, plays=LONG, week=LONG)
 
 
 class TrendingSongs:
@@ -29,13 +30,14 @@ class TrendingSongs:
     """
 
     def __init__(self, spark: SparkSession, root: str, places: int = 10):
-        self._charts = Table(spark, join_path(root, "trending_songs"), CHART, ("year",))
-        self._counts = Table(spark, join_path(root, "slot_plays"), SLOT_PLAYS, BY_MONTH)
+        self._charts = Table(spark, join_path(root, "trending_songs"), CHART, ("week",))
+        self._counts = Table(spark, join_path(root, "slot_plays"), SLOT_PLAYS, ("week",))
         self._places = places
 
     def charts(self) -> DataFrame:
         """The stored top songs of each window."""
-        return self._charts.read().drop("year")
+        start = F.timestamp_millis(F.col("window") * SLOT_MS).alias("window_start")
+        return self._charts.read().select(start, "rank", "artist", "song", "plays")
 
     def start(
         self, events: DataFrame, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
@@ -48,42 +50,31 @@ class TrendingSongs:
 
     def _apply(self, batch: DataFrame, batch_id: str) -> None:
         counts = batch.groupBy("slot", "artist", "song").agg(play_count())
-        self._counts.append(counts.select("*", *_month_of("slot")), batch_id)
+        self._counts.append(counts.withColumn("week", _week_of("slot")), batch_id)
 
-        touched = batch.select("slot").distinct().select(_windows_over("slot")).distinct()
-        numbers = [row.window for row in touched.collect()]
-        windows = batch.sparkSession.range(1).select(
-            F.explode(F.lit(numbers).cast("array<long>")).alias("window")
-        )
-        months = self._counts.partitions_of(
-            windows.select(_slots_in("window")).select(*_month_of("slot"))
-        )
+        slots = [row.slot for row in batch.select("slot").distinct().collect()]
+        windows = {slot - offset for slot in slots for offset in range(SLOTS_PER_WINDOW)}
+        kept = self._charts.read_for_update(_weeks(windows)).where(~F.col("window").isin(windows))
+        self._charts.replace_partitions(kept.unionByName(self._ranked(windows)), batch_id)
+
+    def _ranked(self, windows: set[int]) -> DataFrame:
+        slots = {window + offset for window in windows for offset in range(SLOTS_PER_WINDOW)}
+        covering = F.sequence(F.col("slot") - (SLOTS_PER_WINDOW - 1), "slot")
         totals = (
-            self._counts.read(months)
-            .where(F.col("slot") >= min(numbers, default=0))
-            .select("*", _windows_over("slot"))
-            .where(F.col("window").isin(numbers))
+            self._counts.read(_weeks(slots))
+            .withColumn("window", F.explode(covering))
+            .where(F.col("window").isin(windows))
             .groupBy("window", "artist", "song")
             .agg(F.sum("plays").alias("plays"))
         )
         ranked = top_ranked(totals, ["window"], [F.desc("plays"), "artist", "song"], self._places)
-        start = F.timestamp_millis(F.col("window") * SLOT_MS).alias("window_start")
-        renewed = ranked.select("*", start, *_month_of("window")).select(*CHART.names)
-
-        years = self._charts.partitions_of(windows.select(*_month_of("window")))
-        stored_window = period_number(F.unix_millis("window_start"), SLOT_MS)
-        kept = self._charts.read_for_update(years).where(~stored_window.isin(numbers))
-        self._charts.replace_partitions(kept.unionByName(renewed), batch_id)
-
-
-def _windows_over(slot: str) -> Column:
-    """A window bears the number of its first slot."""
-    return F.explode(F.sequence(F.col(slot) - (SLOTS_PER_WINDOW - 1), slot)).alias("window")
+        return ranked.withColumn("week", _week_of("window"))
 
 
-def _slots_in(window: str) -> Column:
-    return F.explode(F.sequence(window, F.col(window) + (SLOTS_PER_WINDOW - 1))).alias("slot")
+def _week_of(slot: str) -> Column:
+    return F.floor(F.col(slot) / SLOTS_PER_WEEK)
 
 
-def _month_of(slot: str) -> list[Column]:
-    return year_month(F.col(slot) * SLOT_MS)
+def _weeks(slots: set[int]) -> set[tuple[int]]:
+    """The partitions that hold these slots."""
+    return {(slot // SLOTS_PER_WEEK,) for slot in slots}
