@@ -2,15 +2,18 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tunelake.concurrency import run_together
 from tunelake.functions.events import is_play
 from tunelake.schemas import CATALOG_RECORD, LOG_EVENT, LONG, TEXT, record
 from tunelake.sources.files import join_path
 from tunelake.sources.json_lines import has_content, parse_lines
+from tunelake.sources.layout import as_computed
 from tunelake.sources.scratch import cached
 from tunelake.sources.table import Table
 
@@ -38,8 +41,9 @@ class ValidatedFeeds:
     """The tables that validation writes under `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.catalog = Table(spark, join_path(root, "catalog_records"), CATALOG_RECORD)
-        self.log = Table(spark, join_path(root, "log_events"), LOG_EVENT)
+        accepted = partial(Table, spark, layout=as_computed)
+        self.catalog = accepted(join_path(root, "catalog_records"), CATALOG_RECORD)
+        self.log = accepted(join_path(root, "log_events"), LOG_EVENT)
         self.quarantine = Table(spark, join_path(root, "quarantine"), QUARANTINE, ("feed",))
 
 
@@ -50,10 +54,13 @@ def validate_feeds(catalog_lines: DataFrame, log_lines: DataFrame, output: Valid
         cached(judge_lines(log_lines, LOG_RULES)) as log,
     ):
         accepted = F.col("reason").isNull()
-        output.catalog.overwrite(catalog.where(accepted))
-        output.log.overwrite(log.where(accepted))
         judged = catalog.select(*QUARANTINE.names).unionByName(log.select(*QUARANTINE.names))
-        output.quarantine.overwrite(judged.where(~accepted))
+        run_together(
+            log.sparkSession,
+            partial(output.catalog.overwrite, catalog.where(accepted)),
+            partial(output.log.overwrite, log.where(accepted)),
+            partial(output.quarantine.overwrite, judged.where(~accepted)),
+        )
 
 
 def judge_lines(lines: DataFrame, rules: FeedRules) -> DataFrame:

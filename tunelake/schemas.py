@@ -1,4 +1,4 @@
-"""Declared schemas of the two feeds and the five star tables. Every field is nullable."""
+"""Declared schemas of the two feeds and the star tables. Every field is nullable."""
 
 from pyspark.sql.types import (
     BinaryType,
@@ -91,3 +91,14 @@ SONGPLAYS = record(
     location=TEXT,
     user_agent=TEXT,
 )
+
+DIRECT_SONGPLAYS = record(
+    start_time=TIMESTAMP,
+    user_id=TEXT,
+    level=TEXT,
+    song_id=TEXT,
+    artist_id=TEXT,
+    session_id=LONG,
+    location=TEXT,
+    user_agent=TEXT,
+)

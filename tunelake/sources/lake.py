@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from tunelake import schemas
 from tunelake.sources.files import join_path
-from tunelake.sources.layout import many_small_folders
+from tunelake.sources.layout import as_computed, many_small_folders
 from tunelake.sources.table import Table
 
 BY_MONTH = ("year", "month")
@@ -24,8 +24,8 @@ class Lake:
         self.spark = spark
         self.root = root
         self.songs = self._table("songs_table", schemas.SONGS, song_partitions, many_small_folders)
-        self.artists = self._table("artists_table", schemas.ARTISTS)
-        self.users = self._table("users_table", schemas.USERS)
+        self.artists = self._table("artists_table", schemas.ARTISTS, (), as_computed)
+        self.users = self._table("users_table", schemas.USERS, (), as_computed)
         self.time = self._table("time_table", schemas.TIME, BY_MONTH)
         self.songplays = self._table("songplays_table", schemas.SONGPLAYS, BY_MONTH)
 

@@ -13,6 +13,11 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
+def as_computed(rows: DataFrame, _partition_by: Sequence[str]) -> DataFrame:
+    """A file per task and no shuffle, for unpartitioned tables whose tasks are well sized."""
+    return rows
+
+
 def few_large_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Evenly sized files: adaptive execution merges small partitions and splits large ones."""
     return rows.hint("rebalance", *partition_by)

@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 
 from tunelake.concurrency import run_together
 from tunelake.plans import incremental
-from tunelake.schemas import DOUBLE, LOG_EVENT, SONGPLAYS, TEXT, TIMESTAMP, record
+from tunelake.schemas import DIRECT_SONGPLAYS, DOUBLE, LOG_EVENT, TEXT, record
 from tunelake.sources.files import join_path
 from tunelake.sources.lake import Lake
+from tunelake.sources.layout import as_computed
 from tunelake.sources.table import Table
 from tunelake.star.dimensions import USER_FIELDS
 from tunelake.star.facts import PLAY_FIELDS, direct_rows
@@ -25,7 +26,6 @@ DIMENSION_FIELDS = ["page", "ts", *USER_FIELDS]
 
 SEEN_PLAY = StructType([LOG_EVENT[name] for name in PLAY_FIELDS])
 SEEN_RECORD = record(song=TEXT, artist=TEXT, length=DOUBLE, song_id=TEXT, artist_id=TEXT)
-MATCH = StructType([*record(start_time=TIMESTAMP), *SONGPLAYS[3:]])
 
 
 def start_songplays(
@@ -56,8 +56,8 @@ class TwoFeedMatch:
     """Keeps `matches`: every pair of a play and its catalog record, whichever arrives first."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.matches = Table(spark, join_path(root, "matches"), MATCH)
-        self._plays = Table(spark, join_path(root, "seen_plays"), SEEN_PLAY)
+        self.matches = Table(spark, join_path(root, "matches"), DIRECT_SONGPLAYS, (), as_computed)
+        self._plays = Table(spark, join_path(root, "seen_plays"), SEEN_PLAY, (), as_computed)
         self._records = Table(spark, join_path(root, "seen_records"), SEEN_RECORD)
 
     def start(
