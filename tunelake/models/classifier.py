@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.sources.scratch import cached
+
 _REGULARISATION = 0.01
 
 
@@ -18,15 +20,18 @@ def learned_probability(
     Examples that don't show both outcomes teach nothing about the features, so the expression is
     then their smoothed rate.
     """
-    total, positive = examples.agg(F.count("*"), F.count_if(outcome)).first()
-    if positive in (0, total):
-        return F.lit((positive + 1) / (total + 2))
-
     values = [feature.cast("double") for feature in features.values()]
-    training = examples.select(
-        array_to_vector(F.array(*values)).alias("features"), outcome.cast("double").alias("label")
-    )
-    model = LogisticRegression(regParam=_REGULARISATION, maxIter=50, tol=1e-5).fit(training)
+    encoded = examples.select(F.array(*values).alias("features"), outcome.alias("outcome"))
+    with cached(encoded):
+        total, positive = encoded.agg(F.count("*"), F.count_if("outcome")).first()
+        if positive in (0, total):
+            return F.lit((positive + 1) / (total + 2))
+        training = encoded.select(
+            array_to_vector("features").alias("features"),
+            F.col("outcome").cast("double").alias("label"),
+        )
+        model = LogisticRegression(regParam=_REGULARISATION, maxIter=50, tol=1e-5).fit(training)
+
     weights = model.coefficients.toArray().tolist()
     terms = [weight * value for weight, value in zip(weights, values, strict=True)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -30,11 +30,10 @@ def skip_scores(events: DataFrame, cutoff_ms: int) -> DataFrame:
     features = {"length": F.log1p(F.greatest("length", F.lit(0.0)))}
     for subject, keys in _SUBJECTS.items():
         tally = F.struct(F.count("*").alias("judged"), F.count_if("skipped").alias("skips"))
-        tallies = history.groupBy(*keys).agg(tally.alias(f"{subject}_tally"))
+        tallies = spooled(history.groupBy(*keys).agg(tally.alias(f"{subject}_tally")))
         plays = lookup_join(plays, tallies, keys, "left")
         features[f"{subject} rate"] = _skip_log_odds(F.col(f"{subject}_tally"), overall_rate)
 
-    plays = spooled(plays)
     score = learned_probability(plays.where("known"), features, F.col("skipped"))
     return plays.where(F.col("ts") >= cutoff_ms).select(
         F.col("userId").alias("user_id"),

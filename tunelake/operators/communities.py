@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.joins import lookup_join
-from tunelake.sources.scratch import checkpointed, spooled
+from tunelake.operators.sizing import width_for
+from tunelake.sources.scratch import cached, checkpointed, spooled
 
 
 def communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.01) -> DataFrame:
@@ -17,20 +18,23 @@ def communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.01) -
     """
     edges = checkpointed(edges.select("a", "b", "weight"))
     ties = edges.union(edges.select("b", "a", "weight")).toDF("node", "neighbour", "weight")
-    degrees = checkpointed(ties.groupBy("node").agg(F.sum("weight").alias("degree")))
+    degrees = spooled(ties.groupBy("node").agg(F.sum("weight").alias("degree")))
     nodes, total = degrees.agg(F.count("*"), F.sum("degree")).first()
     # A weightless tie to itself makes staying one of every node's options.
     loops = degrees.select("node", "node", F.lit(0))
-    ties = spooled(ties.union(loops).join(degrees, "node"))
+    # Ranges keep a node's ties together, which shrinks the sums early, and still split a hub's.
+    width = width_for(edges.sparkSession, 2 * edges.count())
+    ties = ties.union(loops).join(degrees, "node").repartitionByRange(width, "node", "neighbour")
 
     members = degrees.withColumn("community", F.col("node"))
-    for seed in range(max_passes):
-        choices = spooled(_best_communities(ties, members, total))
-        may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(3)) > 0
-        community = F.when(may_move, F.col("best")).otherwise(F.col("community"))
-        members = choices.select("node", "degree", community.alias("community"))
-        if choices.where(F.col("best") != F.col("community")).count() <= settled * nodes:
-            break
+    with cached(ties):
+        for seed in range(max_passes):
+            choices = spooled(_best_communities(ties, members, total))
+            may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(3)) > 0
+            community = F.when(may_move, F.col("best")).otherwise(F.col("community"))
+            members = choices.select("node", "degree", community.alias("community"))
+            if choices.where(F.col("best") != F.col("community")).count() <= settled * nodes:
+                break
     return members.drop("degree")
 
 
