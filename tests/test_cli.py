@@ -33,12 +33,12 @@ def run(spark, lake, tmp_path, capsys):
     return run_command
 
 
-def test_life_of_a_lake(spark, lake, run):
-    assert "songplays_table" in run("refresh IN LAKE --run-id first")
-    run("add-catalog IN LAKE --catalog-pattern new-songs/ --delivery-id new")
-    run("add-log IN LAKE --log-pattern late-log/ --delivery-id late")
-    run("upsert-songs IN LAKE --catalog-pattern fixed-songs/ --delivery-id fix")
-    run("upsert-users IN LAKE --log-pattern late-log/ --delivery-id late")
+def test_life_of_a_lake_in_which_all_jobs_use_the_date_as_their_id(spark, lake, run):
+    assert "songplays_table" in run("refresh IN LAKE --run-id 2020-01-20")
+    run("add-catalog IN LAKE --catalog-pattern new-songs/ --delivery-id 2020-01-20")
+    run("add-log IN LAKE --log-pattern late-log/ --delivery-id 2020-01-20")
+    run("upsert-songs IN LAKE --catalog-pattern fixed-songs/ --delivery-id 2020-01-20")
+    run("upsert-users IN LAKE --log-pattern late-log/ --delivery-id 2020-01-20")
     run("compact LAKE")
 
     assert bag(lake.songplays.read(), "song_id") == {("S1",): 2, ("S2",): 1}

@@ -117,6 +117,12 @@ def test_ids_must_be_plain_names(spark, table, change_id):
         table.append(rows(spark), change_id)
 
 
+def test_a_change_in_another_layout_is_refused(spark, table):
+    with pytest.raises(ValueError, match="is partitioned by"):
+        Table(spark, table.path, table.schema).append(rows(spark, ("a", 5)), "x")
+    assert stored(table) == [("a", 1), ("b", 2)]
+
+
 def test_a_large_folder_is_written_by_several_tasks(spark):
     skewed = spark.range(9000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS part")
     tasks = many_small_folders(skewed, ["part"]).selectExpr("spark_partition_id()")

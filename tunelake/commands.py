@@ -22,6 +22,7 @@ from tunelake.sources.archive import archive_files
 from tunelake.sources.files import join_path
 from tunelake.sources.json_lines import typed_records
 from tunelake.sources.lake import SONGS_BY_ARTIST, SONGS_BY_YEAR, Lake
+from tunelake.sources.scratch import cached
 from tunelake.star import dimensions, facts, history
 from tunelake.star.tables import stored_star
 from tunelake.streaming.batches import AVAILABLE_NOW, arriving_lines
@@ -100,7 +101,8 @@ def load_log(spark: SparkSession, options: Namespace) -> None:
 
 def add_log(spark: SparkSession, options: Namespace) -> None:
     """Add the log files that the pattern selects to the lake."""
-    incremental.add_log_delivery(_lake(spark, options), _log(spark, options), options.delivery_id)
+    with cached(rebuild.needed_plays(_log(spark, options))) as plays:
+        incremental.add_log_delivery(_lake(spark, options), plays, options.delivery_id)
 
 
 def add_catalog(spark: SparkSession, options: Namespace) -> None:

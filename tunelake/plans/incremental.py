@@ -1,7 +1,7 @@
 """Add a delivery to an existing lake by appending files. Nothing stored is rewritten.
 
 Each delivery has an id. Applying it again finishes whatever an interrupted attempt left open and
-otherwise changes nothing.
+otherwise changes nothing. Log and catalog deliveries may use the same ids.
 """
 
 from functools import partial
@@ -23,28 +23,29 @@ def add_log_delivery(lake: Lake, events: DataFrame, delivery_id: str) -> None:
 
     The earlier log isn't read. An event that it already held counts twice, as in a refresh.
     """
+    change_id = f"log-{delivery_id}"
     steps = {add_new_users: lake.users, add_new_times: lake.time, add_songplays: lake.songplays}
-    left = [step for step, table in steps.items() if not table.has_applied(delivery_id)]
-    run_together(lake.spark, *[partial(step, lake, events, delivery_id) for step in left])
+    left = [step for step, table in steps.items() if not table.has_applied(change_id)]
+    run_together(lake.spark, *[partial(step, lake, events, change_id) for step in left])
 
 
-def add_new_users(lake: Lake, events: DataFrame, delivery_id: str) -> None:
+def add_new_users(lake: Lake, events: DataFrame, change_id: str) -> None:
     """Append the user rows that aren't stored yet."""
     users = dimensions.users(events)
-    lake.users.append(unseen(users, lake.users.read_for_update(), users.columns), delivery_id)
+    lake.users.append(unseen(users, lake.users.read_for_update(), users.columns), change_id)
 
 
-def add_new_times(lake: Lake, events: DataFrame, delivery_id: str) -> None:
+def add_new_times(lake: Lake, events: DataFrame, change_id: str) -> None:
     """Append the time rows that aren't stored yet, looking only at the events' months."""
     instants = timed_plays(events).select("ts", *year_month("ts"))
     stored = lake.time.read_for_update(lake.time.partitions_of(instants))
-    lake.time.append(dimensions.time_of(unseen(instants, stored, ["ts"])), delivery_id)
+    lake.time.append(dimensions.time_of(unseen(instants, stored, ["ts"])), change_id)
 
 
-def add_songplays(lake: Lake, events: DataFrame, delivery_id: str) -> None:
+def add_songplays(lake: Lake, events: DataFrame, change_id: str) -> None:
     """Match events against the stored songs and artists and append their fact rows."""
     rows = facts.songplays(events, lake.songs.read(), lake.artists.read())
-    lake.songplays.append(rows, delivery_id)
+    lake.songplays.append(rows, change_id)
 
 
 def add_catalog_delivery(
@@ -55,21 +56,31 @@ def add_catalog_delivery(
     `events` is the log that the lake holds. Plays that already have a fact row gain none. The fact
     is extended first, while the stored dimensions still tell which plays matched before.
     """
+    change_id = _catalog_change(delivery_id)
     songs, artists = lake.songs.read_for_update(), lake.artists.read_for_update()
     new_songs = dimensions.songs(records)
     new_artists = unseen(dimensions.artists(records), artists, artists.columns)
 
     lake.songplays.settle()
-    if not lake.songplays.has_applied(delivery_id):
+    if not lake.songplays.has_applied(change_id):
         plays = timed_plays(events).select(*facts.PLAY_FIELDS)
         played = spooled(having(plays, *RECORDING).select(*RECORDING).distinct())
         unmatched = played.join(match_dimensions(played, songs, artists), RECORDING, "left_anti")
         grown = songs.unionByName(new_songs), artists.unionByName(new_artists)
         gained = spooled(match_dimensions(unmatched, *grown))
-        lake.songplays.append(facts.fact_rows(plays.join(gained, RECORDING)), delivery_id)
+        lake.songplays.append(facts.fact_rows(plays.join(gained, RECORDING)), change_id)
 
     run_together(
         lake.spark,
-        partial(lake.songs.append, new_songs, delivery_id),
-        partial(lake.artists.append, new_artists, delivery_id),
+        partial(lake.songs.append, new_songs, change_id),
+        partial(lake.artists.append, new_artists, change_id),
     )
+
+
+def backfilled_songplays(lake: Lake, delivery_id: str) -> DataFrame:
+    """The stored fact rows that a catalog delivery added, until their months are compacted."""
+    return lake.songplays.read_appended(_catalog_change(delivery_id))
+
+
+def _catalog_change(delivery_id: str) -> str:
+    return f"catalog-{delivery_id}"

@@ -84,7 +84,7 @@ def songplays_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     records, events = extracts.song_updates(spark, data_dir), extracts.log_events(spark, data_dir)
     for _ in range(2):
         incremental.add_catalog_delivery(lake, records, events, "new-songs")
-    return lake.songplays.read_appended("new-songs")
+    return incremental.backfilled_songplays(lake, "new-songs")
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

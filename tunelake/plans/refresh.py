@@ -16,6 +16,7 @@ from tunelake.sources import feeds
 from tunelake.sources.feeds import CATALOG_PATTERN, DEFAULT_READ, LOG_PATTERN, ReadOptions
 from tunelake.sources.lake import Lake
 from tunelake.sources.scratch import cached
+from tunelake.sources.table import Table
 from tunelake.star import dimensions, facts
 from tunelake.star.plays import plays
 
@@ -30,26 +31,35 @@ def full_refresh(
 ) -> None:
     """Load the JSON catalog, then the JSON log against what the first load stored.
 
-    Both feeds are located first, so a wrong pattern fails before any table is replaced.
+    Both feeds are parsed once and up front, so unusable input fails before a table is replaced.
     """
     catalog = feeds.read_catalog(lake.spark, input_root, catalog_pattern, options)
     events = feeds.read_log(lake.spark, input_root, log_pattern, options)
-    _store_parsed_catalog(lake, catalog, run_id)
-    _store_parsed_log(lake, events, run_id)
+    with cached(catalog), cached(needed_plays(events)) as parsed_plays:
+        refresh(lake, catalog, parsed_plays, run_id)
 
 
 def load_catalog(
     lake: Lake, input_root: str, pattern: str = CATALOG_PATTERN, options: ReadOptions = DEFAULT_READ
 ) -> None:
     """Replace the songs and artists tables from the JSON catalog."""
-    _store_parsed_catalog(lake, feeds.read_catalog(lake.spark, input_root, pattern, options))
+    with cached(feeds.read_catalog(lake.spark, input_root, pattern, options)) as catalog:
+        store_catalog(lake, catalog)
 
 
 def load_log(
     lake: Lake, input_root: str, pattern: str = LOG_PATTERN, options: ReadOptions = DEFAULT_READ
 ) -> None:
     """Replace users, time and songplays from the JSON log and the stored songs and artists."""
-    _store_parsed_log(lake, feeds.read_log(lake.spark, input_root, pattern, options))
+    events = feeds.read_log(lake.spark, input_root, pattern, options)
+    with cached(needed_plays(events)) as parsed_plays:
+        store_log(lake, parsed_plays)
+
+
+def needed_plays(events: DataFrame) -> DataFrame:
+    """The rows and fields of the log from which users, time and songplays are built."""
+    fields = dict.fromkeys(["page", *dimensions.USER_FIELDS, *facts.PLAY_FIELDS])
+    return plays(events).select(*fields)
 
 
 def refresh(lake: Lake, catalog: DataFrame, events: DataFrame, run_id: str | None = None) -> None:
@@ -62,8 +72,8 @@ def store_catalog(lake: Lake, catalog: DataFrame, run_id: str | None = None) ->
     """Replace the songs and artists tables from typed catalog records."""
     run_together(
         lake.spark,
-        partial(lake.songs.overwrite, dimensions.songs(catalog), run_id),
-        partial(lake.artists.overwrite, dimensions.artists(catalog), run_id),
+        _write(lake.songs, dimensions.songs(catalog), run_id),
+        _write(lake.artists, dimensions.artists(catalog), run_id),
     )
 
 
@@ -76,15 +86,15 @@ def log_writes(lake: Lake, events: DataFrame, run_id: str | None) -> list[Callab
     """The independent steps of `store_log`: the writes of users, time and songplays."""
     songplays = facts.songplays(events, lake.songs.read(), lake.artists.read())
     return [
-        partial(lake.users.overwrite, dimensions.users(events), run_id),
-        partial(lake.time.overwrite, dimensions.time(events), run_id),
-        partial(lake.songplays.overwrite, songplays, run_id),
+        _write(lake.users, dimensions.users(events), run_id),
+        _write(lake.time, dimensions.time(events), run_id),
+        _write(lake.songplays, songplays, run_id),
     ]
 
 
 def is_complete(lake: Lake, run_id: str) -> bool:
     """Whether all five tables come from this run."""
-    return all(table.has_applied(run_id) for table in lake.tables)
+    return all(table.has_applied(_change_id(run_id)) for table in lake.tables)
 
 
 def table_sizes(lake: Lake) -> DataFrame:
@@ -110,14 +120,10 @@ def month_sizes(lake: Lake) -> DataFrame:
     return time.unionByName(songplays).groupBy(*time.columns).agg(F.count("*").alias("row_count"))
 
 
-def _store_parsed_catalog(lake: Lake, catalog: DataFrame, run_id: str | None = None) -> None:
-    """Parse the feed once and up front, so that an unreadable one leaves the tables alone."""
-    with cached(catalog.drop("num_songs")) as records:
-        store_catalog(lake, records, run_id)
+def _write(table: Table, rows: DataFrame, run_id: str | None) -> Callable[[], None]:
+    return partial(table.overwrite, rows, _change_id(run_id) if run_id else None)
 
 
-def _store_parsed_log(lake: Lake, events: DataFrame, run_id: str | None = None) -> None:
-    """Parse the feed once and up front, keeping only what the three tables need."""
-    needed = dict.fromkeys(["page", *dimensions.USER_FIELDS, *facts.PLAY_FIELDS])
-    with cached(plays(events).select(*needed)) as parsed_plays:
-        store_log(lake, parsed_plays, run_id)
+def _change_id(run_id: str) -> str:
+    """Keeps a run apart from a delivery of the same name, such as the same date."""
+    return f"refresh-{run_id}"

@@ -24,15 +24,15 @@ _RECENCY = ["last_ts", "level", "last_name", "first_name", "gender"]
 
 def upsert_songs(songs: Table, records: DataFrame, delivery_id: str) -> None:
     """Let the delivered rows of each song id replace all its stored rows, wherever those lie."""
-    stored = songs.read_for_update()
-    if songs.has_applied(delivery_id):
+    stored, change_id = songs.read_for_update(), f"upsert-{delivery_id}"
+    if songs.has_applied(change_id):
         return
     folder = list(songs.partition_by)
     delivered = dimensions.songs(records).withColumn("artist_id", empty_as_null("artist_id"))
     outdated = stored.join(delivered, "song_id", "left_semi")
     touched = spooled(outdated.unionByName(delivered).select(*folder).distinct())
     kept = lookup_join(stored, touched, folder, "left_semi").join(delivered, "song_id", "left_anti")
-    songs.replace_partitions(kept.unionByName(delivered), delivery_id, vacated=touched)
+    songs.replace_partitions(kept.unionByName(delivered), change_id, vacated=touched)
 
 
 def current_users_table(spark: SparkSession, path: str) -> Table:

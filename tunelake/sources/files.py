@@ -30,23 +30,35 @@ class Files:
         """Whether a glob matches at least one file or folder."""
         return bool(self._system.globStatus(self._path(pattern)))
 
-    def names(self, folder: str) -> list[str]:
-        """The names directly inside a folder; none if it doesn't exist."""
+    def names(self, folder: str) -> Iterator[str]:
+        """The names directly inside a folder, if it exists, without those that Spark hides."""
         if not self.exists(folder):
-            return []
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+            return
+        entries = self._system.listStatusIterator(self._path(folder))
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
 
-    def data_files(self, folder: str, depth: int) -> Iterator[str]:
-        """The relative paths of the visible files that lie `depth` folders below `folder`."""
+    def data_files(self, folder: str, depth: int) -> list[str]:
+        """The relative paths of the files that lie `depth` folders below `folder`."""
+        if depth == 0:
+            return sorted(self.names(folder))
+        return [
+            join_path(name, rest)
+            for name in sorted(self.names(folder))
+            for rest in self.data_files(join_path(folder, name), depth - 1)
+        ]
+
+    def partition_columns(self, folder: str) -> tuple[str, ...] | None:
+        """The columns in the `column=value` folders above some file; None if there is no file."""
         for name in self.names(folder):
-            if name.startswith(("_", ".")):
-                continue
-            if depth == 0:
-                yield name
-            else:
-                below = self.data_files(join_path(folder, name), depth - 1)
-                yield from (join_path(name, rest) for rest in below)
+            if "=" not in name:
+                return ()
+            below = self.partition_columns(join_path(folder, name))
+            if below is not None:
+                return name.partition("=")[0], *below
+        return None
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

@@ -111,7 +111,10 @@ class Table:
     def settle(self) -> None:
         """Create the table if it is new, and finish a change that an earlier job left half done."""
         self._files.make_folder(self.path)
-        for name in self._files.names(join_path(self.path, _PENDING)):
+        stored_by = self._files.partition_columns(self.path)
+        if stored_by not in (None, self.partition_by):
+            raise ValueError(f"{self.name} is partitioned by {stored_by}, not {self.partition_by}")
+        for name in sorted(self._files.names(join_path(self.path, _PENDING))):
             change_id = name.partition("~")[0]
             if not self.has_applied(change_id):
                 self._publish(join_path(self.path, _PENDING, name), change_id)
