@@ -6,8 +6,10 @@ from itertools import combinations
 import pytest
 
 from tests import brute_force
+from tests.builders import catalog_of, log_of, play, song
 from tests.comparison import bag, connect
 from tunelake.discovery import queries
+from tunelake.discovery.artists import artist_communities
 from tunelake.discovery.sql import ALL_SIMILAR_LISTENERS, SESSION_ARTISTS
 from tunelake.quality.queries import title_typo_candidates
 from tunelake.reports.sql import PLAYS_WITH_NEXT
@@ -67,3 +69,21 @@ def test_communities_cover_all_artists_and_keep_sessions_together(spark, large_d
     inside = sum(a == b for a, b in ties) / len(ties)
     by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
     assert inside > 2 * by_chance
+
+
+def test_communities_follow_sessions_and_leave_a_loner_alone(spark):
+    artist_ids = {name: name.upper() for name in "abcdefg"} | {"h": "", "i": None}
+    records = [song(artist_name=name, artist_id=id_) for name, id_ in artist_ids.items()] * 2
+    sessions = ["abc", "abch", "ab", "b", "def", "defi", "deff", "f", "cd", "g"]
+    events = [
+        play(sessionId=number, artist=name)
+        for number, names in enumerate(sessions)
+        for name in names
+    ]
+    guests = [play(userId="", sessionId=number, artist=name) for number in (1, 2) for name in "ag"]
+    found = artist_communities(log_of(spark, *events, *guests), catalog_of(spark, *records))
+    assert brute_force.grouped(found.select("community_id", "artist_id").collect()) == {
+        "B": {"A", "B", "C"},
+        "D": {"D", "E", "F"},
+        "G": {"G"},
+    }

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tests.brute_force import grouped, pairs_won
 from tests.builders import at, catalog_of, log_of, play, song
 from tests.comparison import assert_matches_sql, bag, connect
-from tunelake.functions.clock import DAY_MS, HOUR_MS
-from tunelake.models import churn, embeddings, queries, recommendations, segments, skips
+from tunelake.functions.clock import HOUR_MS
+from tunelake.models import churn, embeddings, queries, recommendations, segments, skips, sql
 from tunelake.models.queries import CUTOFF_MS
-from tunelake.reports.sql import JUDGED_PLAYS, SONG_IDS
+from tunelake.reports.sql import SONG_IDS
 from tunelake.sources.extracts import log_events, song_records
 from tunelake.star.sql import LISTENER_PLAYS, SAME_RECORDING
 
@@ -73,22 +73,32 @@ def test_recommendations_are_the_best_of_all_unplayed_songs(spark, request, fold
     assert not lists
 
 
+def checked_churn_scores(spark, data_dir: str) -> list:
+    """The scored users, after a check of who is scored and what became of them."""
+    scored = queries.listener_churn_scores(spark, data_dir)
+    assert_matches_sql(scored.drop("score"), connect(data_dir), sql.CHURN_OUTCOMES)
+    return scored.collect()
+
+
+def checked_skip_scores(spark, data_dir: str) -> list:
+    """The scored plays, after a check of which are scored and which were skipped."""
+    scored = queries.skip_prediction(spark, data_dir)
+    assert_matches_sql(scored.drop("score"), connect(data_dir), sql.SKIP_OUTCOMES)
+    return scored.collect()
+
+
 def test_churn_scores_rank_leavers_first(spark, large_dir):
-    scored = queries.listener_churn_scores(spark, large_dir)
-    outcomes = f"""
-        SELECT userId AS user_id, max(ts) < {CUTOFF_MS} AS churned FROM ({LISTENER_PLAYS})
-        WHERE ts >= {CUTOFF_MS - 28 * DAY_MS} AND ts < {CUTOFF_MS + 14 * DAY_MS}
-        GROUP BY userId HAVING min(ts) < {CUTOFF_MS}
-    """
-    assert_matches_sql(scored.drop("score"), connect(large_dir), outcomes)
-    assert accuracy(scored.collect(), "churned") > 0.7
+    assert accuracy(checked_churn_scores(spark, large_dir), "churned") > 0.7
 
 
 def test_skip_scores_rank_skipped_plays_first(spark, medium_dir):
-    scored = queries.skip_prediction(spark, medium_dir)
-    outcomes = f"SELECT * FROM ({JUDGED_PLAYS}) WHERE ts >= {CUTOFF_MS}"
-    assert_matches_sql(scored.drop("score"), connect(medium_dir), outcomes)
-    assert accuracy(scored.collect(), "skipped") > 0.6
+    assert accuracy(checked_skip_scores(spark, medium_dir), "skipped") > 0.6
+
+
+@pytest.mark.parametrize("checked_scores", [checked_churn_scores, checked_skip_scores])
+def test_scores_of_messy_feeds_are_probabilities(spark, messy_dir, checked_scores):
+    scores = [row.score for row in checked_scores(spark, messy_dir)]
+    assert 0 <= min(scores) < max(scores) <= 1
 
 
 @pytest.mark.parametrize("model", [churn.churn_scores, skips.skip_scores])
@@ -127,6 +137,12 @@ def test_segments_fit_the_profiles(spark, medium_dir):
     assert_good_clustering(queries.listener_segments(spark, medium_dir).collect())
 
 
+def test_profiles_are_exact_and_decide_the_segment(spark, messy_dir):
+    users = queries.listener_segments(spark, messy_dir)
+    assert_matches_sql(users.drop("segment"), connect(messy_dir), sql.DAY_PART_SHARES)
+    assert len(bag(users, *segments.DAY_PARTS)) == len(bag(users, *segments.DAY_PARTS, "segment"))
+
+
 def test_all_segments_are_used_when_everyone_prefers_the_night(spark):
     events = [
         play(userId=str(user), ts=at("2020-01-01") + 6 * HOUR_MS * (number < user))
@@ -156,6 +172,24 @@ def test_embeddings_predict_new_neighbours_in_later_sessions(spark, medium_dir):
     assert pairs_won(real, mixed) > 0.65
 
 
+def test_songs_of_the_same_playlist_are_nearest(spark):
+    rng = random.Random(1)
+    playlists = [[f"{letter}{number}" for number in range(8)] for letter in "abc"]
+    titles = [title for playlist in playlists for title in playlist]
+    records = [song(song_id=title, title=title, artist_id=None) for title in [*titles, "unplayed"]]
+    events = [
+        play(sessionId=session, ts=ts, song=title)
+        for session in range(60)
+        for ts, title in enumerate(rng.sample(playlists[session % 3], 6))
+    ]
+    found = embeddings.song_embeddings(log_of(spark, *events), catalog_of(spark, *records), 4)
+    vectors = {row.song_id: np.array(row.embedding) for row in found.collect()}
+    assert sorted(vectors) == titles
+    for title, vector in vectors.items():
+        _, nearest = max((vector @ vectors[other], other) for other in titles if other != title)
+        assert nearest[0] == title[0]
+
+
 def test_embeddings_accept_messy_feeds(spark, messy_dir):
     vectors = [row.embedding for row in queries.song_embeddings(spark, messy_dir).collect()]
     assert np.allclose(np.linalg.norm(vectors, axis=1), 1)

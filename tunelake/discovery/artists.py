@@ -22,8 +22,8 @@ def related_artists(
 def artist_communities(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Genre-like groups of artists, found in the graph of those who share sessions.
 
-    Every played artist gets one row. `community_id` is the member heard in the most `sessions`.
-    An artist who shares no two sessions with anyone is a community of one.
+    Every played artist gets one row. `community_id` is the member heard in the most `sessions`,
+    then the smallest. An artist who shares no two sessions with anyone is a community of one.
     """
     contents = _session_artists(events, catalog)
     edges = frequent_pairs(contents, min_support=2).withColumnRenamed("support", "weight")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.text import empty_as_null
 from tunelake.operators.joins import lookup_join
 from tunelake.schemas import INT, LONG, TEXT, record
-from tunelake.sources.scratch import spooled
+from tunelake.sources.scratch import cached, spooled
 from tunelake.sources.table import Table
 from tunelake.star import dimensions
 from tunelake.star.plays import having, timed_plays
@@ -23,16 +23,20 @@ _RECENCY = ["last_ts", "level", "last_name", "first_name", "gender"]
 
 
 def upsert_songs(songs: Table, records: DataFrame, delivery_id: str) -> None:
-    """Let the delivered rows of each song id replace all its stored rows, wherever those lie."""
-    stored, change_id = songs.read_for_update(), f"upsert-{delivery_id}"
+    """Let the delivered rows of each song id replace all its stored rows, wherever those lie.
+
+    An id doesn't tell its folder, so the table is read in full, but only once.
+    """
+    change_id, folder = f"upsert-{delivery_id}", list(songs.partition_by)
     if songs.has_applied(change_id):
         return
-    folder = list(songs.partition_by)
     delivered = dimensions.songs(records).withColumn("artist_id", empty_as_null("artist_id"))
-    outdated = stored.join(delivered, "song_id", "left_semi")
-    touched = spooled(outdated.unionByName(delivered).select(*folder).distinct())
-    kept = lookup_join(stored, touched, folder, "left_semi").join(delivered, "song_id", "left_anti")
-    songs.replace_partitions(kept.unionByName(delivered), change_id, vacated=touched)
+    with cached(songs.read_for_update()) as stored:
+        outdated = stored.join(delivered, "song_id", "left_semi")
+        touched = spooled(outdated.unionByName(delivered).select(*folder).distinct())
+        neighbours = lookup_join(stored, touched, folder, "left_semi")
+        kept = neighbours.join(delivered, "song_id", "left_anti")
+        songs.replace_partitions(kept.unionByName(delivered), change_id, vacated=touched)
 
 
 def current_users_table(spark: SparkSession, path: str) -> Table:
