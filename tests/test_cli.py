@@ -56,6 +56,23 @@ def test_separate_loads_and_a_stream(lake, run):
     assert bag(lake.songplays.read(), "level") == {("free",): 1, ("paid",): 1}
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [
+        ("ingest", "log_events", 2),
+        ("dimensions", "users_table", 1),
+        ("matches", "matches", 1),
+        ("hourly", "hourly_plays", 1),
+        ("spells", "listening_spells", 1),
+        ("trending", "trending_songs", 8),
+    ],
+)
+def test_streams_store_plain_parquet(spark, lake, run, job, table, rows):
+    folders = "--log-folder {root}/log_data --catalog-folder {root}/song-data"
+    run(f"stream {job} LAKE {folders} --checkpoint {{tmp}}/progress")
+    assert spark.read.parquet(f"{lake.root}/{table}").count() == rows
+
+
 def test_looking_at_the_feeds(run):
     assert "Alpha" in run("preview catalog IN --rows 1")
     assert "sessionId" in run("schema log IN")

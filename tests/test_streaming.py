@@ -8,7 +8,7 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, catalog_of, log_of, play, song, write_feed
+from tests.builders import at, catalog_of, data_files, log_of, play, song, write_feed
 from tests.comparison import bag
 from tests.crashes import crash_before_marking, crash_while_staging
 from tunelake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
@@ -70,6 +70,18 @@ def test_a_file_that_arrives_with_an_old_date_is_not_passed_over(spark, lake, in
     assert job.events.read().count() == 2
 
 
+def test_a_running_job_works_off_a_backlog_in_small_batches(spark, lake, inbox):
+    job, lines = LogIngest(spark, lake.root), arriving_lines(spark, str(inbox.folder / "log"), 1)
+    for _ in range(3):
+        inbox.deliver(play())
+    running = job.start(lines, str(inbox.folder / "job"), {"processingTime": "100 milliseconds"})
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert job.events.read().count() == len(data_files(job.events.path)) == 3
+
+
 def test_streams_extend_a_lake_that_a_refresh_built(spark, lake, inbox):
     refresh.refresh(lake, catalog_of(spark, song()), log_of(spark, play(ts=1)))
     inbox.deliver(play(ts=1), play(ts=2, level="paid"))
