@@ -4,15 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.llm import tables
+from tunelake.llm.chosen_path import jaccard_classes
+from tunelake.llm.decontamination import contamination
+from tunelake.llm.domains import fit_domains
 from tunelake.llm.language_id import fit_languages, identify_languages, read_pieces
+from tunelake.llm.mixing import fit_mixture
 from tunelake.llm.token_files import read_token_files, write_token_files
-from tunelake.llm.url_rules import ALLOW, BLOCK, apply_list, judge_urls, mine_rules
+from tunelake.llm.url_rules import ALLOW, BLOCK, apply_list, judge_urls, mine_rules, url_part
 from tunelake.sources.scratch import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+# The share of the tokens that each kind of rated text should have in the mix.
+DOMAIN_WEIGHTS = {"clean": 0.93, "low_quality": 0.05, "toxic": 0.02}
+
 # The hand-written URL list: host, start of the path, verdict.
 URL_LIST = (
     ("com", "/", ALLOW),
@@ -28,11 +35,45 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_tokens(tables.documents(spark, data_dir))
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    classes = jaccard_classes(tables.documents(spark, data_dir))
+    return classes.select("doc_id", "class_id", "n_links")
+
+
+def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's domain posteriors, and the rate at which the target mix draws it."""
+    docs = tables.documents(spark, data_dir)
+    classifier = fit_domains(docs, rated_domains(spark, data_dir), list(DOMAIN_WEIGHTS))
+    rates = fit_mixture(docs, classifier, DOMAIN_WEIGHTS).rates
+    posteriors = [
+        F.zeroifnull(F.col("posteriors")[domain]).alias(f"p_{domain}") for domain in DOMAIN_WEIGHTS
+    ]
+    return rates.select("doc_id", "n_tokens", *posteriors, "rate", "copies")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the words and items that it shares with the benchmark."""
+    return contamination(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
+
+
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every page's URL by the list, or else by rules mined from the list's verdicts."""
+    """Judge every page's URL by the list, or else by mined rules.
+
+    They are mined from the list's verdicts and, for other pages, from the rating of the document
+    whose id stands in the page's path.
+    """
     pages = tables.pages(spark, data_dir)
     listed = spark.createDataFrame(list(URL_LIST), "host string, path string, verdict string")
-    return judge_urls(pages, listed, mine_rules(apply_list(pages, listed)))
+    by_list = apply_list(pages, listed).select("url", "verdict")
+    shown = F.regexp_extract(url_part("url", "path"), r"/(\d+)", 1).try_cast("long")
+    by_rating = (
+        pages.select("url", shown.alias("doc_id"))
+        .join(rated_domains(spark, data_dir), "doc_id")
+        .select("url", F.when(F.col("domain") == "clean", ALLOW).otherwise(BLOCK))
+    )
+    labelled = by_list.union(by_rating.join(by_list, "url", "left_anti"))
+    return judge_urls(pages, listed, mine_rules(labelled))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +84,17 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", _held_out(4), "lang_pred", "score")
 
 
+def rated_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `domain` of every rated `doc_id`; null where the ratings leave it open."""
+    quality, toxic = F.col("quality"), F.col("toxic")
+    domain = (
+        F.when(toxic == 1, "toxic")
+        .when(quality == 0, "low_quality")
+        .when((quality == 1) & (toxic == 0), "clean")
+    )
+    return tables.labels(spark, data_dir).select("doc_id", domain.alias("domain"))
+
+
 def stored_tokens(docs: DataFrame) -> DataFrame:
     """Write token files to the shared scratch folder and describe each document as read back."""
     folder = scratch_path(docs.sparkSession, "tokens")
