@@ -7,8 +7,11 @@ from tunelake.llm import tables
 from tunelake.llm.chosen_path import jaccard_classes
 from tunelake.llm.decontamination import contamination
 from tunelake.llm.domains import fit_domains
+from tunelake.llm.kneser_ney import fit_ngrams, score_texts
 from tunelake.llm.language_id import fit_languages, identify_languages, read_pieces
+from tunelake.llm.line_dedup import dedup_lines
 from tunelake.llm.mixing import fit_mixture
+from tunelake.llm.repeats import remove_repeats
 from tunelake.llm.token_files import read_token_files, write_token_files
 from tunelake.llm.url_rules import ALLOW, BLOCK, apply_list, judge_urls, mine_rules, url_part
 from tunelake.sources.scratch import scratch_path
@@ -52,11 +55,37 @@ def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.select("doc_id", "n_tokens", *posteriors, "rate", "copies")
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are within one edit of an earlier line."""
+    return dedup_lines(tables.documents(spark, data_dir))
+
+
+def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count a trigram model on six sevenths of the corpus and score every document with it."""
+    docs = tables.documents(spark, data_dir)
+    model = fit_ngrams(docs.where(~_held_out(7)), scratch_path(spark, "ngrams"))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    counts = ["n_tokens", "n_known", train_tokens]
+    scored = score_texts(docs, model)
+    return scored.select("doc_id", _held_out(7), *counts, "base_score", "score", "perplexity")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the words and items that it shares with the benchmark."""
     return contamination(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in repeated strings of 400 bytes, and what remains."""
+    return remove_repeats(tables.documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        (F.size("spans") / 2).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every page's URL by the list, or else by mined rules.
 
