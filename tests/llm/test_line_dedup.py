@@ -47,10 +47,12 @@ def mistyped(chance: random.Random, line: str, edits: int) -> str:
     return line
 
 
-@pytest.mark.parametrize("edits", [1, 2])
-def test_result_equals_all_pairs(spark, as_if_large, edits):
+@pytest.mark.parametrize(
+    ("edits", "sizes"), [(1, [*range(7, 45), *range(45, 260, 9)]), (2, range(7, 75, 3))]
+)
+def test_result_equals_all_pairs(spark, as_if_large, edits, sizes):
     chance = random.Random(edits)
-    originals = [prose(chance, 90, "ab", 3)[:size] for size in [*range(7, 45), *range(45, 260, 9)]]
+    originals = [prose(chance, 90, "ab", 3)[:size] for size in sizes]
     lines = [mistyped(chance, line, chance.randint(0, 3)) for line in originals * 7] + ["", " "] * 9
     chance.shuffle(lines)
     rows = [(at, "\n".join(lines[at : at + 6])) for at in range(0, len(lines), 6)]

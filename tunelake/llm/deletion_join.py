@@ -47,16 +47,12 @@ def near_an_earlier_line(lines: DataFrame, max_edits: int, spool: Spool) -> Data
     earliest of them is offered. A variant thus has few partners, however many lines have it.
     """
     variants = _variants(_narrowed(lines, max_edits, spool), max_edits)
-    offered = variants.groupBy("variant", "deleted").agg(F.min("line_id").alias("partner_id"))
-    partners = lines.select(F.col("line_id").alias("partner_id"), F.col("line").alias("partner"))
+    earliest = F.min(F.struct("line_id", "stretch")).alias("partner")
+    offered = variants.groupBy("variant", "deleted").agg(earliest)
     return (
         lookup_join(variants.drop("deleted"), offered, ["variant"])
-        .where(F.col("partner_id") < F.col("line_id"))
-        .select("line_id", "partner_id")
-        .distinct()
-        .join(partners, "partner_id")
-        .join(lines.select("line_id", "line"), "line_id")
-        .where(F.levenshtein("line", "partner", max_edits) >= 0)
+        .where(F.col("partner.line_id") < F.col("line_id"))
+        .where(F.levenshtein("stretch", "partner.stretch", max_edits) >= 0)
         .select("line_id")
         .distinct()
     )
@@ -101,9 +97,14 @@ def _cut(rests: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _variants(rests: DataFrame, max_edits: int) -> DataFrame:
-    """Every way to delete up to `max_edits` characters from a rest, as a hashed `variant`."""
+    """Every way to delete up to `max_edits` characters from a rest, as a hashed `variant`.
+
+    `stretch` is the rest with marks too long to be edited away. Lines with one frame are equal
+    outside their stretches, so the distance is verified on those, however long the lines are.
+    """
     rest, at = F.col("rest"), F.col("at")
-    rows = rests.withColumns({"deleted": F.lit(0), "at": F.length(rest) + 1})
+    stretch = F.replace(rest, F.lit(_MARK), F.lit(_MARK * (2 * max_edits + 1)))
+    rows = rests.withColumns({"stretch": stretch, "deleted": F.lit(0), "at": F.length(rest) + 1})
     for _ in range(max_edits):
         # Characters go from right to left; place 0 deletes nothing.
         rows = (
@@ -112,7 +113,7 @@ def _variants(rests: DataFrame, max_edits: int) -> DataFrame:
             .withColumn("rest", F.concat(F.left(rest, at - 1), F.substr(rest, at + 1)))
             .withColumn("deleted", F.xxhash64("deleted", at))
         )
-    return rows.select("line_id", F.xxhash64("frame", rest).alias("variant"), "deleted")
+    return rows.select("line_id", F.xxhash64("frame", rest).alias("variant"), "deleted", "stretch")
 
 
 def _placements(growth: int, max_edits: int) -> list[tuple[int, int]]:
