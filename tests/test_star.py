@@ -93,7 +93,7 @@ def test_calendar_is_utc_in_every_session_zone(spark, settings, zone):
         pytest.param([song(song_id=None)], play(), 0, 1, id="no song id"),
         pytest.param([song()], play(userId=None), 1, 1, id="no user"),
         pytest.param([song()], play(ts=None), 0, 1, id="no time"),
-        pytest.param([song()], play(ts=1_583 * 10**15), 0, 1, id="time in nanoseconds"),
+        pytest.param([song()], play(ts=1_583 * 10**15), 1, 1, id="time in nanoseconds"),
         pytest.param([song()], play(song="alpha"), 0, 0, id="case"),
         pytest.param([song()], play(length=200.50001), 0, 0, id="length"),
         pytest.param([song(title=None)], play(song=None), 0, 0, id="null title"),

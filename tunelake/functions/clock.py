@@ -2,7 +2,7 @@
 
 Everything is derived from day numbers or zone-less timestamps, so neither the session's time zone
 nor daylight saving can move a value. A number that no calendar can hold, such as a time sent in
-nanoseconds, has null for its day and time instead of failing the job.
+nanoseconds, keeps its row and has null wherever a date or timestamp would be needed.
 """
 
 from pyspark.sql import Column
@@ -22,19 +22,26 @@ def _column(ts: Column | str) -> Column:
     return F.col(ts) if isinstance(ts, str) else ts
 
 
-def is_known_time(ts: Column | str) -> Column:
+def is_on_calendar(ts: Column | str) -> Column:
     """Holds for times that are neither null nor beyond the calendar."""
     return _column(ts).between(-_CALENDAR_REACH_MS, _CALENDAR_REACH_MS)
 
 
 def instant(ts: Column | str) -> Column:
     """The time as a timestamp, milliseconds kept."""
-    return F.when(is_known_time(ts), F.timestamp_millis(ts))
+    return F.when(is_on_calendar(ts), F.timestamp_millis(ts))
 
 
 def period_number(ts: Column | str, period_ms: int) -> Column:
     """The number of whole periods since the epoch; negative before it."""
-    return F.floor(_column(ts) / period_ms)
+    whole = F.call_function("div", _column(ts), F.lit(period_ms))
+    return whole - (_column(ts) % period_ms < 0).cast("long")
+
+
+def filing_period(ts: Column | str, period_ms: int) -> Column:
+    """A `period_number` to name folders by: all times beyond the calendar share its outermost."""
+    reach = F.lit(_CALENDAR_REACH_MS)
+    return period_number(F.greatest(F.least(_column(ts), reach), -reach), period_ms)
 
 
 def epoch_seconds(ts: Column | str) -> Column:
@@ -44,7 +51,7 @@ def epoch_seconds(ts: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """The day of the instant."""
-    return F.when(is_known_time(ts), F.date_from_unix_date(period_number(ts, DAY_MS).cast("int")))
+    return F.when(is_on_calendar(ts), F.date_from_unix_date(period_number(ts, DAY_MS).cast("int")))
 
 
 def utc_hour(ts: Column | str) -> Column:
@@ -52,11 +59,16 @@ def utc_hour(ts: Column | str) -> Column:
     return F.pmod(period_number(ts, HOUR_MS), F.lit(24)).cast("int")
 
 
+def day_of_week(ts: Column | str) -> Column:
+    """The day of the week, from Sunday, 1, to Saturday, 7. The epoch was a Thursday."""
+    return F.pmod(period_number(ts, DAY_MS) + 4, F.lit(7)).cast("int") + 1
+
+
 def utc_text(ts: Column | str) -> Column:
     """The instant as `yyyy-MM-dd HH:mm:ss`, with its milliseconds cut off."""
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
     zoneless = F.timestamp_add("SECOND", period_number(ts, SECOND_MS), epoch)
-    return F.when(is_known_time(ts), zoneless.cast("string"))
+    return F.when(is_on_calendar(ts), zoneless.cast("string"))
 
 
 def week_start(ts: Column | str) -> Column:
@@ -79,7 +91,6 @@ def calendar_units(ts: Column | str) -> list[Column]:
     """The columns of the time dimension.
 
     `week` is the ISO week while `year` is the calendar year, so 2019-12-31 lies in week 1 of 2019.
-    `day_of_week` runs from Sunday, 1, to Saturday, 7.
     """
     day = utc_date(ts)
     return [
@@ -88,5 +99,5 @@ def calendar_units(ts: Column | str) -> list[Column]:
         F.weekofyear(day).alias("week"),
         F.month(day).alias("month"),
         F.year(day).alias("year"),
-        F.dayofweek(day).alias("day_of_week"),
+        day_of_week(ts).alias("day_of_week"),
     ]

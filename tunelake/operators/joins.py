@@ -27,9 +27,10 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     """The rows whose keys don't occur in a much larger stored table. Nulls match.
 
     The stored keys are first cut down to those in question, so for a small delivery the table is
-    only scanned and never shuffled.
+    only scanned and never shuffled. Those keys are made distinct, since Spark cannot split a hot
+    key on the right of a semi join.
     """
-    known = lookup_join(stored.select(*keys), rows.select(*keys), keys, "left_semi")
+    known = lookup_join(stored.select(*keys), rows.select(*keys).distinct(), keys, "left_semi")
     return lookup_join(rows, known, keys, "left_anti")
 
 

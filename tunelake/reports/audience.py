@@ -7,7 +7,15 @@ is bounded by the calendar however busy the account is.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import HOUR_MS, month_start, utc_date, week_start, year_month
+from tunelake.functions.clock import (
+    DAY_MS,
+    HOUR_MS,
+    month_start,
+    period_number,
+    utc_date,
+    week_start,
+    year_month,
+)
 from tunelake.functions.events import listener_count, play_count
 from tunelake.functions.text import platform
 from tunelake.operators.joins import with_share
@@ -71,6 +79,7 @@ def active_listeners(events: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) ->
     """
     history = Window.partitionBy("userId").orderBy("day")
     pause = F.least(F.date_diff(F.lead("day").over(history), "day"), F.lit(max(spans)))
+    pause = F.when(F.col("day").isNull(), 1).otherwise(pause)
     visits = (
         listener_plays(events)
         .select("userId", utc_date("ts").alias("day"))
@@ -129,12 +138,13 @@ def _waits_for_conversion(events: DataFrame) -> DataFrame:
 
     Only on the day of the start does every paid play matter; of other days the first will do.
     """
-    user_plays = listener_plays(events).select("userId", "level", "ts", utc_date("ts").alias("day"))
+    day = period_number("ts", DAY_MS).alias("day")
+    user_plays = listener_plays(events).select("userId", "level", "ts", day)
     free, paid = (user_plays.where(F.col("level") == level) for level in ("free", "paid"))
     starts = free.groupBy("userId").agg(F.min("ts").alias("start"))
-    same_day = paid.join(starts.withColumn("day", utc_date("start")), ["userId", "day"])
+    same_day = paid.join(starts.withColumn("day", period_number("start", DAY_MS)), ["userId", "day"])
     other_days = paid.groupBy("userId", "day").agg(F.min("ts").alias("ts")).join(starts, "userId")
-    wait = F.when(F.col("ts") > F.col("start"), F.col("ts") - F.col("start"))
+    wait = F.when(F.col("ts") > F.col("start"), F.try_subtract("ts", "start"))
     return (
         starts.unionByName(same_day, allowMissingColumns=True)
         .unionByName(other_days, allowMissingColumns=True)

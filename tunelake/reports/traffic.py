@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import DAY_MS, HOUR_MS, SECOND_MS, period_number, utc_date, utc_hour
+from tunelake.functions.clock import (
+    DAY_MS,
+    HOUR_MS,
+    SECOND_MS,
+    day_of_week,
+    period_number,
+    utc_date,
+    utc_hour,
+)
 from tunelake.functions.events import play_count
 from tunelake.star.plays import having, timed_plays
 
@@ -16,7 +24,7 @@ def plays_by_weekday_hour(events: DataFrame) -> DataFrame:
     )
     counts = (
         timed_plays(events)
-        .groupBy(F.dayofweek(utc_date("ts")).alias("day_of_week"), utc_hour("ts").alias("hour"))
+        .groupBy(day_of_week("ts").alias("day_of_week"), utc_hour("ts").alias("hour"))
         .agg(
             play_count(),
             F.count_if(F.col("level") == "free").alias("free_plays"),
@@ -36,7 +44,7 @@ def daily_peaks(events: DataFrame) -> DataFrame:
     days = (
         _hourly_sweeps(events)
         .withColumn("carried", carried)
-        .groupBy((period_number("ts", DAY_MS) * DAY_MS).alias("midnight"))
+        .groupBy(F.try_multiply(period_number("ts", DAY_MS), F.lit(DAY_MS)).alias("midnight"))
         .agg(
             F.sum("starts").alias("starts"),
             F.min("first_ts").alias("first_ts"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import epoch_seconds, is_known_time, utc_text, year_month
+from tunelake.functions.clock import epoch_seconds, utc_text, year_month
 from tunelake.functions.events import is_play
 from tunelake.functions.text import is_filled
 
@@ -14,8 +14,8 @@ def plays(events: DataFrame) -> DataFrame:
 
 
 def timed_plays(events: DataFrame) -> DataFrame:
-    """The plays whose time is known."""
-    return plays(events).where(is_known_time("ts"))
+    """The plays that have a `ts`, however implausible."""
+    return having(plays(events), "ts")
 
 
 def listener_plays(events: DataFrame) -> DataFrame:

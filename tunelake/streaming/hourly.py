@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.clock import HOUR_MS, WEEK_MS, period_number, year_month
+from tunelake.functions.clock import (
+    DAY_MS,
+    HOUR_MS,
+    filing_period,
+    instant,
+    period_number,
+    year_month,
+)
 from tunelake.functions.digest import row_digest
 from tunelake.operators.joins import unseen
 from tunelake.schemas import DOUBLE, INT, LOG_EVENT, LONG, TEXT, TIMESTAMP, record
@@ -13,7 +20,7 @@ from tunelake.sources.table import Table
 from tunelake.star.plays import timed_plays
 from tunelake.streaming.batches import AVAILABLE_NOW, Trigger, start_batches
 
-COUNTED_PLAY = record(digest=TEXT, hour_start=TIMESTAMP, level=TEXT, seconds=DOUBLE, week=LONG)
+COUNTED_PLAY = record(digest=TEXT, hour_start=TIMESTAMP, level=TEXT, seconds=DOUBLE, day=LONG)
 HOURLY_TOTAL = record(hour_start=TIMESTAMP, level=TEXT, plays=LONG, seconds=DOUBLE, year=INT)
 
 
@@ -22,7 +29,7 @@ class HourlyPlays:
 
     def __init__(self, spark: SparkSession, root: str):
         self._totals = Table(spark, join_path(root, "hourly_plays"), HOURLY_TOTAL, ("year",))
-        self._counted = Table(spark, join_path(root, "counted_plays"), COUNTED_PLAY, ("week",))
+        self._counted = Table(spark, join_path(root, "counted_plays"), COUNTED_PLAY, ("day",))
 
     def totals(self) -> DataFrame:
         """The stored `plays` and `seconds` of each hour and level."""
@@ -32,22 +39,23 @@ class HourlyPlays:
         self, events: DataFrame, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
     ) -> StreamingQuery:
         """Start or resume on a stream of log events."""
+        hour_ms = F.try_multiply(period_number("ts", HOUR_MS), F.lit(HOUR_MS))
         stream = timed_plays(events).select(
             row_digest(LOG_EVENT).alias("digest"),
-            F.timestamp_millis(period_number("ts", HOUR_MS) * HOUR_MS).alias("hour_start"),
+            instant(hour_ms).alias("hour_start"),
             "level",
             F.coalesce("length", F.lit(0.0)).alias("seconds"),
-            period_number("ts", WEEK_MS).alias("week"),
+            filing_period("ts", DAY_MS).alias("day"),
         )
         return start_batches(stream, self._apply, checkpoint, trigger)
 
     def _apply(self, batch: DataFrame, batch_id: str) -> None:
-        weeks = self._counted.partitions_of(batch)
-        fresh = unseen(batch, self._counted.read_for_update(weeks), ["digest"]).distinct()
+        days = self._counted.partitions_of(batch)
+        fresh = unseen(batch, self._counted.read_for_update(days), ["digest"]).distinct()
         self._counted.append(fresh, batch_id)
 
         year, _ = year_month(F.unix_millis("hour_start"))
-        added = self._counted.read_appended(batch_id, weeks).select(
+        added = self._counted.read_appended(batch_id, days).select(
             "hour_start", "level", F.lit(1).alias("plays"), "seconds", year
         )
         corrected = (

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.clock import MINUTE_MS, WEEK_MS, period_number
+from tunelake.functions.clock import MINUTE_MS, WEEK_MS, filing_period, period_number
 from tunelake.functions.events import play_count
 from tunelake.schemas import LONG, TEXT, record
 from tunelake.sources.files import join_path
+from tunelake.sources.scratch import cached
 from tunelake.sources.table import Table
 from tunelake.star.plays import listener_plays
 from tunelake.streaming.batches import AVAILABLE_NOW, Trigger, start_batches
@@ -34,14 +35,24 @@ class ListeningSpells:
         return start_batches(stream, self._apply, checkpoint, trigger)
 
     def _apply(self, batch: DataFrame, batch_id: str) -> None:
-        """Rewrite the weeks from the batch's earliest play on; older spells cannot change."""
-        stored, earliest = self._spells.read_for_update(), batch.agg(F.min("ts")).first()[0]
-        if earliest is None:
+        """Merge the plays into their users' spells, and rewrite the weeks in which one changed."""
+        first_week = batch.agg(F.min(filing_period("ts", WEEK_MS))).first()[0]
+        stored = self._spells.read_for_update()
+        if first_week is None or self._spells.has_applied(batch_id):
             return
-        reachable = stored.where(F.col("end_week") >= (earliest - self._idle_ms) // WEEK_MS)
-        spells = self._merged(reachable.drop("end_week").unionByName(self._pieces(batch)))
-        filed = spells.withColumn("end_week", period_number("end_ts", WEEK_MS))
-        self._spells.replace_partitions(filed, batch_id, vacated=reachable)
+        reachable = stored.where(F.col("end_week") >= first_week - 1 - self._idle_ms // WEEK_MS)
+        users = batch.select("user_id").distinct()
+        pieces = reachable.join(users, "user_id", "left_semi").unionByName(
+            self._pieces(batch), allowMissingColumns=True
+        )
+        with cached(self._merged(pieces)) as spells:
+            weeks = F.explode(F.array_append("stored_in", F.col("end_week"))).alias("end_week")
+            touched = spells.where("changed").select(weeks)
+            partitions = self._spells.partitions_of(touched)
+            others = self._spells.read(partitions).join(users, "user_id", "left_anti")
+            own = spells.where(F.col("end_week").isin([week for (week,) in partitions]))
+            rows = others.unionByName(own.select(*SPELL.names))
+            self._spells.replace_partitions(rows, batch_id, vacated=touched)
 
     def _pieces(self, plays: DataFrame) -> DataFrame:
         """Plays within one stretch of the idle time always share a spell, so they become one row.
@@ -55,16 +66,20 @@ class ListeningSpells:
         )
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
+        """Spells, with the weeks that their parts are `stored_in` and whether they `changed`."""
         in_order = Window.partitionBy("user_id").orderBy("start_ts")
         latest_end = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        idle_from = F.try_add(latest_end, F.lit(self._idle_ms))
         return (
-            pieces.withColumn("after_pause", F.col("start_ts") - latest_end > self._idle_ms)
+            pieces.withColumn("after_pause", F.col("start_ts") > idle_from)
             .withColumn("spell", F.count_if("after_pause").over(in_order))
             .groupBy("user_id", "spell")
             .agg(
                 F.min("start_ts").alias("start_ts"),
                 F.max("end_ts").alias("end_ts"),
                 F.sum("plays").alias("plays"),
+                F.collect_set("end_week").alias("stored_in"),
+                F.bool_or(F.col("end_week").isNull()).alias("changed"),
             )
-            .drop("spell")
+            .withColumn("end_week", filing_period("end_ts", WEEK_MS))
         )

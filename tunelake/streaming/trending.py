@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.clock import HOUR_MS, WEEK_MS, period_number
+from tunelake.functions.clock import HOUR_MS, WEEK_MS, instant, is_on_calendar, period_number
 from tunelake.functions.events import play_count
 from tunelake.operators.ordering import top_ranked
 from tunelake.schemas import INT, LONG, TEXT, record
@@ -17,6 +17,9 @@ SLOT_MS = 6 * HOUR_MS
 SLOTS_PER_WINDOW = 4
 SLOTS_PER_WEEK = WEEK_MS // SLOT_MS
 
+# All plays beyond the calendar share this slot, and one window without a start.
+_LAST_SLOT = (2**63 - 1) // SLOT_MS
+
 # Slots and weeks are numbered from the epoch, and a window bears the number of its first slot.
 SLOT_PLAYS = record(slot=LONG, artist=TEXT, song=TEXT, plays=LONG, week=LONG)
 CHART = record(window=LONG, rank=INT, artist=TEXT, song=TEXT, plays=LONG, week=LONG)
@@ -36,16 +39,16 @@ class TrendingSongs:
 
     def charts(self) -> DataFrame:
         """The stored top songs of each window."""
-        start = F.timestamp_millis(F.col("window") * SLOT_MS).alias("window_start")
+        start = instant(F.col("window") * SLOT_MS).alias("window_start")
         return self._charts.read().select(start, "rank", "artist", "song", "plays")
 
     def start(
         self, events: DataFrame, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
     ) -> StreamingQuery:
         """Start or resume on a stream of log events."""
-        stream = having(timed_plays(events), "artist", "song").select(
-            period_number("ts", SLOT_MS).alias("slot"), "artist", "song"
-        )
+        slot = F.when(is_on_calendar("ts"), period_number("ts", SLOT_MS)).otherwise(_LAST_SLOT)
+        named = having(timed_plays(events), "artist", "song")
+        stream = named.select(slot.alias("slot"), "artist", "song")
         return start_batches(stream, self._apply, checkpoint, trigger)
 
     def _apply(self, batch: DataFrame, batch_id: str) -> None:
@@ -54,6 +57,7 @@ class TrendingSongs:
 
         slots = [row.slot for row in batch.select("slot").distinct().collect()]
         windows = {slot - offset for slot in slots for offset in range(SLOTS_PER_WINDOW)}
+        windows -= {_LAST_SLOT - offset for offset in range(1, SLOTS_PER_WINDOW)}
         kept = self._charts.read_for_update(_weeks(windows)).where(~F.col("window").isin(windows))
         self._charts.replace_partitions(kept.unionByName(self._ranked(windows)), batch_id)
 
