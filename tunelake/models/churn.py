@@ -12,20 +12,18 @@ from tunelake.sources.scratch import checkpointed
 RECENT_DAYS = 28
 SILENT_DAYS = 14
 
-# The model learns from this many earlier cutoffs, a week apart.
-_TRAINING_CUTOFFS = 6
-
 # The pages that show a user to be unhappy.
 _COMPLAINT_PAGES = ("Dislike", "Downgrade", "Error", "Help")
 
 
-def churn_scores(events: DataFrame, cutoff_ms: int) -> DataFrame:
+def churn_scores(events: DataFrame, cutoff_ms: int, training_cutoffs: int = 6) -> DataFrame:
     """For each user with a recent play, the `score` that they will play nothing for two weeks.
 
-    The model learns from the same question at earlier cutoffs, whose two weeks are over by this
-    one. `churned` tells what really happened, as far as the events reach.
+    The model learns from the same question at `training_cutoffs` earlier cutoffs, a week apart,
+    whose two weeks are over by this one. That bounds its history to 35 days and a week for each,
+    77 days by default. `churned` tells what really happened, as far as the events reach.
     """
-    earlier = [-SILENT_DAYS - 7 * number for number in range(_TRAINING_CUTOFFS)]
+    earlier = [-SILENT_DAYS - 7 * number for number in range(training_cutoffs)]
     snapshots = checkpointed(_snapshots(events, cutoff_ms, [0, *earlier]))
     idle_days, active_days = F.col("idle_days"), F.col("active_days")
     features = {

@@ -12,17 +12,17 @@ from tunelake.star.plays import listener_plays
 # The quarters of the UTC day, from midnight.
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
 
-_MAX_ITERATIONS = 100
 _SETTLED_SHIFT = 1e-4
 
 Centre = tuple[float, ...]
 
 
-def listener_segments(events: DataFrame) -> DataFrame:
+def listener_segments(events: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     """Each user's share of plays in each quarter of the day, and their k-means `segment`, 0 to 3.
 
     The search starts from the four profiles that listen in one quarter only. Unlike a random
-    start, that gives the same segments under the same labels on every run.
+    start, that gives the same segments under the same labels on every run. It ends when the
+    centres stand still; `max_iterations` is a safety limit, at which the job fails.
     """
     quarter = F.floor(utc_hour("ts") / 6)
     shares = [
@@ -33,11 +33,11 @@ def listener_segments(events: DataFrame) -> DataFrame:
     profiles = checkpointed(users.agg(*shares))
 
     centres = [tuple(float(part == only) for part in DAY_PARTS) for only in DAY_PARTS]
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         previous, centres = centres, _moved_centres(profiles, centres)
         if max(map(math.dist, previous, centres)) <= _SETTLED_SHIFT:
-            break
-    return profiles.withColumn("segment", _nearest(centres)["segment"])
+            return profiles.withColumn("segment", _nearest(centres)["segment"])
+    raise RuntimeError(f"The segments did not settle in {max_iterations} iterations")
 
 
 def _nearest(centres: list[Centre]) -> Column:

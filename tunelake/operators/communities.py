@@ -8,13 +8,14 @@ from tunelake.operators.sizing import width_for
 from tunelake.sources.scratch import cached, checkpointed, spooled
 
 
-def communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, settled: float = 0.01, max_passes: int = 500) -> DataFrame:
     """The `community` of each `node`, given the edges (`a`, `b`, `weight`) in one direction.
 
     A node joins the community to which its ties most exceed what that community's size would
     explain, so hubs don't pull everything into one. Only two thirds of the nodes may move in a
     pass, which keeps neighbours from swapping for ever. The search ends when no more than the
     fraction `settled` of the nodes wants to move. Whole-number weights make the result repeatable.
+    `max_passes` is a safety limit, at which the job fails.
     """
     edges = checkpointed(edges.select("a", "b", "weight"))
     ties = edges.union(edges.select("b", "a", "weight")).toDF("node", "neighbour", "weight")
@@ -34,8 +35,8 @@ def communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.01) -
             community = F.when(may_move, F.col("best")).otherwise(F.col("community"))
             members = choices.select("node", "degree", community.alias("community"))
             if choices.where(F.col("best") != F.col("community")).count() <= settled * nodes:
-                break
-    return members.drop("degree")
+                return members.drop("degree")
+    raise RuntimeError(f"The communities did not settle in {max_passes} passes")
 
 
 def _best_communities(ties: DataFrame, members: DataFrame, total: float) -> DataFrame:

@@ -16,10 +16,8 @@ from tunelake.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# Tiny files are mostly overhead, so a month can shrink enough to deserve fewer files still.
-_MAX_PASSES = 3
-
-Month = tuple[int, int]
+# Year and month are null for times beyond the calendar.
+Month = tuple[int | None, int | None]
 
 
 def compact_songplays(
@@ -29,43 +27,48 @@ def compact_songplays(
     compact(Table(spark, location, schemas.SONGPLAYS, BY_MONTH), target_bytes)
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, max_passes: int = 50) -> None:
     """Rewrite months as files of about `target_bytes`, each sorted by `ts`. No row changes.
 
     A month whose number of files is within a factor of two of the right one is left alone. If the
     job is stopped, the next one to write to the table finishes or ignores what it had begun.
+
+    Tiny files are mostly overhead, so a month can shrink enough to deserve fewer files still. The
+    job goes on until no month can be improved; at `max_passes`, a safety limit, it fails.
     """
     if target_bytes <= 0:
         raise ValueError("The target file size must be positive")
     table.settle()
-    for _ in range(_MAX_PASSES):
-        wanted = _months_to_rewrite(table, target_bytes)
+    before = {}
+    for _ in range(max_passes):
+        sizes, wanted = _month_sizes(table), {}
+        for month, (files, size) in sizes.items():
+            right = math.ceil(size / target_bytes)
+            # A month with fewer rows than the right number of files comes out as it went in.
+            if not right / 2 < files < right * 2 and before.get(month) != files:
+                wanted[month], before[month] = right, files
         if not wanted:
             return
         rewritten = dataclasses.replace(table, layout=partial(_deal_into_files, wanted))
         rewritten.replace_partitions(table.read(wanted), f"compaction-{uuid4().hex}")
+    raise RuntimeError(f"The files of {table.name} did not settle in {max_passes} passes")
 
 
-def _months_to_rewrite(table: Table, target_bytes: int) -> dict[Month, int]:
-    """The right number of files for each month that is far from it, from the listing alone."""
+def _month_sizes(table: Table) -> dict[Month, tuple[int, int]]:
+    """The files and bytes of each month, from the listing alone."""
     listing = table.spark.read.format("binaryFile").load(table.path)
     if listing.isEmpty():
         return {}
     months = listing.groupBy(*BY_MONTH).agg(F.count("*"), F.sum("length"))
-    wanted = {}
-    for year, month, files, size in months.collect():
-        right = math.ceil(size / target_bytes)
-        if not right / 2 < files < right * 2:
-            wanted[year, month] = right
-    return wanted
+    return {(year, month): (files, size) for year, month, files, size in months.collect()}
 
 
 def _deal_into_files(wanted: dict[Month, int], rows: DataFrame, month: Sequence[str]) -> DataFrame:
     """Give every file a task of its own and deal each month's rows out to its tasks in turn."""
 
     def of_month(values: Iterable[int]) -> Column:
-        keys = F.lit([year * 12 + number for year, number in wanted])
-        return F.map_from_arrays(keys, F.lit(list(values)))[F.col("year") * 12 + F.col("month")]
+        keys = F.lit(["" if year is None else f"{year} {number}" for year, number in wanted])
+        return F.map_from_arrays(keys, F.lit(list(values)))[F.concat_ws(" ", *month)]
 
     turn = F.monotonically_increasing_id() + F.spark_partition_id()
     task = of_month(accumulate(wanted.values())) - 1 - F.pmod(turn, of_month(wanted.values()))
