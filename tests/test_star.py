@@ -105,13 +105,13 @@ def test_matching(spark, records, event, fact_rows, direct_rows):
     assert bag(facts.direct_songplays(events, catalog)).total() == direct_rows
 
 
-@pytest.mark.parametrize("max_growth", [0, 10**6])
+@pytest.mark.parametrize("few_names", [0, 10**6])
 def test_fact_is_the_same_for_a_catalog_too_large_to_broadcast(
-    spark, settings, monkeypatch, messy_dir, max_growth
+    spark, settings, monkeypatch, messy_dir, few_names
 ):
     expected = bag(queries.songplays_table(spark, messy_dir))
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(matching, "_MAX_LOOKUP_GROWTH", max_growth)
+    monkeypatch.setattr(matching, "_FEW_NAMES", few_names)
     assert bag(queries.songplays_table(spark, messy_dir)) == expected
 
 

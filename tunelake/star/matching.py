@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.text import is_filled
-from tunelake.operators.sizing import fits_broadcast
+from tunelake.operators.joins import lookup_join
+from tunelake.sources.scratch import spooled
 from tunelake.star.plays import having
 
 RECORDING = ["song", "artist", "length"]
 _LOG_NAMES = {"title": "song", "artist_name": "artist", "duration": "length"}
 
-# Joining songs to artists up front is worth it while that yields at most this many rows per song.
-_MAX_LOOKUP_GROWTH = 32
+# An artist with up to this many rows has every song listed under each, played or not.
+_FEW_NAMES = 32
 
 
 def under_log_names(catalog: DataFrame) -> DataFrame:
@@ -43,25 +44,19 @@ def artist_songs(songs: DataFrame, artists: DataFrame) -> DataFrame:
 def match_dimensions(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Add `song_id` and `artist_id`: one row per play and matching row of `artist_songs`.
 
-    Joining the plays to the songs and then to the artists gives these rows without building the
-    lookup, which is quadratic for an artist with many songs and many names. The lookup is used
-    only where it saves a second shuffle of the plays and is known to stay small.
+    The plays meet the catalog once, on all three keys. All of `artist_songs` would be quadratic for
+    an artist with many songs and many names, so of such an artist's rows only those are built that
+    some play asks for: its recording leads by the name to the id, and by the id to the song. The
+    lookup is stored, so that Spark knows its size before it decides whether to shuffle the plays.
     """
-    if fits_broadcast(artists) or _lookup_growth(songs, artists) > _MAX_LOOKUP_GROWTH:
-        titles = under_log_names(songs.where(is_filled("artist_id")).drop("year"))
-        names = artists.select("artist_id", F.col("artist_name").alias("artist"))
-        matched = plays.join(titles, ["song", "length"]).join(names, ["artist_id", "artist"])
-    else:
-        matched = plays.join(by_recording(artist_songs(songs, artists)), RECORDING)
-    return matched.select(*plays.columns, "song_id", "artist_id")
-
-
-def _lookup_growth(songs: DataFrame, artists: DataFrame) -> float:
-    """The mean number of lookup rows per song, from counts alone."""
-    song_rows = songs.groupBy("artist_id").agg(F.count("*").alias("songs"))
-    artist_rows = artists.groupBy("artist_id").agg(F.count("*").cast("double").alias("names"))
-    growth = F.sum(F.col("songs") * F.col("names")) / F.sum("songs")
-    return song_rows.join(artist_rows, "artist_id").agg(growth).first()[0] or 0.0
+    songs = under_log_names(songs.where(is_filled("artist_id")))
+    names = under_log_names(artists.select("artist_id", "artist_name"))
+    crowded = names.groupBy("artist_id").count().where(F.col("count") > _FEW_NAMES)
+    few, many = (lookup_join(names, crowded, ["artist_id"], how) for how in ("anti", "semi"))
+    asked_for = plays.select(*RECORDING).distinct().join(many, "artist")
+    parts = songs.join(few, "artist_id"), asked_for.join(songs, ["artist_id", "song", "length"])
+    lookup = DataFrame.union(*(part.select(*RECORDING, "song_id", "artist_id") for part in parts))
+    return plays.join(spooled(lookup), RECORDING).select(*plays.columns, "song_id", "artist_id")
 
 
 def with_song_ids(plays: DataFrame, catalog: DataFrame) -> DataFrame:
