@@ -2,14 +2,22 @@
 
 A text cut into d + 1 pieces keeps at least one piece intact under d edits, and that piece moves by
 only a few places. Pairs are found by an equi-join on pieces, so texts that share none never meet.
+
+Texts that share a piece are as close without it. So where many do, as "Symphony No. 1" and its
+siblings, the piece is set aside and the rest is cut again, until the groups are small.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PIECE_KEY = ["_length", "_index", "_piece"]
+from tunelake.operators.sizing import shuffle_width
+from tunelake.sources.scratch import spooled
+
+# A group is cut again while both sides have more rows than this in it.
+_CROWD = 16
 
 
 def edit_distance_join(
@@ -25,50 +33,96 @@ def edit_distance_join(
     `distance` counts insertions, deletions and substitutions of code points. A pair comes once for
     each piece that it shares, so callers aggregate or deduplicate.
     """
-    pieces = max_distance + 1
-    indexed = (
-        right.withColumn("_index", F.explode(F.lit(list(range(pieces)))))
-        .withColumn("_length", F.length(right_text))
-        .withColumn("_piece", _piece(right_text, pieces, F.lit(0)))
-    )
-    probes = (
-        left.select("*", F.inline(_placements(max_distance)))
-        .withColumn("_length", F.length(left_text) - F.col("_growth"))
-        .withColumn("_piece", _piece(left_text, pieces, F.col("_shift")))
-        .drop("_growth", "_shift")
-    )
     return (
-        probes.join(indexed, [*keys, *_PIECE_KEY])
-        .drop(*_PIECE_KEY)
+        candidate_pairs(left, left_text, right, right_text, keys, max_distance)
         .withColumn("distance", F.levenshtein(left_text, right_text, max_distance))
         .where(F.col("distance") >= 0)
     )
 
 
-def _piece(text: str, pieces: int, shift: Column) -> Column:
-    """What stands, `shift` places on, where a text of `_length` has its piece number `_index`."""
-    start = F.floor(F.col("_length") * F.col("_index") / pieces).cast("int")
-    end = F.floor(F.col("_length") * (F.col("_index") + 1) / pieces).cast("int")
-    fits = (F.col("_length") >= 0) & (start + shift >= 0) & (end + shift <= F.length(text))
-    return F.when(fits, F.substring(text, start + shift + 1, end - start))
+def candidate_pairs(
+    left: DataFrame,
+    left_text: str,
+    right: DataFrame,
+    right_text: str,
+    keys: Sequence[str],
+    max_distance: int,
+) -> DataFrame:
+    """The pairs whose distance must be computed, which include all close ones.
+
+    A row's `_group` stands for its keys and the pieces set aside, and `_length` is the length that
+    the `_rest` has on the right.
+    """
+    growths = F.explode(F.lit(list(range(-max_distance, max_distance + 1))))
+    probes = left.select("*", F.col(left_text).alias("_rest"), growths.alias("_growth"))
+    indexed = right.withColumn("_rest", F.col(right_text))
+    is_probe = F.col("_growth").isNotNull()
+    rows = (
+        probes.unionByName(indexed, allowMissingColumns=True)
+        .withColumn("_length", F.length("_rest") - F.zeroifnull("_growth"))
+        .where(F.col("_length") >= 0)
+        .withColumn("_group", F.xxhash64(*keys, "_length"))
+    )
+    width, small_groups = shuffle_width(left.sparkSession), []
+    while True:
+        rows = spooled(_set_piece_aside(rows, max_distance))
+        crowded = spooled(
+            rows.where(F.col("_length") > max_distance)
+            .groupBy("_group")
+            .agg(F.least(F.count_if(is_probe), F.count_if(~is_probe)).alias("_fewer"))
+            .where(F.col("_fewer") > _CROWD)
+        )
+        small_groups.append(rows.join(crowded, "_group", "left_anti"))
+        if crowded.isEmpty():
+            break
+        rows = rows.join(crowded, "_group", "left_semi").repartition(width)
+
+    rows = reduce(DataFrame.union, small_groups)
+    probes = rows.where(is_probe).select(*left.columns, "_group")
+    indexed = rows.where(~is_probe).select(*right.columns, "_group")
+    return probes.join(indexed, [*keys, "_group"]).drop("_group")
+
+
+def _set_piece_aside(rows: DataFrame, max_distance: int) -> DataFrame:
+    """A row for every piece of the rest that may be intact, with that piece moved to its group."""
+    rest, index, growth = F.col("_rest"), F.col("_index"), F.col("_growth")
+    reach = range(-max_distance, max_distance + 1)
+    unmoved = _as_structs([(number, 0) for number in range(max_distance + 1)])
+    moved = F.array(*[_as_structs(_placements(amount, max_distance)) for amount in reach])
+    start, end = (
+        F.floor(F.col("_length") * number / (max_distance + 1)).cast("int") + F.col("_shift")
+        for number in (index, index + 1)
+    )
+    shorter = {
+        "_group": F.xxhash64("_group", index, F.substring(rest, start + 1, end - start)),
+        "_rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
+        "_length": F.col("_length") - (end - start),
+    }
+    return (
+        rows.select("*", F.inline(F.coalesce(moved[growth + max_distance], unmoved)))
+        .where((start >= 0) & (end <= F.length(rest)))
+        .withColumns(shorter)
+        .drop("_index", "_shift")
+    )
 
 
-def _placements(max_distance: int) -> Column:
-    """Every way in which an intact piece can lie in the edited text.
+def _placements(growth: int, max_distance: int) -> list[tuple[int, int]]:
+    """Each piece's number with the shifts that it can have in a text that is longer by `growth`.
 
     It suffices to look for a piece with no more edits before or after it than there are pieces.
     """
-    reach = range(-max_distance, max_distance + 1)
+    return [
+        (index, shift)
+        for index in range(max_distance + 1)
+        for shift in range(-index, index + 1)
+        if abs(growth - shift) <= max_distance - index
+    ]
+
+
+def _as_structs(placements: list[tuple[int, int]]) -> Column:
     return F.array(
         *[
-            F.struct(
-                F.lit(growth).alias("_growth"),
-                F.lit(index).alias("_index"),
-                F.lit(shift).alias("_shift"),
-            )
-            for growth in reach
-            for index in range(max_distance + 1)
-            for shift in reach
-            if abs(shift) <= index and abs(growth - shift) <= max_distance - index
+            F.struct(F.lit(index).alias("_index"), F.lit(shift).alias("_shift"))
+            for index, shift in placements
         ]
     )
