@@ -1,13 +1,17 @@
 """Submit independent Spark jobs side by side, so that one's stragglers don't idle the cluster."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _MAX_CONCURRENT_JOBS = 8
 
+Item = TypeVar("Item")
+
 
 def run_together(spark: SparkSession, *jobs: Callable[[], None]) -> None:
     """Run jobs in the caller's job group. Wait for all, then raise the first failure, if any."""
@@ -15,3 +19,14 @@ def run_together(spark: SparkSession, *jobs: Callable[[], None]) -> None:
         outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     for outcome in outcomes:
         outcome.result()
+
+
+def for_each(spark: SparkSession, action: Callable[[Item], None], items: Sequence[Item]) -> None:
+    """Share out many small steps that mostly wait, such as renames, among a few threads."""
+
+    def work_off(share: Sequence[Item]) -> None:
+        for item in share:
+            action(item)
+
+    threads = min(len(items), _MAX_CONCURRENT_JOBS)
+    run_together(spark, *[partial(work_off, items[first::threads]) for first in range(threads)])

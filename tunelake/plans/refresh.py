@@ -2,7 +2,7 @@
 
 The five writes share no transaction. A run that stops between two of them is repaired by running
 it again. If it was given a `run_id`, which names one fixed input, the second attempt passes over
-the tables that the first one finished.
+the tables that the first one finished. Until then, a half-written table stops its readers.
 """
 
 from collections.abc import Callable
@@ -15,7 +15,7 @@ from tunelake.concurrency import run_together
 from tunelake.sources import feeds
 from tunelake.sources.feeds import CATALOG_PATTERN, DEFAULT_READ, LOG_PATTERN, ReadOptions
 from tunelake.sources.lake import Lake
-from tunelake.sources.scratch import cached
+from tunelake.sources.scratch import spooled
 from tunelake.sources.table import Table
 from tunelake.star import dimensions, facts
 from tunelake.star.plays import plays
@@ -31,20 +31,19 @@ def full_refresh(
 ) -> None:
     """Load the JSON catalog, then the JSON log against what the first load stored.
 
-    Both feeds are parsed once and up front, so unusable input fails before a table is replaced.
+    Both feeds are parsed once and up front, into the shared folder. So unusable input fails before
+    a table is replaced, and a lost executor costs no second parse.
     """
     catalog = feeds.read_catalog(lake.spark, input_root, catalog_pattern, options)
     events = feeds.read_log(lake.spark, input_root, log_pattern, options)
-    with cached(catalog), cached(needed_plays(events)) as parsed_plays:
-        refresh(lake, catalog, parsed_plays, run_id)
+    refresh(lake, spooled(catalog), spooled(needed_plays(events)), run_id)
 
 
 def load_catalog(
     lake: Lake, input_root: str, pattern: str = CATALOG_PATTERN, options: ReadOptions = DEFAULT_READ
 ) -> None:
     """Replace the songs and artists tables from the JSON catalog."""
-    with cached(feeds.read_catalog(lake.spark, input_root, pattern, options)) as catalog:
-        store_catalog(lake, catalog)
+    store_catalog(lake, spooled(feeds.read_catalog(lake.spark, input_root, pattern, options)))
 
 
 def load_log(
@@ -52,8 +51,7 @@ def load_log(
 ) -> None:
     """Replace users, time and songplays from the JSON log and the stored songs and artists."""
     events = feeds.read_log(lake.spark, input_root, pattern, options)
-    with cached(needed_plays(events)) as parsed_plays:
-        store_log(lake, parsed_plays)
+    store_log(lake, spooled(needed_plays(events)))
 
 
 def needed_plays(events: DataFrame) -> DataFrame:
@@ -84,11 +82,16 @@ def store_log(lake: Lake, events: DataFrame, run_id: str | None = None) -> None:
 
 def log_writes(lake: Lake, events: DataFrame, run_id: str | None) -> list[Callable[[], None]]:
     """The independent steps of `store_log`: the writes of users, time and songplays."""
-    songplays = facts.songplays(events, lake.songs.read(), lake.artists.read())
+    songs, artists = lake.songs.read(), lake.artists.read()
+
+    def write_songplays() -> None:
+        if not (run_id and lake.songplays.has_applied(_change_id(run_id))):
+            _write(lake.songplays, facts.songplays(events, songs, artists), run_id)()
+
     return [
         _write(lake.users, dimensions.users(events), run_id),
         _write(lake.time, dimensions.time(events), run_id),
-        _write(lake.songplays, songplays, run_id),
+        write_songplays,
     ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.text import empty_as_null
 from tunelake.operators.joins import lookup_join
 from tunelake.schemas import INT, LONG, TEXT, record
+from tunelake.sources.layout import hash_bucket
 from tunelake.sources.scratch import cached, spooled
 from tunelake.sources.table import Table
 from tunelake.star import dimensions
@@ -15,8 +16,7 @@ CURRENT_USERS = record(
     user_id=TEXT, first_name=TEXT, last_name=TEXT, gender=TEXT, level=TEXT, last_ts=LONG, bucket=INT
 )
 
-# Users are filed by a hash of their id. A stored table depends on this number.
-_USER_BUCKETS = 16
+USER_BUCKETS = 16
 
 # The columns that decide, in this order, which of two rows of a user is the newer one.
 _RECENCY = ["last_ts", "level", "last_name", "first_name", "gender"]
@@ -44,15 +44,22 @@ def current_users_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, CURRENT_USERS, ("bucket",))
 
 
-def upsert_users(current_users: Table, events: DataFrame, delivery_id: str) -> None:
-    """Merge the events' users in. The newest play wins, in whatever order deliveries arrive."""
+def upsert_users(
+    current_users: Table, events: DataFrame, delivery_id: str, buckets: int = USER_BUCKETS
+) -> None:
+    """Merge the events' users in. The newest play wins, in whatever order deliveries arrive.
+
+    A new table files its users in `buckets` folders by a hash of their id, and keeps that number.
+    A delivery rewrites the folders of its users, so choose more than a usual delivery has users.
+    """
     if current_users.has_applied(delivery_id):
         return
+    buckets = current_users.fixed_setting("buckets", buckets)
     delivered = (
         having(timed_plays(events), "userId")
         .select(*dimensions.USER_FIELDS, F.col("ts").alias("last_ts"))
         .withColumnsRenamed(dimensions.USER_FIELDS)
-        .withColumn("bucket", F.pmod(F.hash("user_id"), F.lit(_USER_BUCKETS)))
+        .withColumn("bucket", hash_bucket(["user_id"], buckets))
     )
     stored = current_users.read_for_update(current_users.partitions_of(delivered))
     newest = (

@@ -5,7 +5,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.concurrency import for_each
 from tunelake.operators.ordering import with_running_total
+from tunelake.operators.sizing import shuffle_width
 from tunelake.sources.feeds import DEFAULT_READ, ReadOptions, read_lines
 from tunelake.sources.files import Files, StagingFolder, join_path
 from tunelake.sources.layout import many_small_folders
@@ -36,31 +38,43 @@ def archive_files(
     return numbered.select("path", "line_no", "line")
 
 
-def restore_files(lines: DataFrame, root: str) -> None:
+def restore_files(lines: DataFrame, root: str, keep_names: bool = False) -> None:
     """Write archived lines back as JSON Lines files, each line into its original folder.
 
     The loads select files by folder, so the files of one folder are merged or split to a size
-    that suits Spark, under new names.
+    that suits Spark, under new names. With `keep_names`, every file is restored as it was.
     """
-    staging = StagingFolder(lines.sparkSession, root, "_restore")
+    spark = lines.sparkSession
+    place = F.col("path") if keep_names else F.regexp_replace("path", "[^/]*$", "")
+    placed = lines.withColumn("place", F.concat(F.lit("/"), place))
+    if keep_names:
+        by_file = placed.repartition(shuffle_width(spark), "place")
+        arranged = by_file.sortWithinPartitions("place", "line_no").select("place", "line")
+    else:
+        arranged = many_small_folders(placed.select("place", "line"), ["place"])
+    staging = StagingFolder(spark, root, "_restore")
+    staged = join_path(staging.path, "lines")
+
+    def move(relative: str) -> None:
+        partition, name = relative.split("/")
+        segments = [part for part in unquote(partition).split("/")[1:] if part]
+        if ".." in segments:
+            raise ValueError(f"An archived path leaves the root: {'/'.join(segments)}")
+        new_name = [] if keep_names else [name.removesuffix(".txt") + ".json"]
+        staging.move(join_path(staged, relative), join_path(root, *segments, *new_name))
+
     try:
-        folder = F.concat(F.lit("/"), F.regexp_replace("path", "[^/]*$", "")).alias("folder")
-        staged = join_path(staging.path, "lines")
-        arranged = many_small_folders(lines.select(folder, "line"), ["folder"])
-        arranged.write.partitionBy("folder").text(staged)
-        for relative in staging.data_files(staged, depth=1):
-            partition, name = relative.split("/")
-            segments = [part for part in unquote(partition).split("/")[1:] if part]
-            if ".." in segments:
-                raise ValueError(f"An archived path leaves the root: {'/'.join(segments)}")
-            target = join_path(root, *segments, name.removesuffix(".txt") + ".json")
-            staging.move(join_path(staged, relative), target)
+        arranged.write.partitionBy("place").text(staged)
+        for_each(spark, move, staging.data_files(staged, depth=1))
     finally:
         staging.discard()
 
 
-def restored_root(lines: DataFrame) -> str:
-    """Restore an archive into a new input root in the shared scratch folder and return the root."""
+def restored_root(lines: DataFrame, pattern: str = "*") -> str:
+    """Restore an archive into a new input root in the shared scratch folder and return the root.
+
+    The files keep their names if the `pattern` with which they will be read could depend on them.
+    """
     root = scratch_path(lines.sparkSession, "feeds")
-    restore_files(lines, root)
+    restore_files(lines, root, keep_names=pattern.rpartition("/")[2] not in ("", "*"))
     return root

@@ -1,10 +1,13 @@
 """File names and markers on any file system that the session's Hadoop configuration can reach."""
 
 from collections.abc import Iterator
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from tunelake.concurrency import for_each
+
 
 def join_path(root: str, *parts: str) -> str:
     """Append segments to a path or URI."""
@@ -15,6 +18,7 @@ class Files:
     """The file system on which `location` lies. Only metadata passes through here, never rows."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(location).getFileSystem(configuration)
@@ -42,13 +46,17 @@ class Files:
 
     def data_files(self, folder: str, depth: int) -> list[str]:
         """The relative paths of the files that lie `depth` folders below `folder`."""
-        if depth == 0:
-            return sorted(self.names(folder))
-        return [
-            join_path(name, rest)
-            for name in sorted(self.names(folder))
-            for rest in self.data_files(join_path(folder, name), depth - 1)
-        ]
+        found = [""]
+        for _ in range(depth + 1):
+            parents, found = found, []
+            for_each(self._spark, partial(self._list_into, found, folder), parents)
+        return sorted(relative.removeprefix("/") for relative in found)
+
+    def modified_at(self, path: str) -> int:
+        """When a file was last written, in epoch milliseconds; 0 if there is none."""
+        if not self.exists(path):
+            return 0
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
 
     def partition_columns(self, folder: str) -> tuple[str, ...] | None:
         """The columns in the `column=value` folders above some file; None if there is no file."""
@@ -74,6 +82,14 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Give the target the content of a small file."""
+        ends = self._system, self._path(source), self._system, self._path(target)
+        self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, self._system.getConf())
+
+    def _list_into(self, found: list[str], root: str, parent: str) -> None:
+        found.extend([f"{parent}/{name}" for name in self.names(root + parent)])
+
 
 class StagingFolder(Files):
     """A new, uniquely named folder: the only kind of path that the library ever removes."""

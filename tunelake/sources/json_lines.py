@@ -25,12 +25,15 @@ def parse_lines(lines: DataFrame, schema: DataType) -> DataFrame:
     value didn't fit its declared type and became null; the record's other fields stay.
 
     Spark's JSON reader stops after the first value of a line and ignores what follows. Each line
-    is therefore parsed inside an envelope, whose end is reached only if nothing is left over.
+    is therefore parsed inside an envelope, whose end is reached only if nothing is left over. A
+    line that could close this envelope itself is also tried in one with another kind of bracket.
     """
     envelope = record(values=ArrayType(schema), closed=BooleanType(), fault=TEXT)
     wrapped = F.concat(F.lit('{"values":['), F.col("line"), F.lit('],"closed":true}'))
+    contained = ~_closes_envelope(F.col("line"))
+    opened = F.when(contained, F.from_json(wrapped, envelope, _STANDARD_JSON))
     # A generator is evaluated once, whereas a projection is copied into every later filter.
-    parsed = lines.select("*", F.inline(F.array(F.from_json(wrapped, envelope, _STANDARD_JSON))))
+    parsed = lines.select("*", F.inline(F.array(opened)))
     complete = F.col("closed") & (F.size("values") == 1)
     return parsed.select(
         *lines.columns,
@@ -50,3 +53,9 @@ def typed_records(lines: DataFrame, schema: StructType, strict: bool = False) ->
         failure = F.raise_error(F.concat(F.lit("Faulty feed line: "), F.col("line")))
         readable = F.when(faulty, failure).otherwise(readable)
     return parse_lines(lines, schema).where(readable).select("record.*")
+
+
+def _closes_envelope(line: Column) -> Column:
+    """Holds if the line's first object is followed by `]`. Few lines need parsing for that."""
+    as_field = F.concat(F.lit('{"value":'), line, F.lit(',"closed":true}'))
+    return line.contains("]") & F.get_json_object(as_field, "$.closed").isNull()

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.sizing import shuffle_width
@@ -36,6 +36,11 @@ def many_small_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFram
     )
 
 
+def hash_bucket(columns: Sequence[str], buckets: int) -> Column:
+    """The partition column `bucket`, for tables that are looked up by key rather than by time."""
+    return F.pmod(F.hash(*columns), F.lit(buckets)).alias("bucket")
+
+
 def partition_folder(column: str, value: object) -> str:
     """The name of the folder in which Spark stores one value of a partition column."""
     if value is None or value == "":

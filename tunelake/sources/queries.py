@@ -11,7 +11,7 @@ def scan_catalog_json(
     spark: SparkSession, data_dir: str, pattern: str = feeds.CATALOG_SAMPLE_PATTERN
 ) -> DataFrame:
     """The typed catalog records in the files that the pattern selects."""
-    root = restored_root(song_lines(spark, data_dir))
+    root = restored_root(song_lines(spark, data_dir), pattern)
     return feeds.read_catalog(spark, root, pattern, ARCHIVE_READ)
 
 
@@ -19,7 +19,8 @@ def scan_log_json(
     spark: SparkSession, data_dir: str, pattern: str = feeds.LOG_PATTERN
 ) -> DataFrame:
     """The typed log events in the files that the pattern selects."""
-    return feeds.read_log(spark, restored_root(log_lines(spark, data_dir)), pattern, ARCHIVE_READ)
+    root = restored_root(log_lines(spark, data_dir), pattern)
+    return feeds.read_log(spark, root, pattern, ARCHIVE_READ)
 
 
 def scan_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,22 @@ The tables are plain partitioned Parquet, which any engine can read. Every chang
 overwrite carries an id and is first written to a hidden staging folder. Once that copy is complete,
 the change can be finished by whichever job writes next, and once it is finished a marker keeps it
 from being applied again. A table has one writer at a time.
+
+A full overwrite clears the folder first. It therefore announces itself in a journal beside the
+table, and until it has finished, the table refuses to be read or changed.
 """
 
+import hashlib
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunelake.concurrency import run_together
+from tunelake.concurrency import for_each
 from tunelake.sources.files import Files, StagingFolder, join_path
 from tunelake.sources.layout import few_large_folders, partition_folder
 
@@ -23,6 +27,14 @@ _APPLIED = "_applied"
 _PENDING = "_pending"
 _APPEND = "_append"
 _REPLACE = "_replace"
+_JOURNAL = "_journal"
+_DONE = "_done"
+_WHOLE = "_SUCCESS"
+_SETTINGS = "_settings"
+
+
+class UnfinishedTableError(RuntimeError):
+    """An overwrite failed after it had begun, so what the folder holds is not the table."""
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -49,11 +61,17 @@ class Table:
     def _files(self) -> Files:
         return Files(self.spark, self.path)
 
+    @property
+    def _journal(self) -> str:
+        parent = self._files.qualified(self.path).rpartition("/")[0]
+        return join_path(parent, _JOURNAL, self.name)
+
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """The stored rows, with the declared types and column order.
 
         Given the values of some partitions, only their folders are listed and read.
         """
+        self._require_whole()
         return self._scan(partitions)
 
     def read_for_update(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
@@ -71,6 +89,23 @@ class Table:
         """The partitions into which rows fall. Meant for the calendar's, which are few."""
         return [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
 
+    def exists(self) -> bool:
+        """Whether a write to the table was ever begun."""
+        return self._files.exists(self.path) or self._files.exists(self._journal)
+
+    def version(self) -> str:
+        """An id that every finished write changes. It costs no listing of the data folders."""
+        changes = sorted(self._files.names(join_path(self.path, _APPLIED)))
+        written_at = self._files.modified_at(join_path(self.path, _WHOLE))
+        return hashlib.sha256(repr([written_at, changes]).encode()).hexdigest()
+
+    def fixed_setting(self, name: str, proposed: int) -> int:
+        """A number on which the stored rows depend. The first one proposed holds for good."""
+        folder = join_path(self.path, _SETTINGS, name)
+        if not any(self._files.names(folder)):
+            self._files.touch(join_path(folder, str(proposed)))
+        return int(next(self._files.names(folder)))
+
     def has_applied(self, change_id: str) -> bool:
         return self._files.exists(self._marker(change_id))
 
@@ -78,10 +113,30 @@ class Table:
         """Replace the whole table and its record of changes, unless this change is applied."""
         if change_id and self.has_applied(change_id):
             return
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
+        for folder in self._open_rewrites():
+            self._files.touch(join_path(folder, _DONE))
+        self._write_whole(rows)
         if change_id:
             self._files.touch(self._marker(change_id))
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace all rows by ones derived from them, and keep the record of changes."""
+        self.settle()
+        staging = StagingFolder(self.spark, self._journal, "rewrite")
+        rows.select(*self.schema.names).write.parquet(join_path(staging.path, "rows"))
+        self._copy_markers(self.path, staging.path)
+        self._files.touch(join_path(staging.path, _REPLACE))
+        self.settle()
+        staging.discard()
+
+    def blank_leftovers(self) -> None:
+        """Leave no row in the staging folders of jobs that were stopped."""
+        self.settle()
+        for parent in (join_path(self.path, _PENDING), self._journal):
+            for name in sorted(self._files.names(parent)):
+                nothing = no_rows(self.spark, self.schema)
+                nothing.write.mode("overwrite").parquet(join_path(parent, name, "rows"))
+
     def append(self, rows: DataFrame, change_id: str) -> None:
         """Add rows exactly once per id. Stored files stay untouched."""
         self._change(
@@ -110,6 +165,11 @@ class Table:
 
     def settle(self) -> None:
         """Create the table if it is new, and finish a change that an earlier job left half done."""
+        for folder in self._open_rewrites():
+            self._write_whole(self._staged_rows(folder))
+            self._copy_markers(folder, self.path)
+            self._files.touch(join_path(folder, _DONE))
+        self._require_whole()
         self._files.make_folder(self.path)
         stored_by = self._files.partition_columns(self.path)
         if stored_by not in (None, self.partition_by):
@@ -134,28 +194,67 @@ class Table:
         if self._files.exists(join_path(folder, _APPEND)):
             self._move_in(join_path(folder, "rows"), change_id)
         elif self._files.exists(join_path(folder, _REPLACE)):
-            writer = self._writer(self._staged_rows(folder))
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-            if self._files.exists(join_path(folder, "emptied")):
-                self._write_empty(self.spark.read.parquet(join_path(folder, "emptied")))
+            self._swap_in(folder)
         else:
             return
         self._files.touch(self._marker(change_id))
 
     def _move_in(self, folder: str, change_id: str) -> None:
-        for relative in self._files.data_files(folder, len(self.partition_by)):
+        def move(relative: str) -> None:
             *partition, name = relative.split("/")
             target = join_path(self.path, *partition, f"{change_id}~{name}")
             self._files.move(join_path(folder, relative), target)
 
-    def _write_empty(self, partitions: DataFrame) -> None:
-        """A dynamic overwrite passes over partitions without rows, so each gets its own write."""
-        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+        for_each(self.spark, move, self._files.data_files(folder, len(self.partition_by)))
 
-        def write(values: Sequence) -> None:
-            nothing.write.mode("overwrite").parquet(self._folder(values))
+    def _swap_in(self, folder: str) -> None:
+        """Replace the staged partitions in one job.
 
-        run_together(self.spark, *[partial(write, row) for row in partitions.toLocalIterator()])
+        A dynamic overwrite passes over partitions without rows. So each emptied one is given a
+        stand-in row, whose file then gets the content of one without rows.
+        """
+        rows, emptied = self._staged_rows(folder), []
+        if self._files.exists(join_path(folder, "emptied")):
+            stand_ins = self.spark.read.schema(self.schema).parquet(join_path(folder, "emptied"))
+            rows, emptied = rows.union(stand_ins), stand_ins.select(*self.partition_by).collect()
+        blank = join_path(folder, "blank")
+        if emptied:
+            nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+            nothing.write.mode("overwrite").parquet(blank)
+            blank = join_path(blank, next(self._files.names(blank)))
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+        def empty(partition: str) -> None:
+            for name in list(self._files.names(partition)):
+                self._files.copy(blank, join_path(partition, name))
+
+        for_each(self.spark, empty, list(map(self._folder, emptied)))
+
+    def _write_whole(self, rows: DataFrame) -> None:
+        whole = join_path(self.path, _WHOLE)
+        if not self._files.exists(self._journal):
+            # What lies here now stays readable if the write fails before it clears the folder.
+            if self.exists():
+                self._files.touch(whole)
+            self._files.make_folder(self._journal)
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
+        self._files.touch(whole)
+
+    def _require_whole(self) -> None:
+        whole = join_path(self.path, _WHOLE)
+        if not self._files.exists(whole) and self._files.exists(self._journal):
+            raise UnfinishedTableError(f"The overwrite of {self.name} didn't finish; run it again")
+
+    def _open_rewrites(self) -> list[str]:
+        """The staging folders of rewrites that are complete, but neither published nor outdated."""
+        folders = (join_path(self._journal, name) for name in self._files.names(self._journal))
+        staged = (folder for folder in folders if self._files.exists(join_path(folder, _REPLACE)))
+        return [folder for folder in staged if not self._files.exists(join_path(folder, _DONE))]
+
+    def _copy_markers(self, source: str, target: str) -> None:
+        change_ids = self._files.names(join_path(source, _APPLIED))
+        markers = [join_path(target, _APPLIED, change_id) for change_id in change_ids]
+        for_each(self.spark, self._files.touch, markers)
 
     def _scan(self, partitions: Iterable[Sequence] | None, **options: str) -> DataFrame:
         folders = [self.path]
