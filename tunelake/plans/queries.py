@@ -1,7 +1,6 @@
 """The batch jobs, run on a folder of feed extracts into a new lake in the shared scratch folder.
 
-Each returns what it stored, read back from the lake. Jobs that aren't about the songs table's own
-folders file that table by year only.
+Each returns what it stored, read back from the lake.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +9,15 @@ from pyspark.sql import functions as F
 from tunelake.plans import incremental, refresh, upserts
 from tunelake.sources import extracts
 from tunelake.sources.archive import ARCHIVE_READ, restored_root
-from tunelake.sources.lake import SONGS_BY_ARTIST, SONGS_BY_YEAR, Lake
+from tunelake.sources.lake import Lake
 from tunelake.sources.scratch import scratch_path
 from tunelake.star import dimensions
 from tunelake.star import queries as star
 
 
-def scratch_lake(spark: SparkSession, song_partitions: tuple[str, ...] = SONGS_BY_ARTIST) -> Lake:
+def scratch_lake(spark: SparkSession) -> Lake:
     """An empty lake in the shared scratch folder."""
-    return Lake(spark, scratch_path(spark, "lake"), song_partitions)
+    return Lake(spark, scratch_path(spark, "lake"))
 
 
 def catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +139,7 @@ def _restored_feeds(spark: SparkSession, data_dir: str) -> str:
 
 
 def _loaded_lake(spark: SparkSession, data_dir: str) -> Lake:
-    lake = scratch_lake(spark, SONGS_BY_YEAR)
+    lake = scratch_lake(spark)
     catalog, events = extracts.song_records(spark, data_dir), extracts.log_events(spark, data_dir)
     refresh.refresh(lake, catalog, events)
     return lake

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
 Events come days late and none may be dropped, so no watermark could ever release state. These jobs
-therefore keep their state in Parquet tables filed by event time instead of in the state store: a
-batch reads only the periods that it touches, and adaptive execution can split its hot keys. Every
-write carries the batch's id, so a batch that is run again after a stop changes nothing twice.
+therefore keep their state in Parquet tables filed by event time or key instead of in the state
+store: a batch rewrites only the folders that it changes, and adaptive execution can split its hot
+keys. Every write carries the batch's id, so a batch that is run again changes nothing twice.
 """

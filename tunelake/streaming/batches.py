@@ -1,7 +1,6 @@
 """Sources of arriving files, and the loop that hands their batches to a job."""
 
 from collections.abc import Callable, Mapping
-from contextlib import nullcontext
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,17 +34,16 @@ def start_batches(
     apply: Callable[[DataFrame, str], None],
     checkpoint: str,
     trigger: Trigger = AVAILABLE_NOW,
-    reread: bool = True,
 ) -> StreamingQuery:
     """Call `apply` with each batch and an id that is the same if the batch is retried.
 
     The id includes that of the checkpoint, so streams that feed the same table don't collide.
-    A batch that the job will `reread` is cached first, which also tells Spark its true size.
+    A batch is read more than once and so is cached, which also tells Spark its true size.
     """
 
     def apply_with_id(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch) if reread else nullcontext():
+        with cached(batch):
             apply(batch, f"stream-{stream_id}-{number}")
 
     return (

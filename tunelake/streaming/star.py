@@ -9,13 +9,13 @@ from pyspark.sql.types import StructType
 
 from tunelake.concurrency import run_together
 from tunelake.plans import incremental
-from tunelake.schemas import DIRECT_SONGPLAYS, DOUBLE, LOG_EVENT, TEXT, record
+from tunelake.schemas import DIRECT_SONGPLAYS, DOUBLE, INT, LOG_EVENT, TEXT, record
 from tunelake.sources.files import join_path
 from tunelake.sources.lake import Lake
-from tunelake.sources.layout import as_computed
+from tunelake.sources.layout import as_computed, hash_bucket
 from tunelake.sources.table import Table
 from tunelake.star.dimensions import USER_FIELDS
-from tunelake.star.facts import PLAY_FIELDS, direct_rows
+from tunelake.star.facts import PLAY_FIELDS, direct_rows, songplays
 from tunelake.star.matching import RECORDING, by_recording
 from tunelake.star.plays import having, plays, timed_plays
 from tunelake.streaming.batches import AVAILABLE_NOW, Trigger, start_batches
@@ -26,15 +26,26 @@ DIMENSION_FIELDS = ["page", "ts", *USER_FIELDS]
 
 SEEN_PLAY = StructType([LOG_EVENT[name] for name in PLAY_FIELDS])
 SEEN_RECORD = record(song=TEXT, artist=TEXT, length=DOUBLE, song_id=TEXT, artist_id=TEXT)
+_BUCKET = record(bucket=INT)
 
 
 def start_songplays(
     lake: Lake, events: DataFrame, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Append the fact rows of arriving events, matched against the current songs and artists."""
-    stream = timed_plays(events).select(*FACT_FIELDS)
-    add_rows = partial(incremental.add_songplays, lake)
-    return start_batches(stream, add_rows, checkpoint, trigger, reread=False)
+    """Append the fact rows of arriving events, matched against the current songs and artists.
+
+    The songs table has a folder for every few songs, which is too many to list for each batch. The
+    job keeps a copy of it in a few files, and renews that only when the table has changed.
+    """
+    compact_songs = Table(lake.spark, join_path(lake.root, "_copies", "songs"), lake.songs.schema)
+
+    def add_rows(batch: DataFrame, batch_id: str) -> None:
+        version = lake.songs.version()
+        if not compact_songs.has_applied(version):
+            compact_songs.overwrite(lake.songs.read(), version)
+        lake.songplays.append(songplays(batch, compact_songs.read(), lake.artists.read()), batch_id)
+
+    return start_batches(timed_plays(events).select(*FACT_FIELDS), add_rows, checkpoint, trigger)
 
 
 def start_users_and_time(
@@ -53,12 +64,19 @@ def start_users_and_time(
 
 
 class TwoFeedMatch:
-    """Keeps `matches`: every pair of a play and its catalog record, whichever arrives first."""
+    """Keeps `matches`: every pair of a play and its catalog record, whichever arrives first.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Both feeds are remembered in `buckets` folders by a hash of the recording, so a batch reads only
+    the folders of the recordings that it names. The first run's number holds for good.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
         self.matches = Table(spark, join_path(root, "matches"), DIRECT_SONGPLAYS, (), as_computed)
-        self._plays = Table(spark, join_path(root, "seen_plays"), SEEN_PLAY, (), as_computed)
-        self._records = Table(spark, join_path(root, "seen_records"), SEEN_RECORD)
+        self._plays, self._records = (
+            Table(spark, join_path(root, name), StructType([*schema, *_BUCKET]), ("bucket",))
+            for name, schema in (("seen_plays", SEEN_PLAY), ("seen_records", SEEN_RECORD))
+        )
+        self._buckets = buckets
 
     def start(
         self,
@@ -73,17 +91,18 @@ class TwoFeedMatch:
         both = played.withColumn("is_play", F.lit(True)).unionByName(
             records.withColumn("is_play", F.lit(False)), allowMissingColumns=True
         )
-        return start_batches(both, self._apply, checkpoint, trigger)
+        bucket = hash_bucket(RECORDING, self._plays.fixed_setting("buckets", self._buckets))
+        return start_batches(both.select("*", bucket), self._apply, checkpoint, trigger)
 
     def _apply(self, batch: DataFrame, batch_id: str) -> None:
         """The matches are stored first, while the other two tables still lack this batch."""
-        new_plays = batch.where("is_play").select(*SEEN_PLAY.names)
-        new_records = batch.where("NOT is_play").select(*SEEN_RECORD.names)
-        all_records = self._records.read_for_update().unionByName(new_records)
-        matched = new_plays.join(all_records, RECORDING)
-        if not new_records.isEmpty():
-            earlier_plays = self._plays.read_for_update()
-            matched = matched.unionByName(earlier_plays.join(new_records, RECORDING))
+        new_plays = batch.where("is_play").select(*self._plays.schema.names)
+        new_records = batch.where("NOT is_play").select(*self._records.schema.names)
+        earlier_records = self._records.read_for_update(self._records.partitions_of(new_plays))
+        earlier_plays = self._plays.read_for_update(self._plays.partitions_of(new_records))
+        keys = [*RECORDING, "bucket"]
+        matched = new_plays.join(earlier_records.union(new_records), keys)
+        matched = matched.union(earlier_plays.join(new_records, keys))
         self.matches.append(direct_rows(matched), batch_id)
         run_together(
             batch.sparkSession,
