@@ -2,18 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    FractionalType,
-    IntegralType,
-    MapType,
-    NumericType,
-    StructField,
-    VariantType,
-)
+from pyspark.sql.types import FractionalType, IntegralType, MapType, NumericType, StructField
 
 from tunelake.schemas import TEXT
 from tunelake.sources.json_lines import parse_lines
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
 
 def discovered_fields(lines: DataFrame) -> DataFrame:
     """Every top-level `field` of the lines' JSON objects, with the `data_type` of all its values.
@@ -21,11 +16,12 @@ def discovered_fields(lines: DataFrame) -> DataFrame:
     Integers mixed with fractions are `double`. Any other mix, and a field that is always null, is
     `string`. `position` numbers the fields by name.
     """
-    values = parse_lines(lines.select("line"), MapType(TEXT, VariantType())).select(
-        F.explode("record").alias("field", "value")
-    )
-    shapes = values.select("field", F.schema_of_variant("value").alias("shape")).distinct()
-    kinds = F.sort_array(F.collect_set(_kind(F.col("shape"))))
+    # Values are read as they are written. Every string gets a first character to tell it by.
+    quoted = F.regexp_replace("line", _JSON_STRING, '"~$1"').alias("line")
+    entries = parse_lines(lines.select(quoted), MapType(TEXT, TEXT)).select(F.explode("record"))
+    field = F.substr("key", F.lit(2)).alias("field")
+    shapes = entries.select(field, _kind(F.col("value")).alias("kind")).distinct()
+    kinds = F.sort_array(F.collect_set("kind"))
     data_type = (
         F.when(F.size(kinds) == 1, F.get(kinds, 0))
         .when(kinds == F.lit(["bigint", "double"]), "double")
@@ -38,14 +34,15 @@ def discovered_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _kind(shape: Column) -> Column:
-    """The kind of JSON value behind a variant's type. Integers beyond 64 bits come as decimals."""
+def _kind(written: Column) -> Column:
+    """The kind of a JSON value, or null for null."""
     return (
-        F.when(shape.rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"), "bigint")
-        .when(shape.rlike("^(DOUBLE|DECIMAL)"), "double")
-        .when(shape.startswith("OBJECT"), "struct")
-        .when(shape.startswith("ARRAY"), "array")
-        .when(shape != "VOID", F.lower(shape))
+        F.when(written.startswith("~"), "string")
+        .when(written.startswith("{"), "struct")
+        .when(written.startswith("["), "array")
+        .when(written.isin("true", "false"), "boolean")
+        .when(written.rlike(r"^-?\d+$"), "bigint")
+        .when(written.isNotNull(), "double")
     )
 
 

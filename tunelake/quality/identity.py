@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.text import is_filled, lower_case
+from tunelake.functions.text import is_filled
 from tunelake.operators.components import connected_components
 from tunelake.operators.joins import lookup_join
 from tunelake.sources.scratch import checkpointed
@@ -17,7 +17,7 @@ def artist_clusters(catalog: DataFrame) -> DataFrame:
     """
     credits = checkpointed(
         catalog.where(is_filled("artist_id"))
-        .select("artist_id", F.trim(lower_case(F.col("artist_name"))).alias("name"))
+        .select("artist_id", F.trim(F.lower("artist_name")).alias("name"))
         .distinct()
     )
     first_ids = credits.where(is_filled("name")).groupBy("name").agg(F.min("artist_id").alias("b"))
