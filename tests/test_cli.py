@@ -4,6 +4,7 @@ import inspect
 import shlex
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.builders import at, data_files, play, song, write_feed
 from tests.comparison import bag
@@ -49,6 +50,33 @@ def test_life_of_a_lake_in_which_all_jobs_use_the_date_as_their_id(spark, lake,
     assert "Beta" in run("sql IN LAKE 'FROM songs_table ANTI JOIN catalog_feed USING (song_id)'")
 
 
+def test_sql_needs_only_what_its_statement_names(run):
+    assert "Beta" in run("sql IN 'SELECT song FROM log_feed'")
+    assert "Beta" in run("sql IN LAKE --catalog-pattern nowhere/ 'SELECT song FROM log_feed'")
+    run("load-catalog IN LAKE")
+    assert "Ann" in run("sql LAKE 'FROM songs_table JOIN artists_table USING (artist_id)'")
+    for absent in ("log_feed", "songplays_table"):
+        with pytest.raises(AnalysisException, match=absent):
+            run(f"sql LAKE 'FROM {absent}'")
+
+
+@pytest.mark.parametrize("feed", ["catalog", "log"])
+def test_a_delivery_must_name_its_files(run, capsys, feed):
+    with pytest.raises(SystemExit):
+        run(f"add-{feed} IN LAKE --delivery-id 2020-01-20")
+    assert f"required: --{feed}-pattern" in capsys.readouterr().err
+
+
+def test_erasure_reaches_the_derived_tables(spark, lake, run):
+    run("refresh IN LAKE")
+    run("upsert-users IN LAKE --log-pattern late-log/ --delivery-id first --buckets 2")
+    run("mart LAKE")
+    names = "users_table", "songplays_table", "current_users", "listening_mart"
+    for cutoff, rows in (("2020-01-15", 1), ("2020-01-16", 0)):
+        run(f"erase-dormant IN LAKE --cutoff {cutoff}")
+        assert {spark.read.parquet(f"{lake.root}/{name}").count() for name in names} == {rows}
+
+
 def test_separate_loads_and_a_stream(lake, run):
     run("load-catalog IN LAKE --songs-by-year")
     run("load-log IN LAKE --songs-by-year")

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on a large cluster."""
 
 import re
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
@@ -22,6 +23,19 @@ def executed_plan(rows: DataFrame) -> str:
     return execution.executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def join_outputs(rows: DataFrame) -> Iterator[int]:
+    """Run a query and give the number of rows that each of its joins produced."""
+    executed_plan(rows)
+    nodes = [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if "Join" in node.nodeName():
+            yield node.metrics().apply("numOutputRows").value()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(index) for index in range(node.children().size()))
+
+
 @pytest.fixture(autouse=True)
 def unabridged_plans(settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
@@ -73,8 +87,29 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
 
 def test_plays_are_not_shuffled_while_the_catalog_is_small(spark, small_dir):
     plan = executed_plan(star.songplays_table(spark, small_dir))
-    [shuffle] = re.findall("Exchange hashpartitioning.*", plan)
-    assert "artist_location" in shuffle
+    assert "Exchange hashpartitioning" not in plan and plan.count("BroadcastHashJoin") == 1
+
+
+@pytest.mark.parametrize(
+    ("title", "artist_id", "name"),
+    [
+        pytest.param("'Intro'", "id", "id", id="many artists with one title"),
+        pytest.param("id", "'A'", "id", id="one artist with many songs and names"),
+        pytest.param("id", "id", "'Various'", id="many artists with one name"),
+    ],
+)
+def test_no_join_outgrows_the_plays(spark, monkeypatch, title, artist_id, name):
+    catalog = spark.range(2000).selectExpr(
+        f"string({title}) AS title",
+        f"string({artist_id}) AS artist_id",
+        f"string({name}) AS artist_name",
+        "string(id) AS song_id",
+        "60D AS duration",
+    )
+    plays = matching.under_log_names(catalog).select(*matching.RECORDING)
+    monkeypatch.setattr(matching, "spooled", lambda rows: rows)
+    matched = matching.match_dimensions(plays, catalog.drop("artist_name"), catalog)
+    assert max(join_outputs(matched)) == matched.count() == 2000
 
 
 def test_json_is_parsed_once_whatever_is_done_with_it(spark, tmp_path):

@@ -89,3 +89,24 @@ def test_views_cover_feeds_and_star_and_can_be_rebound(spark):
 def test_any_statement_can_be_run(spark, small_dir):
     result = queries.sql_over_views(spark, small_dir, "SELECT count(*) FROM log_feed")
     assert result.first()[0] == log_events(spark, small_dir).count()
+
+
+def test_numbers_are_typed_as_written_and_repeated_keys_do_no_harm(spark):
+    lines = [
+        '{"dup":{"a":1,"a":2},"beside":1}',
+        '{"whole":' + "9" * 40 + ',"pointed":10000000000000000000.0,"raised":1e2,"huge":1e999}',
+        r'{"digits":"12","like\"this":"{}","twice":1,"twice":2.5,"list":[{"a":"]"}]}',
+    ]
+    found = profile.discovered_fields(frame(spark, "line string", [(line,) for line in lines]))
+    assert dict(found.select("field", "data_type").collect()) == {
+        "dup": "struct",
+        "beside": "bigint",
+        "whole": "bigint",
+        "pointed": "double",
+        "raised": "double",
+        "huge": "double",
+        "digits": "string",
+        'like"this': "string",
+        "twice": "double",
+        "list": "array",
+    }

@@ -24,6 +24,9 @@ BROKEN_LINES = [
     '{"userId": "1"}{"userId": "2"}',
     '{"userId": "1"},{"userId": "2"}',
     '{"userId": "1"}]',
+    '{"userId":"1"}],"x":[1',
+    '{"userId":"1"}],"closed":true} junk',
+    '{"userId":"1"} ] ,"values":[{"userId":"2"}',
     '[{"userId": "1"}]',
     "{'userId': '1'}",
     '{"length": NaN}',
@@ -121,6 +124,20 @@ def test_restored_lines_lie_in_their_folders(spark, tmp_path):
     assert found == {("a/b c", "x"), ("a/b c", ""), ("a=%", "y"), (".", "z")}
 
 
+def test_a_pattern_can_name_archived_files(spark, tmp_path):
+    ids = {"song-data/B/B/C/one.json": ["S1", "S2"], "song-data/B/B/C/two.json": ["S3"]}
+    lines = [
+        (path, number, json.dumps(song(song_id=song_id)))
+        for path in ids
+        for number, song_id in enumerate(ids[path], 1)
+    ]
+    frame(spark, LINES, lines).write.parquet(str(tmp_path / "song_lines.parquet"))
+    patterns = {"song-data/B/B/C/one.json": ["S1", "S2"], "song-data/*/*/*/t*.json": ["S3"]}
+    for pattern, expected in patterns.items():
+        found = queries.scan_catalog_json(spark, str(tmp_path), pattern)
+        assert sorted(row.song_id for row in found.collect()) == expected
+
+
 def test_restoring_stays_below_the_root(spark, tmp_path):
     with pytest.raises(ValueError, match="leaves the root"):
         restore_files(frame(spark, LINES, [("../out/a.json", 1, "{}")]), str(tmp_path / "root"))

@@ -3,15 +3,17 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.builders import at, catalog_of, data_files, log_of, play, song, write_feed
 from tests.comparison import bag
-from tests.crashes import crash_before_marking, crash_while_staging
-from tunelake.plans import compaction, incremental, refresh, upserts
+from tests.crashes import crash_at, crash_before_marking, crash_while_staging
+from tunelake.plans import compaction, erasure, incremental, refresh, upserts
 from tunelake.sources.feeds import ReadOptions
 from tunelake.sources.lake import Lake
+from tunelake.sources.table import UnfinishedTableError
 from tunelake.star.tables import derived_star, stored_star
 
 JANUARY, FEBRUARY, MARCH = (at(f"2020-0{month}-10") for month in (1, 2, 3))
@@ -63,6 +65,15 @@ def test_unusable_input_leaves_the_lake_alone(spark, lake, tmp_path):
     assert data_files(lake.root) == before
 
 
+def test_a_failed_catalog_load_cannot_empty_the_fact(spark, lake):
+    refresh.refresh(lake, catalog_of(spark, song()), log_of(spark, play()))
+    with pytest.raises(Exception, match="TASK_WRITE_FAILED"):
+        refresh.store_catalog(lake, catalog_of(spark, song(artist_id="x" * 300)))
+    with pytest.raises(UnfinishedTableError, match="songs_table"):
+        refresh.store_log(lake, log_of(spark, play()))
+    assert lake.songplays.read().count() == 1
+
+
 def test_restart_finishes_a_refresh_without_redoing_its_tables(spark, lake):
     catalog, events = catalog_of(spark, song()), [play(), play(userId="2", ts=MARCH)]
     refresh.refresh(lake, catalog, log_of(spark, play()), "first")
@@ -169,6 +180,56 @@ def test_compaction_sizes_files_by_month_and_survives_a_crash(spark, lake, crash
     assert data_files(table.path) == compacted
 
 
+def test_compaction_takes_the_month_of_impossible_times_and_fails_at_its_limit(spark, lake):
+    table = lake.songplays
+    events = log_of(spark, play(), play(ts=1_583 * 10**15))
+    fact = derived_star(catalog_of(spark, song()), events).songplays
+    for change_id in "ab":
+        table.append(fact, change_id)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        compaction.compact(table, max_passes=1)
+    assert list(files_per_folder(table.path).values()) == [1, 1]
+    assert bag(table.read()) == bag(fact.union(fact))
+
+
+def test_users_keep_the_buckets_of_their_first_delivery(spark, tmp_path):
+    table = upserts.current_users_table(spark, str(tmp_path / "users"))
+    for ts, buckets in ((1, 2), (2, 50)):
+        events = log_of(spark, *[play(userId=str(user), ts=ts) for user in range(30)])
+        upserts.upsert_users(table, events, f"at-{ts}", buckets)
+    assert bag(table.read(), "last_ts") == {(2,): 30} and len(files_per_folder(table.path)) == 2
+
+
+@pytest.mark.parametrize(
+    "crash",
+    [
+        lambda: crash_while_staging("songplays_table"),
+        lambda: crash_at("copy", lambda path: True),
+        lambda: crash_at("touch", lambda path: path.endswith("users_table/_SUCCESS")),
+    ],
+    ids=["staging", "emptying a month", "rewriting users"],
+)
+def test_erasure_leaves_no_trace_and_spares_other_files(spark, lake, crash):
+    staying = [play(ts=JANUARY, userId=user) for user in ("back", "", None)] + [play(ts=MARCH)]
+    gone = [play(ts=JANUARY, userId="gone"), play(ts=FEBRUARY, userId="gone")]
+    events = log_of(spark, *staying, *gone, play(ts=MARCH, userId="back", page="Home"))
+    refresh.refresh(lake, catalog_of(spark, song()), events)
+    with crash_while_staging("songplays_table"):
+        incremental.add_songplays(lake, log_of(spark, *gone), "stopped")
+    rewritten = ("users", "songplays_table/_", *(f"songplays_table/year=2020/month={m}" for m in "12"))
+    spared = {item for item in data_files(lake.root).items() if not item[0].startswith(rewritten)}
+
+    with crash():
+        erasure.erase_dormant_users(lake, events, MARCH)
+    erasure.erase_dormant_users(lake, events, MARCH)
+    expected = derived_star(catalog_of(spark, song()), log_of(spark, *staying))
+    assert bag(lake.songplays.read()) == bag(expected.songplays)
+    assert bag(lake.users.read()) == bag(expected.users)
+    assert spared <= data_files(lake.root).items()
+    for path in Path(lake.root).rglob("*.parquet"):
+        assert "gone" not in pq.ParquetFile(path).read().to_pydict().get("user_id", [])
+
+
 def test_compaction_accepts_an_empty_table(spark, lake):
     lake.songplays.overwrite(derived_star(catalog_of(spark), log_of(spark)).songplays)
     compaction.compact(lake.songplays)

@@ -193,3 +193,19 @@ def test_songs_of_the_same_playlist_are_nearest(spark):
 def test_embeddings_accept_messy_feeds(spark, messy_dir):
     vectors = [row.embedding for row in queries.song_embeddings(spark, messy_dir).collect()]
     assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
+
+
+def test_unsettled_segments_are_an_error(spark, small_dir):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.listener_segments(log_events(spark, small_dir), max_iterations=1)
+
+
+def test_churn_learns_from_as_much_history_as_asked(spark, medium_dir):
+    events = log_events(spark, medium_dir)
+    six_weeks = events.where(F.col("ts") >= CUTOFF_MS - 42 * 24 * HOUR_MS)
+
+    def scores(log, training_cutoffs: int) -> dict:
+        found = churn.churn_scores(log, CUTOFF_MS, training_cutoffs)
+        return dict(found.select("user_id", "score").collect())
+
+    assert scores(six_weeks, 1) == pytest.approx(scores(events, 1)) != scores(events, 6)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import frame
 from tests.comparison import bag
-from tunelake.operators import baskets
+from tunelake.operators import baskets, edit_distance
 from tunelake.operators.communities import communities
 from tunelake.operators.components import connected_components
 from tunelake.operators.copies import number_copies
-from tunelake.operators.edit_distance import edit_distance_join
+from tunelake.operators.edit_distance import candidate_pairs, edit_distance_join
 from tunelake.operators.joins import unseen
 from tunelake.operators.ordering import exact_median, with_following, with_running_total
 from tunelake.operators.pagerank import pagerank
@@ -79,7 +79,10 @@ def test_unseen_treats_nulls_as_equal(spark):
 
 
 @pytest.mark.parametrize("max_distance", [1, 2, 3])
-def test_edit_distance_join_finds_every_close_pair(spark, rng, max_distance):
+@pytest.mark.parametrize("crowd", [1, 1000])
+def test_edit_distance_join_finds_every_close_pair(spark, rng, monkeypatch, max_distance, crowd):
+    monkeypatch.setattr(edit_distance, "_CROWD", crowd)
+
     def texts() -> list[tuple]:
         made = {"".join(rng.choices("ab🎵", k=rng.randint(0, 9))) for _ in range(250)}
         return [("x", ""), *[(rng.choice("xxxy"), text) for text in sorted(made)]]
@@ -100,6 +103,21 @@ def test_edit_distance_join_finds_every_close_pair(spark, rng, max_distance):
     }
 
 
+def test_titles_with_one_prefix_yield_few_candidates_each(spark):
+    def candidates_per_title(titles: int) -> float:
+        right = spark.range(titles).selectExpr("'Symphony No. ' || left(md5(string(id)), 10) other")
+        left = right.selectExpr("left(other, 22) AS one")
+        return candidate_pairs(left, "one", right, "other", [], 2).count() / titles
+
+    assert 1 <= candidates_per_title(20_000) <= 3 * candidates_per_title(2000) <= 200
+
+
+def test_unsettled_communities_are_an_error(spark):
+    ring = spark.range(200).selectExpr("id AS a", "(id + 1) % 200 AS b", "1 AS weight")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        communities(ring, max_passes=1)
+
+
 @pytest.mark.parametrize(("min_support", "tile"), [(1, 5), (2, 5), (4, 5), (4, baskets.TILE)])
 def test_frequent_sets_are_exact_with_wide_baskets(spark, rng, min_support, tile):
     widths = [24, 24, 15, 9, 6, *rng.choices(range(1, 6), k=120)]

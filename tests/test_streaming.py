@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tunelake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from tunelake.plans import refresh
 from tunelake.schemas import CATALOG_RECORD, LOG_EVENT
 from tunelake.sources.json_lines import typed_records
+from tunelake.sources.table import Table
 from tunelake.streaming.batches import arriving_lines
 from tunelake.streaming.hourly import HourlyPlays
 from tunelake.streaming.ingest import LogIngest
@@ -144,6 +146,43 @@ def test_a_late_play_joins_two_spells_across_a_week(spark, lake, inbox):
     }
 
 
+def test_a_late_play_leaves_the_files_of_other_weeks_alone(spark, lake, inbox):
+    job = ListeningSpells(spark, lake.root)
+    inbox.deliver(*[play(ts=MONDAY + 7 * week * DAY_MS) for week in range(4)])
+    inbox.run(job.start)
+    before = data_files(lake.root)
+    inbox.deliver(play(ts=MONDAY + 1), play(ts=MONDAY, userId="new"))
+    inbox.run(job.start)
+    assert len(before.items() - data_files(lake.root).items()) == 1
+    assert bag(job.spells(), "user_id", "plays") == {("1", 1): 3, ("1", 2): 1, ("new", 1): 1}
+
+
+def test_a_new_record_reads_only_the_plays_of_its_bucket(spark, lake, inbox):
+    job = TwoFeedMatch(spark, lake.root, buckets=4)
+    run = partial(inbox.run, job.start, inbox.events, inbox.catalog)
+    inbox.deliver(play(), *[play(song=str(number)) for number in range(20)])
+    run()
+    files = list(Path(lake.root, "seen_plays").rglob("*.parquet"))
+    others = [path for path in files if b"Alpha" not in path.read_bytes()]
+    for path in others:
+        path.write_text("Corrupted for the test: reading this file fails.")
+    inbox.deliver(song(), feed="catalog")
+    run()
+    assert (len(others), job.matches.read().count()) == (3, 1)
+
+
+def test_the_songs_are_listed_again_only_after_a_change(spark, lake, inbox, monkeypatch):
+    read, tables_read = Table.read, []
+    monkeypatch.setattr(Table, "read", lambda table: tables_read.append(table.name) or read(table))
+    for song_id in ("S1", None, None, "S2"):
+        if song_id:
+            refresh.store_catalog(lake, catalog_of(spark, song(song_id=song_id)))
+        inbox.deliver(play())
+        inbox.run(partial(start_songplays, lake))
+    assert tables_read.count("songs_table") == 2
+    assert bag(lake.songplays.read(), "song_id") == {("S1",): 3, ("S2",): 1}
+
+
 def test_late_plays_lift_a_song_that_had_missed_the_chart(spark, lake, inbox):
     job, new_year = TrendingSongs(spark, lake.root, places=1), at("2020-01-01")
     inbox.deliver(*[play(ts=new_year, song=title) for title in ("Alpha", "Alpha", "Beta")])

@@ -1,18 +1,20 @@
 """Stored tables: layout, types, and changes that are repeated or interrupted."""
 
+import dataclasses
 import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from tests.builders import data_files, frame
 from tests.comparison import bag
 from tests.crashes import crash_at, crash_before_marking, crash_while_staging
-from tunelake.sources.layout import many_small_folders, partition_folder
+from tunelake.sources.layout import as_computed, many_small_folders, partition_folder
 from tunelake.sources.scratch import scratch_path, shared_folder
-from tunelake.sources.table import Table
+from tunelake.sources.table import Table, UnfinishedTableError
 
 COLUMNS = "part string, value bigint"
 
@@ -55,6 +57,48 @@ def test_overwrite_leaves_nothing_behind_even_in_a_dynamic_session(spark, settin
     assert stored(table) == []
 
 
+def test_a_failed_overwrite_stops_readers_and_writers_until_it_is_repeated(spark, table):
+    failing = spark.range(3).selectExpr("'a' AS part", "if(id = 2, raise_error('x'), id) AS value")
+    with pytest.raises(PySparkException):
+        dataclasses.replace(table, layout=as_computed).overwrite(failing)
+    with pytest.raises(UnfinishedTableError):
+        table.read()
+    with pytest.raises(UnfinishedTableError):
+        table.append(rows(spark, ("a", 5)), "x")
+    table.overwrite(rows(spark, ("c", 3)))
+    assert stored(table) == [("c", 3)]
+
+
+def test_a_rewrite_survives_the_loss_of_the_folder_and_keeps_the_applied_ids(spark, table):
+    table.append(rows(spark, ("c", 3)), "x")
+    with crash_at("touch", lambda path: path.endswith("_SUCCESS")):
+        table.rewrite(table.read().where("value > 1"))
+    shutil.rmtree(table.path)
+    table.append(rows(spark, ("c", 3)), "x")
+    assert stored(table) == [("b", 2), ("c", 3)]
+
+
+def test_an_overwrite_outdates_an_interrupted_rewrite(spark, table):
+    with crash_at("touch", lambda path: path.endswith("_done")):
+        table.rewrite(table.read().where("value > 1"))
+    table.overwrite(rows(spark, ("c", 3)))
+    table.settle()
+    assert stored(table) == [("c", 3)]
+
+
+def test_emptied_partitions_cost_no_job_each(spark, table):
+    def jobs(emptied: int) -> int:
+        doomed = rows(spark, *[(f"p{number}", number) for number in range(emptied)])
+        table.overwrite(doomed)
+        spark.sparkContext.setJobGroup(f"emptying {emptied}", "")
+        table.replace_partitions(rows(spark, ("a", 1)), "x", vacated=doomed)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert stored(table) == [("a", 1)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"emptying {emptied}"))
+
+    assert jobs(20) == jobs(2)
+
+
 def test_append_applies_once_per_id_and_touches_no_file(spark, table):
     before = data_files(table.path)
     for change_id in ("x", "x", "x2"):

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tunelake import commands
 from tunelake.plans.compaction import TARGET_FILE_BYTES
+from tunelake.plans.upserts import USER_BUCKETS
 from tunelake.session import create_session
 from tunelake.sources.feeds import CATALOG_PATTERN, LOG_PATTERN
 
@@ -29,25 +30,31 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    feeds, lake, delivery = _feed_options(required=True), _lake_options(), _delivery_options()
-    result = _result_options()
+    feeds, lake, result = _feed_options(), _lake_options(), _result_options()
 
     add(commands.refresh, feeds, lake).add_argument(
         "--run-id", help="names this input; a restart with it skips the finished tables"
     )
     add(commands.load_catalog, feeds, lake)
     add(commands.load_log, feeds, lake)
-    add(commands.add_log, feeds, lake, delivery)
-    add(commands.add_catalog, feeds, lake, delivery)
-    add(commands.upsert_songs, feeds, lake, delivery)
-    add(commands.upsert_users, feeds, lake, delivery)
+    add(commands.add_log, _delivery_options("log"), lake)
+    add(commands.add_catalog, _delivery_options("catalog"), lake)
+    add(commands.upsert_songs, _delivery_options("catalog"), lake)
+    add(commands.upsert_users, _delivery_options("log"), lake).add_argument(
+        "--buckets", type=int, default=USER_BUCKETS, help="the folders of a new table"
+    )
+    add(commands.mart, lake)
+    add(commands.erase_dormant, feeds, lake).add_argument(
+        "--cutoff", required=True, help="the UTC date since which a user must have been seen"
+    )
     add(commands.compact, lake).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     add(commands.validate, feeds, lake)
     add(commands.check, lake, result)
 
     for run in (commands.preview, commands.schema, commands.profile):
         add(run, feeds, result).add_argument("feed", choices=("catalog", "log"))
-    add(commands.sql, _feed_options(required=False), lake, result).add_argument("statement")
+    sql = add(commands.sql, _feed_options(required=False), _lake_options(required=False), result)
+    sql.add_argument("statement")
 
     report = add(commands.report, feeds, result)
     report.add_argument("name", choices=commands.REPORTS, metavar="name", help="%(choices)s")
@@ -62,27 +69,31 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _feed_options(required: bool) -> ArgumentParser:
+def _feed_options(required: bool = True, delivered: str | None = None) -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--input", required=required, help="the root of the JSON feeds")
-    options.add_argument("--catalog-pattern", default=CATALOG_PATTERN, help="%(default)s")
-    options.add_argument("--log-pattern", default=LOG_PATTERN, help="%(default)s")
+    for feed, whole in (("catalog", CATALOG_PATTERN), ("log", LOG_PATTERN)):
+        if feed == delivered:
+            options.add_argument(f"--{feed}-pattern", required=True, help="the delivery's files")
+        else:
+            options.add_argument(f"--{feed}-pattern", default=whole, help="%(default)s")
     options.add_argument("--strict", action="store_true", help="fail on a faulty line")
     options.add_argument("--recursive", action="store_true", help="also read deeper folders")
     return options
 
 
-def _lake_options() -> ArgumentParser:
+def _lake_options(required: bool = True) -> ArgumentParser:
     options = ArgumentParser(add_help=False)
-    options.add_argument("--lake", required=True, help="the root of the Parquet tables")
+    options.add_argument("--lake", required=required, help="the root of the Parquet tables")
     options.add_argument(
         "--songs-by-year", action="store_true", help="the songs table has no folders per artist"
     )
     return options
 
 
-def _delivery_options() -> ArgumentParser:
-    options = ArgumentParser(add_help=False)
+def _delivery_options(feed: str) -> ArgumentParser:
+    """A delivery has no default pattern, since adding the whole feed would double the lake."""
+    options = _feed_options(delivered=feed)
     options.add_argument("--delivery-id", required=True, help="a delivery is applied once per id")
     return options
 

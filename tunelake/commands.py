@@ -12,8 +12,9 @@ from tunelake.explore import views
 from tunelake.explore.preview import first_rows, show_rows
 from tunelake.explore.profile import column_profile, discovered_fields
 from tunelake.models import churn, embeddings, recommendations, segments, skips
-from tunelake.plans import compaction, incremental, upserts
+from tunelake.plans import compaction, erasure, incremental, upserts
 from tunelake.plans import refresh as rebuild
+from tunelake.plans.mart import publish_mart
 from tunelake.quality import identity, integrity, match_audit, near_matches, quarantine
 from tunelake.reports import audience, music, sketches, traffic, visits
 from tunelake.schemas import CATALOG_RECORD, LOG_EVENT
@@ -22,7 +23,7 @@ from tunelake.sources.archive import archive_files
 from tunelake.sources.files import join_path
 from tunelake.sources.json_lines import typed_records
 from tunelake.sources.lake import SONGS_BY_ARTIST, SONGS_BY_YEAR, Lake
-from tunelake.sources.scratch import cached
+from tunelake.sources.scratch import spooled
 from tunelake.star import dimensions, facts, history
 from tunelake.star.tables import stored_star
 from tunelake.streaming.batches import AVAILABLE_NOW, arriving_lines
@@ -51,6 +52,7 @@ REPORTS = {
         visits.session_summaries,
         visits.skip_rates,
         visits.song_transitions,
+        visits.song_feedback,
         traffic.plays_by_weekday_hour,
         traffic.daily_peaks,
         sketches.artist_listeners,
@@ -101,8 +103,8 @@ def load_log(spark: SparkSession, options: Namespace) -> None:
 
 def add_log(spark: SparkSession, options: Namespace) -> None:
     """Add the log files that the pattern selects to the lake."""
-    with cached(rebuild.needed_plays(_log(spark, options))) as plays:
-        incremental.add_log_delivery(_lake(spark, options), plays, options.delivery_id)
+    plays = spooled(rebuild.needed_plays(_log(spark, options)))
+    incremental.add_log_delivery(_lake(spark, options), plays, options.delivery_id)
 
 
 def add_catalog(spark: SparkSession, options: Namespace) -> None:
@@ -118,8 +120,18 @@ def upsert_songs(spark: SparkSession, options: Namespace) -> None:
 
 def upsert_users(spark: SparkSession, options: Namespace) -> None:
     """Merge the log files that the pattern selects into the table of current users."""
-    table = upserts.current_users_table(spark, join_path(options.lake, "current_users"))
-    upserts.upsert_users(table, _log(spark, options), options.delivery_id)
+    table = upserts.current_users_table(spark, join_path(options.lake, upserts.CURRENT_USERS_NAME))
+    upserts.upsert_users(table, _log(spark, options), options.delivery_id, options.buckets)
+
+
+def mart(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the wide table listening_mart from the five stored tables."""
+    publish_mart(_lake(spark, options))
+
+
+def erase_dormant(spark: SparkSession, options: Namespace) -> None:
+    """Erase from the lake the users for whom the log has no event since the cutoff."""
+    erasure.erase_dormant_users(_lake(spark, options), _log(spark, options), _cutoff_ms(options))
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
@@ -163,11 +175,9 @@ def profile(spark: SparkSession, options: Namespace) -> None:
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run SQL over the stored tables and, given an input root, catalog_feed and log_feed."""
-    views.register_star(stored_star(_lake(spark, options)))
-    if options.input:
-        views.register_feeds(_catalog(spark, options), _log(spark, options))
-    _deliver(spark.sql(options.statement), options)
+    """Run SQL over catalog_feed and log_feed, the stored tables, or as many of them as exist."""
+    sources = options.input, options.lake, options.catalog_pattern, options.log_pattern
+    _deliver(views.run_sql(spark, options.statement, *sources, _reading(options)), options)
 
 
 def report(spark: SparkSession, options: Namespace) -> None:

@@ -2,9 +2,10 @@
 
 from pyspark.sql.types import StructType
 
+from tunelake.plans.sql import FROM_JSON
 from tunelake.schemas import CATALOG_RECORD, LOG_EVENT, TEXT
 from tunelake.sources.sql import IS_OBJECT
-from tunelake.star.sql import SONGPLAYS, UTC
+from tunelake.star.sql import ARTIST_SONGS, PLAYS, SAME_RECORDING, SONGPLAYS, UTC
 
 
 def _profile(feed: str, table: str, schema: StructType) -> str:
@@ -52,3 +53,11 @@ SELECT year, month, day({UTC})::INT AS day, level, count(*) AS fact_rows,
        count(DISTINCT user_id) AS users
 FROM ({SONGPLAYS}) GROUP BY ALL
 """
+
+PAIRS_PER_ARTIST = f"""
+{FROM_JSON}
+SELECT 'feeds' AS stage, artist_id, count(*) AS pairs, count(DISTINCT song_id) AS songs
+FROM ({PLAYS}) p JOIN song_records c ON {SAME_RECORDING} GROUP BY artist_id
+UNION ALL
+SELECT 'catalog', artist_id, count(*), count(DISTINCT song_id) FROM ({ARTIST_SONGS}) GROUP BY 2
+"""

@@ -1,9 +1,14 @@
 """Named views of the feeds and the star tables, for analysts who prefer SQL."""
 
 from collections.abc import Mapping
+from contextlib import suppress
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tunelake.sources import feeds
+from tunelake.sources.lake import Lake
+from tunelake.sources.table import UnfinishedTableError
 from tunelake.star.tables import Star
 
 # An example in Spark SQL. The day comes from `ts`, which saves joining the time dimension.
@@ -17,6 +22,22 @@ FROM songplays_table
 GROUP BY ALL
 """
 
+# An example that needs only the feeds, and one that needs only the stored catalog.
+MATCHES_IN_FEEDS = """
+SELECT artist_id, count(*) AS pairs, count(DISTINCT song_id) AS songs
+FROM log_feed JOIN catalog_feed ON song = title AND artist = artist_name AND length = duration
+WHERE page = 'NextSong'
+GROUP BY artist_id
+"""
+
+SONGS_UNDER_ALL_NAMES = """
+SELECT artist_id, count(*) AS pairs, count(DISTINCT song_id) AS songs
+FROM songs_table JOIN artists_table USING (artist_id)
+GROUP BY artist_id
+"""
+
+_VIEW_NAMES = ("catalog_feed", "log_feed", *(f"{name}_table" for name in Star._fields))
+
 
 def register_views(views: Mapping[str, DataFrame]) -> None:
     """Make DataFrames available to the session's SQL. A name that is taken is rebound."""
@@ -32,3 +53,32 @@ def register_feeds(catalog: DataFrame, events: DataFrame) -> None:
 def register_star(star: Star) -> None:
     """Register the five tables under the names of their folders, such as `songplays_table`."""
     register_views({f"{name}_table": rows for name, rows in star._asdict().items()})
+
+
+def run_sql(
+    spark: SparkSession,
+    statement: str,
+    input_root: str | None = None,
+    lake_root: str | None = None,
+    catalog_pattern: str = feeds.CATALOG_PATTERN,
+    log_pattern: str = feeds.LOG_PATTERN,
+    options: feeds.ReadOptions = feeds.DEFAULT_READ,
+) -> DataFrame:
+    """Run a statement over whichever feeds and stored tables exist under the given roots.
+
+    One that is absent or half written has no view, and so fails only a statement that names it.
+    """
+    readers = {}
+    if input_root:
+        readers = {
+            "catalog_feed": partial(feeds.read_catalog, spark, input_root, catalog_pattern, options),
+            "log_feed": partial(feeds.read_log, spark, input_root, log_pattern, options),
+        }
+    if lake_root:
+        readers |= {t.name: t.read for t in Lake(spark, lake_root).tables if t.exists()}
+    for name in _VIEW_NAMES:
+        spark.catalog.dropTempView(name)
+    for name, read in readers.items():
+        with suppress(FileNotFoundError, UnfinishedTableError):
+            read().createTempView(name)
+    return spark.sql(statement)

@@ -99,7 +99,7 @@ def _set_piece_aside(rows: DataFrame, max_distance: int) -> DataFrame:
         "_length": F.col("_length") - (end - start),
     }
     return (
-        rows.select("*", F.inline(F.coalesce(moved[growth + max_distance], unmoved)))
+        rows.select("*", F.inline(F.coalesce(F.get(moved, growth + max_distance), unmoved)))
         .where((start >= 0) & (end <= F.length(rest)))
         .withColumns(shorter)
         .drop("_index", "_shift")

@@ -24,6 +24,36 @@ def top_ranked(
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def smallest_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key: the smallest, comparing the other columns left to right with nulls last."""
+    fields = [name for name in rows.columns if name != key]
+    order = [part for name in fields for part in (F.isnull(name).alias(f"_no_{name}"), name)]
+    smallest = rows.groupBy(key).agg(F.min(F.struct(*order)).alias("_row"))
+    return smallest.select(key, *[F.col("_row")[name].alias(name) for name in fields])
+
+
+def with_latest(
+    rows: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str], name: str
+) -> DataFrame:
+    """Fill the nulls of a column with the latest value before them in the group, if there is one.
+
+    Buckets follow each other in ascending order; `order` applies within them.
+    """
+    cell = [*keys, "_bucket"]
+    rows = rows.withColumn("_bucket", bucket)
+    last = F.max(F.when(F.isnotnull(name), F.struct(*order, name)))[name]
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(*cell)
+        .agg(last.alias("_last"))
+        .select(*cell, F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    )
+    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumn(name, F.last(name, ignorenulls=True).over(so_far))
+    filled = lookup_join(local, carried, cell).withColumn(name, F.coalesce(name, "_carried"))
+    return filled.drop("_bucket", "_carried")
+
+
 def with_following(
     rows: DataFrame,
     keys: Sequence[str],

@@ -3,10 +3,12 @@
 Each returns what it stored, read back from the lake.
 """
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.plans import incremental, refresh, upserts
+from tunelake.plans import erasure, incremental, mart, refresh, upserts
 from tunelake.sources import extracts
 from tunelake.sources.archive import ARCHIVE_READ, restored_root
 from tunelake.sources.lake import Lake
@@ -14,6 +16,8 @@ from tunelake.sources.scratch import scratch_path
 from tunelake.star import dimensions
 from tunelake.star import queries as star
 
+DORMANT_BEFORE_MS = int(datetime(2020, 2, 15, tzinfo=timezone.utc).timestamp()) * 1000
+
 
 def scratch_lake(spark: SparkSession) -> Lake:
     """An empty lake in the shared scratch folder."""
@@ -104,6 +108,26 @@ def songs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def listening_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a lake, publish the wide table of plays from it and return that table."""
+    lake = _loaded_lake(spark, data_dir)
+    mart.publish_mart(lake)
+    return mart.mart_table(lake).read()
+
+
+def erase_dormant_users(
+    spark: SparkSession, data_dir: str, cutoff_ms: int = DORMANT_BEFORE_MS
+) -> DataFrame:
+    """Build a lake, erase the users not seen since the cutoff and count each other user's rows."""
+    lake = _loaded_lake(spark, data_dir)
+    erasure.erase_dormant_users(lake, extracts.log_events(spark, data_dir), cutoff_ms)
+    users, songplays = (
+        table.read().select(F.lit(table.name).alias("table_name"), "user_id")
+        for table in (lake.users, lake.songplays)
+    )
+    return users.union(songplays).groupBy(*users.columns).agg(F.count("*").alias("row_count"))
+
+
 def roundtrip_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song dimension after storage by year and artist, where an empty id becomes null."""
     table = scratch_lake(spark).songs

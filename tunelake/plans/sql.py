@@ -6,6 +6,7 @@ from tunelake.star.sql import (
     ARTIST_SONGS,
     ARTISTS,
     GROWN_CATALOG,
+    PLAYS,
     SAME_RECORDING,
     SONGPLAYS,
     SONGS,
@@ -77,3 +78,29 @@ WITH song_records AS (
     UNION ALL SELECT * FROM song_updates)
 {STORED_SONGS}
 """
+
+WIDE_PLAYS = f"""
+WITH songs AS (
+    SELECT DISTINCT ON (song_id) song_id, title, duration, year AS release_year FROM song_records
+    ORDER BY title NULLS LAST, duration NULLS LAST, year NULLS LAST),
+artists AS (
+    SELECT DISTINCT ON (artist_id) artist_id, artist_name, artist_location FROM song_records
+    ORDER BY artist_name NULLS LAST, artist_location NULLS LAST),
+users AS (
+    SELECT DISTINCT ON (userId) userId AS user_id, firstName, lastName, gender FROM ({PLAYS})
+    ORDER BY firstName NULLS LAST, lastName NULLS LAST, gender NULLS LAST)
+SELECT ts, hour, day_of_week, user_id, firstName AS first_name, lastName AS last_name, gender,
+       level, song_id, title, duration, release_year, artist_id, artist_name, artist_location
+FROM ({SONGPLAYS}) JOIN ({TIME}) USING (ts) JOIN songs USING (song_id)
+JOIN artists USING (artist_id) LEFT JOIN users USING (user_id)
+"""
+
+ROWS_OF_ACTIVE_USERS = f"""
+WITH stored AS (
+    SELECT 'users_table' AS table_name, user_id FROM ({USERS})
+    UNION ALL SELECT 'songplays_table', user_id FROM ({SONGPLAYS}))
+SELECT table_name, user_id, count(*) AS row_count FROM stored
+WHERE coalesce(user_id, '') = ''
+   OR user_id IN (SELECT userId FROM log_events WHERE ts >= epoch_ms(TIMESTAMP '2020-02-15'))
+GROUP BY 1, 2
+"""

@@ -16,6 +16,7 @@ CURRENT_USERS = record(
     user_id=TEXT, first_name=TEXT, last_name=TEXT, gender=TEXT, level=TEXT, last_ts=LONG, bucket=INT
 )
 
+CURRENT_USERS_NAME = "current_users"
 USER_BUCKETS = 16
 
 # The columns that decide, in this order, which of two rows of a user is the newer one.

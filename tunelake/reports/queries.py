@@ -82,6 +82,11 @@ def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.song_transitions(log_events(spark, data_dir))
 
 
+def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likes and dislikes that follow each song."""
+    return visits.song_feedback(log_events(spark, data_dir))
+
+
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free and paid plays in each hour of the week."""
     return traffic.plays_by_weekday_hour(log_events(spark, data_dir))

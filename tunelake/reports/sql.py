@@ -200,3 +200,17 @@ SELECT {DAY} AS day, running::BIGINT AS peak, ts AS peak_ts
 FROM levels WHERE day IN (SELECT {DAY} FROM played)
 QUALIFY row_number() OVER (PARTITION BY day ORDER BY running DESC, ts) = 1
 """
+
+SONG_FEEDBACK = f"""
+WITH reactions AS (
+    SELECT DISTINCT userId, sessionId, ts, page FROM log_events WHERE page IN ('Like', 'Dislike')),
+attributed AS (
+    SELECT userId, r.page, artist, song
+    FROM reactions r JOIN ({LISTENER_PLAYS}) p USING (userId, sessionId) WHERE p.ts < r.ts
+    QUALIFY row_number() OVER (
+        PARTITION BY userId, sessionId, r.ts, r.page
+        ORDER BY p.ts DESC, artist DESC NULLS LAST, song DESC NULLS LAST) = 1)
+SELECT artist, song, count(*) FILTER (page = 'Like') AS likes,
+       count(*) FILTER (page = 'Dislike') AS dislikes, count(DISTINCT userId) AS users
+FROM attributed WHERE artist IS NOT NULL AND song IS NOT NULL GROUP BY 1, 2
+"""

@@ -1,13 +1,18 @@
-"""What happens within sessions: their outline, skips, and which song leads to which."""
+"""What happens within sessions: their outline, skips, reactions, and which song leads to which."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.functions.clock import HOUR_MS, period_number
 from tunelake.functions.events import is_play
 from tunelake.functions.text import is_filled
 from tunelake.operators.joins import with_share
+from tunelake.operators.ordering import with_latest
 from tunelake.star.plays import having
-from tunelake.star.sessions import judged_plays, with_next_play
+from tunelake.star.sessions import SESSION, judged_plays, with_next_play
+
+# The pages with which a user reacts to the song that is playing.
+LIKE_PAGE, DISLIKE_PAGE = "Like", "Dislike"
 
 
 def session_summaries(events: DataFrame) -> DataFrame:
@@ -54,3 +59,29 @@ def song_transitions(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("transitions"))
     )
     return with_share(counts, ["artist", "song"], "transitions", "probability")
+
+
+def song_feedback(events: DataFrame) -> DataFrame:
+    """Each song's `likes` and `dislikes`, and the `users` who gave them.
+
+    A reaction counts once, for the last play before it in its session. Of plays in the same
+    millisecond the greatest artist and song get it; if that play lacks either, nothing does.
+    """
+    page = F.col("page")
+    visits = having(events, "sessionId", "ts").where(is_filled("userId"))
+    moments = (
+        visits.where(is_play() | page.isin(LIKE_PAGE, DISLIKE_PAGE))
+        .groupBy(*SESSION, "ts", "page")
+        .agg(F.max(F.when(is_play(), F.struct("artist", "song"))).alias("heard"))
+        .withColumn("is_play", is_play())
+    )
+    return (
+        with_latest(moments, SESSION, period_number("ts", HOUR_MS), ["ts", "is_play"], "heard")
+        .where(~F.col("is_play") & F.isnotnull("heard.artist") & F.isnotnull("heard.song"))
+        .groupBy("heard.artist", "heard.song")
+        .agg(
+            F.count_if(page == LIKE_PAGE).alias("likes"),
+            F.count_if(page == DISLIKE_PAGE).alias("dislikes"),
+            F.count_distinct("userId").alias("users"),
+        )
+    )
