@@ -85,4 +85,4 @@ def _signature(rolling: np.ndarray, block: int) -> str:
         return ""
     triggers = np.flatnonzero(rolling[:-1] < 2**64 // block)[: SIGNATURE_LENGTH - 1]
     chunks = np.add.reduceat(rolling, np.concatenate([[0], triggers + 1]))
-    return _LONG_RUN.sub(rb"\1\1\1", _ALPHABET[chunks & 63].tobytes()).decode()
+    return _LONG_RUN.sub(rb"\1\1\1", _ALPHABET[mix(chunks) & 63].tobytes()).decode()
