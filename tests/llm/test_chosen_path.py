@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from tests.comparison import bag
 from tests.llm.corpora import Rows, corpus, odd_rows, prose, stored
 from tunelake.llm.chosen_path import JoinSettings, drop_near_duplicates, jaccard_classes
 from tunelake.llm.queries import jaccard_join
@@ -40,7 +41,8 @@ def reworded(chance: random.Random, text: str, changes: int) -> str:
     return " ".join(words)
 
 
-def test_classes_and_links_equal_all_pairs(spark, as_if_large):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_classes_and_links_equal_all_pairs(spark, as_if_large, count_links):
     chance = random.Random(1)
     original, boilerplate, chain = prose(chance, 200), prose(chance, 40), prose(chance, 300).split()
     texts = [reworded(chance, original, chance.randint(0, 4)) for _ in range(150)]
@@ -49,9 +51,17 @@ def test_classes_and_links_equal_all_pairs(spark, as_if_large):
     texts += ["One  two", "one\ntwo", "one two three"]
     chance.shuffle(texts)
     rows = [*enumerate(texts), *odd_rows(), (None, original)]
-    settings = JoinSettings(recall=0.9999, bucket_limit=8, max_depth=3, block_size=40)
-    found = jaccard_classes(corpus(spark, rows), settings).select("doc_id", "class_id", "n_links")
-    assert Counter(map(tuple, found.collect())) == brute_force(rows)
+    settings = JoinSettings(recall=0.9999, bucket_limit=8, block_size=40)
+    found = jaccard_classes(corpus(spark, rows), settings, count_links)
+    expected = [(*row[:2], row[2] if count_links else None) for row in brute_force(rows).elements()]
+    assert bag(found, "doc_id", "class_id", "n_links") == Counter(expected)
+
+
+def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark):
+    """Its 800 million pairs would not finish in a test."""
+    text = prose(random.Random(4), 60)
+    docs = spark.range(40_000).selectExpr("id AS doc_id", f"'{text} page' || id AS text")
+    assert bag(jaccard_classes(docs), "class_id", "n_links") == {(0, 39_999): 40_000}
 
 
 def test_pairs_at_the_threshold_reach_the_recall_and_those_below_are_not_linked(spark):
@@ -66,8 +76,8 @@ def test_pairs_at_the_threshold_reach_the_recall_and_those_below_are_not_linked(
 
 
 def test_more_recall_takes_more_runs():
-    runs = [JoinSettings(recall=recall).runs for recall in (0.5, 0.9, 0.99, 0.9999)]
-    assert runs == sorted(set(runs)) and JoinSettings(threshold=1).runs == 1
+    runs = [JoinSettings(recall=recall).runs(5) for recall in (0.5, 0.9, 0.99, 0.9999)]
+    assert runs == sorted(set(runs)) and JoinSettings(threshold=1).runs(5) == 1
     with pytest.raises(ValueError):
         JoinSettings(recall=1)
 
@@ -87,4 +97,4 @@ def test_empty_table(spark):
 
 def test_query_on_the_sample_corpus(spark, small_dir):
     expected = brute_force(stored(small_dir, "documents", "doc_id", "text"))
-    assert Counter(map(tuple, jaccard_join(spark, small_dir).collect())) == expected
+    assert bag(jaccard_join(spark, small_dir)) == expected

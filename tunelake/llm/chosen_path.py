@@ -3,7 +3,7 @@
 1. Documents with the same set of word shingles become one node.
 2. In each run, the nodes are split recursively. Every bucket samples about 1 / threshold places,
    and the nodes that share their token at such a place form a new bucket.
-3. Buckets that are small, or that splitting no longer shrinks, are compared by brute force on
+3. Buckets that are small, or have reached the greatest depth, are compared by brute force on
    one-byte sketches. Runs are repeated until a pair at the threshold has the target recall.
 4. The nodes that the sketches connect are compared exactly, on their whole sets.
 
@@ -30,15 +30,15 @@ from tunelake.llm.shingles import (
     overlaps,
     sampled_tokens,
     shingle_sets,
+    similarities,
     sketch_components,
 )
+from tunelake.llm.tiles import cores, tiles
 from tunelake.llm.workspace import Spool, broadcast_if_small, workspace
 from tunelake.operators.components import connected_components
 from tunelake.operators.joins import lookup_join
-from tunelake.operators.sizing import shuffle_width
 from tunelake.sources.scratch import spooled
 
-_TILE = ["group", "tile_row", "tile_column"]
 _SHINGLES_PER_BLOCK = 1 << 19
 _TEXT_BYTES_PER_STEP = 1 << 20
 
@@ -48,15 +48,14 @@ class JoinSettings:
     """What counts as a link, how surely one is found, and the sizes at which work is split.
 
     `recall` holds for a pair exactly at the `threshold`; more similar pairs are surer still.
-    `bucket_limit`, `max_depth` and `block_size` affect only the cost.
+    `bucket_limit` and `block_size` affect only the cost.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.995
     bucket_limit: int = 256
-    max_depth: int = 5
-    block_size: int = 1024
+    block_size: int = 512
 
     def __post_init__(self) -> None:
         if not (0.1 <= self.threshold <= 1 and 0 < self.recall <= 0.99999):
@@ -67,13 +66,16 @@ class JoinSettings:
         """The places in which sketches must agree. This spends a quarter of the allowed misses."""
         return int(np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.recall) / 4))
 
-    @property
-    def runs(self) -> int:
-        """The fewest runs that reach the recall even if every path has the greatest depth."""
+    def depth(self, nodes: int) -> int:
+        """The splits that make buckets small even if any two nodes have a similarity of 1/4."""
+        return max(2, math.ceil(math.log(1 + nodes / self.bucket_limit, 4)))
+
+    def runs(self, depth: int) -> int:
+        """The fewest runs that reach the recall even if every path has this depth."""
         fewer, extra = divmod(1 / self.threshold, 1)
         share = np.arange(SAMPLED_TOKENS + 1) / SAMPLED_TOKENS
         parted = np.zeros_like(share)
-        for _ in range(self.max_depth):
+        for _ in range(depth):
             lost = 1 - share * (1 - parted)
             parted = lost**fewer * (1 - extra + extra * lost)
         odds, parted = self._agreement_odds()[self.min_equal :], parted[self.min_equal :]
@@ -82,15 +84,21 @@ class JoinSettings:
     def _agreement_odds(self) -> np.ndarray:
         """The probability that a pair at the threshold agrees in 0, 1, 2, ... sampled tokens."""
         n, p = SAMPLED_TOKENS, self.threshold
-        return np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)], float)
+        return np.array([math.comb(n, k) * p**k * (1.0 - p) ** (n - k) for k in range(n + 1)])
+
 
+DEFAULT_JOIN = JoinSettings()
 
-def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+
+def jaccard_classes(
+    docs: DataFrame, settings: JoinSettings = DEFAULT_JOIN, count_links: bool = True
+) -> DataFrame:
     """For every row: `doc_id`, `text_hash`, `class_id`, `n_links` and `is_first`.
 
     Two rows are linked if their shingle sets reach the threshold; `n_links` counts a row's links,
     those to its copies included. No link is false. A class is a connected component, and is named
     by the id of its first document: the smallest id, null last, ties broken by `text_hash`.
+    Without `count_links`, `n_links` is null and the same classes cost less.
 
     Words are split at ASCII white space, with A to Z in lower case, from whole texts. Null and
     empty texts are copies of each other, as are repeated rows. An empty table gives no rows, and
@@ -104,28 +112,27 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
         nodes = spool(copies.select("digest", "copies", "leader.*"))
 
         buckets = _leaf_buckets(nodes.where(F.col("size") > 0), settings, spool)
-        candidates = _merge(_compare_sketches(buckets, nodes, settings), spool)
-        compared = _compare_sets(candidates, nodes, docs, settings, spool)
+        candidates = _merge(_compare_sketches(buckets, nodes, settings, spool), spool)
+        texts = _with_texts(candidates, nodes, docs, settings, spool)
+        compared = _compare_sets(texts, settings, count_links, spool)
         linked = _merge(compared, spool, F.sum("links").alias("links"))
 
         members = spool(linked.join(nodes.select("node", "first"), "node"))
         firsts = members.groupBy("group").agg(F.min("first").alias("class_first"))
         classed = lookup_join(members.drop("first"), firsts, ["group"])
+        n_links = F.when(F.lit(count_links), F.zeroifnull("links") + F.col("copies") - 1)
         per_set = nodes.join(classed, "node", "left").select(
-            "digest",
-            F.coalesce("class_first", "first").alias("class_first"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            "digest", F.coalesce("class_first", "first").alias("class"), n_links.alias("n_links")
         )
         rows = lookup_join(described.select(*DOCUMENT, "digest"), per_set, ["digest"])
-        class_id, is_first = F.col("class_first.doc_id"), F.col("class_first") == first
-        return spooled(
-            rows.select(*DOCUMENT, class_id.alias("class_id"), "n_links", is_first.alias("is_first"))
-        )
+        class_id = F.col("class.doc_id").alias("class_id")
+        is_first = (F.col("class") == first).alias("is_first")
+        return spooled(rows.select(*DOCUMENT, class_id, "n_links", is_first))
 
 
-def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = DEFAULT_JOIN) -> DataFrame:
     """One row, with all its columns, of the first document of every class."""
-    classes = jaccard_classes(docs, settings).where(F.col("n_links") > 0)
+    classes = jaccard_classes(docs, settings, count_links=False)
     counted = spooled(classes.groupBy(*DOCUMENT, "is_first").count())
     single = without(docs, counted.where(~F.col("is_first") | (F.col("count") > 1)))
     repeated = counted.where(F.col("is_first") & (F.col("count") > 1))
@@ -140,7 +147,7 @@ def _describe(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _TEXT_BYTES_PER_STEP):
-            sets = shingle_sets(batch["text"], shingle_words)
+            sets = list(shingle_sets(batch["text"], shingle_words))
             tokens = [sampled_tokens(shingles) for shingles in sets]
             yield pa.record_batch(
                 {
@@ -158,29 +165,25 @@ def _describe(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _leaf_buckets(nodes: DataFrame, settings: JoinSettings, spool: Spool) -> DataFrame:
-    """Each `node` in the buckets where its paths end: `path`, with the number of `members`.
+    """Each `node` with every bucket, or `group`, in which one of its paths ends in company.
 
     All runs descend together, one level per pass.
     """
-    nodes = nodes.select("node", "tokens")
-    path, members = F.col("path"), F.col("members")
-    coin = F.pmod(F.xxhash64(path), F.lit(1 << 20)) / (1 << 20)
+    nodes, depth = nodes.select("node", "tokens"), settings.depth(nodes.count())
+    coin = F.pmod(F.xxhash64("path"), F.lit(1 << 20)) / (1 << 20)
     branches = F.sequence(F.lit(1), F.floor(1 / settings.threshold + coin))
-    place = F.pmod(F.xxhash64(path, "branch"), F.lit(SAMPLED_TOKENS)).cast("int")
-    extended = F.xxhash64(path, "branch", F.substring("tokens", 4 * place + 1, F.lit(4)))
-
-    roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(settings.runs))).alias("path")
-    crowded, leaves = nodes.select("*", roots, F.lit(math.inf).alias("members")), []
-    for depth in range(1, settings.max_depth + 1):
-        children = crowded.withColumn("branch", F.explode(branches)).select(
-            "node", extended.alias("path"), members.alias("before")
-        )
-        sizes = children.groupBy("path").agg(F.count("*").alias("members")).where(members > 1)
-        ends = (members <= settings.bucket_limit) | (members >= settings.threshold * F.col("before"))
-        ends |= F.lit(depth == settings.max_depth)
-        level = lookup_join(children, sizes, ["path"])
-        level = spool(level.select("node", "path", "members", ends.alias("ends")))
-        leaves.append(level.where("ends").drop("ends"))
+    place = F.pmod(F.xxhash64("path", "branch"), F.lit(SAMPLED_TOKENS)).cast("int")
+    extended = F.xxhash64("path", "branch", F.substring("tokens", 4 * place + 1, F.lit(4)))
+
+    runs = F.sequence(F.lit(1), F.lit(settings.runs(depth)))
+    crowded, leaves = nodes.withColumn("path", F.explode(runs)), []
+    for splits in range(1, depth + 1):
+        branched = crowded.withColumn("branch", F.explode(branches))
+        children = branched.select("node", extended.alias("path"))
+        sizes = children.groupBy("path").count().where(F.col("count") > 1)
+        ends = (F.col("count") <= settings.bucket_limit) | F.lit(splits == depth)
+        level = spool(lookup_join(children, sizes.select("path", ends.alias("ends")), ["path"]))
+        leaves.append(level.where("ends").select("node", F.col("path").alias("group")))
         going = level.where(~F.col("ends"))
         if going.isEmpty():
             break
@@ -188,68 +191,82 @@ def _leaf_buckets(nodes: DataFrame, settings: JoinSettings, spool: Spool) -> Dat
     return reduce(DataFrame.union, leaves)
 
 
-def _tiled(members: DataFrame, blocks: Column) -> DataFrame:
-    """Deal each `group` into blocks, and bring the rows of every two blocks into one task."""
-    own = F.pmod(F.xxhash64("node"), blocks)
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tile = {"tile_row": F.least(own, "other"), "tile_column": F.greatest(own, "other")}
-    sides = {"in_rows": own <= F.col("other"), "in_columns": own >= F.col("other")}
-    return paired.withColumns(tile | sides).repartition(shuffle_width(members.sparkSession), *_TILE)
+def _compare_sketches(
+    buckets: DataFrame, nodes: DataFrame, settings: JoinSettings, spool: Spool
+) -> DataFrame:
+    """Each `node` that has a candidate in a core or tile, with the `root` that joins them there."""
+    min_equal = settings.min_equal
 
+    def matrix(sketches: pa.Array) -> np.ndarray:
+        return flat_bytes(sketches)[0].reshape(-1, SAMPLED_TOKENS)
 
-def _compare_sketches(buckets: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each `node` that has a candidate in a tile, with the `root` of its component there."""
-    min_equal = settings.min_equal
+    @F.arrow_udf("boolean")
+    def is_close(sketches: pa.Array, pivots: pa.Array) -> pa.Array:
+        return pa.array((matrix(sketches) == matrix(pivots)).sum(axis=1) >= min_equal)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sketches = batch["tile"].flatten().flatten()
             offsets = offsets_of(batch["tile"].value_lengths().to_numpy())
-            sketches = flat_bytes(sketches)[0].reshape(-1, SAMPLED_TOKENS)
-            roots = sketch_components(sketches, offsets, min_equal)
+            roots = sketch_components(matrix(sketches), offsets, min_equal)
             found = pa.record_batch({"node": ids, "root": ids.take(roots)})
             yield found.filter(np.bincount(roots)[roots] > 1)
 
-    members = buckets.withColumnRenamed("path", "group").join(nodes.select("node", "sketch"), "node")
-    return (
-        _tiled(members, F.ceil(F.col("members") / settings.block_size))
-        .groupBy(*_TILE)
-        .agg(F.sort_array(F.collect_list(F.struct("node", "sketch"))).alias("tile"))
-        .select("tile")
-        .mapInArrow(brute_force, "node long, root long")
+    sketched = nodes.select("node", "copies", F.col("sketch").alias("content"))
+    members = spool(buckets.join(sketched, "node").withColumn("load", F.lit(1 / settings.block_size)))
+    in_cores = cores(members, is_close, spool)
+    tile = F.sort_array(F.collect_list(F.struct("node", "content"))).alias("tile")
+    tiled = tiles(members, in_cores).agg(tile).select("tile")
+    return tiled.mapInArrow(brute_force, "node long, root long").union(in_cores.select("node", "root"))
+
+
+def _with_texts(
+    candidates: DataFrame, nodes: DataFrame, docs: DataFrame, settings: JoinSettings, spool: Spool
+) -> DataFrame:
+    """The candidates as members of their groups, each with the text of its first document."""
+    wanted = spool(candidates.join(nodes.select("node", "copies", "size", "first.*"), "node"))
+    load = F.greatest(F.lit(1 / settings.block_size), F.col("size") / _SHINGLES_PER_BLOCK)
+    docs = docs.select("doc_id", "text")
+    return spool(
+        docs.join(broadcast_if_small(wanted, 128), same_document(docs, wanted))
+        .select("group", "node", "copies", F.col("text").alias("content"), load.alias("load"))
+        .dropDuplicates(["node"])
     )
 
 
 def _compare_sets(
-    candidates: DataFrame, nodes: DataFrame, docs: DataFrame, settings: JoinSettings, spool: Spool
+    members: DataFrame, settings: JoinSettings, count_links: bool, spool: Spool
 ) -> DataFrame:
-    """Each `node` that is linked in a tile, with its `links` and its component's `root` there."""
+    """Each `node` that is linked in a core or tile, with its `links` and its `root` there.
+
+    The Jaccard distance is a metric, so the nodes within half the allowed distance of a pivot are
+    all linked to each other. To be in one class, they need only be linked to the pivot.
+    """
     threshold, shingle_words = settings.threshold, settings.shingle_words
+    needed = (1 + threshold) / 2 if count_links else threshold
+
+    @F.arrow_udf("boolean")
+    def is_close(texts: pa.Array, pivots: pa.Array) -> pa.Array:
+        return pa.array(similarities(texts, pivots, shingle_words) >= needed)
 
     def verify(tile: pa.Table) -> pa.Table:
-        # Repeated rows bring a node's text more than once.
-        ids, chosen = np.unique(tile["node"], return_index=True)
-        tile = tile.take(chosen)
-        texts = small_batches(tile.to_batches(), _TEXT_BYTES_PER_STEP)
-        sets = [found for batch in texts for found in shingle_sets(batch["text"], shingle_words)]
+        ids, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        sets = list(shingle_sets(tile["content"].combine_chunks(), shingle_words))
         rows, columns = np.flatnonzero(tile["in_rows"]), np.flatnonzero(tile["in_columns"])
         common, sizes = overlaps(sets, rows, columns), np.array(list(map(len, sets)))
         linked = common / (sizes[rows, None] + sizes[columns] - common) >= threshold
         a, b = np.nonzero(np.triu(linked, 1) if np.array_equal(rows, columns) else linked)
-        a, b, copies = rows[a], columns[b], tile["copies"].to_numpy()
+        a, b = rows[a], columns[b]
         links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
         roots = ids[connect(np.arange(len(ids)), a, b)]
         found = pa.table({"node": ids, "root": roots, "links": links.astype(np.int64)})
         return found.filter(links > 0)
 
-    members = candidates.join(nodes.select("node", "copies", "size", "first.*"), "node")
-    load = F.greatest(F.count("*") / settings.block_size, F.sum("size") / _SHINGLES_PER_BLOCK)
-    blocks = members.groupBy("group").agg(F.ceil(load).alias("blocks"))
-    wanted = spool(lookup_join(members, blocks, ["group"]))
-    docs = docs.select("doc_id", "text")
-    texts = docs.join(broadcast_if_small(wanted, 128), same_document(docs, wanted))
-    tiles = _tiled(texts.select("group", "blocks", "node", "copies", "text"), F.col("blocks"))
-    return tiles.groupBy(*_TILE).applyInArrow(verify, "node long, root long, links long")
+    in_cores = cores(members, is_close, spool)
+    totals = in_cores.groupBy("group").agg(F.sum("copies").alias("total"))
+    cliques = lookup_join(in_cores, totals, ["group"])
+    verified = tiles(members, in_cores).applyInArrow(verify, "node long, root long, links long")
+    return verified.union(cliques.select("node", "root", F.col("total") - F.col("copies")))
 
 
 def _merge(found: DataFrame, spool: Spool, *totals: Column) -> DataFrame:

@@ -1,35 +1,43 @@
 """Sets of word shingles, and brute-force comparison of the few sets that one task holds."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from tunelake.llm.arrays import GOLDEN, mix, run_starts, word_hashes
+from tunelake.llm.arrays import GOLDEN, flat_bytes, mix, portions, run_starts, word_hashes
 
 SAMPLED_TOKENS = 128
 
 _PERMUTATIONS = (mix(np.arange(1, SAMPLED_TOKENS + 1, dtype=np.uint64)) | 1).astype(np.uint32)
 _CELLS_PER_STEP = 1 << 21
+_TEXT_BYTES_PER_STEP = 1 << 20
 
 
-def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """For each text, the sorted hashes of its distinct runs of `size` words.
 
     A text with fewer words has them all as its one shingle, and one without words has none.
     """
-    words, offsets = word_hashes(texts)
-    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(words))
-    hashes = words.copy()
-    for step in range(1, size):
-        hashes *= GOLDEN
-        hashes[:-step] += words[step:] * (left[:-step] > step)
-    hashes = mix(hashes)
-    sets = []
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        ordered = np.sort(hashes[start : max(end - size + 1, min(end, start + 1))])
-        sets.append(ordered[run_starts(ordered)])
-    return sets
+    for first, end in portions(flat_bytes(texts)[1], _TEXT_BYTES_PER_STEP):
+        words, offsets = word_hashes(texts[first:end])
+        left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(words))
+        hashes = words.copy()
+        for step in range(1, size):
+            hashes *= GOLDEN
+            hashes[:-step] += words[step:] * (left[:-step] > step)
+        for own in np.split(mix(hashes), offsets[1:-1]):
+            ordered = np.sort(own[: max(len(own) - size + 1, 1)])
+            yield ordered[run_starts(ordered)]
+
+
+def similarities(texts: pa.Array, others: pa.Array, size: int) -> np.ndarray:
+    """The exact Jaccard similarity of each text to the other in its row. None may lack words."""
+    result = []
+    for one, other in zip(shingle_sets(texts, size), shingle_sets(others, size)):
+        common = len(np.intersect1d(one, other, assume_unique=True))
+        result.append(common / (len(one) + len(other) - common))
+    return np.array(result)
 
 
 def sampled_tokens(shingles: np.ndarray) -> np.ndarray:
