@@ -6,11 +6,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpora import corpus, odd_rows, prose, table
+from tests.llm.corpora import corpus, odd_rows, prose, stored, table
 from tunelake.llm.domains import fit_domains
 from tunelake.llm.mixing import fit_mixture
-from tunelake.llm.queries import DOMAIN_WEIGHTS, domain_mix
+from tunelake.llm.queries import DOMAIN_WEIGHTS, SOURCE_EXPONENT, domain_mix
 
 LETTERS = {"web": "aaabbcd", "news": "abbbccd", "code": "abccddd"}
 DOMAINS = ["web"] * 7 + ["news"] * 2 + ["code"]
@@ -50,14 +51,19 @@ def test_posteriors_are_soft_and_right_on_held_out_texts(spark, rows, classifier
     assert (null_text.n_tokens, null_text.posteriors) == (0, pytest.approx([0.7, 0.2, 0.1]))
 
 
-def test_expected_totals_match_the_targets_and_rows_are_drawn_at_their_rates(spark, rows, classifier):
-    docs, weights = corpus(spark, rows), {"web": 2, "news": 1, "code": 1}
-    mixture = fit_mixture(docs, classifier, weights, budget=0.9)
+def test_totals_match_the_targets_and_rows_are_drawn_at_their_rates(spark, rows, classifier):
+    source = F.get(F.lit(["large"] * 4 + ["small", "unlisted", None]), F.col("doc_id") % 7)
+    docs, weights = corpus(spark, rows).withColumn("source", source), {"web": 2, "news": 1, "code": 1}
+    mixture = fit_mixture(docs, classifier, weights, {"large": 2, "small": 1}, budget=0.9)
     rates = mixture.rates.collect()
     budget = 0.9 * sum(len((text or "").split()) for _, text in rows)
     assert mixture.match and all(0 <= row.rate <= 4 for row in rates)
     for domain, weight in weights.items():
         assert expected_tokens(rates, domain) / budget == pytest.approx(weight / 4, abs=1e-4)
+    by_source = Counter()
+    for row in rates:
+        by_source[row.source] += row.n_rows * row.n_tokens * row.rate
+    assert by_source["large"] == pytest.approx(2 * by_source["small"], 1e-3)
 
     assert all(abs(row.copies - row.rate) < 1 for row in rates)
     assert sum(row.copies for row in rates) == pytest.approx(sum(row.rate for row in rates), 0.03)
@@ -99,3 +105,10 @@ def test_query_meets_the_weights_on_the_sample_corpus(spark, medium_dir):
     for domain, weight in DOMAIN_WEIGHTS.items():
         share = (found.rate * found.n_tokens * found[f"p_{domain}"]).sum() / found.n_tokens.sum()
         assert share == pytest.approx(weight, abs=1e-4)
+    sizes = Counter()
+    for source, text in stored(medium_dir, "documents", "source", "text"):
+        sizes[source] += len(text.encode())
+    total = sum(size**SOURCE_EXPONENT for size in sizes.values())
+    shares = (found.rate * found.n_tokens).groupby(found.source).sum() / found.n_tokens.sum()
+    for source, size in sizes.items():
+        assert shares[source] == pytest.approx(size**SOURCE_EXPONENT / total, abs=1e-4)

@@ -10,7 +10,8 @@ from tunelake.sources.scratch import spooled
 
 
 def documents_of(spark, rows):
-    return table(spark, rows, doc_id=pa.int64(), text=pa.string(), lang=pa.string())
+    docs = table(spark, rows, doc_id=pa.int64(), text=pa.string(), lang=pa.string())
+    return docs.withColumn("source", docs["lang"])
 
 
 def stage_results(spark, docs, data_dir: str) -> list:

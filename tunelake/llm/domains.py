@@ -21,24 +21,25 @@ _SIGNIFICANCE = 7.0
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """A text's score for each domain: its prior, a base per distinct word, and `weights` by `word`."""
+    """A domain's score adds up its prior, a base per distinct word, and `weights` by `word`."""
 
     domains: tuple[str, ...]
     log_priors: tuple[float, ...]
     per_word: tuple[float, ...]
     weights: DataFrame
 
-    def memberships(self, docs: DataFrame) -> DataFrame:
+    def memberships(self, docs: DataFrame, source: Column | None = None) -> DataFrame:
         """Every document's `n_rows`, `n_tokens` (its words) and `posteriors`, one per domain.
 
-        A null or empty text has no tokens and gets the priors. Repeated rows are one document.
+        A null or empty text has no tokens and gets the priors. Repeated rows are one document,
+        which carries along their smallest `source`.
         """
-        split = keyed(docs).select(*DOCUMENT, _words().alias("words"))
-        split = split.select(
-            *DOCUMENT, F.size("words").alias("n_tokens"), F.array_distinct("words").alias("words")
-        )
-        listed = split.withColumn("n_distinct", F.size("words")).select(
-            *DOCUMENT, "n_tokens", "n_distinct", F.posexplode_outer("words").alias("place", "word")
+        words, carried = F.col("words"), [*DOCUMENT, "source", "n_tokens", "n_distinct"]
+        listed = (
+            keyed(docs, F.lit(source).cast("string").alias("source"), _words().alias("words"))
+            .withColumns({"n_tokens": F.size(words), "words": F.array_distinct(words)})
+            .withColumn("n_distinct", F.size(words))
+            .select(*carried, F.posexplode_outer(words).alias("place", "word"))
         )
         opens = F.zeroifnull("place") == 0
         numbers = range(len(self.domains))
@@ -55,10 +56,14 @@ class DomainClassifier:
             .join(F.broadcast(self.weights), "word", "left")
             .where(opens | F.col("weights").isNotNull())
             .groupBy(*DOCUMENT, "n_tokens", "n_distinct")
-            .agg(F.count_if(opens).alias("n_rows"), F.array(*scores).alias("scores"))
+            .agg(
+                F.min("source").alias("source"),
+                F.count_if(opens).alias("n_rows"),
+                F.array(*scores).alias("scores"),
+            )
             .withColumn("odds", odds)
             .withColumn("posteriors", F.transform("odds", lambda odd: odd / total))
-            .select(*DOCUMENT, "n_rows", F.col("n_tokens").cast("long"), "posteriors")
+            .select(*DOCUMENT, "source", "n_rows", F.col("n_tokens").cast("long"), "posteriors")
         )
 
 

@@ -14,11 +14,10 @@ from tunelake.llm.workspace import broadcast_if_small
 DOCUMENT = ["doc_id", "text_hash"]
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """The `doc_id`, `text_hash` and `text` of every row. Other columns are left behind."""
-    return docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text")
-    )
+def keyed(docs: DataFrame, *more: Column) -> DataFrame:
+    """The `doc_id`, `text_hash` and `text` of every row, and no other column but `more`."""
+    text_hash = F.xxhash64("text").alias("text_hash")
+    return docs.select(F.col("doc_id").cast("long"), text_hash, "text", *more)
 
 
 def same_document(docs: DataFrame, findings: DataFrame) -> Column:

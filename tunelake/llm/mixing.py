@@ -1,15 +1,14 @@
-"""Mix a corpus to target weights when documents belong to domains only with some probability.
+"""Mix a corpus to target weights for its sources and for domains that are only predicted.
 
-Every document gets a rate: how often it is drawn, on average. The rates minimise the squared gaps
-between each domain's expected tokens and its target, relative to the domain's size, and lie between
-0 and a ceiling. They are found by spectral projected gradient descent (Birgin, Martínez and Raydan,
-2000). The rates stay in a DataFrame, and a step returns a few numbers per domain.
+Every document gets a rate: how often it is drawn, on average. It counts fully for its source, and
+for each domain with its posterior probability. The rates minimise the squared gaps between all
+expected token totals and their targets, each relative to its size in the corpus, and lie between 0
+and a ceiling. They are found by spectral projected gradient descent (Birgin, Martínez and Raydan,
+2000). The rates stay in a DataFrame, and a step returns a few numbers per target.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,25 +18,27 @@ from tunelake.llm.identity import DOCUMENT, same_document
 from tunelake.llm.workspace import Spool, broadcast_if_small, workspace
 from tunelake.sources.scratch import spooled
 
-_SAFETY_STEPS = 1000
-_STEPS_PER_SPOOL = 8
-_REMEMBERED_LOSSES = 5
-_MAX_STEP = 1e12
+# Distances between rates are weighted by tokens. A document counts twice, for its domains and its
+# source, so a step of one half never raises the loss.
+_SAFE_STEP, _MAX_STEP = 0.5, 1e12
+_SAFETY_STEPS = 2000
+_STEPS_PER_SPOOL = 6
+_REMEMBERED_LOSSES = 8
 # Unreachable targets are given up when the loss provably cannot fall by more than this share.
 _OPTIMALITY_GAP = 0.01
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, the tokens wanted and expected of each domain, and whether they `match`.
+    """Fitted rates, the tokens wanted and expected by (kind, name), and whether they `match`.
 
-    `rates` has a row per document: `doc_id`, `text_hash`, `n_rows`, `n_tokens`, `posteriors` by
-    domain, `rate` and `copies`, which is the rate rounded up or down at random.
+    `rates` has a row per document: `doc_id`, `text_hash`, `source`, `n_rows`, `n_tokens`,
+    `posteriors` by domain, `rate` and `copies`, which is the rate rounded up or down at random.
     """
 
     rates: DataFrame
-    wanted: dict[str, float]
-    expected: dict[str, float]
+    wanted: dict[tuple[str, str], float]
+    expected: dict[tuple[str, str], float]
     match: bool
 
     def resample(self, docs: DataFrame) -> DataFrame:
@@ -48,94 +49,128 @@ class Mixture:
         return kept.select(docs["*"], copy).select(docs["*"])
 
 
+def tempered_weights(docs: DataFrame, exponent: float, sources: int = 1000) -> dict[str, float]:
+    """Weights that even out the largest `sources`: each one's bytes of text to a power below 1."""
+    sizes = docs.groupBy("source").agg(F.sum(F.octet_length("text")).alias("size")).dropna()
+    largest = sizes.orderBy(F.desc("size"), "source").limit(sources)
+    return {source: size**exponent for source, size in largest.collect()}
+
+
 def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
-    weights: Mapping[str, float],
+    domain_weights: Mapping[str, float],
+    source_weights: Mapping[str, float] | None = None,
     budget: float = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
     seed: int = 0,
 ) -> Mixture:
-    """Fit rates that give each domain its share, by `weights`, of `budget` times the tokens.
+    """Fit rates that give every domain and source its share of `budget` times the tokens.
+
+    The weighted sources share out their own part of the budget; a null or other `source` has no
+    target. Every total comes within `tolerance` times the budget. If no rates up to `max_rate` can
+    do that, the closest are returned and `match` is false.
 
-    Every total comes within `tolerance` times the budget. If no rates up to `max_rate` can do that,
-    the closest are returned and `match` is false. Tokens are words; null and empty texts have none
-    and get the rate of the priors. Repeated rows all count and share one rate, as do documents with
-    equal posteriors. An empty table gives no rates, and other columns are ignored.
+    Tokens are words; null and empty texts have none. Repeated rows all count and share one rate, as
+    do all documents with equal source and posteriors. An empty table gives no rates, and other
+    columns are ignored.
     """
-    domains = classifier.domains
-    shares = [weights[domain] for domain in domains]
-    if min(*shares, budget) < 0 or max_rate <= 0:
+    by_domain = {domain: domain_weights[domain] for domain in classifier.domains}
+    by_source = dict(source_weights or {})
+    if min(budget, *by_domain.values(), *by_source.values()) < 0 or max_rate <= 0:
         raise ValueError("Weights and budget must not be negative, and max_rate must be positive")
+    targets = _Targets(len(by_domain), len(by_source))
+    number = F.array_position(F.lit(list(by_source)).cast("array<string>"), F.col("source"))
+    start = {"source_no": F.zeroifnull(number), "rate": F.lit(float(min(budget, max_rate)))}
+
     with workspace(docs.sparkSession) as spool:
-        members = spool(classifier.memberships(docs))
-        sizes = list(members.agg(*_domain_tokens(F.lit(1.0), len(domains))).first())
-        wanted = [budget * sum(sizes) * share / (sum(shares) or 1) for share in shares]
-        allowed = tolerance * budget * sum(sizes)
-        members = members.withColumn("rate", F.lit(float(min(budget, max_rate))))
-        rated, expected = _descend(members, sizes, wanted, max_rate, allowed, spool)
+        members = classifier.memberships(docs, F.col("source") if by_source else None)
+        members = spool(members.withColumns(start))
+        sizes, _ = targets.totals(members, F.lit(1.0))
+        domain_sizes, source_sizes = sizes[: targets.domains], sizes[targets.domains :]
+        wanted = _shared_out(budget * sum(domain_sizes), by_domain)
+        wanted += _shared_out(budget * sum(source_sizes), by_source)
+        allowed = tolerance * budget * sum(domain_sizes)
+        rated, expected = _descend(members, targets, sizes, wanted, max_rate, allowed, spool)
+
         chance = F.pmod(F.xxhash64(F.lit(seed), *DOCUMENT), F.lit(1 << 40)) / (1 << 40)
-        by_domain = F.map_from_arrays(F.lit(list(domains)), "posteriors")
-        drawn = {"posteriors": by_domain, "copies": F.floor(F.col("rate") + chance)}
-        rates = spooled(rated.withColumns(drawn))
+        posteriors = F.map_from_arrays(F.lit(list(by_domain)), "posteriors")
+        drawn = {"posteriors": posteriors, "copies": F.floor(F.col("rate") + chance)}
+        rates = spooled(rated.withColumns(drawn).drop("source_no"))
+    names = [*(("domain", name) for name in by_domain), *(("source", name) for name in by_source)]
     match = _within(expected, wanted, allowed)
-    return Mixture(rates, dict(zip(domains, wanted)), dict(zip(domains, expected)), match)
+    return Mixture(rates, dict(zip(names, wanted)), dict(zip(names, expected)), match)
+
+
+@dataclass(frozen=True)
+class _Targets:
+    """The totals under control: one per domain, then one per `source_no` from 1."""
+
+    domains: int
+    sources: int
+
+    def totals(self, rows: DataFrame, rate: Column, *more: Column) -> tuple[list, list]:
+        """The expected tokens of every target at some rates, and sums of `more` over all tokens."""
+        values = [*(rate * F.col("posteriors")[k] for k in range(self.domains)), *more]
+        sums = [F.sum(F.col("n_rows") * F.col("n_tokens") * value) for value in values]
+        table = [[0.0] * len(values)] * (self.sources + 1)
+        for number, *figures in rows.groupBy("source_no").agg(*sums).collect():
+            table[number] = figures
+        overall = list(map(sum, zip(*table)))
+        by_source = [sum(figures[: self.domains]) for figures in table[1:]]
+        return overall[: self.domains] + by_source, overall[self.domains :]
+
+    def gradient(self, excess: Sequence[float]) -> Column:
+        """A document's share in the relative excess of all targets."""
+        of_source = F.lit([0.0, *excess[self.domains :]])[F.col("source_no")]
+        return sum((F.col("posteriors")[k] * excess[k] for k in range(self.domains)), of_source)
 
 
 def _descend(
     rated: DataFrame,
+    targets: _Targets,
     sizes: Sequence[float],
     wanted: Sequence[float],
     max_rate: float,
     allowed: float,
     spool: Spool,
 ) -> tuple[DataFrame, list[float]]:
-    """Improve the column `rate` until it meets the targets or cannot; add the totals it gives.
-
-    Distances between rates are weighted by tokens, under which a step of 1 never raises the loss.
-    """
+    """Improve the column `rate` until it meets the targets or cannot; add the totals it gives."""
 
     def squared(totals: Sequence[float], others: Sequence[float]) -> float:
         return sum((a - b) ** 2 / size for a, b, size in zip(totals, others, sizes) if size)
 
-    rate, trial = F.col("rate"), F.col("trial")
-    totals = list(rated.agg(*_domain_tokens(rate, len(sizes))).first())
+    rate, gradient, trial = F.col("rate"), F.col("gradient"), F.col("trial")
+    # The loss is convex, so it cannot fall by more than its slope towards the best corner.
+    slope = gradient * F.when(gradient < 0, rate - max_rate).otherwise(rate)
+    totals, _ = targets.totals(rated, rate)
     losses, step = [squared(totals, wanted) / 2], 1.0
     for _ in range(_SAFETY_STEPS):
         if _within(totals, wanted, allowed):
             return rated, totals
         excess = [(a - b) / size if size else 0.0 for a, b, size in zip(totals, wanted, sizes)]
-        gradient = reduce(add, [F.col("posteriors")[k] * value for k, value in enumerate(excess)])
         projected = F.least(F.greatest(rate - step * gradient, F.lit(0.0)), F.lit(max_rate))
-        tried = rated.withColumn("trial", projected)
-        *reached, moved, room = tried.agg(
-            *_domain_tokens(trial, len(sizes)),
-            _token_sum((trial - rate) ** 2),
-            _token_sum(gradient * F.when(gradient < 0, rate - max_rate).otherwise(rate)),
-        ).first()
+        tried = rated.withColumn("gradient", targets.gradient(excess)).withColumn("trial", projected)
+        reached, (moved, room) = targets.totals(tried, trial, (trial - rate) ** 2, slope)
         if room <= _OPTIMALITY_GAP * losses[-1]:
             return rated, totals
         loss = squared(reached, wanted) / 2
-        if step > 1 and loss >= max(losses[-_REMEMBERED_LOSSES:]):
-            step = max(1.0, step / 4)
+        if step > _SAFE_STEP and loss >= max(losses[-_REMEMBERED_LOSSES:]):
+            step = max(_SAFE_STEP, step / 4)
             continue
         response = squared(reached, totals)
-        step = min(max(moved / response, 1.0), _MAX_STEP) if response else _MAX_STEP
-        rated, totals = tried.withColumn("rate", trial).drop("trial"), reached
+        step = min(max(moved / response, _SAFE_STEP), _MAX_STEP) if response else _MAX_STEP
+        rated, totals = tried.withColumn("rate", trial).drop("gradient", "trial"), reached
         losses.append(loss)
         if len(losses) % _STEPS_PER_SPOOL == 0:
             rated = spool(rated)
     raise RuntimeError(f"The rates did not settle in {_SAFETY_STEPS} steps")
 
 
-def _within(totals: Sequence[float], wanted: Sequence[float], allowed: float) -> bool:
-    return all(abs(total - target) <= allowed for total, target in zip(totals, wanted))
+def _shared_out(tokens: float, weights: Mapping[str, float]) -> list[float]:
+    return [tokens * weight / (sum(weights.values()) or 1) for weight in weights.values()]
 
 
-def _token_sum(value: Column) -> Column:
-    return F.zeroifnull(F.sum(F.col("n_rows") * F.col("n_tokens") * value))
-
-
-def _domain_tokens(rate: Column, domains: int) -> list[Column]:
-    return [_token_sum(rate * F.col("posteriors")[k]) for k in range(domains)]
+def _within(totals: Sequence[float], wanted: Sequence[float], allowed: float) -> bool:
+    return all(abs(total - target) <= allowed for total, target in zip(totals, wanted))

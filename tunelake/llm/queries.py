@@ -10,7 +10,7 @@ from tunelake.llm.domains import fit_domains
 from tunelake.llm.kneser_ney import fit_ngrams, score_texts
 from tunelake.llm.language_id import fit_languages, identify_languages, read_pieces
 from tunelake.llm.line_dedup import dedup_lines
-from tunelake.llm.mixing import fit_mixture
+from tunelake.llm.mixing import Mixture, fit_mixture, tempered_weights
 from tunelake.llm.repeats import remove_repeats
 from tunelake.llm.token_files import read_token_files, write_token_files
 from tunelake.llm.url_rules import ALLOW, BLOCK, apply_list, judge_urls, mine_rules, url_part
@@ -23,6 +23,9 @@ LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The share of the tokens that each kind of rated text should have in the mix.
 DOMAIN_WEIGHTS = {"clean": 0.93, "low_quality": 0.05, "toxic": 0.02}
 
+# A source's weight in the mix is its size to this power.
+SOURCE_EXPONENT = 0.7
+
 # The hand-written URL list: host, start of the path, verdict.
 URL_LIST = (
     ("com", "/", ALLOW),
@@ -46,13 +49,11 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's domain posteriors, and the rate at which the target mix draws it."""
-    docs = tables.documents(spark, data_dir)
-    classifier = fit_domains(docs, rated_domains(spark, data_dir), list(DOMAIN_WEIGHTS))
-    rates = fit_mixture(docs, classifier, DOMAIN_WEIGHTS).rates
+    rates = target_mixture(tables.documents(spark, data_dir), data_dir, 1.0, max_rate=4.0).rates
     posteriors = [
         F.zeroifnull(F.col("posteriors")[domain]).alias(f"p_{domain}") for domain in DOMAIN_WEIGHTS
     ]
-    return rates.select("doc_id", "n_tokens", *posteriors, "rate", "copies")
+    return rates.select("doc_id", "source", "n_tokens", *posteriors, "rate", "copies")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +114,13 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", _held_out(4), "lang_pred", "score")
 
 
+def target_mixture(docs: DataFrame, data_dir: str, budget: float, max_rate: float) -> Mixture:
+    """Rates that even out the sources and give the domains of the folder's ratings their weights."""
+    classifier = fit_domains(docs, rated_domains(docs.sparkSession, data_dir), list(DOMAIN_WEIGHTS))
+    source_weights = tempered_weights(docs, SOURCE_EXPONENT)
+    return fit_mixture(docs, classifier, DOMAIN_WEIGHTS, source_weights, budget, max_rate)
+
+
 def rated_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `domain` of every rated `doc_id`; null where the ratings leave it open."""
     quality, toxic = F.col("quality"), F.col("toxic")
