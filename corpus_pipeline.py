@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelake.llm import tables
 from tunelake.llm.chosen_path import drop_near_duplicates
 from tunelake.llm.decontamination import drop_contaminated
-from tunelake.llm.domains import fit_domains
 from tunelake.llm.language_id import fit_languages, keep_identified, read_pieces
-from tunelake.llm.mixing import fit_mixture
-from tunelake.llm.queries import DOMAIN_WEIGHTS, LANGUAGE_VOCABULARY, rated_domains, stored_tokens
+from tunelake.llm.queries import LANGUAGE_VOCABULARY, stored_tokens, target_mixture
 from tunelake.sources.scratch import spooled
 
-# The share of the cleaned corpus's tokens that the mix keeps.
-TOKEN_BUDGET = 0.8
+# The share of the cleaned corpus's tokens that the mix keeps. Much more would need repeats.
+TOKEN_BUDGET = 0.6
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +33,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents, each at most once, so that the domains get their weights of the tokens."""
-    classifier = fit_domains(docs, rated_domains(spark, sf_dir), list(DOMAIN_WEIGHTS))
-    return fit_mixture(docs, classifier, DOMAIN_WEIGHTS, TOKEN_BUDGET, max_rate=1.0).resample(docs)
+    """Draw documents, each at most once, so that sources and domains get their weights."""
+    return target_mixture(docs, sf_dir, TOKEN_BUDGET, max_rate=1.0).resample(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
