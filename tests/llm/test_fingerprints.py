@@ -28,8 +28,8 @@ def test_likeness_falls_with_the_share_of_text_that_is_replaced(spark):
     chance = random.Random(1)
     text, other = prose(chance, 2000), prose(chance, 2000)
     pairs = [(text, text[:cut] + other[cut : len(text)]) for cut in (len(text), 6000, 2500, 0)]
-    compared = frame(spark, "a string, b string", pairs)
-    found = [row[0] for row in compared.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
+    alike = likeness(fingerprint("a"), fingerprint("b"))
+    found = [row[0] for row in frame(spark, "a string, b string", pairs).select(alike).collect()]
     assert found == sorted(set(found), reverse=True)
     assert found[0] == 1 and found[1] > 0.55 and found[3] < 0.2
 

@@ -13,7 +13,8 @@ from tunelake.llm.language_id import fit_languages, identify_languages, keep_ide
 from tunelake.llm.lattice import build_trie, expected_counts, independent_runs, log_likelihoods
 from tunelake.llm.queries import language_id
 
-PIECES = [bytes([byte]) for byte in range(256)] + [b"ab", b"ba", b"aba", b" a", b"abab", b"\xc3\xa9"]
+PIECES = [bytes([byte]) for byte in range(256)]
+PIECES += [b"ab", b"ba", b"aba", b" a", b"abab", b"\xc3\xa9"]
 LETTERS = {"aa": "aaabé", "bb": "abbbc"}
 
 

@@ -53,7 +53,8 @@ def test_posteriors_are_soft_and_right_on_held_out_texts(spark, rows, classifier
 
 def test_totals_match_the_targets_and_rows_are_drawn_at_their_rates(spark, rows, classifier):
     source = F.get(F.lit(["large"] * 4 + ["small", "unlisted", None]), F.col("doc_id") % 7)
-    docs, weights = corpus(spark, rows).withColumn("source", source), {"web": 2, "news": 1, "code": 1}
+    docs = corpus(spark, rows).withColumn("source", source)
+    weights = {"web": 2, "news": 1, "code": 1}
     mixture = fit_mixture(docs, classifier, weights, {"large": 2, "small": 1}, budget=0.9)
     rates = mixture.rates.collect()
     budget = 0.9 * sum(len((text or "").split()) for _, text in rows)

@@ -33,7 +33,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small_dir):
     assert all(result.columns == docs.columns for result in results[:-1])
     ids = [[row.doc_id for row in result.collect()] for result in results]
     assert all(set(after) <= set(before) for before, after in pairwise(ids))
-    foreign, copies, leaks, undrawn, _ = (set(before) - set(after) for before, after in pairwise(ids))
+    foreign, copies, leaks, undrawn, _ = (set(old) - set(new) for old, new in pairwise(ids))
     assert {5000, 9000, 9001} <= foreign and len(foreign & set(range(200))) <= 2
     assert {5001, 5002} <= copies and 5003 in leaks and undrawn
     assert len(ids[-1]) == len(ids[-2]) > 80

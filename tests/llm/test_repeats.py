@@ -79,7 +79,8 @@ def test_repeats_near_the_length_are_exact_to_the_byte(spark, as_if_large):
     texts = []
     for _ in range(150):
         at, size = chance.randrange(len(source) - 420), chance.randint(340, 400)
-        texts.append(prose(chance, chance.randint(0, 9)) + source[at : at + size] + prose(chance, 3))
+        opening = prose(chance, chance.randint(0, 9))
+        texts.append(opening + source[at : at + size] + prose(chance, 3))
     for size in (399, 400, 401):
         passage = prose(chance, 200, "klmno")[:size]
         texts += [f"<{passage}>", f"[{passage}]", passage[:250], passage[250:]]

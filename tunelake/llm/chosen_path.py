@@ -213,11 +213,13 @@ def _compare_sketches(
             yield found.filter(np.bincount(roots)[roots] > 1)
 
     sketched = nodes.select("node", "copies", F.col("sketch").alias("content"))
-    members = spool(buckets.join(sketched, "node").withColumn("load", F.lit(1 / settings.block_size)))
+    load = F.lit(1 / settings.block_size)
+    members = spool(buckets.join(sketched, "node")).withColumn("load", load)
     in_cores = cores(members, is_close, spool)
     tile = F.sort_array(F.collect_list(F.struct("node", "content"))).alias("tile")
     tiled = tiles(members, in_cores).agg(tile).select("tile")
-    return tiled.mapInArrow(brute_force, "node long, root long").union(in_cores.select("node", "root"))
+    found = tiled.mapInArrow(brute_force, "node long, root long")
+    return found.union(in_cores.select("node", "root"))
 
 
 def _with_texts(
@@ -275,4 +277,5 @@ def _merge(found: DataFrame, spool: Spool, *totals: Column) -> DataFrame:
     nodes = nodes.withColumn("a", F.array_min("roots"))
     merged = connected_components(nodes.select("a", F.explode("roots").alias("b")))
     labelled = lookup_join(nodes, merged.withColumnRenamed("node", "a"), ["a"], "left")
-    return labelled.withColumn("group", F.coalesce("component", "a")).drop("roots", "a", "component")
+    group = F.coalesce("component", "a")
+    return labelled.withColumn("group", group).drop("roots", "a", "component")

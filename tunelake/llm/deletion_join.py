@@ -29,7 +29,8 @@ def first_frames(line: Column, max_edits: int) -> Column:
         width = F.length(line) - growth
         for index, shift in _placements(growth, max_edits):
             start, size = _piece_bounds(width, F.lit(index), max_edits)
-            frames.append(F.xxhash64(width, F.lit(index), F.substring(line, start + shift + 1, size)))
+            piece = F.substring(line, start + shift + 1, size)
+            frames.append(F.xxhash64(width, F.lit(index), piece))
     return F.array(*frames)
 
 
@@ -92,7 +93,7 @@ def _cut(rests: DataFrame, max_edits: int) -> DataFrame:
         "rest": F.concat(F.left(rest, start), F.lit(_MARK), F.substr(rest, start + size + 1)),
         "width": width - size + 1,
     }
-    changes = {name: F.when(index >= 0, new).otherwise(F.col(name)) for name, new in narrower.items()}
+    changes = {key: F.when(index >= 0, new).otherwise(F.col(key)) for key, new in narrower.items()}
     return rests.select("*", F.inline_outer(ways)).withColumns(changes).drop("index", "shift")
 
 

@@ -49,8 +49,9 @@ def write_shard(table: str, number: int, keys: np.ndarray, counts: Sequence[np.n
     codes = codes.astype(np.min_scalar_type(len(distinct)))
     header = np.array([len(keys), len(counts), len(distinct), bits, sizes.max()], "<i8")
     palette = np.array([column[examples] for column in counts], "<i8")
+    directory = offsets_of(sizes).astype("<i4")
     with new_file(_shard_uri(table, number)) as stream:
-        for part in (header, palette, offsets_of(sizes).astype("<i4"), leading.astype("<u4"), codes):
+        for part in (header, palette, directory, leading.astype("<u4"), codes):
             stream.write(part.tobytes())
 
 

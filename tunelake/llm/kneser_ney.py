@@ -209,7 +209,9 @@ def _store_ngrams(
     return pa.concat_tables([extensions, parcels.pack(words[:-1], followers, shards)])
 
 
-def _by_shard(sent: DataFrame, shards: int, store: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
+def _by_shard(
+    sent: DataFrame, shards: int, store: Callable[[int, pa.Table], pa.Table]
+) -> DataFrame:
     """Hand every shard its parcels. Each gets an empty one too, so that none is left unwritten."""
     empty = sent.sparkSession.range(shards).select("id", F.lit(0), F.lit(b""), F.lit(b""))
 

@@ -77,4 +77,5 @@ def _near_repeats(hashed: DataFrame, lines: DataFrame, max_edits: int, spool: Sp
         .orderBy("place")
         .withColumn("line_id", F.monotonically_increasing_id())
     )
-    return suspects.join(near_an_earlier_line(suspects, max_edits, spool), "line_id").select("place")
+    repeats = near_an_earlier_line(suspects, max_edits, spool)
+    return suspects.join(repeats, "line_id").select("place")

@@ -151,7 +151,8 @@ def _descend(
             return rated, totals
         excess = [(a - b) / size if size else 0.0 for a, b, size in zip(totals, wanted, sizes)]
         projected = F.least(F.greatest(rate - step * gradient, F.lit(0.0)), F.lit(max_rate))
-        tried = rated.withColumn("gradient", targets.gradient(excess)).withColumn("trial", projected)
+        tried = rated.withColumn("gradient", targets.gradient(excess))
+        tried = tried.withColumn("trial", projected)
         reached, (moved, room) = targets.totals(tried, trial, (trial - rate) ** 2, slope)
         if room <= _OPTIMALITY_GAP * losses[-1]:
             return rated, totals

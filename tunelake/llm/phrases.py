@@ -42,10 +42,13 @@ class Phrasing:
         around = np.minimum(lowest[: -radius - 1], lowest[radius + 1 :])
         inner = radius + np.flatnonzero(marks[radius:-radius] < around)
         text = np.searchsorted(offsets, inner, side="right")
-        inside = (inner - radius >= offsets[text - 1]) & (inner + radius + _MARK_BYTES <= offsets[text])
+        inside = inner - radius >= offsets[text - 1]
+        inside &= inner + radius + _MARK_BYTES <= offsets[text]
         return np.sort(np.concatenate([offsets, inner[inside]]))
 
-    def window_states(self, cuts: np.ndarray, longest: np.ndarray, before: np.ndarray) -> np.ndarray:
+    def window_states(
+        self, cuts: np.ndarray, longest: np.ndarray, before: np.ndarray
+    ) -> np.ndarray:
         """The state of each window of a text.
 
         From each phrase on, `longest` phrases in a row occur elsewhere, and `before` phrases do so

@@ -115,7 +115,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_mixture(docs: DataFrame, data_dir: str, budget: float, max_rate: float) -> Mixture:
-    """Rates that even out the sources and give the domains of the folder's ratings their weights."""
+    """Rates that even out the sources and give the folder's rated domains their weights."""
     classifier = fit_domains(docs, rated_domains(docs.sparkSession, data_dir), list(DOMAIN_WEIGHTS))
     source_weights = tempered_weights(docs, SOURCE_EXPONENT)
     return fit_mixture(docs, classifier, DOMAIN_WEIGHTS, source_weights, budget, max_rate)

@@ -67,7 +67,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             kept = [b"".join(np.split(text, bounds)[::2]) for text, bounds in texts]
             yield batch.drop_columns("text").append_column("kept", pa.array(kept, pa.binary()))
 
-    marked = docs.join(broadcast_if_small(spans, 64 + 4 * F.size("spans")), _CONTENT, "left").select(
+    spans = broadcast_if_small(spans, 64 + 4 * F.size("spans"))
+    marked = docs.join(spans, _CONTENT, "left").select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -124,7 +125,7 @@ def _repeated_runs(texts: DataFrame, phrasing: Phrasing, spool: Spool) -> DataFr
 
 
 def _window_states(texts: DataFrame, shared: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """For texts with windows that may repeat: the `states` of runs of windows, and their `sizes`."""
+    """For texts that may hold a repeat: the `states` of runs of windows, and their `sizes`."""
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -122,7 +122,8 @@ def _merge(text: DataFrame, stride: int, spool: Spool) -> DataFrame:
             own = kinds[:, None] == np.arange(len(_ADDS))
             reached = seen + own.cumsum(axis=0)
             seen = reached[-1]
-            yield batch.append_column("rank", pa.array(((reached - own) * _ADDS[kinds]).sum(axis=1)))
+            added = ((reached - own) * _ADDS[kinds]).sum(axis=1)
+            yield batch.append_column("rank", pa.array(added))
 
     residue = _residue(stride)
     keys = F.array(

@@ -24,7 +24,8 @@ def cores(members: DataFrame, is_close: Callable[[str, str], Column], spool: Spo
     pivots = members.join(chosen, ["group", "node"])
     pivots = pivots.select("group", F.col("node").alias("root"), F.col("content").alias("pivot"))
     paired = members.join(broadcast_if_small(pivots, 64 + F.octet_length("pivot")), "group")
-    return spool(paired.where(is_close("content", "pivot")).select("group", "node", "copies", "root"))
+    close = paired.where(is_close("content", "pivot"))
+    return spool(close.select("group", "node", "copies", "root"))
 
 
 def tiles(members: DataFrame, in_cores: DataFrame) -> GroupedData:
