@@ -216,7 +216,8 @@ def test_erasure_leaves_no_trace_and_spares_other_files(spark, lake, crash):
     refresh.refresh(lake, catalog_of(spark, song()), events)
     with crash_while_staging("songplays_table"):
         incremental.add_songplays(lake, log_of(spark, *gone), "stopped")
-    rewritten = ("users", "songplays_table/_", *(f"songplays_table/year=2020/month={m}" for m in "12"))
+    months = [f"songplays_table/year=2020/month={month}" for month in (1, 2)]
+    rewritten = "users_table", "songplays_table/_pending", *months
     spared = {item for item in data_files(lake.root).items() if not item[0].startswith(rewritten)}
 
     with crash():

@@ -8,7 +8,6 @@ import pytest
 from tests.builders import arrow_table, at, catalog_of, play, song
 from tests.comparison import bag
 from tunelake.plans import queries as plans
-from tunelake.quality import queries as quality
 from tunelake.quality.identity import artist_clusters
 from tunelake.reports import queries as reports
 from tunelake.schemas import CATALOG_RECORD, LOG_EVENT

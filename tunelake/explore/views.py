@@ -70,10 +70,11 @@ def run_sql(
     """
     readers = {}
     if input_root:
-        readers = {
-            "catalog_feed": partial(feeds.read_catalog, spark, input_root, catalog_pattern, options),
-            "log_feed": partial(feeds.read_log, spark, input_root, log_pattern, options),
-        }
+        for name, read, pattern in (
+            ("catalog_feed", feeds.read_catalog, catalog_pattern),
+            ("log_feed", feeds.read_log, log_pattern),
+        ):
+            readers[name] = partial(read, spark, input_root, pattern, options)
     if lake_root:
         readers |= {t.name: t.read for t in Lake(spark, lake_root).tables if t.exists()}
     for name in _VIEW_NAMES:

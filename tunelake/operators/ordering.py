@@ -42,7 +42,8 @@ def with_latest(
     cell = [*keys, "_bucket"]
     rows = rows.withColumn("_bucket", bucket)
     last = F.max(F.when(F.isnotnull(name), F.struct(*order, name)))[name]
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    in_group = Window.partitionBy(*keys).orderBy("_bucket")
+    earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*cell)
         .agg(last.alias("_last"))

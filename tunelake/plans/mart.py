@@ -32,7 +32,8 @@ LISTENING_MART = record(
 
 def mart_table(lake: Lake) -> Table:
     """The wide table, which lies beside the star tables."""
-    return Table(lake.spark, join_path(lake.root, "listening_mart"), LISTENING_MART, (), as_computed)
+    path = join_path(lake.root, "listening_mart")
+    return Table(lake.spark, path, LISTENING_MART, (), as_computed)
 
 
 def publish_mart(lake: Lake) -> None:

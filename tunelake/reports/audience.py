@@ -142,7 +142,8 @@ def _waits_for_conversion(events: DataFrame) -> DataFrame:
     user_plays = listener_plays(events).select("userId", "level", "ts", day)
     free, paid = (user_plays.where(F.col("level") == level) for level in ("free", "paid"))
     starts = free.groupBy("userId").agg(F.min("ts").alias("start"))
-    same_day = paid.join(starts.withColumn("day", period_number("start", DAY_MS)), ["userId", "day"])
+    start_days = starts.withColumn("day", period_number("start", DAY_MS))
+    same_day = paid.join(start_days, ["userId", "day"])
     other_days = paid.groupBy("userId", "day").agg(F.min("ts").alias("ts")).join(starts, "userId")
     wait = F.when(F.col("ts") > F.col("start"), F.try_subtract("ts", "start"))
     return (
