@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.text import is_filled
-from tunelake.operators.joins import lookup_join
+from tunelake.operators.joins import split_large_groups
 from tunelake.sources.scratch import spooled
 from tunelake.star.plays import having
 
@@ -51,11 +51,12 @@ def match_dimensions(plays: DataFrame, songs: DataFrame, artists: DataFrame) ->
     """
     songs = under_log_names(songs.where(is_filled("artist_id")))
     names = under_log_names(artists.select("artist_id", "artist_name"))
-    crowded = names.groupBy("artist_id").count().where(F.col("count") > _FEW_NAMES)
-    few, many = (lookup_join(names, crowded, ["artist_id"], how) for how in ("anti", "semi"))
-    asked_for = plays.select(*RECORDING).distinct().join(many, "artist")
-    parts = songs.join(few, "artist_id"), asked_for.join(songs, ["artist_id", "song", "length"])
-    lookup = DataFrame.union(*(part.select(*RECORDING, "song_id", "artist_id") for part in parts))
+    few, many = split_large_groups(names, ["artist_id"], _FEW_NAMES)
+    lookup = songs.join(few, "artist_id").select(*RECORDING, "song_id", "artist_id")
+    if many is not None:
+        asked_for = plays.select(*RECORDING).distinct().join(many, "artist")
+        found = asked_for.join(songs, ["artist_id", "song", "length"])
+        lookup = lookup.union(found.select(*lookup.columns))
     return plays.join(spooled(lookup), RECORDING).select(*plays.columns, "song_id", "artist_id")
 
 
