@@ -59,9 +59,9 @@ def contamination(
         F.sort_array(F.collect_set(exact_item)).alias("items"),
         F.size(F.collect_set("item_id")).alias("n_near_items"),
     )
-    report = keyed(docs).drop("text")
-    for figures in (lengths, hits, items.withColumn("n_items", F.size("items"))):
-        report = lookup_join(report, figures, DOCUMENT, "left")
+    findings = lookup_join(items.withColumn("n_items", F.size("items")), hits, DOCUMENT, "left")
+    figures = spooled(lookup_join(lengths, findings, DOCUMENT, "left"))
+    report = lookup_join(keyed(docs).drop("text"), figures, DOCUMENT, "left")
     counts = ["n_words", "n_hit", "n_items", "n_near_items"]
     return report.withColumns({name: F.zeroifnull(name).cast("long") for name in counts}).select(
         "doc_id",

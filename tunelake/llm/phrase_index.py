@@ -49,7 +49,7 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
         start = (F.col("position") - F.col("offset")).alias("start")
         found = anchored.select(*DOCUMENT, "phrase", start, "length", F.lit(True).alias("exact"))
         # The second word leaves few documents in which to look up the common ones.
-        found = _intersect(spool(found), postings, ranked, 2, F.lit(2), slop)
+        found = _intersect(spool(found.distinct()), postings, ranked, 2, F.lit(2), slop)
         found = _intersect(spool(found), postings, ranked, 3, F.col("length"), slop)
         return spooled(found.distinct())
 

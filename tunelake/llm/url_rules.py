@@ -125,8 +125,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     """
     pages = pages.select("page_id", "url")
     by_mining = apply_mined(pages, mined).withColumnRenamed("verdict", "learned")
-    judged = lookup_join(pages, apply_list(pages, listed), ["url"], "left")
-    return lookup_join(judged, by_mining, ["url"], "left").select(
+    findings = apply_list(pages, listed).join(by_mining, "url", "full")
+    return lookup_join(pages, findings, ["url"], "left").select(
         "page_id",
         url_part("url", "host").alias("host"),
         url_part("url", "path").alias("path"),
