@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from tests.llm.corpora import corpus, odd_rows, prose
+from tests.llm.corpora import corpus, odd_rows, prose, stored
+from tunelake.llm.__main__ import main
 from tunelake.llm.fingerprints import fingerprint, fingerprint_documents, likeness, piecewise_hash
 
 
@@ -54,3 +55,10 @@ def test_odd_rows_and_empty_table(spark):
     assert fingerprint_documents(corpus(spark, rows)).collect() == expected
     assert expected[0][1] == expected[1][1] == "3::"
     assert fingerprint_documents(corpus(spark, [])).collect() == []
+
+
+def test_the_command_saves_a_fingerprint_per_document(spark, small_dir, tmp_path):
+    main(["fingerprints", "--corpus", small_dir, "--save", str(tmp_path / "out")], spark)
+    rows = stored(small_dir, "documents", "doc_id", "text")
+    expected = {doc_id: piecewise_hash(text.encode()) for doc_id, text in rows}
+    assert dict(spark.read.parquet(str(tmp_path / "out")).collect()) == expected

@@ -7,6 +7,7 @@ from tunelake.llm import tables
 from tunelake.llm.chosen_path import jaccard_classes
 from tunelake.llm.decontamination import contamination
 from tunelake.llm.domains import fit_domains
+from tunelake.llm.fingerprints import fingerprint_documents
 from tunelake.llm.kneser_ney import fit_ngrams, score_texts
 from tunelake.llm.language_id import fit_languages, identify_languages, read_pieces
 from tunelake.llm.line_dedup import dedup_lines
@@ -71,6 +72,11 @@ def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out(7), *counts, "base_score", "score", "perplexity")
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's piecewise hash."""
+    return fingerprint_documents(tables.documents(spark, data_dir))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the words and items that it shares with the benchmark."""
     return contamination(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
@@ -132,9 +138,9 @@ def rated_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.labels(spark, data_dir).select("doc_id", domain.alias("domain"))
 
 
-def stored_tokens(docs: DataFrame) -> DataFrame:
-    """Write token files to the shared scratch folder and describe each document as read back."""
-    folder = scratch_path(docs.sparkSession, "tokens")
+def stored_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write token files, by default as scratch, and describe each document as it is read back."""
+    folder = folder or scratch_path(docs.sparkSession, "tokens")
     write_token_files(docs, folder, tables.tokenizer_file(TOKENIZER), END_ID)
     stored = read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
