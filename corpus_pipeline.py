@@ -3,6 +3,8 @@
 Every stage takes what the one before it kept. All but the last return the documents' own columns.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.llm import tables
@@ -10,6 +12,7 @@ from tunelake.llm.chosen_path import drop_near_duplicates
 from tunelake.llm.decontamination import drop_contaminated
 from tunelake.llm.language_id import fit_languages, keep_identified, read_pieces
 from tunelake.llm.queries import LANGUAGE_VOCABULARY, stored_tokens, target_mixture
+from tunelake.session import create_session
 from tunelake.sources.scratch import spooled
 
 # The share of the cleaned corpus's tokens that the mix keeps. Much more would need repeats.
@@ -37,9 +40,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return target_mixture(docs, sf_dir, TOKEN_BUDGET, max_rate=1.0).resample(docs)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def tokenize(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
     """Write the token files and return every document's place in them."""
-    return stored_tokens(docs)
+    return stored_tokens(docs, token_dir)
 
 
 STAGES = [
@@ -51,9 +56,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents, storing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Apply all stages to a folder's documents, storing each result as Parquet for the next.
+
+    The token files go to `token_dir`, or else to the shared scratch folder.
+    """
     docs = tables.documents(spark, sf_dir)
-    for _, stage in STAGES:
+    *cleaning, (_, last) = STAGES
+    for _, stage in cleaning:
         docs = spooled(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir, token_dir) if token_dir else last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--corpus", required=True, help="the folder of the Parquet tables")
+    parser.add_argument("--tokens", required=True, help="a new folder for the token files")
+    options = parser.parse_args()
+    written = run(create_session("corpus pipeline"), options.corpus, options.tokens)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
