@@ -1,6 +1,7 @@
 """From raw documents to training tokens, in five stages.
 
-Every stage takes what the one before it kept. All but the last return the documents' own columns.
+Every stage takes what the one before it kept. All but the last return the documents' own columns,
+whatever extra ones they have. Texts are read whole, and an empty table passes through as empty.
 """
 
 from argparse import ArgumentParser
@@ -20,30 +21,42 @@ TOKEN_BUDGET = 0.6
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not confidently in one of the corpus's languages."""
+    """Drop the documents that are not confidently in one of the corpus's languages.
+
+    Null and empty texts go. A row with a null `lang` is judged, but not learned from.
+    """
     pieces = read_pieces(tables.tokenizer_file(LANGUAGE_VOCABULARY))
     return keep_identified(docs, fit_languages(docs, pieces))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of exact and near copies."""
+    """Keep the first document of every group of exact and near copies.
+
+    That is the one with the smallest id, null last. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain ten consecutive words of a benchmark item."""
+    """Drop the documents that contain ten consecutive words of a benchmark item.
+
+    Rows that share an id, or have none, are each judged by their own text.
+    """
     return drop_contaminated(docs, tables.benchmark(spark, sf_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents, each at most once, so that sources and domains get their weights."""
+    """Draw documents, each at most once, so that sources and domains get their weights.
+
+    A document with a null `source` counts only for the domains.
+    """
     return target_mixture(docs, sf_dir, TOKEN_BUDGET, max_rate=1.0).resample(docs)
 
 
 def tokenize(
     spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
 ) -> DataFrame:
-    """Write the token files and return every document's place in them."""
+    """Write the token files and return every document's place in them, a null id first."""
     return stored_tokens(docs, token_dir)
 
 
