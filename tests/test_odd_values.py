@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import arrow_table, at, catalog_of, play, song
 from tests.comparison import bag
+from tunelake.explore import queries as explore
 from tunelake.plans import queries as plans
 from tunelake.quality.identity import artist_clusters
 from tunelake.reports import queries as reports
@@ -40,6 +41,7 @@ def nanos_dir(tmp_path_factory) -> str:
         (plans.songplays_incremental_load, "ts", {(NOON,), (NANOS,), (NANOS + 1,)}),
         (streaming.stream_listening_sessions, "start_ts plays", {(NOON, 1), (NANOS, 1)}),
         (reports.active_listeners_rolling, "listeners_28d", [(1,), (1,)]),
+        (explore.sql_over_views, "day fact_rows", {(15, 1), (None, 1)}),
         (reports.tier_conversion, "free_users converted", {(1, 1)}),
         (reports.peak_concurrent_plays, "peak_ts", {(NOON,), (NANOS,)}),
         (streaming.stream_hourly_plays, "level", [("free",), ("free",), ("paid",)]),

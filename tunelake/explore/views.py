@@ -13,7 +13,7 @@ from tunelake.star.tables import Star
 
 # An example in Spark SQL. The day comes from `ts`, which saves joining the time dimension.
 DAILY_REPORT = """
-SELECT year, month, day(date_from_unix_date(int(floor(ts / 86400000)))) AS day, level,
+SELECT year, month, day(date_from_unix_date(try_cast(floor(ts / 86400000) AS int))) AS day, level,
        count(*) AS fact_rows,
        count(DISTINCT song_id) AS songs,
        count(DISTINCT artist_id) AS artists,
