@@ -48,7 +48,9 @@ def test_posteriors_are_soft_and_right_on_held_out_texts(spark, rows, classifier
     assert np.mean([DOMAINS[row.doc_id % 10] for row in held_out] == np.array(guesses)) > 0.85
     assert sum(max(row.posteriors) < 0.9 for row in held_out) > 100
     [null_text] = [row for row in found if row.doc_id == 9000]
-    assert (null_text.n_tokens, null_text.posteriors) == (0, pytest.approx([0.7, 0.2, 0.1]))
+    # Two of the 700 web examples share five words with another and count as its copies.
+    priors = np.array([698, 200, 100]) / 998
+    assert (null_text.n_tokens, null_text.posteriors) == (0, pytest.approx(priors))
 
 
 def test_totals_match_the_targets_and_rows_are_drawn_at_their_rates(spark, rows, classifier):
@@ -113,3 +115,10 @@ def test_query_meets_the_weights_on_the_sample_corpus(spark, medium_dir):
     shares = (found.rate * found.n_tokens).groupby(found.source).sum() / found.n_tokens.sum()
     for source, size in sizes.items():
         assert shares[source] == pytest.approx(size**SOURCE_EXPONENT / total, abs=1e-4)
+
+
+def test_a_large_group_of_labelled_copies_does_not_sway_the_classifier(spark, rows):
+    copies = [(doc_id, f"{rows[0][1]} {rows[1][1]} a") for doc_id in range(20_000, 23_000)]
+    labelled = [*enumerate(DOMAINS * 100), *[(doc_id, "code") for doc_id, _ in copies]]
+    swayed = fit_domains(corpus(spark, rows + copies), labels_of(spark, labelled), list(LETTERS))
+    assert np.exp(swayed.log_priors) == pytest.approx([698, 200, 101])

@@ -77,8 +77,8 @@ def fit_domains(
     """Learn `domains` from a table of `doc_id` and `domain`, and those documents' whole texts.
 
     At most `sample_size` labels are used, drawn by hash. Labels with a null or another domain are
-    ignored and repeated ones count once. A domain without an example is left out, unless none has
-    one: then all are equally likely for every text.
+    ignored, and repeated labels and texts count once. A domain without an example is left out,
+    unless none has one: then all are equally likely for every text.
     """
     sample = (
         labelled.select("doc_id", "domain")
@@ -89,6 +89,7 @@ def fit_domains(
     )
     with workspace(docs.sparkSession) as spool:
         examples = docs.select("doc_id", "text").join(broadcast_if_small(spool(sample)), "doc_id")
+        examples = spool(_without_copies(examples))
         sizes = dict(examples.groupBy("domain").count().collect()) or dict.fromkeys(domains, 1)
         domains = tuple(domain for domain in domains if domain in sizes)
         by_domain = F.array(*[F.count_if(F.col("domain") == domain) for domain in domains])
@@ -120,6 +121,22 @@ def _words() -> Column:
     return F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s"), "")
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """About one `domain` and `text` per group of near copies, whose words would look telling.
+
+    Near copies mostly agree in the lowest or the highest hash of their runs of five words.
+    """
+    words = F.col("words")
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
+    hashes = F.transform(firsts, lambda first: F.xxhash64(F.slice(words, first, 5)))
+    ends = {"lowest": F.array_min("hashes"), "highest": F.array_max("hashes")}
+    marked = examples.withColumn("words", _words()).withColumn("hashes", hashes).withColumns(ends)
+    for end in ends:
+        first = F.min(F.struct("doc_id", *ends, "text")).alias("first")
+        marked = marked.groupBy("domain", end).agg(first).select("domain", "first.*")
+    return marked.select("domain", "text")
+
+
 def _domain_totals(counts: DataFrame, domains: int) -> list[int]:
     sums = counts.agg(*[F.sum(F.col("counts")[k]) for k in range(domains)]).first()
     return [total or 0 for total in sums]

@@ -7,6 +7,8 @@ and a ceiling. They are found by spectral projected gradient descent (Birgin, Ma
 2000). The rates stay in a DataFrame, and a step returns a few numbers per target.
 """
 
+import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from tunelake.llm.domains import DomainClassifier
 from tunelake.llm.identity import DOCUMENT, same_document
 from tunelake.llm.workspace import Spool, broadcast_if_small, workspace
+from tunelake.operators.sizing import width_for
 from tunelake.sources.scratch import spooled
 
 # Distances between rates are weighted by tokens. A document counts twice, for its domains and its
@@ -24,8 +27,9 @@ _SAFE_STEP, _MAX_STEP = 0.5, 1e12
 _SAFETY_STEPS = 2000
 _STEPS_PER_SPOOL = 6
 _REMEMBERED_LOSSES = 8
-# Unreachable targets are given up when the loss provably cannot fall by more than this share.
-_OPTIMALITY_GAP = 0.01
+# Targets are out of reach when the loss provably cannot fall by more than the first of these
+# shares, or when the remembered steps have together lowered it by less than the second.
+_OPTIMALITY_GAP, _LEAST_PROGRESS = 0.01, 0.1
 
 
 @dataclass(frozen=True)
@@ -69,8 +73,8 @@ def fit_mixture(
     """Fit rates that give every domain and source its share of `budget` times the tokens.
 
     The weighted sources share out their own part of the budget; a null or other `source` has no
-    target. Every total comes within `tolerance` times the budget. If no rates up to `max_rate` can
-    do that, the closest are returned and `match` is false.
+    target. Every total comes within `tolerance` times the budget. If that is out of reach for rates
+    up to `max_rate`, the descent ends where it stops gaining, and `match` is false.
 
     Tokens are words; null and empty texts have none. Repeated rows all count and share one rate, as
     do all documents with equal source and posteriors. An empty table gives no rates, and other
@@ -87,6 +91,7 @@ def fit_mixture(
     with workspace(docs.sparkSession) as spool:
         members = classifier.memberships(docs, F.col("source") if by_source else None)
         members = spool(members.withColumns(start))
+        members = members.coalesce(width_for(docs.sparkSession, members.count()))
         sizes, _ = targets.totals(members, F.lit(1.0))
         domain_sizes, source_sizes = sizes[: targets.domains], sizes[targets.domains :]
         wanted = _shared_out(budget * sum(domain_sizes), by_domain)
@@ -115,16 +120,21 @@ class _Targets:
         values = [*(rate * F.col("posteriors")[k] for k in range(self.domains)), *more]
         sums = [F.sum(F.col("n_rows") * F.col("n_tokens") * value) for value in values]
         table = [[0.0] * len(values)] * (self.sources + 1)
-        for number, *figures in rows.groupBy("source_no").agg(*sums).collect():
+        for number, *figures in rows.groupBy("source_no").agg(*sums).coalesce(1).collect():
             table[number] = figures
         overall = list(map(sum, zip(*table)))
         by_source = [sum(figures[: self.domains]) for figures in table[1:]]
         return overall[: self.domains] + by_source, overall[self.domains :]
 
-    def gradient(self, excess: Sequence[float]) -> Column:
-        """A document's share in the relative excess of all targets."""
-        of_source = F.lit([0.0, *excess[self.domains :]])[F.col("source_no")]
-        return sum((F.col("posteriors")[k] * excess[k] for k in range(self.domains)), of_source)
+    def share_in(self, amounts: Sequence[float]) -> Column:
+        """A document's share in an amount per target: of their relative excess, its gradient.
+
+        The amounts go in as one literal table, so every step can reuse the same compiled code.
+        """
+        of_domains, of_sources = amounts[: self.domains], [0.0, *amounts[self.domains :]]
+        table = json.dumps([[one + other for one in of_domains] for other in of_sources])
+        own = F.from_json(F.lit(table), "array<array<double>>")[F.col("source_no")]
+        return sum(F.col("posteriors")[k] * own[k] for k in range(self.domains))
 
 
 def _descend(
@@ -141,20 +151,22 @@ def _descend(
     def squared(totals: Sequence[float], others: Sequence[float]) -> float:
         return sum((a - b) ** 2 / size for a, b, size in zip(totals, others, sizes) if size)
 
-    rate, gradient, trial = F.col("rate"), F.col("gradient"), F.col("trial")
+    rate, move, trial = F.col("rate"), F.col("move"), F.col("trial")
+    projected = F.least(F.greatest(rate - move, F.lit(0.0)), F.lit(max_rate))
     # The loss is convex, so it cannot fall by more than its slope towards the best corner.
-    slope = gradient * F.when(gradient < 0, rate - max_rate).otherwise(rate)
+    slope = move * F.when(move < 0, rate - max_rate).otherwise(rate)
     totals, _ = targets.totals(rated, rate)
     losses, step = [squared(totals, wanted) / 2], 1.0
     for _ in range(_SAFETY_STEPS):
-        if _within(totals, wanted, allowed):
+        earlier = min(losses[:-_REMEMBERED_LOSSES], default=math.inf)
+        stalled = (1 - _LEAST_PROGRESS) * earlier < losses[-1] == min(losses)
+        if stalled or _within(totals, wanted, allowed):
             return rated, totals
         excess = [(a - b) / size if size else 0.0 for a, b, size in zip(totals, wanted, sizes)]
-        projected = F.least(F.greatest(rate - step * gradient, F.lit(0.0)), F.lit(max_rate))
-        tried = rated.withColumn("gradient", targets.gradient(excess))
+        tried = rated.withColumn("move", targets.share_in([step * value for value in excess]))
         tried = tried.withColumn("trial", projected)
         reached, (moved, room) = targets.totals(tried, trial, (trial - rate) ** 2, slope)
-        if room <= _OPTIMALITY_GAP * losses[-1]:
+        if room / step <= _OPTIMALITY_GAP * losses[-1]:
             return rated, totals
         loss = squared(reached, wanted) / 2
         if step > _SAFE_STEP and loss >= max(losses[-_REMEMBERED_LOSSES:]):
@@ -162,7 +174,7 @@ def _descend(
             continue
         response = squared(reached, totals)
         step = min(max(moved / response, _SAFE_STEP), _MAX_STEP) if response else _MAX_STEP
-        rated, totals = tried.withColumn("rate", trial).drop("gradient", "trial"), reached
+        rated, totals = tried.withColumn("rate", trial).drop("move", "trial"), reached
         losses.append(loss)
         if len(losses) % _STEPS_PER_SPOOL == 0:
             rated = spool(rated)
