@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparison import bag
 from tests.llm.corpora import Rows, corpus, odd_rows, prose, stored
+from tunelake.llm import chosen_path
 from tunelake.llm.chosen_path import JoinSettings, drop_near_duplicates, jaccard_classes
 from tunelake.llm.queries import jaccard_join
 
@@ -41,8 +42,9 @@ def reworded(chance: random.Random, text: str, changes: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("count_links", [True, False])
-def test_classes_and_links_equal_all_pairs(spark, as_if_large, count_links):
+@pytest.mark.parametrize(("count_links", "edges"), [(True, 10**6), (False, 0)])
+def test_classes_and_links_equal_all_pairs(spark, as_if_large, monkeypatch, count_links, edges):
+    monkeypatch.setattr(chosen_path, "_EDGES_PER_TASK", edges)
     chance = random.Random(1)
     original, boilerplate, chain = prose(chance, 200), prose(chance, 40), prose(chance, 300).split()
     texts = [reworded(chance, original, chance.randint(0, 4)) for _ in range(150)]

@@ -39,6 +39,8 @@ from tunelake.operators.components import connected_components
 from tunelake.operators.joins import lookup_join
 from tunelake.sources.scratch import spooled
 
+_DOCUMENTS_PER_TASK = 10_000
+_EDGES_PER_TASK = 500_000
 _SHINGLES_PER_BLOCK = 1 << 19
 _TEXT_BYTES_PER_STEP = 1 << 20
 
@@ -104,8 +106,15 @@ def jaccard_classes(
     empty texts are copies of each other, as are repeated rows. An empty table gives no rows, and
     other columns are ignored.
     """
-    with workspace(docs.sparkSession) as spool:
-        described = spool(_describe(keyed(docs), settings.shingle_words))
+    with workspace(docs.sparkSession) as store:
+        described = store(_describe(keyed(docs), settings.shingle_words))
+        # The join has many steps, and each would pay for the idle tasks of a wide session.
+        all_cores = docs.sparkSession.sparkContext.defaultParallelism
+        width = max(all_cores, described.count() // _DOCUMENTS_PER_TASK)
+
+        def spool(rows: DataFrame) -> DataFrame:
+            return store(rows.coalesce(width))
+
         first = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT).alias("first")
         leader = F.min(F.struct(first, "node", "size", "tokens", "sketch")).alias("leader")
         copies = described.groupBy("digest").agg(leader, F.count("*").alias("copies"))
@@ -127,7 +136,7 @@ def jaccard_classes(
         rows = lookup_join(described.select(*DOCUMENT, "digest"), per_set, ["digest"])
         class_id = F.col("class.doc_id").alias("class_id")
         is_first = (F.col("class") == first).alias("is_first")
-        return spooled(rows.select(*DOCUMENT, class_id, "n_links", is_first))
+        return spooled(rows.select(*DOCUMENT, class_id, "n_links", is_first).coalesce(width))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = DEFAULT_JOIN) -> DataFrame:
@@ -275,7 +284,23 @@ def _merge(found: DataFrame, spool: Spool, *totals: Column) -> DataFrame:
     """Join the components of all tiles: each `node` once, with its `group` and any totals."""
     nodes = spool(found.groupBy("node").agg(F.collect_set("root").alias("roots"), *totals))
     nodes = nodes.withColumn("a", F.array_min("roots"))
-    merged = connected_components(nodes.select("a", F.explode("roots").alias("b")))
-    labelled = lookup_join(nodes, merged.withColumnRenamed("node", "a"), ["a"], "left")
+    bridges = nodes.select("a", F.explode("roots").alias("b")).where(F.col("a") != F.col("b"))
+    merged = spool(_components(spool(bridges)).withColumnRenamed("node", "a"))
+    labelled = nodes.join(broadcast_if_small(merged), "a", "left")
     group = F.coalesce("component", "a")
     return labelled.withColumn("group", group).drop("roots", "a", "component")
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    """The `component` of each `node`. Edges that are counted and found few need only one task."""
+    if edges.count() > _EDGES_PER_TASK:
+        return connected_components(edges)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [np.array([batch["a"], batch["b"]]) for batch in batches]
+        if pairs:
+            ids, ends = np.unique(np.hstack(pairs), return_inverse=True)
+            roots = connect(np.arange(len(ids)), *ends.reshape(2, -1))
+            yield pa.record_batch({"node": ids, "component": ids[roots]})
+
+    return edges.coalesce(1).mapInArrow(label, "node long, component long")
