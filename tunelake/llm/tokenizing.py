@@ -1,5 +1,6 @@
 """Token ids for a batch of texts, with every distinct word passed through the tokenizer once."""
 
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -16,12 +17,16 @@ _BYTES_PER_CALL = 1 << 12
 # C2, E1, E2 or E3.
 _SOLID = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
+# What keeps an added token from being handled word by word.
+_CUTTABLE = re.compile(r"[^!-~]|[,.]")
+
 
 class Encoder:
     """Gives the ids that the tokenizer gives whole texts when it adds no special tokens.
 
-    A byte-level tokenizer begins a new token at every space that no white space follows. Texts are
-    cut there, and equal words share one encoding. Other tokenizers get the texts uncut.
+    A byte-level tokenizer begins a new token at every space that no white space follows, and at a
+    comma or full stop after a letter. Texts are cut there, and equal words share one encoding.
+    Other tokenizers get the texts uncut.
     """
 
     def __init__(self, definition: str):
@@ -47,6 +52,8 @@ class Encoder:
         cut = np.zeros(len(data) + 1, bool)
         if self._token_bytes is not None:
             cut[:-2] = (data[:-1] == ord(" ")) & _SOLID[data[1:]]
+            ends_word = (data[:-2] - np.uint8(ord("a")) < 26) & (data[2:] == ord(" "))
+            cut[1:-2] |= ends_word & ((data[1:-1] == ord(",")) | (data[1:-1] == ord(".")))
             cut[offsets - 1] = False
         cut[offsets] = True
         return np.flatnonzero(cut)
@@ -93,7 +100,7 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         or not isinstance(splitter, pre_tokenizers.ByteLevel)
         or splitter.add_prefix_space
         or not splitter.use_regex
-        or any(t.lstrip or t.rstrip or " " in t.content or not t.content.isascii() for t in added)
+        or any(t.lstrip or t.rstrip or _CUTTABLE.search(t.content) for t in added)
     ):
         return None
     vocabulary = tokenizer.get_vocab()
