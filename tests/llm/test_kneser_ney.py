@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpora import corpus, odd_rows, prose, stored
 from tunelake.llm import parcels
 from tunelake.llm.hash_arrays import HashTable, shard_of, write_shard
-from tunelake.llm.kneser_ney import NgramModel, fit_ngrams, score_texts
+from tunelake.llm.kneser_ney import fit_ngrams, load_ngrams, score_texts
 from tunelake.llm.queries import ngram_scores
 
 START, END = "start", "end"
@@ -69,7 +69,7 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order):
     rows = [(n, prose(chance, chance.randint(1, 60), "aAbcd", 3)) for n in range(200)]
     training = rows[:150] + odd_rows()
     fit_ngrams(corpus(spark, training), str(tmp_path / "a model"), order, shard_tokens=9000)
-    model = NgramModel.load(spark, str(tmp_path / "a model"))
+    model = load_ngrams(spark, str(tmp_path / "a model"))
     assert min(model.shards, model.word_shards) > 1
 
     rows += odd_rows() + odd_rows(8000)

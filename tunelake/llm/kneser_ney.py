@@ -52,11 +52,12 @@ class NgramModel:
     discounts: list[list[float]]
     root: list[int]
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
-        """The model that `fit_ngrams` stored in a folder."""
-        folder = Files(spark, folder).qualified(folder)
-        return cls(**json.loads(file_bytes(f"{folder}/model.json").tobytes()) | {"folder": folder})
+
+def load_ngrams(spark: SparkSession, folder: str) -> NgramModel:
+    """The model that `fit_ngrams` stored in a folder."""
+    folder = Files(spark, folder).qualified(folder)
+    figures = json.loads(file_bytes(f"{folder}/model.json").tobytes())
+    return NgramModel(**figures | {"folder": folder})
 
 
 def fit_ngrams(
