@@ -62,7 +62,7 @@ def test_whole_texts_decide_and_odd_rows_have_defined_results(spark, model):
 
 
 def test_unknown_scripts_get_the_prior(spark, model):
-    [row] = identify_languages(corpus(spark, [(1, "ΩΩΩΩ")]), model).collect()
+    [row] = identify_languages(corpus(spark, [(1, "ЖЖЖЖ")]), model).collect()
     assert (row.lang_pred, row.score) == ("aa", pytest.approx(82 / 122))
 
 
