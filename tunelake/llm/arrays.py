@@ -1,5 +1,6 @@
 """Batches of texts as flat numpy arrays, for the work inside tasks."""
 
+import gc
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -80,6 +81,14 @@ def small_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterato
     for batch in batches:
         for first, end in portions(flat_bytes(batch["text"])[1], text_bytes):
             yield batch.slice(first, end - first)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks and would hold on to it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def eight_byte_windows(data: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.llm.arrays import flat_bytes, portions, small_batches
+from tunelake.llm.arrays import flat_bytes, portions, release_memory, small_batches
 from tunelake.llm.lattice import (
     Trie,
     build_trie,
@@ -32,7 +32,7 @@ MAX_LANGUAGES = 256
 
 # The share of every model that is spread evenly, so that unseen pieces favour no language.
 _SMOOTHING = 0.01
-_TEXT_BYTES_PER_STEP = 16 << 20
+_TEXT_BYTES_PER_STEP = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -65,6 +65,7 @@ class LanguageModel:
                 joint = log_priors + _text_likelihoods(Trie(*trie), texts[first:end], log_probs)
                 odds = np.exp(joint - joint.max(axis=1, keepdims=True))[rows]
                 best[first + rows], score[first + rows] = odds.argmax(axis=1), 1 / odds.sum(axis=1)
+            release_memory()
             return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
         return likeliest(text)

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunelake.llm.arrays import as_binaries, offsets_of, portions
+from tunelake.llm.arrays import as_binaries, offsets_of, portions, release_memory
 from tunelake.llm.identity import DOCUMENT, keyed
 from tunelake.llm.pfor import BLOCK, pack, unpack
 from tunelake.llm.task_files import file_bytes, new_file
@@ -70,6 +70,8 @@ def write_token_files(
                     lengths.append(np.diff(offsets) + 1)
                 shard.add_documents(batch["doc_id"], np.concatenate(lengths))
             n_tokens = shard.finish()
+        del encoder
+        release_memory()
         yield pa.record_batch({"file": [name], "n_tokens": [n_tokens]})
 
     ordered = keyed(docs).repartitionByRange(*DOCUMENT).sortWithinPartitions(*DOCUMENT)
