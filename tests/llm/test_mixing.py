@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import corpus, odd_rows, prose, stored, table
 from tunelake.llm.domains import fit_domains
-from tunelake.llm.mixing import fit_mixture
+from tunelake.llm.mixing import fit_mixture, tempered_weights
 from tunelake.llm.queries import DOMAIN_WEIGHTS, SOURCE_EXPONENT, domain_mix
 
 LETTERS = {"web": "aaabbcd", "news": "abbbccd", "code": "abccddd"}
@@ -122,3 +122,15 @@ def test_a_large_group_of_labelled_copies_does_not_sway_the_classifier(spark, ro
     labelled = [*enumerate(DOMAINS * 100), *[(doc_id, "code") for doc_id, _ in copies]]
     swayed = fit_domains(corpus(spark, rows + copies), labels_of(spark, labelled), list(LETTERS))
     assert np.exp(swayed.log_priors) == pytest.approx([698, 200, 101])
+
+
+def test_every_one_of_many_small_sources_gets_its_weight(spark, as_if_large):
+    texts = ["a " * (1 + number % 5) for number in range(12_000)]
+    docs = corpus(spark, enumerate(texts)).withColumn("source", F.col("doc_id").cast("string"))
+    unlearned = fit_domains(docs, labels_of(spark, []), ["web"])
+    mixture = fit_mixture(docs, unlearned, {"web": 1}, tempered_weights(docs, 0.7))
+    sizes = np.array([len(text.split()) for text in texts])
+    wanted = sizes.sum() * sizes**0.7 / (sizes**0.7).sum()
+    rates = [row.rate for row in mixture.rates.orderBy("doc_id").collect()]
+    assert mixture.match and np.allclose(rates * sizes, wanted, rtol=0.01)
+    assert mixture.sources.count() == len(texts)

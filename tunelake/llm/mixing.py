@@ -4,13 +4,12 @@ Every document gets a rate: how often it is drawn, on average. It counts fully f
 for each domain with its posterior probability. The rates minimise the squared gaps between all
 expected token totals and their targets, each relative to its size in the corpus, and lie between 0
 and a ceiling. They are found by spectral projected gradient descent (Birgin, Martínez and Raydan,
-2000). The rates stay in a DataFrame, and a step returns a few numbers per target.
+2000). Rates and sources stay in DataFrames, and a step returns the domains' totals and a few sums.
 """
 
-import json
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +17,19 @@ from pyspark.sql import functions as F
 from tunelake.llm.domains import DomainClassifier
 from tunelake.llm.identity import DOCUMENT, same_document
 from tunelake.llm.workspace import Spool, broadcast_if_small, workspace
+from tunelake.operators.joins import lookup_join
 from tunelake.operators.sizing import width_for
 from tunelake.sources.scratch import spooled
 
+_MEMBER = [*DOCUMENT, "source", "n_rows", "n_tokens", "posteriors"]
 # Distances between rates are weighted by tokens. A document counts twice, for its domains and its
 # source, so a step of one half never raises the loss.
 _SAFE_STEP, _MAX_STEP = 0.5, 1e12
 _SAFETY_STEPS = 2000
 _STEPS_PER_SPOOL = 6
 _REMEMBERED_LOSSES = 8
+# Below this share of the tokens a source's tolerance shrinks with it, or any rate would meet it.
+_SMALL_SOURCE = 0.01
 # Targets are out of reach when the loss provably cannot fall by more than the first of these
 # shares, or when the remembered steps have together lowered it by less than the second.
 _OPTIMALITY_GAP, _LEAST_PROGRESS = 0.01, 0.1
@@ -34,15 +37,17 @@ _OPTIMALITY_GAP, _LEAST_PROGRESS = 0.01, 0.1
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, the tokens wanted and expected by (kind, name), and whether they `match`.
+    """Fitted rates, the tokens wanted and expected by domain, and whether all targets `match`.
 
     `rates` has a row per document: `doc_id`, `text_hash`, `source`, `n_rows`, `n_tokens`,
     `posteriors` by domain, `rate` and `copies`, which is the rate rounded up or down at random.
+    `sources` has a row per weighted `source`: its `size` and the tokens `wanted` and `expected`.
     """
 
     rates: DataFrame
-    wanted: dict[tuple[str, str], float]
-    expected: dict[tuple[str, str], float]
+    sources: DataFrame
+    wanted: dict[str, float]
+    expected: dict[str, float]
     match: bool
 
     def resample(self, docs: DataFrame) -> DataFrame:
@@ -53,18 +58,17 @@ class Mixture:
         return kept.select(docs["*"], copy).select(docs["*"])
 
 
-def tempered_weights(docs: DataFrame, exponent: float, sources: int = 1000) -> dict[str, float]:
-    """Weights that even out the largest `sources`: each one's bytes of text to a power below 1."""
-    sizes = docs.groupBy("source").agg(F.sum(F.octet_length("text")).alias("size")).dropna()
-    largest = sizes.orderBy(F.desc("size"), "source").limit(sources)
-    return {source: size**exponent for source, size in largest.collect()}
+def tempered_weights(docs: DataFrame, exponent: float) -> DataFrame:
+    """A `weight` that evens out every `source` with words: its bytes of text to a power below 1."""
+    size, has_words = F.sum(F.octet_length("text")), F.bool_or(F.col("text").rlike(r"\S"))
+    return docs.groupBy("source").agg(F.when(has_words, size**exponent).alias("weight")).dropna()
 
 
 def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str, float] | None = None,
+    source_weights: DataFrame | Mapping[str, float] | None = None,
     budget: float = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
@@ -72,118 +76,207 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates that give every domain and source its share of `budget` times the tokens.
 
-    The weighted sources share out their own part of the budget; a null or other `source` has no
-    target. Every total comes within `tolerance` times the budget. If that is out of reach for rates
-    up to `max_rate`, the descent ends where it stops gaining, and `match` is false.
+    Any number of sources can be weighted, by a mapping or a table of `source` and `weight`. They
+    share out their own part of the budget; a null or other `source` has no target. Every total
+    comes within `tolerance` times the budget, and a source with under 1% of the tokens closer in
+    proportion. If that is out of reach for rates up to `max_rate`, the descent ends where it stops
+    gaining, and `match` is false.
 
     Tokens are words; null and empty texts have none. Repeated rows all count and share one rate, as
     do all documents with equal source and posteriors. An empty table gives no rates, and other
     columns are ignored.
     """
+    spark = docs.sparkSession
     by_domain = {domain: domain_weights[domain] for domain in classifier.domains}
-    by_source = dict(source_weights or {})
-    if min(budget, *by_domain.values(), *by_source.values()) < 0 or max_rate <= 0:
-        raise ValueError("Weights and budget must not be negative, and max_rate must be positive")
-    targets = _Targets(len(by_domain), len(by_source))
-    number = F.array_position(F.lit(list(by_source)).cast("array<string>"), F.col("source"))
-    start = {"source_no": F.zeroifnull(number), "rate": F.lit(float(min(budget, max_rate)))}
-
-    with workspace(docs.sparkSession) as spool:
-        members = classifier.memberships(docs, F.col("source") if by_source else None)
-        members = spool(members.withColumns(start))
-        members = members.coalesce(width_for(docs.sparkSession, members.count()))
-        sizes, _ = targets.totals(members, F.lit(1.0))
-        domain_sizes, source_sizes = sizes[: targets.domains], sizes[targets.domains :]
-        wanted = _shared_out(budget * sum(domain_sizes), by_domain)
-        wanted += _shared_out(budget * sum(source_sizes), by_source)
-        allowed = tolerance * budget * sum(domain_sizes)
-        rated, expected = _descend(members, targets, sizes, wanted, max_rate, allowed, spool)
+    source = F.col("source") if source_weights else None
+    if not isinstance(source_weights, DataFrame):
+        listed = [(name, float(weight)) for name, weight in (source_weights or {}).items()]
+        source_weights = spark.createDataFrame(listed, "source string, weight double")
+
+    with workspace(spark) as spool:
+        named = source_weights.select(F.col("source").cast("string"), "weight").dropna()
+        weights = spool(named)
+        lightest = weights.agg(F.min("weight")).first()[0] or 0
+        if min(budget, lightest, *by_domain.values()) < 0 or max_rate <= 0:
+            raise ValueError(
+                "Weights and budget must not be negative, and max_rate must be positive"
+            )
+        members = spool(classifier.memberships(docs, source))
+        members = members.coalesce(width_for(spark, members.count()))
+        sources = _source_table(members, weights, spool)
+        sums = [F.sum(_tokens() * F.col("posteriors")[k]) for k in range(len(by_domain))]
+        sizes = [size or 0.0 for size in members.agg(*sums).first()]
+        small = broadcast_if_small(sources, _source_bytes(len(sizes))) is not sources
+        width = width_for(spark, sources.count())
+        due = _shared_out(sum(sizes), by_domain)
+        fit = _Fit(sizes, due, budget, float(max_rate), tolerance, small, width, spool)
+        rated, totals = _descend(members, sources, fit)
 
         chance = F.pmod(F.xxhash64(F.lit(seed), *DOCUMENT), F.lit(1 << 40)) / (1 << 40)
         posteriors = F.map_from_arrays(F.lit(list(by_domain)), "posteriors")
         drawn = {"posteriors": posteriors, "copies": F.floor(F.col("rate") + chance)}
-        rates = spooled(rated.withColumns(drawn).drop("source_no"))
-    names = [*(("domain", name) for name in by_domain), *(("source", name) for name in by_source)]
-    match = _within(expected, wanted, allowed)
-    return Mixture(rates, dict(zip(names, wanted)), dict(zip(names, expected)), match)
+        rates = spooled(rated.withColumns(drawn))
+        wanted = (fit.budget * F.col("due")).alias("wanted")
+        sources = spooled(totals.sources.select("source", "size", wanted, "expected").dropna())
+    wanted, expected = dict(zip(by_domain, fit.wanted)), dict(zip(by_domain, totals.domains))
+    return Mixture(rates, sources, wanted, expected, not totals.missed)
 
 
 @dataclass(frozen=True)
-class _Targets:
-    """The totals under control: one per domain, then one per `source_no` from 1."""
-
-    domains: int
-    sources: int
-
-    def totals(self, rows: DataFrame, rate: Column, *more: Column) -> tuple[list, list]:
-        """The expected tokens of every target at some rates, and sums of `more` over all tokens."""
-        values = [*(rate * F.col("posteriors")[k] for k in range(self.domains)), *more]
-        sums = [F.sum(F.col("n_rows") * F.col("n_tokens") * value) for value in values]
-        table = [[0.0] * len(values)] * (self.sources + 1)
-        for number, *figures in rows.groupBy("source_no").agg(*sums).coalesce(1).collect():
-            table[number] = figures
-        overall = list(map(sum, zip(*table)))
-        by_source = [sum(figures[: self.domains]) for figures in table[1:]]
-        return overall[: self.domains] + by_source, overall[self.domains :]
-
-    def share_in(self, amounts: Sequence[float]) -> Column:
-        """A document's share in an amount per target: of their relative excess, its gradient.
-
-        The amounts go in as one literal table, so every step can reuse the same compiled code.
+class _Totals:
+    """The tokens that some rates give, their loss, and the number of targets that they miss.
+
+    The step that led to them `moved` the rates and `shifted` the sources' totals by these squared
+    distances. `room` is its length times the most by which the loss before it could fall.
+    """
+
+    sources: DataFrame
+    domains: list[float]
+    loss: float
+    missed: int
+    moved: float
+    shifted: float
+    room: float
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """The domains' `sizes`, the tokens `due` to them at a budget of 1, and how a step is run.
+
+    The sources have their `size` and `due` in a table. Its `moves` hold an amount per domain for
+    each step since the rates were last stored, so that one join brings the rates up to date.
+    """
+
+    sizes: list[float]
+    due: list[float]
+    budget: float
+    max_rate: float
+    tolerance: float
+    broadcast: bool
+    width: int
+    spool: Spool
+
+    @property
+    def wanted(self) -> list[float]:
+        return [self.budget * due for due in self.due]
+
+    def squared(self, totals: list[float], others: list[float]) -> float:
+        return sum((a - b) ** 2 / size for a, b, size in zip(totals, others, self.sizes) if size)
+
+    def excess(self, totals: _Totals) -> list[float]:
+        gaps = zip(totals.domains, self.wanted, self.sizes)
+        return [(a - b) / size if size else 0.0 for a, b, size in gaps]
+
+    def stepped(self, totals: _Totals, step: float) -> DataFrame:
+        """The sources with one more move: `step` times their own and each domain's excess."""
+        gap = F.col("expected") - self.budget * F.col("due")
+        own = F.zeroifnull(F.try_divide(gap, "size"))
+        move = F.transform(F.lit(self.excess(totals)), lambda excess: step * (excess + own))
+        return totals.sources.withColumn("moves", F.concat("moves", F.array(move)))
+
+    def walked(self, members: DataFrame, sources: DataFrame) -> DataFrame:
+        """The documents with their `rate` after all moves, the last `move` and the rate `before`.
+
+        A document's share in the amounts of a move is its gradient times the step.
         """
-        of_domains, of_sources = amounts[: self.domains], [0.0, *amounts[self.domains :]]
-        table = json.dumps([[one + other for one in of_domains] for other in of_sources])
-        own = F.from_json(F.lit(table), "array<array<double>>")[F.col("source_no")]
-        return sum(F.col("posteriors")[k] * own[k] for k in range(self.domains))
-
-
-def _descend(
-    rated: DataFrame,
-    targets: _Targets,
-    sizes: Sequence[float],
-    wanted: Sequence[float],
-    max_rate: float,
-    allowed: float,
-    spool: Spool,
-) -> tuple[DataFrame, list[float]]:
-    """Improve the column `rate` until it meets the targets or cannot; add the totals it gives."""
-
-    def squared(totals: Sequence[float], others: Sequence[float]) -> float:
-        return sum((a - b) ** 2 / size for a, b, size in zip(totals, others, sizes) if size)
-
-    rate, move, trial = F.col("rate"), F.col("move"), F.col("trial")
-    projected = F.least(F.greatest(rate - move, F.lit(0.0)), F.lit(max_rate))
-    # The loss is convex, so it cannot fall by more than its slope towards the best corner.
-    slope = move * F.when(move < 0, rate - max_rate).otherwise(rate)
-    totals, _ = targets.totals(rated, rate)
-    losses, step = [squared(totals, wanted) / 2], 1.0
+        move = " + ".join(f"posteriors[{k}] * own[{k}]" for k in range(len(self.sizes)))
+        rate = f"least(greatest(state.rate - ({move}), 0D), double('{self.max_rate}'))"
+        last = (
+            "aggregate(moves, struct(rate, 0D AS move, rate AS before), "
+            f"(state, own) -> struct({rate} AS rate, {move} AS move, state.rate AS before))"
+        )
+        moves = sources.select("source", "moves")
+        joined = lookup_join(members, F.broadcast(moves) if self.broadcast else moves, ["source"])
+        return joined.withColumn("last", F.expr(last)).select(*_MEMBER, "last.*")
+
+    def rated(self, members: DataFrame, totals: _Totals) -> DataFrame:
+        return self.walked(members, totals.sources).drop("move", "before")
+
+    def measure(self, members: DataFrame, sources: DataFrame) -> _Totals:
+        """Store what every source's documents give after its moves, and add that up."""
+        values = {f"domain_{k}": f"rate * posteriors[{k}]" for k in range(len(self.sizes))}
+        # The loss is convex, so it cannot fall by more than its slope towards the best corner.
+        slope = f"move * if(move < 0, before - double('{self.max_rate}'), before)"
+        values |= {"expected": "rate", "moved": "pow(rate - before, 2)", "room": slope}
+        sums = [F.expr(f"sum(n_rows * n_tokens * {x}) AS {name}") for name, x in values.items()]
+        reached = self.walked(members, sources).groupBy("source").agg(*sums)
+        known = sources.selectExpr("source", "size", "due", "moves", "expected AS earlier")
+        merged = [f"first({name}, true) AS {name}" for name in ("size", "due", "moves", "earlier")]
+        merged += [f"zeroifnull(sum({name})) AS {name}" for name in values]
+        both = known.unionByName(reached, allowMissingColumns=True).coalesce(self.width)
+        return self.add_up(self.spool(both.groupBy("source").agg(*map(F.expr, merged))))
+
+    def add_up(self, sources: DataFrame) -> _Totals:
+        """Compare a measured table of sources with the targets."""
+        allowed = self.tolerance * self.budget * sum(self.sizes)
+        gap = f"(expected - {self.budget}D * due)"
+        own = f"least({allowed}D, {self.tolerance * self.budget / _SMALL_SOURCE}D * size)"
+        figures = sources.coalesce(self.width).selectExpr(
+            *(f"sum(domain_{k})" for k in range(len(self.sizes))),
+            f"sum(try_divide(pow({gap}, 2), size))",
+            f"count_if(abs({gap}) > {own})",
+            "sum(moved)",
+            "sum(try_divide(pow(expected - earlier, 2), size))",
+            "sum(room)",
+        )
+        figures = [figure or 0 for figure in figures.collect()[0]]
+        domains, (squares, missed, *rest) = figures[: len(self.sizes)], figures[len(self.sizes) :]
+        missed += sum(abs(a - b) > allowed for a, b in zip(domains, self.wanted))
+        loss = (squares + self.squared(domains, self.wanted)) / 2
+        return _Totals(sources, domains, loss, missed, *rest)
+
+
+def _descend(members: DataFrame, sources: DataFrame, fit: _Fit) -> tuple[DataFrame, _Totals]:
+    """Improve a flat `rate` until it meets the targets or cannot; add the totals it gives."""
+    members = members.withColumn("rate", F.lit(float(min(fit.budget, fit.max_rate))))
+    totals = fit.measure(members, sources)
+    losses, step = [totals.loss], 1.0
     for _ in range(_SAFETY_STEPS):
         earlier = min(losses[:-_REMEMBERED_LOSSES], default=math.inf)
         stalled = (1 - _LEAST_PROGRESS) * earlier < losses[-1] == min(losses)
-        if stalled or _within(totals, wanted, allowed):
-            return rated, totals
-        excess = [(a - b) / size if size else 0.0 for a, b, size in zip(totals, wanted, sizes)]
-        tried = rated.withColumn("move", targets.share_in([step * value for value in excess]))
-        tried = tried.withColumn("trial", projected)
-        reached, (moved, room) = targets.totals(tried, trial, (trial - rate) ** 2, slope)
-        if room / step <= _OPTIMALITY_GAP * losses[-1]:
-            return rated, totals
-        loss = squared(reached, wanted) / 2
-        if step > _SAFE_STEP and loss >= max(losses[-_REMEMBERED_LOSSES:]):
+        if stalled or not totals.missed:
+            return fit.rated(members, totals), totals
+        reached = fit.measure(members, fit.stepped(totals, step))
+        if reached.room / step <= _OPTIMALITY_GAP * totals.loss:
+            return fit.rated(members, totals), totals
+        if step > _SAFE_STEP and reached.loss >= max(losses[-_REMEMBERED_LOSSES:]):
             step = max(_SAFE_STEP, step / 4)
             continue
-        response = squared(reached, totals)
-        step = min(max(moved / response, _SAFE_STEP), _MAX_STEP) if response else _MAX_STEP
-        rated, totals = tried.withColumn("rate", trial).drop("move", "trial"), reached
-        losses.append(loss)
+        response = reached.shifted + fit.squared(reached.domains, totals.domains)
+        step = min(max(reached.moved / response, _SAFE_STEP), _MAX_STEP) if response else _MAX_STEP
+        totals = reached
+        losses.append(totals.loss)
         if len(losses) % _STEPS_PER_SPOOL == 0:
-            rated = spool(rated)
+            members = fit.spool(fit.rated(members, totals))
+            totals = replace(totals, sources=totals.sources.withColumn("moves", _no_moves()))
     raise RuntimeError(f"The rates did not settle in {_SAFETY_STEPS} steps")
 
 
-def _shared_out(tokens: float, weights: Mapping[str, float]) -> list[float]:
-    return [tokens * weight / (sum(weights.values()) or 1) for weight in weights.values()]
+def _source_table(members: DataFrame, weights: DataFrame, spool: Spool) -> DataFrame:
+    """Every `source` with its `size` and the tokens `due` to it; both null if it has no weight."""
+    sizes = members.select("source", _tokens().cast("double").alias("size"))
+    size = F.when(F.count("weight") > 0, F.zeroifnull(F.sum("size")))
+    sources = spool(
+        sizes.unionByName(weights, allowMissingColumns=True)
+        .groupBy("source")
+        .agg(size.alias("size"), F.sum("weight").cast("double").alias("weight"))
+    )
+    tokens, weight = sources.agg(F.sum("size"), F.sum("weight")).first()
+    due = F.col("weight") * (tokens or 0.0) / (weight or 1.0)
+    return sources.withColumns({"due": due, "expected": F.lit(0.0), "moves": _no_moves()})
+
+
+def _source_bytes(domains: int) -> Column:
+    return 64 + _STEPS_PER_SPOOL * (24 + 8 * domains) + F.zeroifnull(F.octet_length("source"))
+
+
+def _no_moves() -> Column:
+    return F.array().cast("array<array<double>>")
 
 
-def _within(totals: Sequence[float], wanted: Sequence[float], allowed: float) -> bool:
-    return all(abs(total - target) <= allowed for total, target in zip(totals, wanted))
+def _tokens() -> Column:
+    return F.col("n_rows") * F.col("n_tokens")
+
+
+def _shared_out(tokens: float, weights: Mapping[str, float]) -> list[float]:
+    return [tokens * weight / (sum(weights.values()) or 1) for weight in weights.values()]
