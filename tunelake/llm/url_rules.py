@@ -4,12 +4,16 @@ FP-growth finds the combinations of URL tokens that go with a verdict. They are
 and confidence and applied best first, as in classification by association (Liu, Hsu and Ma, 1998).
 """
 
-from pyspark.ml.fpm import FPGrowth
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.llm.identity import ascii_lower
-from tunelake.llm.workspace import broadcast_if_small, workspace
+from tunelake.llm.workspace import Spool, broadcast_if_small, workspace
 from tunelake.operators.joins import lookup_join
 from tunelake.sources.scratch import spooled
 
@@ -18,6 +22,10 @@ ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _WORD = r"\p{L}[\p{L}\p{N}]*"
 _MINED = "tokens array<string>, verdict string, confidence double, support double, anchor string"
+_COUNTED = "tokens array<string>, hits long, misses long, anchor string, verdict string"
+
+# Paths of tokens, each with its number of URLs that have a verdict and that have the other one.
+_Paths = list[tuple[tuple[str, ...], int, int]]
 
 
 def url_part(url: Column | str, name: str) -> Column:
@@ -62,41 +70,39 @@ def mine_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.9,
     min_count: int = 3,
-    basket_size: int = 12,
 ) -> DataFrame:
     """Rules from (`url`, `verdict`): their `tokens`, `verdict`, `confidence` and `support`.
 
-    A rule holds for at least the share `min_support` of the baskets and for `min_count` of them.
+    A rule holds for at least the share `min_support` of the URLs and for `min_count` of them.
     It is dropped if it is no more confident than a rule with one token less. `anchor` is its rarest
     token. Rows with a null are ignored and repeated rows count once.
 
-    A basket is a URL's tokens. The combinations in a basket double with each token, so a URL with
-    more than `basket_size` is dealt into several baskets of neighbouring tokens.
+    Every URL is mined whole, and a rule may have any length. The search skips only combinations
+    whose rules are sure to be dropped, such as those of tokens that always occur together.
     """
     spark = labelled.sparkSession
-    tokens = F.col("tokens")
-    firsts = F.sequence(F.lit(1), F.greatest(F.size(tokens), F.lit(1)), F.lit(basket_size))
-    items = F.array_append(F.slice(tokens, F.col("first"), basket_size), F.col("verdict"))
     with workspace(spark) as spool:
         baskets = spool(
             labelled.select("url", "verdict")
             .where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
             .distinct()
-            .select(url_tokens("url").alias("tokens"), "verdict")
-            .withColumn("first", F.explode(firsts))
-            .select(items.alias("items"))
+            .withColumn("tokens", url_tokens("url"))
         )
         total = baskets.count()
-        if total < max(1, min_count):
+        least = max(1, min_count, math.ceil(min_support * total))
+        if total < least:
             return spark.createDataFrame([], _MINED)
-        model = FPGrowth(minSupport=max(min_support, (min_count - 0.5) / total)).fit(baskets)
-        verdicts = F.lit([ALLOW, BLOCK])
-        itemsets = model.freqItemsets.select(
-            F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
-            F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
-            "freq",
-        )
-        return spooled(_pruned_rules(spool(itemsets), total, min_confidence))
+
+        def grow(base: pa.Table) -> pa.Table:
+            anchor, verdict = base["anchor"][0].as_py(), base["verdict"][0].as_py()
+            paths = list(zip(*base.select(["tokens", "hits", "misses"]).to_pydict().values()))
+            rows = [(*found, anchor, verdict) for found in _grown((anchor,), paths, least)]
+            named = [dict(zip(base.column_names, row)) for row in rows]
+            return pa.Table.from_pylist(named, base.schema)
+
+        bases = _pattern_bases(baskets, least, spool).groupBy("anchor", "verdict")
+        counted = spool(bases.applyInArrow(grow, _COUNTED))
+        return spooled(_pruned_rules(counted, total, min_confidence))
 
 
 def apply_mined(pages: DataFrame, mined: DataFrame) -> DataFrame:
@@ -136,28 +142,82 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     )
 
 
-def _pruned_rules(itemsets: DataFrame, total: int, min_confidence: float) -> DataFrame:
-    premises = itemsets.where(F.col("verdict").isNull()).select("tokens", F.col("freq").alias("n"))
-    rules = (
-        itemsets.where(F.col("verdict").isNotNull())
-        .join(premises, "tokens")
-        .select(
-            "tokens",
-            "verdict",
-            (F.col("freq") / F.col("n")).alias("confidence"),
-            (F.col("freq") / total).alias("support"),
-        )
-        .where(F.col("confidence") >= min_confidence)
+def _pattern_bases(baskets: DataFrame, least: int, spool: Spool) -> DataFrame:
+    """For each frequent `anchor` and `verdict`, the commoner `tokens` beside it, with counts."""
+    counts = [F.count_if(F.col("verdict") == name).alias(name) for name in (ALLOW, BLOCK)]
+    listed = baskets.select("url", "verdict", F.explode("tokens").alias("token"))
+    frequent = spool(
+        listed.groupBy("token")
+        .agg(F.count("*").alias("n"), *counts)
+        .where(F.greatest(ALLOW, BLOCK) >= least)
+        .select("token", "n")
     )
+    ordered = F.sort_array(F.collect_list(F.struct("n", "token")), asc=False)
+    allows = F.col("verdict") == ALLOW
+    hits = F.when(allows, F.col(ALLOW)).otherwise(F.col(BLOCK))
+    misses = F.when(allows, F.col(BLOCK)).otherwise(F.col(ALLOW))
+    return (
+        listed.join(broadcast_if_small(frequent, 64 + F.octet_length("token")), "token")
+        .groupBy("url", "verdict")
+        .agg(ordered["token"].alias("path"))
+        .groupBy("path")
+        .agg(*counts)
+        .select("*", F.posexplode("path").alias("place", "anchor"))
+        .groupBy("anchor", F.slice("path", 1, F.col("place")).alias("tokens"))
+        .agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK))
+        .withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
+        .select("tokens", hits.alias("hits"), misses.alias("misses"), "anchor", "verdict")
+    )
+
+
+def _grown(tokens: tuple[str, ...], paths: _Paths, least: int) -> Iterator[tuple[list, int, int]]:
+    """A combination and its extensions from the paths beside it, with their hits and misses.
+
+    A token that stands in every miss can only cost hits, here and in any longer combination. It
+    never raises a confidence, so it is left out.
+    """
+    all_hits, all_misses = sum(path[1] for path in paths), sum(path[2] for path in paths)
+    if all_hits < least:
+        return
+    yield sorted(tokens), all_hits, all_misses
+    hits, misses = Counter(), Counter()
+    for path, hit, miss in paths:
+        for token in path:
+            hits[token] += hit
+            misses[token] += miss
+    useful = [token for token in hits if hits[token] >= least and misses[token] < all_misses]
+    ranks = {token: (-misses[token], token) for token in useful}
+    tree = defaultdict(lambda: [0, 0])
+    for path, hit, miss in paths:
+        branch = tuple(sorted(ranks.keys() & path, key=ranks.get))
+        for end in range(len(branch)):
+            node = tree[branch[: end + 1]]
+            node[0] += hit
+            node[1] += miss
+    bases = defaultdict(list)
+    for branch, node in tree.items():
+        bases[branch[-1]].append((branch[:-1], *node))
+    for token, base in bases.items():
+        yield from _grown((*tokens, token), base, least)
+
+
+def _pruned_rules(counted: DataFrame, total: int, min_confidence: float) -> DataFrame:
+    """The confident rules that beat all with one token less.
+
+    If the search skipped one of those, the rule holds the same useless token and is dropped too.
+    """
+    hits = F.col("hits")
+    confidence = (hits / (hits + F.col("misses"))).alias("confidence")
+    support = (hits / total).alias("support")
+    rules = counted.select("tokens", "verdict", confidence, support, "anchor")
     general = rules.select("tokens", "verdict", "confidence").toDF("others", "verdict", "before")
-    frequencies = premises.where(F.size("tokens") == 1).select(F.get("tokens", 0), "n")
     return (
-        rules.withColumn("token", F.explode("tokens"))
+        rules.where(F.col("confidence") >= min_confidence)
+        .withColumn("token", F.explode("tokens"))
         .withColumn("others", F.array_except("tokens", F.array("token")))
         .join(general, ["others", "verdict"], "left")
-        .join(frequencies.toDF("token", "n"), "token")
         .groupBy(*rules.columns)
-        .agg(F.max("before").alias("before"), F.min(F.struct("n", "token")).token.alias("anchor"))
-        .where(F.col("before").isNull() | (F.col("before") < F.col("confidence")))
-        .drop("before")
+        .agg(F.count_if(F.col("before") < F.col("confidence")).alias("beaten"))
+        .where((F.size("tokens") == 1) | (F.col("beaten") == F.size("tokens")))
+        .drop("beaten")
     )
