@@ -2,16 +2,18 @@
 
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import frame
 from tests.llm.corpora import corpus, odd_rows, prose, stored, table
 from tunelake.llm.domains import fit_domains
-from tunelake.llm.mixing import fit_mixture, tempered_weights
-from tunelake.llm.queries import DOMAIN_WEIGHTS, SOURCE_EXPONENT, domain_mix
+from tunelake.llm.mixing import MissedTargetsWarning, fit_mixture, tempered_weights
+from tunelake.llm.queries import DOMAIN_WEIGHTS, SOURCE_EXPONENT, domain_mix, target_mixture
 
 LETTERS = {"web": "aaabbcd", "news": "abbbccd", "code": "abccddd"}
 DOMAINS = ["web"] * 7 + ["news"] * 2 + ["code"]
@@ -134,3 +136,31 @@ def test_every_one_of_many_small_sources_gets_its_weight(spark, as_if_large):
     rates = [row.rate for row in mixture.rates.orderBy("doc_id").collect()]
     assert mixture.match and np.allclose(rates * sizes, wanted, rtol=0.01)
     assert mixture.sources.count() == len(texts)
+
+
+def scoring(spark, documents: list[tuple]) -> SimpleNamespace:
+    """A classifier that reports documents with the given source, tokens and posteriors."""
+    columns = "doc_id long, text_hash long, n_rows long, source string, n_tokens long"
+    rows = [(doc_id, 0, 1, *document) for doc_id, document in enumerate(documents)]
+    members = frame(spark, f"{columns}, posteriors array<double>", rows)
+    return SimpleNamespace(domains=tuple(LETTERS), memberships=lambda *_: members)
+
+
+def test_a_slow_descent_goes_on_to_the_least_loss(spark):
+    shares = np.array([[4, 1, 5], [6, 2, 2], [1, 4, 5], [7, 1, 2]]) / 10
+    tokens = np.array([1000, 1000, 1000, 10])
+    overlapping = scoring(spark, [(None, *row) for row in zip(tokens.tolist(), shares.tolist())])
+    mixture = fit_mixture(corpus(spark, []), overlapping, {"web": 4, "news": 1, "code": 6})
+    sizes, wanted = tokens @ shares, np.array(list(mixture.wanted.values()))
+    best = np.ones(4)
+    for _ in range(50_000):
+        best = np.clip(best - shares @ ((best * tokens @ shares - wanted) / sizes), 0, 4)
+    totals = list(mixture.expected.values()), best * tokens @ shares
+    loss, least = (((total - wanted) ** 2 / sizes).sum() for total in totals)
+    assert not mixture.match and loss <= 1.011 * least
+
+
+def test_missed_weights_are_reported(spark, small_dir):
+    docs = corpus(spark, [(-1, "a b c d")]).withColumn("source", F.lit("only"))
+    with pytest.warns(MissedTargetsWarning, match=r"domain clean: [\d.]+ of 3.7 .* source only"):
+        target_mixture(docs, small_dir, 1.0, max_rate=1.0)

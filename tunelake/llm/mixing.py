@@ -7,7 +7,7 @@ and a ceiling. They are found by spectral projected gradient descent (Birgin, Ma
 2000). Rates and sources stay in DataFrames, and a step returns the domains' totals and a few sums.
 """
 
-import math
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -30,9 +30,12 @@ _STEPS_PER_SPOOL = 6
 _REMEMBERED_LOSSES = 8
 # Below this share of the tokens a source's tolerance shrinks with it, or any rate would meet it.
 _SMALL_SOURCE = 0.01
-# Targets are out of reach when the loss provably cannot fall by more than the first of these
-# shares, or when the remembered steps have together lowered it by less than the second.
-_OPTIMALITY_GAP, _LEAST_PROGRESS = 0.01, 0.1
+# Targets are out of reach when the loss provably cannot fall by more than this share.
+_OPTIMALITY_GAP = 0.01
+
+
+class MissedTargetsWarning(UserWarning):
+    """No rates up to the ceiling give all domains and sources their weights."""
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,17 @@ class Mixture:
         copy = F.explode(F.sequence(F.lit(1), drawn["copies"]))
         return kept.select(docs["*"], copy).select(docs["*"])
 
+    def warn_if_missed(self) -> None:
+        """Unless all targets match, report the totals of the domains and of the farthest source."""
+        if self.match:
+            return
+        totals = [(f"domain {name}", self.expected[name], due) for name, due in self.wanted.items()]
+        gap = F.abs(F.col("expected") - F.col("wanted"))
+        if farthest := self.sources.orderBy(gap.desc(), "source").first():
+            totals.append((f"source {farthest.source}", farthest.expected, farthest.wanted))
+        listed = "; ".join(f"{name}: {got:.1f} of {due:.1f} tokens" for name, got, due in totals)
+        warnings.warn(f"The mix misses its weights. {listed}", MissedTargetsWarning, stacklevel=2)
+
 
 def tempered_weights(docs: DataFrame, exponent: float) -> DataFrame:
     """A `weight` that evens out every `source` with words: its bytes of text to a power below 1."""
@@ -79,8 +93,8 @@ def fit_mixture(
     Any number of sources can be weighted, by a mapping or a table of `source` and `weight`. They
     share out their own part of the budget; a null or other `source` has no target. Every total
     comes within `tolerance` times the budget, and a source with under 1% of the tokens closer in
-    proportion. If that is out of reach for rates up to `max_rate`, the descent ends where it stops
-    gaining, and `match` is false.
+    proportion. If that is out of reach for rates up to `max_rate`, `match` is false and the rates
+    are the closest ones: their loss is proven to be within 1% of the least.
 
     Tokens are words; null and empty texts have none. Repeated rows all count and share one rate, as
     do all documents with equal source and posteriors. An empty table gives no rates, and other
@@ -232,9 +246,7 @@ def _descend(members: DataFrame, sources: DataFrame, fit: _Fit) -> tuple[DataFra
     totals = fit.measure(members, sources)
     losses, step = [totals.loss], 1.0
     for _ in range(_SAFETY_STEPS):
-        earlier = min(losses[:-_REMEMBERED_LOSSES], default=math.inf)
-        stalled = (1 - _LEAST_PROGRESS) * earlier < losses[-1] == min(losses)
-        if stalled or not totals.missed:
+        if not totals.missed:
             return fit.rated(members, totals), totals
         reached = fit.measure(members, fit.stepped(totals, step))
         if reached.room / step <= _OPTIMALITY_GAP * totals.loss:

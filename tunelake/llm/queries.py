@@ -121,10 +121,15 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_mixture(docs: DataFrame, data_dir: str, budget: float, max_rate: float) -> Mixture:
-    """Rates that even out the sources and give the folder's rated domains their weights."""
+    """Rates that even out the sources and give the folder's rated domains their weights.
+
+    Weights that are out of reach give the closest rates and a `MissedTargetsWarning`.
+    """
     classifier = fit_domains(docs, rated_domains(docs.sparkSession, data_dir), list(DOMAIN_WEIGHTS))
     source_weights = tempered_weights(docs, SOURCE_EXPONENT)
-    return fit_mixture(docs, classifier, DOMAIN_WEIGHTS, source_weights, budget, max_rate)
+    mixture = fit_mixture(docs, classifier, DOMAIN_WEIGHTS, source_weights, budget, max_rate)
+    mixture.warn_if_missed()
+    return mixture
 
 
 def rated_domains(spark: SparkSession, data_dir: str) -> DataFrame:
