@@ -50,9 +50,7 @@ def test_posteriors_are_soft_and_right_on_held_out_texts(spark, rows, classifier
     assert np.mean([DOMAINS[row.doc_id % 10] for row in held_out] == np.array(guesses)) > 0.85
     assert sum(max(row.posteriors) < 0.9 for row in held_out) > 100
     [null_text] = [row for row in found if row.doc_id == 9000]
-    # Two of the 700 web examples share five words with another and count as its copies.
-    priors = np.array([698, 200, 100]) / 998
-    assert (null_text.n_tokens, null_text.posteriors) == (0, pytest.approx(priors))
+    assert (null_text.n_tokens, null_text.posteriors) == (0, pytest.approx([0.7, 0.2, 0.1]))
 
 
 def test_totals_match_the_targets_and_rows_are_drawn_at_their_rates(spark, rows, classifier):
@@ -123,7 +121,7 @@ def test_a_large_group_of_labelled_copies_does_not_sway_the_classifier(spark, ro
     copies = [(doc_id, f"{rows[0][1]} {rows[1][1]} a") for doc_id in range(20_000, 23_000)]
     labelled = [*enumerate(DOMAINS * 100), *[(doc_id, "code") for doc_id, _ in copies]]
     swayed = fit_domains(corpus(spark, rows + copies), labels_of(spark, labelled), list(LETTERS))
-    assert np.exp(swayed.log_priors) == pytest.approx([698, 200, 101])
+    assert np.exp(swayed.log_priors) == pytest.approx([700, 200, 101])
 
 
 def test_every_one_of_many_small_sources_gets_its_weight(spark, as_if_large):
@@ -164,3 +162,12 @@ def test_missed_weights_are_reported(spark, small_dir):
     docs = corpus(spark, [(-1, "a b c d")]).withColumn("source", F.lit("only"))
     with pytest.warns(MissedTargetsWarning, match=r"domain clean: [\d.]+ of 3.7 .* source only"):
         target_mixture(docs, small_dir, 1.0, max_rate=1.0)
+
+
+def test_examples_that_only_share_a_passage_are_all_learned_from(spark):
+    chance = random.Random(3)
+    passage = prose(chance, 60)
+    texts = [f"{passage} {prose(chance, 20)}" for _ in range(50)]
+    docs = corpus(spark, enumerate([*texts, *texts[:10]]))
+    learned = fit_domains(docs, labels_of(spark, [(n, "web") for n in range(60)]), ["web"])
+    assert np.exp(learned.log_priors) == pytest.approx([50])

@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.llm.identity import DOCUMENT, keyed
-from tunelake.llm.workspace import broadcast_if_small, workspace
+from tunelake.llm.workspace import Spool, broadcast_if_small, workspace
+from tunelake.operators.joins import lookup_join
 from tunelake.sources.scratch import spooled
 
 # The G statistic, per domain, that a word must reach to get weights.
 _SIGNIFICANCE = 7.0
+# The Jaccard similarity of their runs of five words from which two examples are copies.
+_COPY_SIMILARITY = 0.8
 
 
 @dataclass(frozen=True)
@@ -89,7 +92,7 @@ def fit_domains(
     )
     with workspace(docs.sparkSession) as spool:
         examples = docs.select("doc_id", "text").join(broadcast_if_small(spool(sample)), "doc_id")
-        examples = spool(_without_copies(examples))
+        examples = spool(_without_copies(examples, spool))
         sizes = dict(examples.groupBy("domain").count().collect()) or dict.fromkeys(domains, 1)
         domains = tuple(domain for domain in domains if domain in sizes)
         by_domain = F.array(*[F.count_if(F.col("domain") == domain) for domain in domains])
@@ -121,20 +124,46 @@ def _words() -> Column:
     return F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s"), "")
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
+def _without_copies(examples: DataFrame, spool: Spool) -> DataFrame:
     """About one `domain` and `text` per group of near copies, whose words would look telling.
 
-    Near copies mostly agree in the lowest or the highest hash of their runs of five words.
+    Near copies mostly agree in the lowest or the highest hash of their runs of five words, so each
+    example is compared with the first that shares one or both. It goes only if it proves similar
+    to such an original, which then stays.
     """
     words = F.col("words")
     firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
-    hashes = F.transform(firsts, lambda first: F.xxhash64(F.slice(words, first, 5)))
+    hashes = F.array_distinct(F.transform(firsts, lambda at: F.xxhash64(F.slice(words, at, 5))))
     ends = {"lowest": F.array_min("hashes"), "highest": F.array_max("hashes")}
-    marked = examples.withColumn("words", _words()).withColumn("hashes", hashes).withColumns(ends)
-    for end in ends:
-        first = F.min(F.struct("doc_id", *ends, "text")).alias("first")
-        marked = marked.groupBy("domain", end).agg(first).select("domain", "first.*")
-    return marked.select("domain", "text")
+    marked = spool(
+        examples.select(F.xxhash64("domain", "text").alias("example"), "domain", "text")
+        .distinct()
+        .withColumn("words", _words())
+        .withColumn("hashes", hashes)
+        .withColumns(ends)
+        .drop("words")
+    )
+    keys = [F.xxhash64("domain", *shared) for shared in (["lowest"], ["highest"], ends)]
+    filed = marked.select("example", F.explode(F.array(*keys)).alias("key"))
+    candidates = spool(
+        lookup_join(filed, filed.groupBy("key").agg(F.min("example").alias("original")), ["key"])
+        .where(F.col("example") != F.col("original"))
+        .select("example", "original")
+        .distinct()
+    )
+    sets = marked.select("example", "hashes")
+    needed = candidates.select("original").distinct()
+    originals = spool(sets.toDF("original", "others").join(needed, "original"))
+    common = F.size(F.array_intersect("hashes", "others"))
+    copies = spool(
+        sets.join(candidates, "example")
+        .join(broadcast_if_small(originals, 64 + 8 * F.size("others")), "original")
+        .where(common / (F.size("hashes") + F.size("others") - common) >= _COPY_SIMILARITY)
+        .groupBy("example")
+        .agg(F.min("original").alias("original"))
+    )
+    dropped = copies.select("example").subtract(copies.select("original").distinct())
+    return marked.join(dropped, "example", "left_anti").select("domain", "text")
 
 
 def _domain_totals(counts: DataFrame, domains: int) -> list[int]:
