@@ -35,6 +35,16 @@ def test_likeness_falls_with_the_share_of_text_that_is_replaced(spark):
     assert found[0] == 1 and found[1] > 0.55 and found[3] < 0.2
 
 
+def test_a_repeated_opening_does_not_hide_unrelated_bodies(spark):
+    chance = random.Random(2)
+    openings = [f"{prose(chance, 8)}\n" * 70 for _ in range(100)]
+    pairs = [(start + prose(chance, 2000), start + prose(chance, 2000)) for start in openings]
+    alike = likeness(fingerprint("a"), fingerprint("b"))
+    found = frame(spark, "a string, b string", pairs).select(alike, fingerprint("a")).collect()
+    assert max(score for score, _ in found) < 0.5
+    assert all(len(part) <= 64 for _, hashed in found for part in hashed.split(":"))
+
+
 def test_only_signatures_of_the_same_block_size_are_compared(spark):
     cases = {
         ("6:abcd:xy", "6:abce:zz"): 0.75,

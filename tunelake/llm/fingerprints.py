@@ -64,8 +64,9 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def piecewise_hash(content: bytes) -> str:
     """The fingerprint of one text.
 
-    The block size starts where the text's length should just fill a signature, and is halved until
-    the signature is at least half full.
+    The block size starts where the text's length should just fill a signature. It is doubled while
+    a signature is too long, and else halved until the signature is at least half full. If halving
+    would overfill it, the signature is taken at the finest size in between at which it fits.
     """
     data = np.frombuffer(bytes(_WINDOW - 1) + content, np.uint8)
     rolling = mix((eight_byte_windows(data)[: len(content)] << 8) + GOLDEN)
@@ -73,9 +74,16 @@ def piecewise_hash(content: bytes) -> str:
     while block * SIGNATURE_LENGTH < len(content):
         block *= 2
     fine, coarse = _signature(rolling, block), _signature(rolling, 2 * block)
+    while max(len(fine), len(coarse)) > SIGNATURE_LENGTH:
+        block *= 2
+        fine, coarse = coarse, _signature(rolling, 2 * block)
     while len(fine) < SIGNATURE_LENGTH // 2 and block > _MIN_BLOCK:
         block //= 2
         fine, coarse = _signature(rolling, block), fine
+    between = block
+    while len(fine) > SIGNATURE_LENGTH:
+        between = min(between + 1 + block // 32, 2 * block)
+        fine = _signature(rolling, between)
     return f"{block}:{fine}:{coarse}"
 
 
@@ -83,6 +91,6 @@ def _signature(rolling: np.ndarray, block: int) -> str:
     """A character per chunk. The last chunk reaches to the end, and runs are cut to three."""
     if not len(rolling):
         return ""
-    triggers = np.flatnonzero(rolling[:-1] < 2**64 // block)[: SIGNATURE_LENGTH - 1]
+    triggers = np.flatnonzero(rolling[:-1] < 2**64 // block)
     chunks = np.add.reduceat(rolling, np.concatenate([[0], triggers + 1]))
     return _LONG_RUN.sub(rb"\1\1\1", _ALPHABET[mix(chunks) & 63].tobytes()).decode()
