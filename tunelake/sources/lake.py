@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from tunelake import schemas
 from tunelake.sources.files import join_path
 from tunelake.sources.layout import as_computed, many_small_folders
+from tunelake.sources.scattered import ScatteredTable
 from tunelake.sources.table import Table
 
 BY_MONTH = ("year", "month")
@@ -23,7 +24,9 @@ class Lake:
     ):
         self.spark = spark
         self.root = root
-        self.songs = self._table("songs_table", schemas.SONGS, song_partitions, many_small_folders)
+        kind = ScatteredTable if "artist_id" in song_partitions else Table
+        songs_path = join_path(root, "songs_table")
+        self.songs = kind(spark, songs_path, schemas.SONGS, song_partitions, many_small_folders)
         self.artists = self._table("artists_table", schemas.ARTISTS, (), as_computed)
         self.users = self._table("users_table", schemas.USERS, (), as_computed)
         self.time = self._table("time_table", schemas.TIME, BY_MONTH)

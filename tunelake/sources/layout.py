@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tunelake.operators.sizing import shuffle_width
 
 # Conventions for `column=value` folders: the name for no value, and the characters to escape.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
@@ -44,6 +44,6 @@ def hash_bucket(columns: Sequence[str], buckets: int) -> Column:
 def partition_folder(column: str, value: object) -> str:
     """The name of the folder in which Spark stores one value of a partition column."""
     if value is None or value == "":
-        return f"{column}={_NO_VALUE}"
+        return f"{column}={NO_VALUE}"
     escaped = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
     return f"{column}={escaped}"

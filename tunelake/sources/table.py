@@ -13,7 +13,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -139,9 +139,7 @@ class Table:
 
     def append(self, rows: DataFrame, change_id: str) -> None:
         """Add rows exactly once per id. Stored files stay untouched."""
-        self._change(
-            change_id, _APPEND, lambda folder: self._writer(rows).parquet(join_path(folder, "rows"))
-        )
+        self._change(change_id, _APPEND, partial(self._stage_files, rows))
 
     def replace_partitions(
         self, rows: DataFrame, change_id: str, vacated: DataFrame | None = None
@@ -199,6 +197,9 @@ class Table:
             return
         self._files.touch(self._marker(change_id))
 
+    def _stage_files(self, rows: DataFrame, folder: str) -> None:
+        self._writer(rows).parquet(join_path(folder, "rows"))
+
     def _move_in(self, folder: str, change_id: str) -> None:
         def move(relative: str) -> None:
             *partition, name = relative.split("/")
@@ -237,9 +238,12 @@ class Table:
             if self.exists():
                 self._files.touch(whole)
             self._files.make_folder(self._journal)
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
+        self._replace_files(rows)
         self._files.touch(whole)
 
+    def _replace_files(self, rows: DataFrame) -> None:
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
+
     def _require_whole(self) -> None:
         whole = join_path(self.path, _WHOLE)
         if not self._files.exists(whole) and self._files.exists(self._journal):
