@@ -190,7 +190,7 @@ class Table:
     def _publish(self, folder: str, change_id: str) -> None:
         """Carry a staged change into the table, if it is complete. Every step can be repeated."""
         if self._files.exists(join_path(folder, _APPEND)):
-            self._move_in(join_path(folder, "rows"), change_id)
+            self._move_in(folder, change_id)
         elif self._files.exists(join_path(folder, _REPLACE)):
             self._swap_in(folder)
         else:
@@ -201,12 +201,14 @@ class Table:
         self._writer(rows).parquet(join_path(folder, "rows"))
 
     def _move_in(self, folder: str, change_id: str) -> None:
+        staged = join_path(folder, "rows")
+
         def move(relative: str) -> None:
             *partition, name = relative.split("/")
             target = join_path(self.path, *partition, f"{change_id}~{name}")
-            self._files.move(join_path(folder, relative), target)
+            self._files.move(join_path(staged, relative), target)
 
-        for_each(self.spark, move, self._files.data_files(folder, len(self.partition_by)))
+        for_each(self.spark, move, self._files.data_files(staged, len(self.partition_by)))
 
     def _swap_in(self, folder: str) -> None:
         """Replace the staged partitions in one job.
