@@ -19,6 +19,9 @@ Batches = Iterable[pa.RecordBatch]
 
 _ROWS_PER_BATCH = 10_000
 
+# Spark's name for a failed write, by which callers know one on any table.
+_WRITE_FAILED = "[TASK_WRITE_FAILED]"
+
 
 def write_files(root: str, partition_by: Sequence[str], batches: Batches) -> Batches:
     """Store sorted rows as a `file` below `root` per partition, and name the `folder` it is for."""
@@ -45,12 +48,13 @@ def move_files(source_root: str, target_root: str, prefix: str, batches: Batches
     for batch in batches:
         for name, folder in zip(batch["file"].to_pylist(), batch["folder"].to_pylist()):
             target = f"{target_root}/{folder}/{prefix}part-{name.replace('/', '-')}"
-            os.makedirs(os.path.dirname(target), exist_ok=True)
             try:
+                os.makedirs(os.path.dirname(target), exist_ok=True)
                 os.rename(f"{source_root}/{name}", target)
-            except FileNotFoundError:
+            except OSError as error:
                 if not os.path.exists(target):
-                    raise
+                    reason = f"{_WRITE_FAILED} {error.strerror}"
+                    raise OSError(error.errno, reason, target) from error
         yield batch
 
 
