@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.text import empty_as_null
+from tunelake.sources.scratch import spooled
 from tunelake.star.tables import Star
 
 
@@ -14,10 +15,11 @@ def broken_links(star: Star) -> DataFrame:
 
     Null keys and empty artist ids always lead nowhere.
     """
+    fact = spooled(star.songplays.select("user_id", "ts"))
     checks = [
         _check_link("songs", star.songs, "artists", star.artists, empty_as_null("artist_id")),
-        _check_link("fact", star.songplays, "users", star.users, F.col("user_id")),
-        _check_link("fact", star.songplays, "time", star.time, F.col("ts")),
+        _check_link("fact", fact, "users", star.users, F.col("user_id")),
+        _check_link("fact", fact, "time", star.time, F.col("ts")),
     ]
     return reduce(DataFrame.unionByName, checks)
 

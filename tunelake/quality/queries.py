@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.operators.copies import count_copies
+from tunelake.operators.sizing import bounded_tasks
 from tunelake.quality import freshness, identity, integrity, match_audit, near_matches, quarantine
 from tunelake.sources import extracts
 from tunelake.sources.extracts import log_events, song_records
-from tunelake.sources.scratch import scratch_path
+from tunelake.sources.scratch import scratch_path, spooled
 from tunelake.star.queries import artists_table, songplays_table, songs_table, users_table
 from tunelake.star.tables import derived_star
 
@@ -39,8 +40,9 @@ def songplays_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each star table that have no counterpart in a linked one."""
-    star = derived_star(song_records(spark, data_dir), log_events(spark, data_dir))
-    return integrity.broken_links(star)
+    events = log_events(spark, data_dir)
+    with bounded_tasks(events):
+        return spooled(integrity.broken_links(derived_star(song_records(spark, data_dir), events)))
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
