@@ -27,6 +27,7 @@ def extract_dir(tmp_path) -> str:
     ("query", "size"),
     [
         (quality.star_integrity_checks, 6),
+        (quality.songplays_drift, 1),
     ],
 )
 def test_the_number_of_tasks_follows_the_log(

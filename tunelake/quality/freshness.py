@@ -41,7 +41,7 @@ def fact_drift(stored: DataFrame, expected: DataFrame) -> DataFrame:
     """
 
     def tally(fact: DataFrame, is_stored: bool) -> DataFrame:
-        digest = row_digest(SONGPLAYS).alias("digest")
+        digest = F.unhex(row_digest(SONGPLAYS)).alias("digest")
         return fact.select(*BY_MONTH, digest, F.lit(is_stored).alias("is_stored"))
 
     lacking = F.col("expected") - F.col("stored")

@@ -34,8 +34,10 @@ def songplays_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the late log and the catalog's corrections change in each month of the fact."""
     updates = extracts.song_updates(spark, data_dir)
     unchanged = song_records(spark, data_dir).join(updates, "song_id", "left_anti")
-    current = derived_star(unchanged.unionByName(updates), extracts.all_log_events(spark, data_dir))
-    return freshness.fact_drift(songplays_table(spark, data_dir), current.songplays)
+    events = extracts.all_log_events(spark, data_dir)
+    with bounded_tasks(events):
+        current = derived_star(unchanged.unionByName(updates), events)
+        return spooled(freshness.fact_drift(songplays_table(spark, data_dir), current.songplays))
 
 
 def star_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
