@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import arrow_table, play, song
+from tunelake.models import queries as models
 from tunelake.operators import sizing
 from tunelake.quality import queries as quality
 from tunelake.schemas import CATALOG_RECORD, LOG_EVENT
@@ -28,6 +29,7 @@ def extract_dir(tmp_path) -> str:
     [
         (quality.star_integrity_checks, 6),
         (quality.songplays_drift, 1),
+        (models.song_recommendations, 40),
     ],
 )
 def test_the_number_of_tasks_follows_the_log(

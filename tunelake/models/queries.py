@@ -5,7 +5,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.models import churn, embeddings, recommendations, segments, skips
+from tunelake.operators.sizing import bounded_tasks
 from tunelake.sources.extracts import log_events, song_records
+from tunelake.sources.scratch import spooled
 
 # The predictive models learn from the time before this instant and are judged on the time after.
 CUTOFF_MS = int(datetime(2020, 3, 2, tzinfo=timezone.utc).timestamp()) * 1000
@@ -16,7 +18,8 @@ def song_recommendations(
 ) -> DataFrame:
     """Ten unplayed songs for every user."""
     events, catalog = log_events(spark, data_dir), song_records(spark, data_dir)
-    return recommendations.recommend_songs(events, catalog, cutoff_ms)
+    with bounded_tasks(events):
+        return spooled(recommendations.recommend_songs(events, catalog, cutoff_ms))
 
 
 def listener_churn_scores(
