@@ -30,6 +30,7 @@ def extract_dir(tmp_path) -> str:
         (quality.star_integrity_checks, 6),
         (quality.songplays_drift, 1),
         (models.song_recommendations, 40),
+        (quality.drop_resent_events, 300),
     ],
 )
 def test_the_number_of_tasks_follows_the_log(

@@ -22,7 +22,9 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both log deliveries with every event once, and the number of times that it was sent."""
-    return count_copies(extracts.all_log_events(spark, data_dir))
+    events = extracts.all_log_events(spark, data_dir)
+    with bounded_tasks(events):
+        return spooled(count_copies(events))
 
 
 def log_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
