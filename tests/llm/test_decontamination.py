@@ -89,3 +89,12 @@ def test_query_matches_its_sql(spark, small_dir):
     found = benchmark_contamination(spark, small_dir).drop("n_near_items")
     assert_matches_sql(found, connection, BENCHMARK_HITS)
     assert not found.where("contaminated").isEmpty()
+
+
+def test_one_large_input_file_is_indexed_in_small_segments(spark):
+    docs = spark.range(400, numPartitions=1).selectExpr(
+        "id AS doc_id", "repeat(concat(repeat('a', 399), ' '), 100) AS text"
+    )
+    postings = build_postings(docs).selectExpr("spark_partition_id() AS segment")
+    sizes = [size for _, size in postings.groupBy("segment").count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 15_000
