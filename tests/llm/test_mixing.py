@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.llm.corpora import corpus, odd_rows, prose, stored, table
+from tunelake.llm import mixing
 from tunelake.llm.domains import fit_domains
 from tunelake.llm.mixing import MissedTargetsWarning, fit_mixture, tempered_weights
 from tunelake.llm.queries import DOMAIN_WEIGHTS, SOURCE_EXPONENT, domain_mix, target_mixture
@@ -171,3 +173,23 @@ def test_examples_that_only_share_a_passage_are_all_learned_from(spark):
     docs = corpus(spark, enumerate([*texts, *texts[:10]]))
     learned = fit_domains(docs, labels_of(spark, [(n, "web") for n in range(60)]), ["web"])
     assert np.exp(learned.log_priors) == pytest.approx([50])
+
+
+def test_few_sources_take_the_same_steps_without_a_join_in_each(spark, monkeypatch):
+    chance = np.random.default_rng(1)
+    sources = ["a", "b", "b", "unlisted", None] * 20
+    scored = scoring(spark, [(name, 10, chance.dirichlet([0.3] * 3).tolist()) for name in sources])
+    joins = Mock(wraps=mixing.lookup_join)
+    monkeypatch.setattr(mixing, "lookup_join", joins)
+
+    def fitted() -> list[float]:
+        weights = {"web": 3, "news": 2, "code": 2}, {"a": 1, "b": 1, "absent": 0}
+        mixture = fit_mixture(corpus(spark, []), scored, *weights)
+        totals = [row.expected for row in mixture.sources.orderBy("source").collect()]
+        return [row.rate for row in mixture.rates.orderBy("doc_id").collect()] + totals
+
+    listed = fitted()
+    assert joins.call_count <= 2
+    monkeypatch.setattr(mixing, "_FEW_SOURCES", 0)
+    assert fitted() == pytest.approx(listed, abs=1e-9)
+    assert joins.call_count > 6
