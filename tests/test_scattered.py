@@ -11,6 +11,7 @@ from tests.comparison import bag
 from tests.crashes import crash_at, crash_before_marking, crash_while_staging
 from tunelake import schemas
 from tunelake.sources import small_files
+from tunelake.sources.files import Files
 from tunelake.sources.lake import SONGS_BY_ARTIST, Lake
 from tunelake.sources.scattered import ScatteredTable
 from tunelake.sources.table import Table, UnfinishedTableError
@@ -82,3 +83,27 @@ def test_a_lost_file_is_not_taken_for_moved(tmp_path):
     moves = [pa.record_batch({"file": ["a/0.parquet"], "folder": ["year=0"]})]
     with pytest.raises(FileNotFoundError):
         list(small_files.move_files(str(tmp_path / "from"), str(tmp_path / "to"), "", moves))
+
+
+def test_folders_are_replaced_and_emptied_by_tasks(spark, lake, monkeypatch):
+    lake.songs.overwrite(songs_of(spark, "changed", "emptied", "other"))
+    before = data_files(lake.songs.path)
+    monkeypatch.delattr(Files, "copy")
+    lake.songs.replace_partitions(songs_of(spark, "changed"), "x", songs_of(spark, "emptied"))
+    after = data_files(lake.songs.path)
+    assert after.keys() == before.keys()
+    assert [after[name] == before[name] for name in sorted(after)] == [False, False, True]
+    assert bag(lake.songs.read(), "artist_id") == {("changed",): 1, ("other",): 1}
+
+
+@pytest.mark.parametrize("crash", [crash_while_staging, crash_before_marking])
+def test_an_interrupted_replacement_of_sparks_own_files_counts_once(spark, lake, crash):
+    plain = Table(spark, lake.songs.path, schemas.SONGS, SONGS_BY_ARTIST)
+    plain.overwrite(songs_of(spark, *ODD_IDS))
+    lake.songs.append(songs_of(spark, "007", "appended"), "a")
+    new = songs_of(spark, "007", "007", "007", "appended", "new", None)
+    with crash("songs_table"):
+        lake.songs.replace_partitions(new, "x", songs_of(spark, *ODD_IDS))
+    lake.songs.replace_partitions(new, "x", songs_of(spark, *ODD_IDS))
+    assert bag(lake.songs.read()) == bag(plain.read()) == bag(new)
+    assert not bag(lake.songs.read_appended("a"))

@@ -23,6 +23,7 @@ from tunelake.sources.scratch import spooled
 from tunelake.sources.table import Table, no_rows
 
 _PATH = record(path=TEXT)
+_FOLDER = record(folder=TEXT)
 _MOVE = record(file=TEXT, folder=TEXT)
 
 # An overwrite that only clears the folder, and doesn't declare the table whole.
@@ -33,7 +34,7 @@ _CLEARING = {
 
 
 class ScatteredTable(Table):
-    """A `Table` that is read, overwritten and appended to without the driver visiting its folders.
+    """A `Table` that is read and changed without the driver visiting its folders.
 
     Reading all of it opens every file once, at once, and keeps the rows in the shared folder.
     """
@@ -42,6 +43,11 @@ class ScatteredTable(Table):
     def _is_mounted(self) -> bool:
         return self._files.qualified(self.path).startswith("file:")
 
+    @property
+    def _held(self) -> StructType:
+        """The columns that the files hold."""
+        return StructType([field for field in self.schema if field.name not in self.partition_by])
+
     def _scan(self, partitions: Iterable[Sequence] | None, **options: str) -> DataFrame:
         whole = partitions is None and not options
         if not whole or self._files.partition_columns(self.path) != self.partition_by:
@@ -54,7 +60,7 @@ class ScatteredTable(Table):
 
     def _contents(self) -> DataFrame:
         """The columns that the files hold, and the `path` of each row's folder."""
-        held = StructType([field for field in self.schema if field.name not in self.partition_by])
+        held = self._held
         if not self._is_mounted:
             rows = self.spark.read.schema(held).parquet(self.path, recursiveFileLookup=True)
             folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
@@ -102,6 +108,32 @@ class ScatteredTable(Table):
         moved = moves.mapInArrow(partial(small_files.move_files, *roots, prefix), _MOVE)
         moved.write.format("noop").mode("append").save()
 
+    def _swap_in(self, folder: str) -> None:
+        """Replace the staged partitions in tasks, each of which takes a share of the folders."""
+        if not self._is_mounted:
+            super()._swap_in(folder)
+            return
+        staging = StagingFolder(self.spark, folder, "swap")
+        try:
+            self._stage_files(self._staged_rows(folder), staging.path)
+            self._files.make_folder(join_path(staging.path, "rows"))
+            moves = self.spark.read.schema(_MOVE).parquet(join_path(staging.path, "moves"))
+            if self._files.exists(join_path(folder, "emptied")):
+                emptied = self.spark.read.schema(self.schema).parquet(join_path(folder, "emptied"))
+                emptied = emptied.select(*self.partition_by)
+                named = emptied.mapInArrow(small_files.name_folders, _FOLDER)
+                moves = moves.unionByName(named, allowMissingColumns=True)
+            refills = (
+                moves.repartition(shuffle_width(self.spark), "folder")
+                .groupBy("folder")
+                .agg(F.collect_list("file").alias("files"))
+            )
+            roots = self._mounted(join_path(staging.path, "rows")), self._mounted(self.path)
+            refill = partial(small_files.refill_folders, *roots, to_arrow_schema(self._held))
+            refills.mapInArrow(refill, refills.schema).write.format("noop").mode("append").save()
+        finally:
+            staging.discard()
+
     def _mounted(self, path: str) -> str:
         return self._files.qualified(path).removeprefix("file:")
 

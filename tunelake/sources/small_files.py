@@ -4,9 +4,13 @@ Each function takes and yields Arrow batches, for `mapInArrow`, and can be repea
 """
 
 import os
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
+from shutil import copyfile
 from uuid import uuid4
 
 import numpy as np
@@ -18,6 +22,7 @@ from tunelake.sources.layout import partition_folder
 Batches = Iterable[pa.RecordBatch]
 
 _ROWS_PER_BATCH = 10_000
+_BYTES_PER_CHECKSUM = 512
 
 # Spark's name for a failed write, by which callers know one on any table.
 _WRITE_FAILED = "[TASK_WRITE_FAILED]"
@@ -43,11 +48,18 @@ def write_files(root: str, partition_by: Sequence[str], batches: Batches) -> Bat
         yield pa.record_batch({"file": files, "folder": folders})
 
 
+def name_folders(batches: Batches) -> Batches:
+    """The `folder` for each row of partition values."""
+    for batch in batches:
+        folders = [folder for folder, _ in _runs([batch], batch.schema.names)]
+        yield pa.record_batch({"folder": pa.array(folders, pa.string())})
+
+
 def move_files(source_root: str, target_root: str, prefix: str, batches: Batches) -> Batches:
     """Move each `file` into its `folder`, unless an earlier attempt has."""
     for batch in batches:
         for name, folder in zip(batch["file"].to_pylist(), batch["folder"].to_pylist()):
-            target = f"{target_root}/{folder}/{prefix}part-{name.replace('/', '-')}"
+            target = f"{target_root}/{folder}/{prefix}{_stored_name(name)}"
             try:
                 os.makedirs(os.path.dirname(target), exist_ok=True)
                 os.rename(f"{source_root}/{name}", target)
@@ -58,6 +70,28 @@ def move_files(source_root: str, target_root: str, prefix: str, batches: Batches
         yield batch
 
 
+def refill_folders(
+    source_root: str, target_root: str, schema: pa.Schema, batches: Batches
+) -> Batches:
+    """Make the rows of its `files`, which may be none, the only ones in each `folder`.
+
+    No path is removed. Stored files take the new content, each in one step, and those that are left
+    over get that of a file without rows. The sources stay, so that a repetition ends the same way.
+    """
+    for batch in batches:
+        for folder, files in zip(batch["folder"].to_pylist(), batch["files"].to_pylist()):
+            os.makedirs(f"{target_root}/{folder}", exist_ok=True)
+            for target, name in _refills(f"{target_root}/{folder}", sorted(files)).items():
+                draft = f"{source_root}/{os.path.dirname(name or '')}/{uuid4().hex}"
+                if name:
+                    copyfile(f"{source_root}/{name}", draft)
+                else:
+                    pq.write_table(schema.empty_table(), draft, store_schema=False)
+                os.replace(draft, target)
+                _renew_checksums(Path(target))
+        yield batch
+
+
 def list_folders(batches: Batches) -> Batches:
     """The `path` of everything directly inside each `path`."""
     for folder in _paths(batches):
@@ -89,6 +123,28 @@ def _runs(batches: Batches, partition_by: Sequence[str]) -> Iterator[tuple[str,
             start += size
 
 
+def _stored_name(staged_name: str) -> str:
+    return f"part-{staged_name.replace('/', '-')}"
+
+
+def _refills(folder: str, files: list[str]) -> dict[str, str | None]:
+    """The staged file, or None, for each path. The name of an append never gets other rows."""
+    stored = sorted(_visible(folder))
+    new = [f"{folder}/{_stored_name(name)}" for name in files]
+    reused = [path for path in stored if path not in new and "~" not in os.path.basename(path)]
+    return dict.fromkeys(stored) | dict(zip([*reused, *new[len(reused) :]], files))
+
+
+def _renew_checksums(file: Path) -> None:
+    """Spark leaves checksums beside a file that it writes, and rejects content that differs."""
+    checksums = file.with_name(f".{file.name}.crc")
+    if checksums.exists():
+        with file.open("rb") as content, checksums.open("wb") as stream:
+            stream.write(b"crc\0" + _BYTES_PER_CHECKSUM.to_bytes(4, "big"))
+            for chunk in iter(partial(content.read, _BYTES_PER_CHECKSUM), b""):
+                stream.write(zlib.crc32(chunk).to_bytes(4, "big"))
+
+
 def _paths(batches: Batches) -> Iterator[str]:
     for batch in batches:
         yield from batch["path"].to_pylist()
