@@ -107,3 +107,13 @@ def test_an_interrupted_replacement_of_sparks_own_files_counts_once(spark, lake,
     lake.songs.replace_partitions(new, "x", songs_of(spark, *ODD_IDS))
     assert bag(lake.songs.read()) == bag(plain.read()) == bag(new)
     assert not bag(lake.songs.read_appended("a"))
+
+
+def test_the_files_are_read_once_per_version(spark, lake):
+    other_writer = Lake(spark, lake.root).songs
+    other_writer.overwrite(songs_of(spark, "a"))
+    assert lake.songs.read().inputFiles() == lake.songs.read().inputFiles()
+    other_writer.append(songs_of(spark, "b"), "x")
+    assert bag(lake.songs.read(), "artist_id") == {("a",): 1, ("b",): 1}
+    other_writer.overwrite(songs_of(spark, "c"))
+    assert bag(lake.songs.read(), "artist_id") == {("c",): 1}

@@ -7,7 +7,7 @@ is the same partitioned Parquet.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ class ScatteredTable(Table):
     """A `Table` that is read and changed without the driver visiting its folders.
 
     Reading all of it opens every file once, at once, and keeps the rows in the shared folder.
+    Later reads take them from there until a write changes the table's `version`.
     """
 
     @property
@@ -48,10 +49,20 @@ class ScatteredTable(Table):
         """The columns that the files hold."""
         return StructType([field for field in self.schema if field.name not in self.partition_by])
 
+    @cached_property
+    def _read_versions(self) -> dict[str, DataFrame]:
+        return {}
+
     def _scan(self, partitions: Iterable[Sequence] | None, **options: str) -> DataFrame:
         whole = partitions is None and not options
         if not whole or self._files.partition_columns(self.path) != self.partition_by:
             return super()._scan(partitions, **options)
+        version = self.version()
+        if version not in self._read_versions:
+            self._read_versions[version] = self._read_files()
+        return self._read_versions[version].toDF(*self.schema.names)
+
+    def _read_files(self) -> DataFrame:
         values = {
             name: _folder_value(place).cast(self.schema[name].dataType)
             for place, name in enumerate(self.partition_by, -len(self.partition_by))
