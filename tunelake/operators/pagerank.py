@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.joins import lookup_join
-from tunelake.operators.sizing import width_for
+from tunelake.operators.sizing import blocks_for, session_settings
 from tunelake.sources.scratch import cached, checkpointed
 
 _STEPS_PER_CHECKPOINT = 5
@@ -28,10 +28,16 @@ def pagerank(
         edges.groupBy("source").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
     )
     largest, edge_count = sources.agg(F.max("degree"), F.sum("degree")).fillna(0).first()
-    width = width_for(nodes.sparkSession, edge_count + nodes.count())
+    width = blocks_for(nodes.sparkSession, edge_count + nodes.count())
     has_hub = largest > _HUB_TASK_SHARE * edge_count / width
     placement = ["node", "target"] if has_hub else ["node"]
-    with cached(_flows(nodes, edges, sources, damping).repartition(width, *placement)) as flows:
+    flows = _flows(nodes, edges, sources, damping).repartition(width, *placement)
+    # The sums must land in the edges' blocks, or each step would shuffle a second time.
+    same_blocks = {
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(nodes.sparkSession, same_blocks), cached(flows):
         visits = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
         while True:
             for _ in range(_STEPS_PER_CHECKPOINT):
