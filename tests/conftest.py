@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.messy import write_messy_extracts
+from tunelake.operators import sizing
 from tunelake.sources.lake import Lake
 
 
@@ -46,6 +47,18 @@ def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def ten_rows_per_task(settings, monkeypatch) -> None:
+    """Treat a few rows like very many: no broadcasts, no merged tasks, and ten rows fill a task."""
+    monkeypatch.setattr(sizing, "_MAX_ROWS_PER_TASK", 10)
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+
+
 def sample_folder(name: str) -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:

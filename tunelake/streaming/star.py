@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tunelake.concurrency import run_together
+from tunelake.operators.sizing import bounded_writes
 from tunelake.plans import incremental
 from tunelake.schemas import DIRECT_SONGPLAYS, DOUBLE, INT, LOG_EVENT, TEXT, record
 from tunelake.sources.files import join_path
@@ -43,7 +44,9 @@ def start_songplays(
         version = lake.songs.version()
         if not compact_songs.has_applied(version):
             compact_songs.overwrite(lake.songs.read(), version)
-        lake.songplays.append(songplays(batch, compact_songs.read(), lake.artists.read()), batch_id)
+        with bounded_writes(batch):
+            matched = songplays(batch, compact_songs.read(), lake.artists.read())
+            lake.songplays.append(matched, batch_id)
 
     return start_batches(timed_plays(events).select(*FACT_FIELDS), add_rows, checkpoint, trigger)
 
