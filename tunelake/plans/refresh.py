@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.concurrency import run_together
+from tunelake.operators.sizing import bounded_writes
 from tunelake.sources import feeds
 from tunelake.sources.feeds import CATALOG_PATTERN, DEFAULT_READ, LOG_PATTERN, ReadOptions
 from tunelake.sources.lake import Lake
@@ -77,7 +78,9 @@ def store_catalog(lake: Lake, catalog: DataFrame, run_id: str | None = None) ->
 
 def store_log(lake: Lake, events: DataFrame, run_id: str | None = None) -> None:
     """Replace users, time and songplays from typed events and the stored songs and artists."""
-    run_together(lake.spark, *log_writes(lake, events, run_id))
+    writes = log_writes(lake, events, run_id)
+    with bounded_writes(events):
+        run_together(lake.spark, *writes)
 
 
 def log_writes(lake: Lake, events: DataFrame, run_id: str | None) -> list[Callable[[], None]]:
