@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.ordering import smallest_per_key
+from tunelake.operators.sizing import bounded_writes
 from tunelake.schemas import DOUBLE, INT, LONG, TEXT, record
 from tunelake.sources.files import join_path
 from tunelake.sources.lake import Lake
@@ -38,16 +39,19 @@ def mart_table(lake: Lake) -> Table:
 
 def publish_mart(lake: Lake) -> None:
     """Replace the wide table from the five stored tables."""
-    mart_table(lake).overwrite(wide_plays(stored_star(lake)))
+    star = stored_star(lake)
+    with bounded_writes(star.songplays):
+        mart_table(lake).overwrite(wide_plays(star))
 
 
 def wide_plays(star: Star) -> DataFrame:
     """Exactly one row per fact row. An id with several descriptions brings its smallest."""
     songs = star.songs.withColumnRenamed("year", "release_year")
+    # The dimensions that are likeliest to need a shuffle come first, while the rows are narrow.
     described = {
-        "artist_id": star.artists.select("artist_id", "artist_name", "artist_location"),
         "song_id": songs.select("song_id", "title", "duration", "release_year"),
         "user_id": star.users.select("user_id", "first_name", "last_name", "gender"),
+        "artist_id": star.artists.select("artist_id", "artist_name", "artist_location"),
     }
     rows = star.songplays.select("ts", "level", *described)
     rows = rows.join(star.time.select("ts", "hour", "day_of_week"), "ts", "left")
