@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake.concurrency import for_each
 from tunelake.operators.ordering import with_running_total
-from tunelake.operators.sizing import shuffle_width
+from tunelake.operators.sizing import bounded_writes, shuffle_width
 from tunelake.sources.feeds import DEFAULT_READ, ReadOptions, read_lines
 from tunelake.sources.files import Files, StagingFolder, join_path
 from tunelake.sources.layout import many_small_folders
@@ -45,13 +45,6 @@ def restore_files(lines: DataFrame, root: str, keep_names: bool = False) -> None
     that suits Spark, under new names. With `keep_names`, every file is restored as it was.
     """
     spark = lines.sparkSession
-    place = F.col("path") if keep_names else F.regexp_replace("path", "[^/]*$", "")
-    placed = lines.withColumn("place", F.concat(F.lit("/"), place))
-    if keep_names:
-        by_file = placed.repartition(shuffle_width(spark), "place")
-        arranged = by_file.sortWithinPartitions("place", "line_no").select("place", "line")
-    else:
-        arranged = many_small_folders(placed.select("place", "line"), ["place"])
     staging = StagingFolder(spark, root, "_restore")
     staged = join_path(staging.path, "lines")
 
@@ -64,7 +57,8 @@ def restore_files(lines: DataFrame, root: str, keep_names: bool = False) -> None
         staging.move(join_path(staged, relative), join_path(root, *segments, *new_name))
 
     try:
-        arranged.write.partitionBy("place").text(staged)
+        with bounded_writes(lines):
+            _by_place(lines, keep_names).write.partitionBy("place").text(staged)
         for_each(spark, move, staging.data_files(staged, depth=1))
     finally:
         staging.discard()
@@ -78,3 +72,13 @@ def restored_root(lines: DataFrame, pattern: str = "*") -> str:
     root = scratch_path(lines.sparkSession, "feeds")
     restore_files(lines, root, keep_names=pattern.rpartition("/")[2] not in ("", "*"))
     return root
+
+
+def _by_place(lines: DataFrame, keep_names: bool) -> DataFrame:
+    """Each `line` with the `place` to which it goes, a file or a folder, dealt out to tasks."""
+    place = F.col("path") if keep_names else F.regexp_replace("path", "[^/]*$", "")
+    placed = lines.withColumn("place", F.concat(F.lit("/"), place))
+    if not keep_names:
+        return many_small_folders(placed.select("place", "line"), ["place"])
+    by_file = placed.repartition(shuffle_width(lines.sparkSession), "place")
+    return by_file.sortWithinPartitions("place", "line_no").select("place", "line")
