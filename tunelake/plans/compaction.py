@@ -16,6 +16,9 @@ from tunelake.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Rows are dealt out in runs, with one row for so many bytes of a file. That keeps the files even.
+_FILE_BYTES_PER_RUN_ROW = 64 * 1024
+
 # Year and month are null for times beyond the calendar.
 Month = tuple[int | None, int | None]
 
@@ -39,7 +42,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, max_passes: int
     if target_bytes <= 0:
         raise ValueError("The target file size must be positive")
     table.settle()
-    before = {}
+    before, run = {}, math.ceil(target_bytes / _FILE_BYTES_PER_RUN_ROW)
     for _ in range(max_passes):
         sizes, wanted = _month_sizes(table), {}
         for month, (files, size) in sizes.items():
@@ -49,7 +52,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, max_passes: int
                 wanted[month], before[month] = right, files
         if not wanted:
             return
-        rewritten = dataclasses.replace(table, layout=partial(_deal_into_files, wanted))
+        rewritten = dataclasses.replace(table, layout=partial(_deal_into_files, wanted, run))
         rewritten.replace_partitions(table.read(wanted), f"compaction-{uuid4().hex}")
     raise RuntimeError(f"The files of {table.name} did not settle in {max_passes} passes")
 
@@ -63,14 +66,20 @@ def _month_sizes(table: Table) -> dict[Month, tuple[int, int]]:
     return {(year, month): (files, size) for year, month, files, size in months.collect()}
 
 
-def _deal_into_files(wanted: dict[Month, int], rows: DataFrame, month: Sequence[str]) -> DataFrame:
-    """Give every file a task of its own and deal each month's rows out to its tasks in turn."""
+def _deal_into_files(
+    wanted: dict[Month, int], run: int, rows: DataFrame, month: Sequence[str]
+) -> DataFrame:
+    """Give every file a task of its own and deal each month out to its tasks, `run` rows at a time.
+
+    Neighbouring rows tend to be alike. Dealt singly, they would compress the worse in the shuffle,
+    the more files a month has.
+    """
 
     def of_month(values: Iterable[int]) -> Column:
         keys = F.lit(["" if year is None else f"{year} {number}" for year, number in wanted])
         return F.map_from_arrays(keys, F.lit(list(values)))[F.concat_ws(" ", *month)]
 
-    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    turn = F.expr(f"monotonically_increasing_id() DIV {run}") + F.spark_partition_id()
     task = of_month(accumulate(wanted.values())) - 1 - F.pmod(turn, of_month(wanted.values()))
     return (
         rows.withColumn("_task", task.cast("int"))
