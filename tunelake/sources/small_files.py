@@ -7,7 +7,7 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 from shutil import copyfile
@@ -23,6 +23,8 @@ Batches = Iterable[pa.RecordBatch]
 
 _ROWS_PER_BATCH = 10_000
 _BYTES_PER_CHECKSUM = 512
+# In a file with fewer rows, dictionaries take a third of the time and save next to nothing.
+_ROWS_FOR_DICTIONARY = 100
 
 # Spark's name for a failed write, by which callers know one on any table.
 _WRITE_FAILED = "[TASK_WRITE_FAILED]"
@@ -32,18 +34,14 @@ def write_files(root: str, partition_by: Sequence[str], batches: Batches) -> Bat
     """Store sorted rows as a `file` below `root` per partition, and name the `folder` it is for."""
     attempt, files, folders = uuid4().hex, [], []
     os.makedirs(f"{root}/{attempt}")
-    for folder, runs in groupby(_runs(batches, partition_by), itemgetter(0)):
-        name, parts = f"{attempt}/{len(files)}.snappy.parquet", map(itemgetter(1), runs)
-        first = next(parts)
-        with (
-            pa.OSFile(f"{root}/{name}", "wb") as stream,
-            pq.ParquetWriter(stream, first.schema, store_schema=False) as writer,
-        ):
-            writer.write_batch(first)
-            for part in parts:
-                writer.write_batch(part)
+    for number, (folder, runs) in enumerate(groupby(_runs(batches, partition_by), itemgetter(0))):
+        name = f"{attempt}/{number}.snappy.parquet"
+        _write_file(f"{root}/{name}", map(itemgetter(1), runs))
         files.append(name)
         folders.append(folder)
+        if len(files) == _ROWS_PER_BATCH:
+            yield pa.record_batch({"file": files, "folder": folders})
+            files, folders = [], []
     if files:
         yield pa.record_batch({"file": files, "folder": folders})
 
@@ -123,6 +121,18 @@ def _runs(batches: Batches, partition_by: Sequence[str]) -> Iterator[tuple[str,
             start += size
 
 
+def _write_file(path: str, parts: Iterator[pa.RecordBatch]) -> None:
+    # The first part may be short only because a batch ends there.
+    first = list(islice(parts, 2))
+    large = sum(map(len, first)) >= _ROWS_FOR_DICTIONARY
+    with (
+        pa.OSFile(path, "wb") as stream,
+        pq.ParquetWriter(stream, first[0].schema, use_dictionary=large, store_schema=False) as file,
+    ):
+        for part in chain(first, parts):
+            file.write_batch(part)
+
+
 def _stored_name(staged_name: str) -> str:
     return f"part-{staged_name.replace('/', '-')}"
 
