@@ -1,9 +1,11 @@
 """Restoring an archive gets more tasks as it grows. The lines are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.task_counts import task_counts
+from tunelake.sources import archive
 from tunelake.sources.archive import restore_files
 
 
@@ -18,3 +20,32 @@ def test_the_tasks_of_a_restore_follow_the_lines(spark, tmp_path, ten_rows_per_t
         for line in file.read_text().splitlines()
     ]
     assert sorted(restored) == sorted((path.split("/")[0], line) for path, _, line in rows)
+
+
+def test_a_restore_reads_the_text_of_each_line_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(number):
+        reads.add(1)
+        return str(number)
+
+    path = F.format_string("day-%d/a.json", F.col("id") % 3)
+    lines = spark.range(60).select(path, "id", counted("id")).toDF("path", "line_no", "line")
+    restore_files(lines, str(tmp_path))
+    assert reads.value == 60
+
+
+def test_only_a_large_folder_is_restored_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "_LINES_PER_PIECE", 10)
+    monkeypatch.setattr(archive, "_LINES_PER_RUN", 2)
+    rows = [("large/a.json", number + 1, str(number)) for number in range(200)]
+    rows += [(f"small/é{number}.json", 1, str(number)) for number in range(10)]
+    restore_files(frame(spark, "path string, line_no long, line string", rows), str(tmp_path))
+    large, [small] = (
+        [file.read_text().splitlines() for file in tmp_path.glob(f"{name}/*.json")]
+        for name in ("large", "small")
+    )
+    assert sorted(map(int, small)) == list(range(10))
+    assert sorted(int(line) for file in large for line in file) == list(range(200))
+    assert max(map(len, large)) < 100

@@ -10,12 +10,15 @@ from tunelake.operators.ordering import with_running_total
 from tunelake.operators.sizing import bounded_writes, shuffle_width
 from tunelake.sources.feeds import DEFAULT_READ, ReadOptions, read_lines
 from tunelake.sources.files import Files, StagingFolder, join_path
-from tunelake.sources.layout import many_small_folders
 from tunelake.sources.scratch import scratch_path
 
 # For reading restored files: an archive may hold none at all for a pattern.
 ARCHIVE_READ = ReadOptions(allow_empty=True)
 
+# A large folder is restored in pieces. Runs of lines stay together, since they compress better.
+_LINES_PER_PIECE = 50_000
+_LINES_PER_RUN = 1_000
+
 
 def archive_files(
     spark: SparkSession, root: str, pattern: str, options: ReadOptions = DEFAULT_READ
@@ -76,9 +79,22 @@ def restored_root(lines: DataFrame, pattern: str = "*") -> str:
 
 def _by_place(lines: DataFrame, keep_names: bool) -> DataFrame:
     """Each `line` with the `place` to which it goes, a file or a folder, dealt out to tasks."""
-    place = F.col("path") if keep_names else F.regexp_replace("path", "[^/]*$", "")
-    placed = lines.withColumn("place", F.concat(F.lit("/"), place))
+    folder = F.left("path", F.length("path") - F.length(F.substring_index("path", "/", -1)))
+    placed = lines.withColumn("place", F.concat(F.lit("/"), "path" if keep_names else folder))
+    width = shuffle_width(lines.sparkSession)
     if not keep_names:
-        return many_small_folders(placed.select("place", "line"), ["place"])
-    by_file = placed.repartition(shuffle_width(lines.sparkSession), "place")
+        return _in_pieces(placed).repartition(width, "place", "piece").drop("piece")
+    by_file = placed.repartition(width, "place")
     return by_file.sortWithinPartitions("place", "line_no").select("place", "line")
+
+
+def _in_pieces(placed: DataFrame) -> DataFrame:
+    """Each `line` with its `place` and, if that is large, the `piece` of it into which it falls.
+
+    The sizes are counted on the paths alone, so the text of the lines is read only once.
+    """
+    pieces = F.ceil(F.count("*") / _LINES_PER_PIECE).alias("pieces")
+    large = placed.groupBy("place").agg(pieces).where(F.col("pieces") > 1)
+    run = F.xxhash64("path", F.floor(F.col("line_no") / _LINES_PER_RUN))
+    sized = placed.join(F.broadcast(large), "place", "left")
+    return sized.select("place", "line", F.pmod(run, "pieces").alias("piece"))
