@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tunelake.explore import preview, profile, views
 from tunelake.functions.events import is_play
+from tunelake.operators.sizing import bounded_tasks
 from tunelake.plans.refresh import load_catalog
 from tunelake.schemas import LOG_EVENT
 from tunelake.sources.archive import ARCHIVE_READ, restored_root
 from tunelake.sources.extracts import log_events, log_lines, song_lines, song_records
 from tunelake.sources.feeds import LOG_PATTERN, read_inferred
 from tunelake.sources.lake import Lake
-from tunelake.sources.scratch import scratch_path
+from tunelake.sources.scratch import scratch_path, spooled
 from tunelake.sources.table import Table
 from tunelake.star.tables import derived_star
 
@@ -64,8 +65,11 @@ def sql_over_views(
 
 def sql_before_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer one statement from the JSON feeds alone, and one from a lake with only the catalog."""
-    root = restored_root(song_lines(spark, data_dir).unionByName(log_lines(spark, data_dir)))
-    from_feeds = views.run_sql(spark, views.MATCHES_IN_FEEDS, root, options=ARCHIVE_READ)
+    lines = song_lines(spark, data_dir).unionByName(log_lines(spark, data_dir))
+    root = restored_root(lines)
+    with bounded_tasks(lines):
+        matches = views.run_sql(spark, views.MATCHES_IN_FEEDS, root, options=ARCHIVE_READ)
+        from_feeds = spooled(matches)
     lake = Lake(spark, scratch_path(spark, "lake"))
     load_catalog(lake, root, options=ARCHIVE_READ)
     from_catalog = views.run_sql(spark, views.SONGS_UNDER_ALL_NAMES, lake_root=lake.root)
