@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.llm.corpora import corpus, odd_rows, prose, stored, table
+from tests.task_counts import task_counts
 from tunelake.llm import mixing
 from tunelake.llm.domains import fit_domains
 from tunelake.llm.mixing import MissedTargetsWarning, fit_mixture, tempered_weights
 from tunelake.llm.queries import DOMAIN_WEIGHTS, SOURCE_EXPONENT, domain_mix, target_mixture
+from tunelake.operators import sizing
 
 LETTERS = {"web": "aaabbcd", "news": "abbbccd", "code": "abccddd"}
 DOMAINS = ["web"] * 7 + ["news"] * 2 + ["code"]
@@ -193,3 +195,24 @@ def test_few_sources_take_the_same_steps_without_a_join_in_each(spark, monkeypat
     monkeypatch.setattr(mixing, "_FEW_SOURCES", 0)
     assert fitted() == pytest.approx(listed, abs=1e-9)
     assert joins.call_count > 6
+
+
+@pytest.mark.parametrize("tasks", [1, 2])
+def test_the_tasks_of_every_step_follow_the_documents(spark, settings, monkeypatch, tasks):
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings(unmerged | {"spark.sql.shuffle.partitions": "19"})
+    monkeypatch.setattr(sizing, "_MIN_ROWS_PER_TASK", 100 // tasks)
+    chance = np.random.default_rng(1)
+    documents = [(name, 10, chance.dirichlet([0.3] * 3).tolist()) for name in "abbb" * 25]
+    measure, steps = mixing._ListedFit.measure, []
+
+    def counted(*arguments):
+        totals = []
+        steps.append(task_counts(spark, lambda: totals.append(measure(*arguments))))
+        return totals[0]
+
+    monkeypatch.setattr(mixing._ListedFit, "measure", counted)
+    weights = {"web": 3, "news": 2, "code": 2}, {"a": 1, "b": 1}
+    mixture = fit_mixture(corpus(spark, []), scoring(spark, documents), *weights, tolerance=1e-7)
+    assert mixture.match and len(steps) > mixing._STEPS_PER_SPOOL
+    assert max(set().union(*steps)) == tasks
