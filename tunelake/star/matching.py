@@ -50,6 +50,8 @@ def match_dimensions(plays: DataFrame, songs: DataFrame, artists: DataFrame) ->
     lookup is stored, so that Spark knows its size before it decides whether to shuffle the plays.
     """
     songs = under_log_names(songs.where(is_filled("artist_id")))
+    # The rows with an empty id match nothing, but would pass for one artist with many names.
+    artists = artists.where(is_filled("artist_id"))
     names = under_log_names(artists.select("artist_id", "artist_name"))
     few, many = split_large_groups(names, ["artist_id"], _FEW_NAMES)
     lookup = songs.join(few, "artist_id").select(*RECORDING, "song_id", "artist_id")
