songplays_backfill: stop repeating the work of a catalog delivery

Symptom: A delivery worked out its new artists four times and matched the played recordings twice, and retrying a finished one opened every file of the songs table.
Evidence: On 2.4 million events the played recordings were shuffled three times. The retry's read was the dearest stage, at 7 s in tasks, and nothing used it.
Fix: New artists are computed once, earlier matches are taken out of the lookup before the played recordings meet it, and a finished delivery returns before it reads a row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1282 -> 967 s, shuffle 5.42 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.29 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5288 -> 4022 s, shuffle 45.01 -> 37.76 GB, spill 2.62 -> 2.67 GB, read 18.94 -> 13.49 GB, longest task 127 -> 97 s, peak JVM execution memory of a task 1779 -> 1779 MB; with hot keys, at 1 GB of input CPU 1315 -> 1151 s, shuffle 5.89 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.53 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -14,7 +14,7 @@ from tunelake.operators.joins import unseen
 from tunelake.sources.lake import Lake
 from tunelake.sources.scratch import spooled
 from tunelake.star import dimensions, facts
-from tunelake.star.matching import RECORDING, match_dimensions
+from tunelake.star.matching import RECORDING, match_dimensions, recording_lookup
 from tunelake.star.plays import having, timed_plays
 
 
@@ -56,18 +56,23 @@ def add_catalog_delivery(
     `events` is the log that the lake holds. Plays that already have a fact row gain none. The fact
     is extended first, while the stored dimensions still tell which plays matched before.
     """
-    change_id = _catalog_change(delivery_id)
-    songs, artists = lake.songs.read_for_update(), lake.artists.read_for_update()
-    new_songs = dimensions.songs(records)
-    new_artists = unseen(dimensions.artists(records), artists, artists.columns)
+    change_id, extended = _catalog_change(delivery_id), (lake.songs, lake.artists, lake.songplays)
+    for table in extended:
+        table.settle()
+    if all(table.has_applied(change_id) for table in extended):
+        return
+
+    artists, new_songs = lake.artists.read_for_update(), dimensions.songs(records)
+    new_artists = spooled(unseen(dimensions.artists(records), artists, artists.columns))
 
-    lake.songplays.settle()
     if not lake.songplays.has_applied(change_id):
+        songs = lake.songs.read_for_update()
         plays = timed_plays(events).select(*facts.PLAY_FIELDS)
+        # Leaving out unplayed recordings keeps `gained` small, which can spare the log a shuffle.
         played = spooled(having(plays, *RECORDING).select(*RECORDING).distinct())
-        unmatched = played.join(match_dimensions(played, songs, artists), RECORDING, "left_anti")
+        matched_before = recording_lookup(played, songs, artists)
         grown = songs.unionByName(new_songs), artists.unionByName(new_artists)
-        gained = spooled(match_dimensions(unmatched, *grown))
+        gained = spooled(match_dimensions(played, *grown, excluded=matched_before))
         lake.songplays.append(facts.fact_rows(plays.join(gained, RECORDING)), change_id)
 
     run_together(

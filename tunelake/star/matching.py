@@ -41,14 +41,27 @@ def artist_songs(songs: DataFrame, artists: DataFrame) -> DataFrame:
     return joined.select("artist_id", "song_id", "artist_name", "title", "duration")
 
 
-def match_dimensions(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+def match_dimensions(
+    plays: DataFrame, songs: DataFrame, artists: DataFrame, excluded: DataFrame | None = None
+) -> DataFrame:
     """Add `song_id` and `artist_id`: one row per play and matching row of `artist_songs`.
 
-    The plays meet the catalog once, on all three keys. All of `artist_songs` would be quadratic for
-    an artist with many songs and many names, so of such an artist's rows only those are built that
-    some play asks for: its recording leads by the name to the id, and by the id to the song. The
+    The plays meet the catalog once, on all three keys. Recordings in `excluded` match nothing. The
     lookup is stored, so that Spark knows its size before it decides whether to shuffle the plays.
     """
+    lookup = recording_lookup(plays, songs, artists)
+    if excluded is not None:
+        lookup = lookup.join(excluded, RECORDING, "left_anti")
+    return plays.join(spooled(lookup), RECORDING).select(*plays.columns, "song_id", "artist_id")
+
+
+def recording_lookup(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Rows of `artist_songs` under the log's names, among them all that these plays match.
+
+    All of `artist_songs` would be quadratic for an artist with many songs and many names, so of
+    such an artist's rows only those are built that some play asks for: its recording leads by the
+    name to the id, and by the id to the song. Without such an artist, the plays aren't read.
+    """
     songs = under_log_names(songs.where(is_filled("artist_id")))
     # The rows with an empty id match nothing, but would pass for one artist with many names.
     artists = artists.where(is_filled("artist_id"))
@@ -59,7 +72,7 @@ def match_dimensions(plays: DataFrame, songs: DataFrame, artists: DataFrame) ->
         asked_for = plays.select(*RECORDING).distinct().join(many, "artist")
         found = asked_for.join(songs, ["artist_id", "song", "length"])
         lookup = lookup.union(found.select(*lookup.columns))
-    return plays.join(spooled(lookup), RECORDING).select(*plays.columns, "song_id", "artist_id")
+    return lookup
 
 
 def with_song_ids(plays: DataFrame, catalog: DataFrame) -> DataFrame:
