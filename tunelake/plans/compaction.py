@@ -60,7 +60,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, max_passes: int
 def _month_sizes(table: Table) -> dict[Month, tuple[int, int]]:
     """The files and bytes of each month, from the listing alone."""
     listing = table.spark.read.format("binaryFile").load(table.path)
-    if listing.isEmpty():
+    # Spark takes the partition columns from the files' folders, so without files there are none.
+    if not set(table.partition_by) <= set(listing.columns):
         return {}
     months = listing.groupBy(*BY_MONTH).agg(F.count("*"), F.sum("length"))
     return {(year, month): (files, size) for year, month, files, size in months.collect()}
